@@ -7,22 +7,33 @@ from tierhouse import Lakehouse, build_session
 from tierhouse.sources.scratch import new_token
 
 
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+@pytest.fixture(scope="module")
+def spark_settings() -> dict[str, str]:
+    """Extra settings of a module's session; a module overrides this fixture to give some."""
+    return {}
+
+
+@pytest.fixture(scope="module")
+def spark(tmp_path_factory, spark_settings):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            **spark_settings,
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    system = session._jvm.java.lang.System
     yield session
     session.stop()
+    # The JVM outlives the session, and would hand the first session's settings on to the next.
+    for key in spark_settings:
+        system.clearProperty(key)
 
 
 @pytest.fixture(scope="session")

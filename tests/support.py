@@ -1,24 +1,18 @@
-"""Helpers for comparing results and for looking at query plans."""
+"""Helpers for comparing results, causing failures and looking at query plans."""
 
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-RAW_TABLES = (
-    "sales_customers",
-    "customer_updates",
-    "sales_franchises",
-    "geo_lookup",
-    "city_sales",
-    "merge_clients",
-    "merge_clients_update",
-    "client_feed",
-)
+from tests.made_up import SCHEMAS
 
 
 def bag(rows: DataFrame | pa.Table | Iterable) -> Counter:
@@ -40,7 +34,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the raw tables under `data_dir` as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in RAW_TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
@@ -48,8 +42,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, same types and same rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [_kind(type_) for type_ in actual.schema.types] == [_kind(type_) for type_ in expected.schema.types]
     assert bag(actual) == bag(expected)
@@ -77,6 +74,30 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def failing(rows: DataFrame, at: Column) -> DataFrame:
+    """`rows`, except that computing the last column of a row for which `at` holds fails its task."""
+    last = rows.columns[-1]
+    return rows.withColumn(last, F.when(at, F.raise_error("made to fail")).otherwise(F.col(last)))
+
+
+class Stop(Exception):
+    """Stands in for the process being killed."""
+
+
+@contextmanager
+def stop_after(owner: type, method: str, calls: int):
+    """Let `method` work for so many calls, and raise `Stop` in place of any further one."""
+    original, made = getattr(owner, method), count()
+
+    def counted(*args, **kwargs):
+        if next(made) >= calls:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, counted):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     execution = rows._jdf.queryExecution()

@@ -1,6 +1,8 @@
 """Columns by their exact names."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,3 +15,8 @@ def column(name: str) -> Column:
 
 def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
+
+
+def none_null(names: Iterable[str]) -> Column:
+    """True where all the named columns have a value. Unlike `dropna`, it reaches the Parquet reader."""
+    return reduce(and_, (field.isNotNull() for field in columns(names)))

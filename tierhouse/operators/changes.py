@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column, columns
+from tierhouse.functions.names import column, columns, none_null
 from tierhouse.operators.conform import align_to
 from tierhouse.operators.joins import lookup_join
 
@@ -19,7 +19,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     others = [name for name in changes.columns if name not in keys]
     latest = F.max_by(F.struct(columns(others)), F.struct(columns(order)))
     winners = changes.groupBy(columns(keys)).agg(latest.alias("_latest"))
-    return winners.select([column(name) if name in keys else F.col("_latest")[name].alias(name) for name in changes.columns])
+    return winners.select(*columns(keys), "_latest.*").select(columns(changes.columns))
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,9 +28,8 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     A key is `added`, `removed`, `unchanged` if all its rows in both versions are equal (null equal
     to null), and otherwise `changed`. Equal rows are counted first, so a key may repeat freely.
     """
-    both = old.withColumn("_is_new", F.lit(False)).union(align_to(new, old.schema).withColumn("_is_new", F.lit(True)))
-    for key in columns(keys):
-        both = both.where(key.isNotNull())
+    new = align_to(new, old.schema).withColumn("_is_new", F.lit(True))
+    both = old.withColumn("_is_new", F.lit(False)).union(new).where(none_null(keys))
     versions = both.groupBy(columns(old.columns)).agg(
         F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
     )

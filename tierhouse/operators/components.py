@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
 from tierhouse.operators.joins import lookup_join
-from tierhouse.sources.scratch import Staging
+from tierhouse.sources.scratch import Staging, materialized
 
 
 def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFrame:
@@ -34,8 +34,7 @@ def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFram
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `group_id` and `group_size` for every node that an edge `(a, b)` joins to another."""
-    spark = edges.sparkSession
-    with Staging(spark) as staging:
+    with Staging(edges.sparkSession) as staging:
         folds = []
         for seed in count():
             remaining = Observation()
@@ -49,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = folds.pop() if folds else edges.toDF("node", "into")
         for fold in reversed(folds):
             roots = _follow(fold, "into", roots)
-        roots = Staging(spark).store(roots)
+        roots = materialized(roots)
 
     groups = roots.groupBy("into").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(roots, groups, ["into"], "inner").drop("into")
@@ -64,8 +63,8 @@ def _star_edges(links: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct()
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") < F.col("b")).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

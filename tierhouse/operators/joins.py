@@ -23,14 +23,14 @@ STREAM_BROADCAST_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 32
 
 
-def splittable(side: DataFrame) -> DataFrame:
-    """Make a join side that comes from an aggregation fit for Spark's skew handling.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put this between a join and an aggregation on its keys, to keep Spark's skew handling on.
 
-    Spark splits a hot partition only if both sides come straight out of the join's own shuffles.
-    An aggregation on the join keys lends the join its shuffle, which silently turns that off.
-    This `coalesce` moves no rows, but it hides their layout, so the join shuffles them itself.
+    Spark splits a hot partition only if the join has its shuffles to itself. An aggregation just
+    before or after it would share one, which silently turns the splitting off. This `coalesce`
+    moves no rows, but it hides their layout, so that nothing is shared.
     """
-    return side.coalesce(_MAX_PARTITIONS)
+    return rows.coalesce(_MAX_PARTITIONS)
 
 
 def lookup_join(

@@ -6,7 +6,8 @@
 - Source rows that match nothing are all inserted, repeats too.
 - Nothing is deleted.
 
-A merge reads its source more than once, so the source must give the same rows each time.
+A merge reads its source more than once, so it must give the same rows each time. A source that is
+costly to compute is best passed through `staged`, which also tells Spark its true size.
 """
 
 import logging
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from tierhouse.errors import MergeConflictError
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import distinct_keys, keep_known, lookup_join
+from tierhouse.operators.joins import distinct_keys, keep_known, keep_unknown, lookup_join
+from tierhouse.sources.scratch import Staging, measured
 from tierhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -62,8 +64,10 @@ def insert_missing(
         stored = stored.where(_within_range(source, growing_key))
 
     written = Observation()
-    new_rows = unmatched_rows(stored, source, keys, nulls_match)
-    target.append(new_rows.observe(written, F.count("*").alias("inserted")), batch)
+    with Staging(target.spark) as staging:
+        found = measured(keys_found(stored, distinct_keys(source, keys), nulls_match), staging)
+        new_rows = lookup_join(source, found, keys, "left_anti", nulls_match)
+        target.append(new_rows.observe(written, F.count("*").alias("inserted")), batch)
     return _reported(target, MergeStats(updated=0, **written.get))
 
 
@@ -84,13 +88,12 @@ def upsert(
     lowest. `batch` is recorded with the rows.
     """
     written = Observation()
-    counts = [F.count_if(F.col(_ACTION) == _UPDATED).alias("updated"), F.count_if(F.col(_ACTION) == _INSERTED).alias("inserted")]
+    updated = F.count_if(F.col(_ACTION) == _UPDATED).alias("updated")
+    inserted = F.count_if(F.col(_ACTION) == _INSERTED).alias("inserted")
 
     def merged(stored: DataFrame) -> DataFrame:
-        aligned = align_to(source, stored.schema)
-        if not unique_source:
-            _refuse_conflicts(stored, aligned, keys)
-        return _with_actions(stored, aligned, keys, newer_by).observe(written, *counts).drop(_ACTION)
+        marked = _with_actions(stored, source, keys, newer_by, unique_source)
+        return marked.observe(written, updated, inserted).drop(_ACTION)
 
     target.rewrite(merged, batch)
     return _reported(target, MergeStats(**written.get))
@@ -98,19 +101,7 @@ def upsert(
 
 def upserted_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What `target` would hold after an upsert. Nothing is stored."""
-    source = align_to(source, target.schema)
-    _refuse_conflicts(target, source, keys)
-    return _with_actions(target, source, keys).drop(_ACTION)
-
-
-def unmatched_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The source rows whose key is in no target row.
-
-    An anti join cannot broadcast its left side, so on its own it would shuffle every target key
-    for even the smallest source. Narrowing the target to the source's keys first avoids that.
-    """
-    found = lookup_join(distinct_keys(target, keys), distinct_keys(source, keys), keys, "left_semi", nulls_match)
-    return lookup_join(source, found, keys, "left_anti", nulls_match)
+    return _with_actions(target, source, keys, newer_by=(), unique_source=False).drop(_ACTION)
 
 
 def upsert_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,50 +109,73 @@ def upsert_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str])
 
     Gives `nb_source_rows`, their distinct `nb_versions` in the target's columns, and `nb_target_rows`.
     """
-    versions = align_to(source, target.schema).groupBy(columns(target.columns)).agg(F.count("*").alias("_copies"))
+    versions = _row_counts(align_to(source, target.schema), target.columns, "_copies")
     repeated = (
         versions.groupBy(columns(keys))
         .agg(F.sum("_copies").alias("nb_source_rows"), F.count("*").alias("nb_versions"))
         .where(F.col("nb_source_rows") > 1)
     )
-    return repeated.join(target.groupBy(columns(keys)).agg(F.count("*").alias("nb_target_rows")), list(keys))
+    return repeated.join(_row_counts(target, keys, "nb_target_rows"), list(keys))
+
 
+def keys_found(target: DataFrame, wanted: DataFrame, nulls_match: bool = False) -> DataFrame:
+    """Those of the distinct `wanted` keys that the target has.
 
-def _with_actions(target: DataFrame, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
+    New rows are found by an anti join with these and not with the whole target. An anti join cannot
+    broadcast its left side, so it would shuffle every target key for even the smallest source.
+    """
+    return lookup_join(distinct_keys(target, wanted.columns), wanted, wanted.columns, "left_semi", nulls_match)
+
+
+def _with_actions(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str], unique_source: bool
+) -> DataFrame:
     """The merged rows, each marked as kept, updated or inserted.
 
     This is a left join plus an anti join, not one full outer join, which Spark can neither
     broadcast nor split: a small source never shuffles the target, and a hot key never stalls a task.
     """
-    incoming = source.select(*columns(keys), F.struct(columns(source.columns)).alias(_INCOMING))
-    new = F.col(_INCOMING)
-    overwrite = new.isNotNull()
-    if newer_by:
-        overwrite &= F.struct([new[name].alias(name) for name in newer_by]) > F.struct(columns(newer_by))
+    source = align_to(source, target.schema)
+    candidates = source if unique_source else _unambiguous_rows(target, source, keys)
 
-    existing = lookup_join(target, incoming, keys, "left").select(
-        *[F.when(overwrite, new[name]).otherwise(column(name)).alias(name) for name in target.columns],
+    incoming = F.col(_INCOMING)
+    overwrite = incoming.isNotNull()
+    if newer_by:
+        overwrite &= F.struct([incoming[name].alias(name) for name in newer_by]) > F.struct(columns(newer_by))
+    packed = candidates.select(*columns(keys), F.struct("*").alias(_INCOMING))
+    existing = lookup_join(target, packed, keys, "left").select(
+        *[F.when(overwrite, incoming[name]).otherwise(column(name)).alias(name) for name in target.columns],
         F.when(overwrite, _UPDATED).otherwise(_KEPT).alias(_ACTION),
     )
-    return existing.union(unmatched_rows(target, source, keys).withColumn(_ACTION, F.lit(_INSERTED)))
 
+    new_rows = lookup_join(source, keys_found(target, candidates.select(columns(keys))), keys, "left_anti")
+    return existing.union(new_rows.withColumn(_ACTION, F.lit(_INSERTED)))
 
-def _refuse_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Reads only the source's keys, and the target's only if some of those repeat."""
-    repeated = source.groupBy(columns(keys)).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
+
+def _unambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows that have their key to themselves. Fails if the target has one of the other keys.
+
+    Only the source's keys are read for this, and the target's only if some of those repeat.
+    """
+    repeated = _row_counts(source, keys, "_copies").where(F.col("_copies") > 1).drop("_copies")
     if repeated.isEmpty():
-        return
-    conflict = keep_known(repeated.drop("_copies"), target, keys).first()
+        return source
+    conflict = keep_known(repeated, target, keys).first()
     if conflict is not None:
         raise MergeConflictError(f"several source rows match the target's key {conflict.asDict()}")
+    return keep_unknown(source, repeated, keys)
 
 
-def _reported(target: Table, stats: MergeStats) -> MergeStats:
-    logger.info("merged into %s: %d rows updated, %d inserted", target.name, stats.updated, stats.inserted)
-    return stats
+def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(columns(keys)).agg(F.count("*").alias(name))
 
 
 def _within_range(source: DataFrame, name: str) -> Column:
     key = column(name)
     lowest, highest = source.agg(F.min(key), F.max(key)).first()
     return key.between(F.lit(lowest), F.lit(highest)) | key.isNull()
+
+
+def _reported(target: Table, stats: MergeStats) -> MergeStats:
+    logger.info("merged into %s: %d rows updated, %d inserted", target.name, stats.updated, stats.inserted)
+    return stats

@@ -26,6 +26,15 @@ def preview(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy([field.asc_nulls_last() for field in columns(rows.columns)]).limit(count)
 
 
+def sorted_by(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """`orderBy`, except that a mass of rows that tie is spread over several tasks.
+
+    Ties are broken by the partition that a row came from. Unlike a random number, that sends each
+    row of a retried task where it went the first time.
+    """
+    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """The rows in `order`, led by their position from 1. Equal rows get consecutive positions."""
     ranged = _sorted_ranges(rows, order)
@@ -57,17 +66,10 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sorted rows with their range's number and a slot that rises by one within the range.
 
-    Ties are broken by the partition that a row came from. That lets a mass of equal rows span
-    several ranges, and a retried task still sends each row where it went the first time. The
-    checkpoint then fixes the ranges, which Spark would otherwise draw anew for each action.
+    The checkpoint fixes the ranges, which Spark would otherwise draw anew for each action.
     """
-    ranged = (
-        rows.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order, _ORIGIN)
-        .drop(_ORIGIN)
-        .sortWithinPartitions(*order)
-    )
-    return checkpointed(ranged.withColumns({_RANGE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()}))
+    positions = {_RANGE: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()}
+    return checkpointed(sorted_by(rows, order).withColumns(positions))
 
 
 def _with_offsets(ranged: DataFrame, offsets: dict[int, int]) -> DataFrame:

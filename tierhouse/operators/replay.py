@@ -1,33 +1,80 @@
-"""Catch a table up on a backlog of numbered batches."""
+"""Catch a table up on a backlog of numbered batches.
 
-from collections.abc import Callable
+A table records the last batch that reached it, together with that batch's rows. A run that was
+stopped therefore resumes with the next batch, and one that is repeated does nothing.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column
-from tierhouse.operators.merge import MergeStats
-from tierhouse.sources.scratch import Staging
+from tierhouse.functions.names import column, columns, none_null
+from tierhouse.operators.changes import latest_per_key
+from tierhouse.operators.conform import align_to
+from tierhouse.operators.joins import distinct_keys, lookup_join
+from tierhouse.operators.merge import MergeStats, keys_found, upsert
+from tierhouse.sources.scratch import Staging, measured, staged
 from tierhouse.sources.tables import Table
 
+_BEFORE_ALL = -(2**63)
 
-def pending_rows(target: Table, backlog: DataFrame, batch_column: str) -> DataFrame:
-    """The rows of the batches that come after the last one applied to `target`."""
-    applied = target.last_batch()
-    return backlog if applied is None else backlog.where(column(batch_column) > applied)
 
-
-def replay(
-    target: Table, backlog: DataFrame, batch_column: str, merge: Callable[[DataFrame, int], MergeStats]
+def upsert_each_batch(
+    target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str, order: Sequence[str]
 ) -> dict[int, MergeStats]:
-    """Call `merge(rows, batch)` for each batch not yet applied, in ascending order.
+    """One upsert per pending batch, of each key's greatest row in `order`; gives the figures by batch.
+
+    The winners of all batches are found in one pass and staged in a folder per batch, so the
+    backlog is read once however many batches it has. Rows with a null key are ignored.
+    """
+    pending = _pending(target, backlog, batch_column).where(none_null(keys))
+    with staged(latest_per_key(pending, [batch_column, *keys], order), partition_by=[batch_column]) as rows:
+        batches = sorted(row[0] for row in distinct_keys(rows, [batch_column]).collect())
+        return {
+            batch: upsert(target, rows.where(column(batch_column) == batch), keys, batch=batch, unique_source=True)
+            for batch in batches
+        }
+
+
+def upsert_all_batches(
+    target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str, order: Sequence[str]
+) -> MergeStats:
+    """Reach the same rows as `upsert_each_batch` with a single rewrite of the table.
+
+    Every upsert overwrites the one before, so only a key's winner in its last batch is merged.
+    """
+    pending = _pending(target, backlog, batch_column).where(none_null(keys))
+    with staged(latest_per_key(pending, keys, [batch_column, *order])) as rows:
+        last_batch = rows.agg(F.max(column(batch_column))).first()[0]
+        if last_batch is None:
+            return MergeStats(updated=0, inserted=0)
+        return upsert(target, rows, keys, batch=last_batch, unique_source=True)
+
+
+def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str) -> None:
+    """One insert-only merge per pending batch. `batch_column` must be a column of the table.
 
-    `merge` must record the batch with its write. The table then knows how far it got, and a run
-    that was stopped resumes with the next batch. The pending rows are first staged in one folder
-    per batch, so the backlog is read once however many batches it has.
+    A row gets in unless its key was there before its batch. That is worked out for all batches
+    at once, so the table's keys are searched one time and not once per batch.
     """
+    stored = target.read()
+    pending = align_to(_pending(target, backlog, batch_column), stored.schema)
+    batch = column(batch_column)
+
+    # A stored key counts as seen in a batch before all others. Most keys are seen in one batch
+    # only and are dropped here, which leaves a small side for the join with the whole rows.
+    already_stored = keys_found(stored, distinct_keys(pending, keys)).withColumn("_batch", F.lit(_BEFORE_ALL))
+    sightings = pending.select(*columns(keys), batch.cast("bigint").alias("_batch")).union(already_stored)
+    spans = sightings.groupBy(columns(keys)).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+
     with Staging(target.spark) as staging:
-        pending = staging.store(pending_rows(target, backlog, batch_column), partition_by=[batch_column])
-        batches = [row[0] for row in pending.select(column(batch_column)).distinct().collect()]
-        if None in batches:
-            raise ValueError(f"rows with a null {batch_column} belong to no batch")
-        return {batch: merge(pending.where(column(batch_column) == batch), batch) for batch in sorted(batches)}
+        seen_again = measured(spans.where(F.col("_first") < F.col("_last")).drop("_last"), staging)
+        is_new = F.isnull("_first") | (batch == F.col("_first"))
+        target.append_batches(lookup_join(pending, seen_again, keys, "left").where(is_new).drop("_first"), batch_column)
+
+
+def _pending(target: Table, backlog: DataFrame, batch_column: str) -> DataFrame:
+    """The rows of the batches after the last one applied. The batch number must never be null."""
+    applied = target.last_batch()
+    return backlog if applied is None else backlog.where(column(batch_column) > applied)

@@ -51,7 +51,8 @@ def frequent_values(rows: DataFrame, name: str, min_share: float, tolerance: flo
     merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"), F.sum("nb_rows").alias("nb_rows")
     )
-    candidates = merged.select("nb_rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_values)))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_values)
+    candidates = merged.select("nb_rows", F.inline(most_frequent))
     return candidates.where(
         F.col("item").isNotNull() & (F.col("count") >= F.col("nb_rows") * (min_share - tolerance / 2))
     ).select(F.col("item").alias(name), F.col("count").alias("approx_rows"))

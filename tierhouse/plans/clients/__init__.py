@@ -1,8 +1 @@
 """The client table: merges of prepared batches and of the raw change feed, and reports on them."""
-
-CLIENTS, UPDATES, FEED = "merge_clients", "merge_clients_update", "client_feed"
-KEY = ("client_id",)
-DETAILS = ("name", "email", "city")
-
-# Which of a client's changes wins: the latest, and among those the one logged last.
-CHANGE_ORDER = ("changed_at", "change_id")

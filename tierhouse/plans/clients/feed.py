@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.merge import insert_missing, upsert, upsert_conflicts
 from tierhouse.operators.ordering import with_running_total
-from tierhouse.operators.replay import pending_rows, replay
-from tierhouse.plans.clients import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY
-from tierhouse.plans.clients.merges import stored_clients
+from tierhouse.operators.replay import upsert_all_batches, upsert_each_batch
+from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY, stored_clients
 from tierhouse.sources.lakehouse import Lakehouse
+from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
-
-_HAS_ID = "client_id IS NOT NULL"
+from tierhouse.sources.scratch import staged
 
 
 def feed_upsert_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +23,11 @@ def feed_upsert_latest(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     """Upsert each client's latest change in one merge; rows without an id replace silver `feed_quarantine`."""
     lake = lake or Lakehouse.scratch(spark)
     feed = read_raw(spark, data_dir, FEED)
-    lake.silver("feed_quarantine").replace(feed.where(F.isnull("client_id")).hint("rebalance"))
-    clients = stored_clients(lake, data_dir)
-    upsert(clients, latest_per_key(feed.where(_HAS_ID), KEY, CHANGE_ORDER), KEY, unique_source=True)
+    rejected = feed.where(F.isnull("client_id")).hint("rebalance")
+    quarantine = lake.silver("feed_quarantine")
+    clients, _ = together(spark, lambda: stored_clients(lake, data_dir), lambda: quarantine.replace(rejected))
+    with staged(latest_per_key(feed.where(F.isnotnull("client_id")), KEY, CHANGE_ORDER)) as winners:
+        upsert(clients, winners, KEY, unique_source=True)
     return clients.read()
 
 
@@ -37,23 +38,17 @@ def feed_upsert_replay(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     with an older change. Every batch rewrites the table: see `feed_upsert_catch_up` for long backlogs.
     """
     clients = stored_clients(lake or Lakehouse.scratch(spark), data_dir)
-    winners = _batch_winners(read_raw(spark, data_dir, FEED))
-    replay(clients, winners, "batch_no", lambda rows, batch: upsert(clients, rows, KEY, batch=batch, unique_source=True))
+    upsert_each_batch(clients, read_raw(spark, data_dir, FEED), KEY, "batch_no", CHANGE_ORDER)
     return clients.read()
 
 
 def feed_upsert_catch_up(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Reach the same table as `feed_upsert_replay` with one rewrite, however many batches are pending.
 
-    Only a client's winner in their last batch survives a replay, so only that one is merged. Both
-    jobs record their progress alike, and either can go on where the other stopped.
+    Both jobs record their progress alike, so either can go on where the other stopped.
     """
     clients = stored_clients(lake or Lakehouse.scratch(spark), data_dir)
-    pending = pending_rows(clients, read_raw(spark, data_dir, FEED), "batch_no").where(_HAS_ID)
-    last_batch = pending.agg(F.max("batch_no")).first()[0]
-    if last_batch is not None:
-        winners = latest_per_key(pending, KEY, ["batch_no", *CHANGE_ORDER])
-        upsert(clients, winners, KEY, batch=last_batch, unique_source=True)
+    upsert_all_batches(clients, read_raw(spark, data_dir, FEED), KEY, "batch_no", CHANGE_ORDER)
     return clients.read()
 
 
@@ -61,17 +56,19 @@ def feed_replay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the backlog, the rows its upsert would update and insert, and the table's size.
 
     No merge is run. An unknown client is inserted by their first batch and is one row from then
-    on, and a known client keeps the rows they started with.
+    on, and a known client keeps the rows they started with. The window holds one row per batch.
     """
     clients = read_raw(spark, data_dir, CLIENTS)
     appearances = read_raw(spark, data_dir, FEED).select("client_id", "batch_no").distinct()
     stored = clients.groupBy("client_id").agg(F.count("*").alias("stored_rows"))
     is_first = F.col("batch_no") == F.min("batch_no").over(Window.partitionBy("client_id"))
-    marked = appearances.join(stored, "client_id", "left").withColumn("is_new", F.isnull("stored_rows") & is_first)
-
-    per_batch = marked.groupBy("batch_no").agg(
-        F.sum(F.when(F.isnull("client_id") | F.col("is_new"), 0).otherwise(F.coalesce("stored_rows", F.lit(1)))).alias("updated"),
-        F.count_if(F.isnotnull("client_id") & F.col("is_new")).alias("inserted"),
+    rows_before = F.coalesce("stored_rows", F.when(is_first, 0).otherwise(1))
+    matched = appearances.join(stored, "client_id", "left").select(
+        "batch_no", F.when(F.isnotnull("client_id"), rows_before).alias("rows_before")
+    )
+    per_batch = matched.groupBy("batch_no").agg(
+        F.coalesce(F.sum("rows_before"), F.lit(0)).alias("updated"),
+        F.count_if(F.col("rows_before") == 0).alias("inserted"),
     )
     return with_running_total(per_batch, [F.col("batch_no")], "inserted", "inserted_so_far").select(
         "batch_no",
@@ -90,16 +87,21 @@ def feed_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     their first one with the stored rows. The window holds at most one row per batch.
     """
     details = F.struct(*DETAILS)
-    stored = read_raw(spark, data_dir, CLIENTS).groupBy("client_id").agg(F.min(details).alias("lowest"), F.max(details).alias("highest"))
-    winners = _batch_winners(read_raw(spark, data_dir, FEED)).join(stored, "client_id", "left")
+    clients, feed = read_raw(spark, data_dir, CLIENTS), read_raw(spark, data_dir, FEED)
+    # All of a client's stored rows equal a winner exactly if the lowest and the highest of them do.
+    stored = clients.groupBy("client_id").agg(F.min(details).alias("lowest"), F.max(details).alias("highest"))
+    winners = latest_per_key(feed.where(F.isnotnull("client_id")), ["batch_no", *KEY], CHANGE_ORDER)
+    compared = winners.join(stored, "client_id", "left").withColumn(
+        "previous", F.lag(details).over(Window.partitionBy("client_id").orderBy("batch_no"))
+    )
     previous = F.col("previous")
     status = (
         F.when(previous.isNotNull(), F.when(previous != details, "changed"))
         .when(F.isnull("lowest"), "added")
         .when((F.col("lowest") != details) | (F.col("highest") != details), "changed")
     )
-    compared = winners.withColumn("previous", F.lag(details).over(Window.partitionBy("client_id").orderBy("batch_no")))
-    return compared.select("batch_no", "client_id", status.alias("status"), "change_id", *DETAILS).where(F.isnotnull("status"))
+    log = compared.select("batch_no", "client_id", status.alias("status"), "change_id", *DETAILS)
+    return log.where(F.isnotnull("status"))
 
 
 def feed_insert_only_rerun(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -120,8 +122,5 @@ def feed_insert_only_rerun(spark: SparkSession, data_dir: str, lake: Lakehouse |
         nb_rows, null_ids = rows_and_null_ids()
         report.append((run_no, stats.inserted, null_ids - null_ids_before, nb_rows))
         null_ids_before = null_ids
-    return from_rows(spark, report, "run_no int, num_inserted_rows bigint, nb_null_id_rows bigint, nb_target_rows bigint")
-
-
-def _batch_winners(feed: DataFrame) -> DataFrame:
-    return latest_per_key(feed.where(_HAS_ID), ["batch_no", *KEY], CHANGE_ORDER)
+    schema = "run_no int, num_inserted_rows bigint, nb_null_id_rows bigint, nb_target_rows bigint"
+    return from_rows(spark, report, schema)

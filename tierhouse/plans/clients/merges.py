@@ -8,25 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import distinct_keys, keep_known, keep_unknown, lookup_join
-from tierhouse.operators.merge import MergeStats, insert_missing, upsert
-from tierhouse.plans.clients import CLIENTS, KEY, UPDATES
+from tierhouse.operators.merge import insert_missing, upsert
+from tierhouse.operators.ordering import sorted_by
+from tierhouse.plans.clients.terms import CLIENTS, KEY, UPDATES, stored_clients
 from tierhouse.sources.lakehouse import Lakehouse
+from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.scratch import staged
 from tierhouse.sources.tables import Table
 
 
-def stored_clients(lake: Lakehouse, data_dir: str, name: str = CLIENTS) -> Table:
-    """The silver client table, started from the raw one if this is its first use."""
-    table = lake.silver(name)
-    return table if table.exists() else table.replace(read_raw(lake.spark, data_dir, CLIENTS))
-
-
 def clients_merge_insert_only(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Add the batch's new clients and leave known ones as they are; return the table by client id."""
-    lake = lake or Lakehouse.scratch(spark)
-    clients = stored_clients(lake, data_dir)
-    insert_missing(clients, _land_updates(lake, data_dir), KEY)
-    return clients.read().orderBy(*KEY)
+    clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
+    insert_missing(clients, updates.read(), KEY)
+    return sorted_by(clients.read(), [F.asc("client_id")])
 
 
 def clients_merge_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -34,13 +30,15 @@ def clients_merge_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | N
 
     The numbers of updated and inserted rows are logged, as for every merge.
     """
-    clients, _ = _upsert_updates(lake or Lakehouse.scratch(spark), data_dir)
-    return clients.read().orderBy(*KEY)
+    clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
+    upsert(clients, updates.read(), KEY)
+    return sorted_by(clients.read(), [F.asc("client_id")])
 
 
 def clients_upsert_statistics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Upsert the batch and report what that did. A matched row counts as updated even if it was equal."""
-    _, stats = _upsert_updates(lake or Lakehouse.scratch(spark), data_dir)
+    clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
+    stats = upsert(clients, updates.read(), KEY)
     schema = "num_affected_rows bigint, num_updated_rows bigint, num_deleted_rows bigint, num_inserted_rows bigint"
     return from_rows(spark, [(stats.affected, stats.updated, 0, stats.inserted)], schema)
 
@@ -53,10 +51,10 @@ def clients_merge_reset_cycle(spark: SparkSession, data_dir: str, lake: Lakehous
     """
     lake = lake or Lakehouse.scratch(spark)
     clients, updates = lake.silver(CLIENTS), lake.bronze(UPDATES)
+    first_clients, batch = read_raw(spark, data_dir, CLIENTS), read_raw(spark, data_dir, UPDATES)
 
     def load() -> None:
-        clients.replace(read_raw(spark, data_dir, CLIENTS))
-        _land_updates(lake, data_dir)
+        together(spark, lambda: clients.replace(first_clients), lambda: updates.replace(batch))
 
     stages = {
         "loaded": load,
@@ -75,27 +73,29 @@ def upsert_checked_by_lookup(spark: SparkSession, data_dir: str, lake: Lakehouse
     """Upsert the updates whose city the lookup knows; the others replace silver `updates_quarantine`."""
     lake = lake or Lakehouse.scratch(spark)
     updates, lookup = read_raw(spark, data_dir, UPDATES), read_raw(spark, data_dir, "geo_lookup")
-    lake.silver("updates_quarantine").replace(keep_unknown(updates, lookup, ["city"]).hint("rebalance"))
-    clients = stored_clients(lake, data_dir)
-    upsert(clients, keep_known(updates, lookup, ["city"]), KEY)
+    rejected = keep_unknown(updates, lookup, ["city"]).hint("rebalance")
+    quarantine = lake.silver("updates_quarantine")
+    clients, _ = together(spark, lambda: stored_clients(lake, data_dir), lambda: quarantine.replace(rejected))
+    with staged(keep_known(updates, lookup, ["city"])) as accepted:
+        upsert(clients, accepted, KEY)
     return clients.read()
 
 
 def customers_upsert_by_name(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Upsert the customer extract into bronze, though it orders its columns otherwise and has one more."""
     customers = (lake or Lakehouse.scratch(spark)).bronze("sales_customers")
-    customers.create_if_missing(read_raw(spark, data_dir, "sales_customers"))
+    customers.create_if_missing(lambda: read_raw(spark, data_dir, "sales_customers"))
     upsert(customers, read_raw(spark, data_dir, "customer_updates"), ["customerid"])
     return customers.read()
 
 
-def _land_updates(lake: Lakehouse, data_dir: str) -> DataFrame:
-    return lake.bronze(UPDATES).replace(read_raw(lake.spark, data_dir, UPDATES)).read()
-
-
-def _upsert_updates(lake: Lakehouse, data_dir: str) -> tuple[Table, MergeStats]:
-    clients = stored_clients(lake, data_dir)
-    return clients, upsert(clients, _land_updates(lake, data_dir), KEY)
+def _target_and_batch(lake: Lakehouse, data_dir: str) -> list[Table]:
+    """The silver clients, and the batch of updates as landed in bronze."""
+    return together(
+        lake.spark,
+        lambda: stored_clients(lake, data_dir),
+        lambda: lake.bronze(UPDATES).replace(read_raw(lake.spark, data_dir, UPDATES)),
+    )
 
 
 def _target_figures(clients: DataFrame, updates: DataFrame) -> tuple[int, int, int]:

@@ -8,7 +8,7 @@ from tierhouse.operators.changes import changed_fields, diff_by_key
 from tierhouse.operators.components import linked_groups
 from tierhouse.operators.merge import upserted_rows
 from tierhouse.operators.ordering import with_row_numbers
-from tierhouse.plans.clients import CLIENTS, DETAILS, FEED, KEY, UPDATES
+from tierhouse.plans.clients.terms import CLIENTS, DETAILS, FEED, KEY, UPDATES
 from tierhouse.sources.raw import read_raw
 
 

@@ -9,6 +9,7 @@ from tierhouse.operators.joins import distinct_keys, keep_known, lookup_join, si
 from tierhouse.operators.ratios import DistinctCount, ratio_of_distinct
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.raw import read_raw
+from tierhouse.sources.scratch import measured
 
 
 def continent_clients_per_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,15 +18,16 @@ def continent_clients_per_franchise(spark: SparkSession, data_dir: str) -> DataF
     An id can occur in several countries, so these figures cannot be added up from the gold table.
     Only countries with a franchise count, and a franchise counts for each continent of its country.
     """
+    customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS)
     franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
-    customers = keep_known(read_raw(spark, data_dir, layers.RAW_CUSTOMERS), franchises, ["country"])
-    places = distinct_keys(customers, ["continent", "country"])
+    places = measured(keep_known(distinct_keys(customers, ["continent", "country"]), franchises, ["country"]))
+    placed_customers = keep_known(customers, places, ["country"])
     placed_franchises = lookup_join(franchises.select("country", "franchiseid"), places, ["country"], "inner")
 
     counts = side_by_side(
         ["continent"],
         DistinctCount(places, "country", "nb_countries").per(["continent"]),
-        DistinctCount(customers, "customerid", "nb_clients").per(["continent"]),
+        DistinctCount(placed_customers, "customerid", "nb_clients").per(["continent"]),
         layers.franchise_count(placed_franchises).per(["continent"]),
     )
     return counts.withColumn(layers.RATIO, rounded_ratio(F.col("nb_clients"), F.col("nb_franchises")))

@@ -1,8 +1,9 @@
 """Why the gold table looks as it does: what it loses, what it doubles, what an extract would move."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.names import none_null
 from tierhouse.operators.joins import flag_known, keep_known, lookup_join, side_by_side
 from tierhouse.operators.ratios import DistinctCount
 from tierhouse.plans.medallion import layers
@@ -38,14 +39,15 @@ def country_continent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
     The continent with the most clients is marked `is_main`; a tie goes to the first in text order.
     """
-    customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS).dropna(subset=["country", "continent"])
+    customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS).where(none_null(["country", "continent"]))
     counts = DistinctCount(customers, "customerid", "nb_clients").per(["country", "continent"])
     disputed = counts.groupBy("country").agg(
         F.count("*").alias("nb_continents"),
         F.min_by("continent", F.struct(-F.col("nb_clients"), "continent")).alias("main_continent"),
     )
     conflicts = lookup_join(counts, disputed.where(F.col("nb_continents") > 1), ["country"], "inner")
-    return conflicts.select("country", "continent", "nb_clients", (F.col("continent") == F.col("main_continent")).alias("is_main"))
+    is_main = F.col("continent") == F.col("main_continent")
+    return conflicts.select("country", "continent", "nb_clients", is_main.alias("is_main"))
 
 
 def kpi_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +58,18 @@ def kpi_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     member = ["continent", "country", "customerid"]
     updates = read_raw(spark, data_dir, "customer_updates").select(member)
-    customers = flag_known(read_raw(spark, data_dir, layers.RAW_CUSTOMERS).select(member), updates, ["customerid"], "replaced")
-    both = customers.select(*member, F.lit(True).alias("in_old"), (~F.col("replaced")).alias("in_new")).union(
-        updates.select(*member, F.lit(False), F.lit(True))
-    )
+    customers = flag_known(read_raw(spark, data_dir, layers.RAW_CUSTOMERS), updates, ["customerid"], "replaced")
+    stored = customers.select(*member, F.lit(True).alias("in_old"), (~F.col("replaced")).alias("in_new"))
+    both = stored.union(updates.select(*member, F.lit(False), F.lit(True)))
     members = both.groupBy(member).agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
 
-    def clients(version: str):
+    def clients(version: str) -> Column:
         """Null if the group has no row in this version, and 0 if it has only rows without an id."""
         return F.sum(F.when(F.col(version), F.isnotnull("customerid").cast("int")))
 
-    groups = members.groupBy("continent", "country").agg(clients("in_old").alias("old_clients"), clients("in_new").alias("new_clients"))
+    groups = members.groupBy("continent", "country").agg(
+        clients("in_old").alias("old_clients"), clients("in_new").alias("new_clients")
+    )
     status = (
         F.when(F.isnull("old_clients"), "added")
         .when(F.isnull("new_clients"), "removed")

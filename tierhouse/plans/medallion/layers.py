@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tierhouse.operators.conform import conform
 from tierhouse.operators.ratios import DistinctCount, ratio_of_distinct
 from tierhouse.sources.lakehouse import Lakehouse
+from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import read_raw
 from tierhouse.sources.tables import Table
 
@@ -17,7 +18,8 @@ RATIO = "clients_par_franchise"
 
 def as_clients(customers: DataFrame) -> DataFrame:
     """The columns of silver clients, under the company's standard names."""
-    return conform(customers, ["customerid", "first_name", "last_name", "country", "continent"], {"customerid": "id_client"})
+    kept = ["customerid", "first_name", "last_name", "country", "continent"]
+    return conform(customers, kept, rename={"customerid": "id_client"})
 
 
 def as_franchises(franchises: DataFrame) -> DataFrame:
@@ -72,8 +74,9 @@ def build_gold_from_raw(lake: Lakehouse, data_dir: str) -> Table:
 
 def build_all(lake: Lakehouse, data_dir: str) -> Table:
     """Replace all five tables, each layer from the stored one below it, and return gold."""
-    bronze_customers = load_bronze_customers(lake, data_dir)
-    bronze_franchises = load_bronze_franchises(lake, data_dir)
-    clients = build_silver_clients(lake, bronze_customers.read())
-    franchises = build_silver_franchises(lake, bronze_franchises.read())
+    clients, franchises = together(
+        lake.spark,
+        lambda: build_silver_clients(lake, load_bronze_customers(lake, data_dir).read()),
+        lambda: build_silver_franchises(lake, load_bronze_franchises(lake, data_dir).read()),
+    )
     return build_gold(lake, clients.read(), franchises.read())

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import AuditError
 from tierhouse.operators.conform import REASON, first_reason, split_by_reason
-from tierhouse.operators.joins import flag_known
+from tierhouse.operators.joins import distinct_keys, flag_known
 from tierhouse.operators.ordering import preview
 from tierhouse.operators.profile import column_counts, profile_columns
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.lakehouse import Lakehouse
+from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.scratch import measured
 
 
 def customers_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -32,7 +34,7 @@ def silver_clients_quarantine(spark: SparkSession, data_dir: str, lake: Lakehous
     """
     lake = lake or Lakehouse.scratch(spark)
     clients = layers.as_clients(read_raw(spark, data_dir, layers.RAW_CUSTOMERS))
-    franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
+    countries = measured(distinct_keys(read_raw(spark, data_dir, layers.RAW_FRANCHISES), ["country"]))
     reason = first_reason(
         {
             "null_id": F.isnull("id_client"),
@@ -40,11 +42,12 @@ def silver_clients_quarantine(spark: SparkSession, data_dir: str, lake: Lakehous
             "no_franchise": ~F.col("has_franchise"),
         }
     )
-    checked = flag_known(clients, franchises, ["country"], "has_franchise").select(*clients.columns, reason.alias(REASON))
-    accepted, rejected = split_by_reason(checked)
-    lake.silver("valid_clients").replace(accepted)
+    flagged = flag_known(clients, countries, ["country"], "has_franchise")
+    accepted, rejected = split_by_reason(flagged.select(*clients.columns, reason.alias(REASON)))
+    valid, quarantine = lake.silver("valid_clients"), lake.silver("clients_quarantine")
     # Rejects are few and scattered: without the rebalance, every input split would leave a tiny file.
-    return lake.silver("clients_quarantine").replace(rejected.hint("rebalance")).read()
+    together(spark, lambda: valid.replace(accepted), lambda: quarantine.replace(rejected.hint("rebalance")))
+    return quarantine.read()
 
 
 def layer_row_audit(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -75,4 +78,5 @@ def audit_layers(lake: Lakehouse, data_dir: str) -> DataFrame:
         for layer, name in (("bronze", source), ("silver", conformed)):
             if stored_rows[layer, name] != expected:
                 raise AuditError(f"{layer} {name} has {stored_rows[layer, name]} rows, but {source} has {expected}")
-    return from_rows(lake.spark, figures, "layer string, table_name string, nb_rows bigint, nb_keys bigint, nb_null_keys bigint")
+    schema = "layer string, table_name string, nb_rows bigint, nb_keys bigint, nb_null_keys bigint"
+    return from_rows(lake.spark, figures, schema)

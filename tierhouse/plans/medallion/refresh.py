@@ -50,12 +50,9 @@ def kpi_after_customer_upsert(spark: SparkSession, data_dir: str, lake: Lakehous
     """
     lake = lake or Lakehouse.scratch(spark)
     clients, franchises = lake.silver(layers.CLIENTS), lake.silver(layers.FRANCHISES)
-    if not clients.exists():
-        layers.build_silver_clients(lake, read_raw(spark, data_dir, layers.RAW_CUSTOMERS))
-    if not franchises.exists():
-        layers.build_silver_franchises(lake, read_raw(spark, data_dir, layers.RAW_FRANCHISES))
-    if not lake.gold(layers.KPI).exists():
-        layers.build_gold(lake, clients.read(), franchises.read())
+    clients.create_if_missing(lambda: layers.as_clients(read_raw(spark, data_dir, layers.RAW_CUSTOMERS)))
+    franchises.create_if_missing(lambda: layers.as_franchises(read_raw(spark, data_dir, layers.RAW_FRANCHISES)))
+    lake.gold(layers.KPI).create_if_missing(lambda: layers.clients_per_franchise(clients.read(), franchises.read()))
 
     upsert(clients, layers.as_clients(read_raw(spark, data_dir, "customer_updates")), ["id_client"])
     return layers.build_gold(lake, clients.read(), franchises.read()).read()

@@ -1,10 +1 @@
-"""Till sales and the lookup of cities that confirms where they took place.
-
-A sale is confirmed if the lookup lists its city under the continent that the till reported.
-"""
-
-SALES, LOOKUP = "city_sales", "geo_lookup"
-PLACE = ("city", "continent")
-
-# The continent that the single-continent jobs report on unless they are given another.
-HOME_CONTINENT = "AF"
+"""Till sales, and the lookup of cities that confirms where they took place."""

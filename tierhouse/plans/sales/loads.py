@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.merge import insert_missing
-from tierhouse.operators.replay import replay
-from tierhouse.plans.sales import SALES
+from tierhouse.operators.replay import insert_missing_each_batch
+from tierhouse.plans.sales.terms import SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 
@@ -29,7 +28,7 @@ def zone_table_from_rows(
     """Replace silver `zones` by rows given in code, and return each with its continent's sales."""
     rows = from_rows(spark, zones, "continent string, zone_name string, zone_no bigint")
     stored = (lake or Lakehouse.scratch(spark)).silver("zones").replace(rows.coalesce(1))
-    sales = read_raw(spark, data_dir, SALES).groupBy("continent").agg(F.count("*").alias("nb_sales"), F.sum("amount").alias("total_amount"))
+    sales = sales_totals(read_raw(spark, data_dir, SALES), ["continent"])
     return stored.read().join(sales, "continent", "left").fillna(0, ["nb_sales"])
 
 
@@ -43,7 +42,8 @@ def sales_replace_from_itself(spark: SparkSession, data_dir: str, lake: Lakehous
         sale = [name for name in stored.columns if name != "batch_no"]
         return stored.groupBy(sale).agg(F.min("batch_no").alias("batch_no")).select(stored.columns)
 
-    sales = (lake or Lakehouse.scratch(spark)).silver("sales").create_if_missing(read_raw(spark, data_dir, SALES))
+    lake = lake or Lakehouse.scratch(spark)
+    sales = lake.silver("sales").create_if_missing(lambda: read_raw(spark, data_dir, SALES))
     return sales.rewrite(without_resends).read()
 
 
@@ -52,7 +52,8 @@ def sales_batches_insert_only(spark: SparkSession, data_dir: str, lake: Lakehous
 
     Each batch is one append, and the table records the last one, so a rerun loads only new batches.
     """
+    lake = lake or Lakehouse.scratch(spark)
     batches = read_raw(spark, data_dir, SALES)
-    sales = (lake or Lakehouse.scratch(spark)).silver("weekly_sales").create_if_missing(batches.limit(0))
-    replay(sales, batches, "batch_no", lambda rows, batch: insert_missing(sales, rows, ["sale_id"], batch=batch))
+    sales = lake.silver("weekly_sales").create_if_missing(lambda: from_rows(spark, [], batches.schema))
+    insert_missing_each_batch(sales, batches, ["sale_id"], "batch_no")
     return sales.read()

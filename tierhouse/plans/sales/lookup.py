@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.functions.names import none_null
 from tierhouse.functions.numbers import rounded_ratio
 from tierhouse.operators.conform import REASON, first_reason
 from tierhouse.operators.joins import distinct_keys, flag_known, keep_known, keep_unknown, side_by_side
 from tierhouse.operators.merge import insert_missing
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.plans.medallion import layers
-from tierhouse.plans.sales import LOOKUP, PLACE, SALES
+from tierhouse.plans.sales.terms import LOOKUP, PLACE, SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import read_raw
+from tierhouse.sources.scratch import staged
 
 
 def confirmed_sales_all_continents(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -19,11 +21,9 @@ def confirmed_sales_all_continents(spark: SparkSession, data_dir: str, lake: Lak
     sales = read_raw(spark, data_dir, SALES)
     confirmed = (lake or Lakehouse.scratch(spark)).silver("confirmed_sales")
     confirmed.replace(keep_known(sales, read_raw(spark, data_dir, LOOKUP), PLACE))
-    return side_by_side(
-        ["continent"],
-        sales.groupBy("continent").agg(F.count("*").alias("nb_rows")),
-        confirmed.read().groupBy("continent").agg(F.count("*").alias("nb_confirmed"), F.sum("amount").alias("confirmed_amount")),
-    ).fillna(0, ["nb_confirmed"])
+    reported = sales.groupBy("continent").agg(F.count("*").alias("nb_rows"))
+    passed = sales_totals(confirmed.read(), ["continent"]).toDF("continent", "nb_confirmed", "confirmed_amount")
+    return side_by_side(["continent"], reported, passed).fillna(0, ["nb_confirmed"])
 
 
 def sales_lookup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,21 +43,26 @@ def sales_lookup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities that the lookup lists more than once, whether the rows disagree, and the sales at stake."""
-    listings = read_raw(spark, data_dir, LOOKUP).dropna(subset=["city"]).groupBy("city").agg(
+    lookup = read_raw(spark, data_dir, LOOKUP).where(F.isnotnull("city"))
+    listings = lookup.groupBy("city").agg(
         F.count("*").alias("nb_lookup_rows"),
         F.count_distinct("country").alias("nb_countries"),
         F.count_distinct("continent").alias("nb_continents"),
     )
-    repeated = listings.where(F.col("nb_lookup_rows") > 1).withColumn("is_ambiguous", F.greatest("nb_countries", "nb_continents") > 1)
+    is_ambiguous = F.greatest("nb_countries", "nb_continents") > 1
+    repeated = listings.where(F.col("nb_lookup_rows") > 1).withColumn("is_ambiguous", is_ambiguous)
     sales = read_raw(spark, data_dir, SALES).groupBy("city").agg(F.count("*").alias("nb_sales"))
     return repeated.join(sales, "city", "left").fillna(0, ["nb_sales"])
 
 
 def geo_lookup_extend(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Add the places that customers name and the stored lookup lacks, matching on city and country."""
-    lookup = (lake or Lakehouse.scratch(spark)).silver(LOOKUP).create_if_missing(read_raw(spark, data_dir, LOOKUP))
-    places = distinct_keys(read_raw(spark, data_dir, layers.RAW_CUSTOMERS), ["city", "country", "continent"]).dropna()
-    insert_missing(lookup, places, ["city", "country"])
+    lake = lake or Lakehouse.scratch(spark)
+    lookup = lake.silver(LOOKUP).create_if_missing(lambda: read_raw(spark, data_dir, LOOKUP))
+    place = ["city", "country", "continent"]
+    customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS).where(none_null(place))
+    with staged(distinct_keys(customers, place)) as places:
+        insert_missing(lookup, places, ["city", "country"])
     return lookup.read()
 
 
@@ -67,20 +72,22 @@ def country_sales_per_franchise(spark: SparkSession, data_dir: str) -> DataFrame
     A sale counts for a country only if the lookup gives its city and continent exactly that one.
     The sales are totalled per place first, so every join is between summaries.
     """
-    countries = read_raw(spark, data_dir, LOOKUP).groupBy(*PLACE).agg(F.min("country").alias("country"), F.max("country").alias("last"))
-    certain = countries.where(F.col("country") == F.col("last"))
-    per_place = read_raw(spark, data_dir, SALES).groupBy(*PLACE).agg(F.count("*").alias("nb_sales"), F.sum("amount").alias("amount"))
+    lookup = read_raw(spark, data_dir, LOOKUP)
+    countries = lookup.groupBy(*PLACE).agg(F.min("country").alias("country"), F.max("country").alias("last"))
     per_country = (
-        per_place.join(certain, list(PLACE))
+        sales_totals(read_raw(spark, data_dir, SALES), PLACE)
+        .join(countries.where(F.col("country") == F.col("last")), list(PLACE))
         .groupBy("country")
-        .agg(F.sum("nb_sales").alias("nb_sales"), F.sum("amount").alias("total_amount"))
+        .agg(F.sum("nb_sales").alias("nb_sales"), F.sum("total_amount").alias("total_amount"))
     )
     franchises = layers.franchise_count(read_raw(spark, data_dir, layers.RAW_FRANCHISES)).per(["country"])
     ratio = rounded_ratio(F.col("total_amount"), F.col("nb_franchises"))
     return per_country.join(franchises, "country").withColumn("amount_per_franchise", ratio)
 
 
-def approx_busiest_cities(spark: SparkSession, data_dir: str, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+def approx_busiest_cities(
+    spark: SparkSession, data_dir: str, min_share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
     """The cities with at least `min_share` of all sales rows, which are the hot keys of lookup joins.
 
     Counts are estimates, off by at most `tolerance` of all rows, and so is the cut-off.

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.operators.joins import distinct_keys, splittable
-from tierhouse.plans.sales import HOME_CONTINENT, LOOKUP, SALES
+from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, SALES
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
+from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.tables import Table
 
@@ -51,11 +52,13 @@ def sales_view_after_lookup_replace(
     sales_view = _define_sales_view(sales, city_view, continent, plain_name(f"current_sales_{continent}"))
 
     def totals(stage: str) -> tuple:
-        return stage, *spark.sql(f"SELECT count(*), count(DISTINCT city), sum(amount) FROM {sales_view}").first()
+        rows = splittable(spark.table(sales_view))
+        return stage, *rows.agg(F.count("*"), F.count_distinct("city"), F.sum("amount")).first()
 
     before = totals("before")
-    lookup.replace(read_raw(spark, data_dir, "sales_customers").select("city", "country", "continent"))
-    return from_rows(spark, [before, totals("after")], "stage string, nb_sales bigint, nb_cities bigint, total_amount bigint")
+    lookup.replace(distinct_keys(read_raw(spark, data_dir, "sales_customers"), ["city", "country", "continent"]))
+    schema = "stage string, nb_sales bigint, nb_cities bigint, total_amount bigint"
+    return from_rows(spark, [before, totals("after")], schema)
 
 
 def continent_sales_by_city(spark: SparkSession, data_dir: str, continent: str = HOME_CONTINENT) -> DataFrame:
@@ -95,9 +98,12 @@ def sales_filter_by_city_list(
     )
 
 
-def _store_sales_and_lookup(lake: Lakehouse, data_dir: str) -> tuple[Table, Table]:
-    sales = lake.silver("sales").replace(read_raw(lake.spark, data_dir, SALES))
-    return sales, lake.silver(LOOKUP).replace(read_raw(lake.spark, data_dir, LOOKUP))
+def _store_sales_and_lookup(lake: Lakehouse, data_dir: str) -> list[Table]:
+    return together(
+        lake.spark,
+        lambda: lake.silver("sales").replace(read_raw(lake.spark, data_dir, SALES)),
+        lambda: lake.silver(LOOKUP).replace(read_raw(lake.spark, data_dir, LOOKUP)),
+    )
 
 
 def _share_cities(lookup: DataFrame, continent: str, view: str) -> str:

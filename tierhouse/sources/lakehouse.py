@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,7 @@ class Lakehouse:
         self._prefix = f"{plain_name(namespace)}_" if namespace else ""
         self._schemas: set[str] = set()
         self._tables: dict[tuple[str, str], Table] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -56,10 +58,11 @@ class Lakehouse:
     def _table(self, layer: str, name: str) -> Table:
         name = plain_name(name)
         schema = self._prefix + layer
-        if schema not in self._schemas:
-            location = (self.root / layer).path
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :location", {"location": location})
-            self._schemas.add(schema)
-        if (layer, name) not in self._tables:
-            self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", self.root / layer / name)
-        return self._tables[layer, name]
+        with self._lock:
+            if schema not in self._schemas:
+                location = (self.root / layer).path
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :location", {"location": location})
+                self._schemas.add(schema)
+            if (layer, name) not in self._tables:
+                self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", self.root / layer / name)
+            return self._tables[layer, name]

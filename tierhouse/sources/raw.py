@@ -16,13 +16,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few rows given in code, typed by a DDL string such as `id bigint, name string`.
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few rows given in code, with a schema such as `id bigint, name string`.
 
     The rows go through Arrow and stay inside the query plan, so reading them starts no Python
     worker and Spark knows how small they are.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     columns = {name: [record[name] for record in records] for name in struct.names}
     return spark.createDataFrame(pa.table(columns), struct)

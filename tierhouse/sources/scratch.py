@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.errors import TierhouseError
+from tierhouse.functions.names import columns
 from tierhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,7 +48,7 @@ class Staging:
     """A private folder of intermediate Parquet tables.
 
     A staged table is computed once, and Spark knows its true size when it plans the next join.
-    Used in a `with` block, the folder is removed on exit; otherwise it stays for lazy readers.
+    Used in a `with` block, the folder is removed on exit.
     """
 
     def __init__(self, spark: SparkSession):
@@ -64,4 +66,30 @@ class Staging:
         path = (self._folder / new_token()).path
         rows.write.partitionBy(*partition_by).parquet(path)
         stored = self._spark.read.schema(rows.schema).parquet(path)
-        return stored.to(rows.schema) if partition_by else stored
+        return stored.select(columns(rows.columns)) if partition_by else stored
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """`rows`, computed once and kept on shared storage for the length of a `with` block."""
+    with Staging(rows.sparkSession) as staging:
+        yield staging.store(rows, partition_by)
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """`rows`, computed once and left on shared storage for a result that is read later."""
+    return Staging(rows.sparkSession).store(rows)
+
+
+def measured(side: DataFrame, staging: Staging | None = None) -> DataFrame:
+    """A join side whose true size is known before the join is planned.
+
+    Spark guesses the size of a filtered or aggregated side from its input. It would shuffle the
+    whole other side before it found out that this one could have been broadcast. So a side that
+    does not look small already is stored first: in `staging`, or else for good.
+    """
+    spark = side.sparkSession
+    estimate = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return side
+    return (staging or Staging(spark)).store(side)

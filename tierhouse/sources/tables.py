@@ -19,16 +19,19 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import SchemaError, TableError
+from tierhouse.functions.names import column
 from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token
 
 _WRITE_NAME = re.compile(r"(?P<number>\d+)_[0-9a-f]+(?:_batch(?P<batch>-?\d+))?")
 _PUBLISHED = "_PUBLISHED"
 _ADDED = "added"
+_BATCH = "_batch"
 
 # The current version and the one before it, which queries may still be reading.
 KEPT_VERSIONS = 2
@@ -84,13 +87,9 @@ class Table:
         contents = self._contents()
         return contents.last_batch if contents else None
 
-    def has_applied(self, batch: int) -> bool:
-        last = self.last_batch()
-        return last is not None and batch <= last
-
-    def create_if_missing(self, rows: DataFrame) -> Table:
-        """Store `rows` as the first contents. A table that exists already is left as it is."""
-        return self if self.exists() else self.replace(rows)
+    def create_if_missing(self, first_rows: Callable[[], DataFrame]) -> Table:
+        """Store `first_rows()`. If the table exists, it stays as it is and they are not even looked up."""
+        return self if self.exists() else self.replace(first_rows())
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
         """Create the table or replace its rows and columns. `rows` may read this very table."""
@@ -116,18 +115,40 @@ class Table:
         if not self.folder.renames_atomically:
             return self.rewrite(lambda current: current.union(rows), batch)
 
-        write = _Write.following(before.last_append, before.last_batch if batch is None else batch)
         pending = self.folder / f"pending_{new_token()}"
-        self._write_files(rows, pending, before)
-        pending.move_into(self.folder / before.version.name / _ADDED, write.name)
-        self._point_catalog(_Contents(before.version, write))
+        self._write_files(rows.write, pending, before)
+        self._point_catalog(self._add_folder(pending, before, before.last_batch if batch is None else batch))
         return self
 
+    def append_batches(self, rows: DataFrame, batch_column: str) -> Table:
+        """Write `rows` in one job, then `append` them batch by batch in ascending order."""
+        contents = self._existing_contents()
+        self._require_same_columns(rows.schema, self.read().schema)
+        if not self.folder.renames_atomically:
+            last_batch = rows.agg(F.max(column(batch_column))).first()[0]
+            return self if last_batch is None else self.append(rows, last_batch)
+
+        pending = self.folder / f"pending_{new_token()}"
+        self._write_files(rows.withColumn(_BATCH, column(batch_column)).write.partitionBy(_BATCH), pending, contents)
+        try:
+            folders = [name for name in pending.child_names() if name.startswith(f"{_BATCH}=")]
+            for batch in sorted(int(name.partition("=")[2]) for name in folders):
+                contents = self._add_folder(pending / f"{_BATCH}={batch}", contents, batch)
+        finally:
+            pending.remove()
+            self._point_catalog(contents)
+        return self
+
+    def _add_folder(self, folder: Folder, before: _Contents, batch: int | None) -> _Contents:
+        write = _Write.following(before.last_append, batch)
+        folder.move_into(self.folder / before.version.name / _ADDED, write.name)
+        return _Contents(before.version, write)
+
     def _write_version(self, rows: DataFrame, before: _Contents | None, batch: int | None) -> None:
         self._require_own_catalog_entry()
         write = _Write.following(before and before.version, batch)
         folder = self.folder / write.name
-        self._write_files(rows, folder, before)
+        self._write_files(rows.write, folder, before)
         folder.create_empty_file(_PUBLISHED)
         self._point_catalog(_Contents(write, None), rows.schema)
 
@@ -135,9 +156,9 @@ class Table:
         while len(self._written_here) > KEPT_VERSIONS:
             self._written_here.pop(0).remove()
 
-    def _write_files(self, rows: DataFrame, folder: Folder, before: _Contents | None) -> None:
+    def _write_files(self, writer: DataFrameWriter, folder: Folder, before: _Contents | None) -> None:
         try:
-            rows.write.parquet(folder.path)
+            writer.parquet(folder.path)
             if self._contents() != before:
                 raise TableError(f"{self.name} was changed by another writer; nothing was stored")
         except Exception:

@@ -9,8 +9,9 @@ from tierhouse.operators.ratios import with_ratio
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
-from tierhouse.sources.scratch import Staging
-from tierhouse.streaming.runner import Pace, append_stream, follow_appends, for_each_batch, read_raw_stream
+from tierhouse.sources.scratch import materialized, staged
+from tierhouse.sources.tables import Table
+from tierhouse.streaming.runner import Pace, StreamedTable, for_each_batch, read_raw_stream
 
 _GROUP = ("continent", "country")
 _MEMBER = (*_GROUP, "id_client")
@@ -19,15 +20,16 @@ _MEMBER = (*_GROUP, "id_client")
 def stream_customers_to_silver(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append arriving customers whole to bronze `arrived_customers`, and conformed to silver `arrived_clients`.
+    """Append arriving customers to bronze `arrived_customers`, and conformed to silver `arrived_clients`.
 
     Silver follows bronze as a second stream, so it never holds a row that bronze lacks.
     """
     lake = lake or Lakehouse.scratch(spark)
-    bronze, silver = lake.bronze("arrived_customers"), lake.silver("arrived_clients")
-    customers = read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace)
-    append_stream(customers, bronze, lake.stream_checkpoint("arrived_customers"), pace)
-    return append_stream(layers.as_clients(follow_appends(bronze, pace)), silver, lake.stream_checkpoint("arrived_clients"), pace)
+    bronze = StreamedTable(lake.bronze("arrived_customers"), lake.stream_checkpoint("arrived_customers"))
+    silver = StreamedTable(lake.silver("arrived_clients"), lake.stream_checkpoint("arrived_clients"))
+    bronze.append(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace), pace)
+    silver.append(layers.as_clients(bronze.follow(pace)), pace)
+    return silver.read()
 
 
 def stream_clients_per_franchise(
@@ -35,34 +37,47 @@ def stream_clients_per_franchise(
 ) -> DataFrame:
     """Keep gold `live_clients_per_franchise` exact while customers arrive, however far apart their rows.
 
-    Silver `seen_clients` remembers each id with its group and the micro-batch that first brought it.
-    Only those first sightings are added to the running `client_counts`, so history is never counted
-    again. The memory is a table and not Spark's dedup state, which would send every copy of a much
-    repeated row to one task.
+    Silver `seen_clients` remembers each id with its group and the load that first brought it. Only
+    those first sightings are added to silver `client_counts`, so history is never counted again.
+    The memory is a table and not Spark's deduplication state, which would send every copy of a
+    much repeated row to one task.
     """
     lake = lake or Lakehouse.scratch(spark)
-    seen, counts, gold = lake.silver("seen_clients"), lake.silver("client_counts"), lake.gold("live_clients_per_franchise")
-    franchises = layers.franchise_count(read_raw(spark, data_dir, layers.RAW_FRANCHISES)).per(["country"])
-
-    def publish(client_counts: DataFrame) -> None:
-        gold.replace(with_ratio(client_counts, franchises, ["country"], layers.RATIO))
-
-    def count_new_clients(clients: DataFrame, batch: int) -> None:
-        if not seen.has_applied(batch):
-            members = distinct_keys(clients, _MEMBER).withColumn("first_batch", F.lit(batch).cast("bigint"))
-            if seen.exists():
-                with Staging(spark) as staging:
-                    insert_missing(seen, staging.store(members), _MEMBER, batch=batch, nulls_match=True, growing_key="id_client")
-            else:
-                seen.replace(members, batch)
-        if not counts.has_applied(batch):
-            new = seen.read().where(F.col("first_batch") == batch).groupBy(*_GROUP).agg(F.count("id_client").alias("nb_clients"))
-            total = new.union(counts.read()).groupBy(*_GROUP).agg(F.sum("nb_clients").alias("nb_clients")) if counts.exists() else new
-            counts.replace(total, batch)
-        publish(counts.read())
-
-    clients = layers.as_clients(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace)).select(*_MEMBER)
-    if not gold.exists():
-        publish(from_rows(spark, [], "continent string, country string, nb_clients bigint"))
-    for_each_batch(clients.where(F.isnotnull("country")), count_new_clients, lake.stream_checkpoint("client_counts"), pace)
+    seen, counts = lake.silver("seen_clients"), lake.silver("client_counts")
+    gold = lake.gold("live_clients_per_franchise")
+    franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
+    franchise_counts = materialized(layers.franchise_count(franchises).per(["country"]))
+
+    def kpi(client_counts: DataFrame) -> DataFrame:
+        return with_ratio(client_counts, franchise_counts, ["country"], layers.RATIO)
+
+    def update_gold(clients: DataFrame) -> None:
+        _remember(seen, clients)
+        _count_first_sightings(counts, seen)
+        gold.replace(kpi(counts.read()))
+
+    gold.create_if_missing(lambda: kpi(from_rows(spark, [], "continent string, country string, nb_clients bigint")))
+    clients = layers.as_clients(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace))
+    placed = clients.where(F.isnotnull("country")).select(*_MEMBER)
+    for_each_batch(placed, update_gold, lake.stream_checkpoint("client_counts"), pace)
     return gold.read()
+
+
+def _remember(seen: Table, clients: DataFrame) -> None:
+    """Add the members not seen before, as the next load. A row without an id still marks its group."""
+    load = (seen.last_batch() or 0) + 1
+    members = distinct_keys(clients, _MEMBER).withColumn("load_no", F.lit(load).cast("bigint"))
+    if not seen.exists():
+        seen.replace(members, load)
+        return
+    with staged(members) as rows:
+        insert_missing(seen, rows, _MEMBER, batch=load, nulls_match=True, growing_key="id_client")
+
+
+def _count_first_sightings(counts: Table, seen: Table) -> None:
+    """Add the loads that `counts` does not cover yet. Parquet skips the files of the earlier ones."""
+    uncounted = seen.read().where(F.col("load_no") > (counts.last_batch() or 0))
+    totals = uncounted.groupBy(*_GROUP).agg(F.count("id_client").alias("nb_clients"))
+    if counts.exists():
+        totals = totals.union(counts.read()).groupBy(*_GROUP).agg(F.sum("nb_clients").alias("nb_clients"))
+    counts.replace(totals, seen.last_batch())

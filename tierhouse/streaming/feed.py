@@ -9,42 +9,46 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.merge import insert_missing, upsert
-from tierhouse.plans.clients import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY
+from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
-from tierhouse.sources.scratch import Staging
-from tierhouse.streaming.runner import STREAM_SCHEMAS, Pace, for_each_batch, read_raw_stream
+from tierhouse.sources.scratch import staged
+from tierhouse.streaming.runner import Pace, for_each_batch, read_raw_stream
 
 
-def stream_feed_insert_only(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_feed_insert_only(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Land the change feed in bronze `client_feed`, keeping each change once however late its copy comes."""
     lake = lake or Lakehouse.scratch(spark)
-    landed = lake.bronze(FEED).create_if_missing(from_rows(spark, [], STREAM_SCHEMAS[FEED]))
+    feed = read_raw_stream(spark, data_dir, FEED, pace)
+    landed = lake.bronze(FEED).create_if_missing(lambda: from_rows(spark, [], feed.schema))
 
-    def add_unseen(changes: DataFrame, _batch: int) -> None:
-        with Staging(spark) as staging:
-            insert_missing(landed, staging.store(changes.dropDuplicates(["change_id"])), ["change_id"], growing_key="change_id")
+    def add_unseen(changes: DataFrame) -> None:
+        with staged(changes.dropDuplicates(["change_id"])) as rows:
+            insert_missing(landed, rows, ["change_id"], growing_key="change_id")
 
-    for_each_batch(read_raw_stream(spark, data_dir, FEED, pace), add_unseen, lake.stream_checkpoint(FEED), pace)
+    for_each_batch(feed, add_unseen, lake.stream_checkpoint(FEED), pace)
     return landed.read()
 
 
-def stream_clients_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_clients_upsert(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Upsert arriving changes into silver `live_clients`, never letting a late one overwrite a newer one.
 
     Each stored row carries the time and number of the change that it came from, and yields only to a
     greater one. The starting rows have neither, so any change beats them.
     """
     lake = lake or Lakehouse.scratch(spark)
-    changes = read_raw_stream(spark, data_dir, FEED, pace).where(F.isnotnull("client_id")).select(*KEY, *DETAILS, *CHANGE_ORDER)
+    feed = read_raw_stream(spark, data_dir, FEED, pace)
+    changes = feed.where(F.isnotnull("client_id")).select(*KEY, *DETAILS, *CHANGE_ORDER)
+    no_change_yet = {name: F.lit(None).cast(feed.schema[name].dataType) for name in CHANGE_ORDER}
     clients = lake.silver("live_clients")
-    if not clients.exists():
-        unversioned = {name: F.lit(None).cast(changes.schema[name].dataType) for name in CHANGE_ORDER}
-        clients.replace(read_raw(spark, data_dir, CLIENTS).withColumns(unversioned))
+    clients.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
 
-    def apply_newer(arrived: DataFrame, _batch: int) -> None:
-        with Staging(spark) as staging:
-            winners = staging.store(latest_per_key(arrived, KEY, CHANGE_ORDER))
+    def apply_newer(arrived: DataFrame) -> None:
+        with staged(latest_per_key(arrived, KEY, CHANGE_ORDER)) as winners:
             upsert(clients, winners, KEY, newer_by=CHANGE_ORDER, unique_source=True)
 
     for_each_batch(changes, apply_newer, lake.stream_checkpoint("live_clients"), pace)

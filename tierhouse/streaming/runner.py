@@ -4,7 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tierhouse.errors import TableError
 from tierhouse.sources.tables import Table
@@ -17,7 +18,8 @@ STREAM_SCHEMAS = {
     ),
     "city_sales": "sale_id bigint, city string, continent string, amount bigint, sold_at timestamp, batch_no int",
     "client_feed": (
-        "change_id bigint, client_id bigint, name string, email string, city string, changed_at timestamp, batch_no int"
+        "change_id bigint, client_id bigint, name string, email string, city string,"
+        " changed_at timestamp, batch_no int"
     ),
 }
 
@@ -37,42 +39,50 @@ class Pace:
     max_bytes: int = 512 * 1024**3
     interval: str | None = None
 
+    def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+        return spark.readStream.schema(schema).options(maxBytesPerTrigger=self.max_bytes, maxFileAge=_NEVER_TOO_OLD)
 
-def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream. The braces make the path a pattern, which may name a file or a folder."""
-    return _file_stream(spark, STREAM_SCHEMAS[name], pace).parquet(f"{data_dir}/{{{name}.parquet}}")
+    def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        if not self.interval:
+            query.awaitTermination()
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, pace: Pace, table: str | None = None) -> None:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    query = writer.toTable(table) if table else writer.start()
-    if not pace.interval:
-        query.awaitTermination()
+def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    """A raw table as a stream. The braces make the path a pattern, which may name a file or a folder."""
+    return pace.reader(spark, STREAM_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
-    """Hand each micro-batch to `apply`. After a failure it gets the same rows and number again."""
-    run_stream(rows.writeStream.outputMode("update").foreachBatch(apply), checkpoint, pace)
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
+    """Hand each micro-batch to `apply`, which must be safe to repeat: after a failure it gets it again."""
+    writer = pace.writer(rows, checkpoint).outputMode("update")
+    pace.wait_for(writer.foreachBatch(lambda batch, _number: apply(batch)).start())
 
 
-def append_stream(rows: DataFrame, table: Table, checkpoint: str, pace: Pace) -> DataFrame:
-    """Append every row exactly once through Spark's own file sink, and return the table's rows.
+class StreamedTable:
+    """A table that one stream appends to, exactly once, through Spark's own file sink.
 
-    The sink keeps its own list of committed files, so the table is the stream's alone: it can be
-    read by name, but not replaced or merged into.
+    The sink keeps its own list of committed files, so nothing else may write to the table.
     """
-    if table.exists():
-        raise TableError(f"{table.name} is kept by batch jobs and cannot take a stream")
-    run_stream(rows.writeStream.format("parquet").option("path", table.folder.path), checkpoint, pace, table.name)
-    table.spark.catalog.refreshTable(table.name)
-    return table.spark.table(table.name)
 
+    def __init__(self, table: Table, checkpoint: str):
+        if table.exists():
+            raise TableError(f"{table.name} is kept by batch jobs and cannot take a stream")
+        self._spark, self._name, self._path = table.spark, table.name, table.folder.path
+        self._checkpoint = checkpoint
 
-def follow_appends(table: Table, pace: Pace) -> DataFrame:
-    """The rows that `append_stream` commits to `table`, as a stream."""
-    return _file_stream(table.spark, table.spark.table(table.name).schema, pace).parquet(table.folder.path)
+    def append(self, rows: DataFrame, pace: Pace) -> None:
+        writer = pace.writer(rows, self._checkpoint).format("parquet").option("path", self._path)
+        pace.wait_for(writer.toTable(self._name))
 
+    def read(self) -> DataFrame:
+        """The rows committed so far."""
+        self._spark.catalog.refreshTable(self._name)
+        return self._spark.table(self._name)
 
-def _file_stream(spark: SparkSession, schema, pace: Pace):
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=pace.max_bytes, maxFileAge=_NEVER_TOO_OLD)
+    def follow(self, pace: Pace) -> DataFrame:
+        """The rows as a stream, as they are committed."""
+        return pace.reader(self._spark, self.read().schema).parquet(self._path)

@@ -6,23 +6,30 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import utc_date
 from tierhouse.operators.joins import keep_known_in_stream
 from tierhouse.operators.merge import upsert
-from tierhouse.plans.sales import HOME_CONTINENT, LOOKUP, PLACE, SALES
+from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, PLACE, SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
 from tierhouse.sources.raw import from_rows, read_raw
-from tierhouse.sources.scratch import Staging
-from tierhouse.streaming.runner import Pace, append_stream, for_each_batch, read_raw_stream
+from tierhouse.sources.scratch import staged
+from tierhouse.streaming.runner import Pace, StreamedTable, for_each_batch, read_raw_stream
 
 
 def stream_continent_sales(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace(), continent: str = HOME_CONTINENT
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lakehouse | None = None,
+    pace: Pace = Pace(),
+    continent: str = HOME_CONTINENT,
 ) -> DataFrame:
-    """Append one continent's confirmed sales to a silver table as they arrive, late or not."""
+    """Append one continent's confirmed sales to silver `arrived_sales_<continent>`, late or not."""
     lake = lake or Lakehouse.scratch(spark)
+    name = plain_name(f"arrived_sales_{continent}")
+    confirmed = StreamedTable(lake.silver(name), lake.stream_checkpoint(name))
+
     in_continent = F.col("continent") == continent
     sales = read_raw_stream(spark, data_dir, SALES, pace).where(in_continent)
-    confirmed = keep_known_in_stream(sales, read_raw(spark, data_dir, LOOKUP).where(in_continent), ["city"])
-    name = plain_name(f"arrived_sales_{continent}")
-    return append_stream(confirmed, lake.silver(name), lake.stream_checkpoint(name), pace)
+    cities = read_raw(spark, data_dir, LOOKUP).where(in_continent)
+    confirmed.append(keep_known_in_stream(sales, cities, ["city"]), pace)
+    return confirmed.read()
 
 
 def stream_daily_continent_sales(
@@ -35,17 +42,13 @@ def stream_daily_continent_sales(
     """
     lake = lake or Lakehouse.scratch(spark)
     sales = read_raw_stream(spark, data_dir, SALES, pace).where(F.isnotnull("sold_at"))
-    totals = (
-        keep_known_in_stream(sales, read_raw(spark, data_dir, LOOKUP), PLACE)
-        .groupBy("continent", utc_date(F.col("sold_at")).alias("sale_day"))
-        .agg(F.count("*").alias("nb_sales"), F.sum("amount").alias("total_amount"))
-    )
-    gold = lake.gold("daily_continent_sales").create_if_missing(from_rows(spark, [], totals.schema.toNullable().toDDL()))
-
-    def store_totals(changed: DataFrame, _batch: int) -> None:
-        # Staged, because each action on a micro-batch would run its aggregation again.
-        with Staging(spark) as staging:
-            upsert(gold, staging.store(changed), ["continent", "sale_day"], unique_source=True)
+    confirmed = keep_known_in_stream(sales, read_raw(spark, data_dir, LOOKUP), PLACE)
+    totals = sales_totals(confirmed, ["continent", utc_date(F.col("sold_at")).alias("sale_day")])
+    gold = lake.gold("daily_continent_sales").create_if_missing(lambda: from_rows(spark, [], totals.schema))
+
+    def store_totals(changed: DataFrame) -> None:
+        with staged(changed) as rows:
+            upsert(gold, rows, ["continent", "sale_day"], unique_source=True)
 
     for_each_batch(totals, store_totals, lake.stream_checkpoint("daily_continent_sales"), pace)
     return gold.read()
