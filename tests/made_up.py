@@ -66,9 +66,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A few hundred rows drawn from few and troublesome values, so that all of them collide."""
     pick = random.Random(seed).choice
     ids = [None, None, 0, -1, -(2**63), 2**63 - 1, 2**32, *range(1, 40)]
-    names = [None, "", " ", "Zoé", "Zoé", "zoé", "Ян", "O'Hara", 'a "b"\t\n\\', "￿", "🙂", "long " * 2000]
-    cities = [None, "", "Okwambé", "Okwambé", "okwambé", "N'Tsavoru", "Quorvane", "Quorvane ", "null", "${x}"]
-    countries = [None, "", " ", "Orléa", "Orléa", " orléa ", "\tOrléa", "Vest", "VEST", "Тир", "Solo"]
+    names = [None, "", " ", "Zoé", "Zoe\u0301", "zoé", "Ян", "O'Hara", 'a "b"\t\n\\', "\uffff", "🙂"]
+    names.append("long " * 2000)
+    cities = [None, "", "Okwambé", "Okwambe\u0301", "okwambé", "N'Tsavoru", "Quorvane", "Quorvane ", "null", "${x}"]
+    countries = [None, "", " ", "Orléa", "Orle\u0301a", " orléa ", "\tOrléa", "Vest", "VEST", "Тир", "Solo"]
     continents = [None, "", "AF", "AF", "AF", "af", "AF ", "EU", "NA"]
     emails = [None, "", "  ", "É@x.example", "é@x.example", "\ta1@x.example", " A1@X.example "]
     emails += [f"a{number}@x.example" for number in range(400)]
