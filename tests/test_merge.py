@@ -172,4 +172,5 @@ def test_a_small_source_never_shuffles_a_large_target(spark):
         plan = final_plan(merged)
     # The target is joined as it is read, and its keys are narrowed to the source's before they are grouped.
     assert "LeftOuter, BuildRight" in plan and "SortMergeJoin" not in plan
-    assert plan.rindex("HashAggregate") < plan.index("LeftSemi, BuildRight")
+    _, semi_join, below = plan.partition("LeftSemi, BuildRight")
+    assert semi_join and "HashAggregate" not in below[: below.index("FileScan")]

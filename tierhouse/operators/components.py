@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.operators.joins import lookup_join
+from tierhouse.operators.joins import equi_join, lookup_join
 from tierhouse.sources.scratch import Staging, materialized
 
 
@@ -25,7 +25,7 @@ def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFram
     """
     links = rows.select(column(id_column).alias("node"), column(link_column).alias("link")).where(F.isnotnull("node"))
     groups = connected_components(_star_edges(links))
-    return lookup_join(links.select("node").distinct(), groups, ["node"], "left").select(
+    return equi_join(links.select("node").distinct(), groups, ["node"], "left").select(
         F.col("node").alias(id_column),
         F.coalesce("group_id", "node").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

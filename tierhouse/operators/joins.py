@@ -1,49 +1,66 @@
 """Joins against lookups, safe when one key holds a large share of the rows.
 
-No join here assumes that a lookup is small. Spark broadcasts it if its size is under the
-session's threshold; otherwise both sides are shuffled, and adaptive execution splits a hot key's
-partition over many tasks. The lookup side is reduced to one row per key first, so it has no hot
-key of its own and never multiplies a row.
+No join here assumes that a lookup is small. One that is under the session's broadcast threshold is
+broadcast, and the rows stay where they are. With a larger one both sides are shuffled and the hot
+keys are salted: their rows are dealt out over many tasks, each with a copy of the lookup's row.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
+from tierhouse.operators.sketches import frequent_values
+from tierhouse.sources.scratch import fits_broadcast
 
-_MAX_PARTITIONS = 2**31 - 1
-_SALT = "_salt"
+# A key with this share of the rows is salted. Adaptive execution can split the lesser ones, but it
+# goes by compressed size, and so overlooks a key whose rows are copies of each other.
+HOT_SHARE = 0.01
+
+# Salts are hashed to partitions, and some collide. Several per partition even that out.
+SALTS_PER_PARTITION = 4
 
-# Limits of the join for streams: the largest lookup to broadcast, and into how many parts each
-# key of a larger one is split.
-STREAM_BROADCAST_BYTES = 32 * 1024 * 1024
+# Which keys of a stream will be hot is not known, so all are salted, each into this many parts.
 STREAM_SALTS = 32
 
+_SALT = "_salt"
+_MAX_PARTITIONS = 2**31 - 1
 
-def splittable(rows: DataFrame) -> DataFrame:
-    """Put this between a join and an aggregation on its keys, to keep Spark's skew handling on.
 
-    Spark splits a hot partition only if the join has its shuffles to itself. An aggregation just
-    before or after it would share one, which silently turns the splitting off. This `coalesce`
-    moves no rows, but it hides their layout, so that nothing is shared.
+def equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
+) -> DataFrame:
+    """Join on equal `keys`; the left columns stay in place and the right side's others follow.
+
+    A null key matches nothing unless `nulls_match` is set. This is for summaries, which have few
+    rows per key. Rows that may have a hot key go through `lookup_join`.
     """
-    return rows.coalesce(_MAX_PARTITIONS)
+    renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+    pairs = [(column(key), column(other)) for key, other in renamed.items()]
+    on = [mine.eqNullSafe(other) if nulls_match else mine == other for mine, other in pairs]
+    return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False
 ) -> DataFrame:
-    """Join on equal `keys`; the columns of `rows` stay in place and the lookup's others follow.
+    """An inner, left, semi or anti `equi_join` of any rows with a lookup that has few rows per key.
 
-    A null key matches nothing unless `nulls_match` is set.
+    If the lookup is too large to broadcast, the keys of `rows` are read at once to find the hot ones.
     """
-    renamed = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
-    pairs = [(column(key), column(other)) for key, other in renamed.items()]
-    on = [mine.eqNullSafe(other) if nulls_match else mine == other for mine, other in pairs]
-    return rows.join(splittable(lookup.withColumnsRenamed(renamed)), on, how).drop(*renamed.values())
+    if fits_broadcast(lookup):
+        return equi_join(rows, lookup, keys, how, nulls_match)
+
+    salts_of = _salts_per_key(rows, lookup, keys)
+    if salts_of is None:
+        return equi_join(rows, splittable(lookup), keys, how, nulls_match)
+
+    # The salt is the row's input partition, which is the same again when a lost task is retried.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts_of)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of - 1)))
+    return equi_join(salted, splittable(copies), [*keys, _SALT], how, nulls_match).drop(_SALT)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,25 +83,6 @@ def flag_known(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: st
     return flagged.withColumn(flag, column(flag).isNotNull())
 
 
-def keep_known_in_stream(
-    stream: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = STREAM_BROADCAST_BYTES
-) -> DataFrame:
-    """`keep_known` for a stream and a static lookup.
-
-    Stateful streams run without adaptive execution, so the choice is made here: the lookup is
-    measured once and broadcast if it is small enough. Otherwise every key is salted, with each
-    input partition sending its rows to one of several copies of the lookup.
-    """
-    known = distinct_keys(lookup, keys)
-    size = known.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return lookup_join(stream, F.broadcast(known), keys, "left_semi")
-
-    salted = stream.withColumn(_SALT, F.spark_partition_id() % STREAM_SALTS)
-    copies = known.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return lookup_join(salted, copies.hint("merge"), [*keys, _SALT], "left_semi").drop(_SALT)
-
-
 def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     """Line up summaries that have one row per key: a full outer join in which null is a key too.
 
@@ -93,3 +91,37 @@ def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), summaries)
     measures = [name for name in stacked.columns if name not in keys]
     return stacked.groupBy(columns(keys)).agg(*[F.max(column(name)).alias(name) for name in measures])
+
+
+def splittable(rows: DataFrame) -> DataFrame:
+    """Put this between a join and an aggregation on its keys, to keep Spark's skew handling on.
+
+    Spark splits a large partition only if the join has its shuffles to itself. An aggregation just
+    before or after it would share one, which silently turns the splitting off. This `coalesce`
+    moves no rows, but it hides their layout, so that nothing is shared.
+    """
+    return rows.coalesce(_MAX_PARTITIONS)
+
+
+def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split a key, as an expression for either side; None if none is hot."""
+    if rows.isStreaming:
+        return F.lit(STREAM_SALTS)
+    if fits_broadcast(rows) or not _hash_alike(rows, lookup, keys):
+        return None
+
+    key_hash = F.xxhash64(*columns(keys))
+    # The sketch names at most 2 / HOT_SHARE keys, however many rows there are.
+    hot = frequent_values(rows.select(key_hash.alias("hash")), "hash", HOT_SHARE, HOT_SHARE / 2).collect()
+    if not hot:
+        return None
+    setting = rows.sparkSession.conf.get
+    partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    salts = SALTS_PER_PARTITION * int(partitions or setting("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin([key.hash for key in hot]), salts).otherwise(1)
+
+
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Keys that are equal only after a cast, or under a collation, can have different hashes."""
+    mine, others = ([kind for _, kind in side.select(columns(keys)).dtypes] for side in (rows, lookup))
+    return mine == others and not any("collate" in kind for kind in mine)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tierhouse.errors import MergeConflictError
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import distinct_keys, keep_known, keep_unknown, lookup_join
-from tierhouse.sources.scratch import Staging, measured
+from tierhouse.operators.joins import distinct_keys, equi_join, keep_unknown, lookup_join
+from tierhouse.sources.scratch import Staging, fits_broadcast, measured
 from tierhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -65,8 +65,8 @@ def insert_missing(
 
     written = Observation()
     with Staging(target.spark) as staging:
-        found = measured(keys_found(stored, distinct_keys(source, keys), nulls_match), staging)
-        new_rows = lookup_join(source, found, keys, "left_anti", nulls_match)
+        taken = measured(taken_keys(stored, source, keys, nulls_match), staging)
+        new_rows = lookup_join(source, taken, keys, "left_anti", nulls_match)
         target.append(new_rows.observe(written, F.count("*").alias("inserted")), batch)
     return _reported(target, MergeStats(updated=0, **written.get))
 
@@ -118,13 +118,16 @@ def upsert_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str])
     return repeated.join(_row_counts(target, keys, "nb_target_rows"), list(keys))
 
 
-def keys_found(target: DataFrame, wanted: DataFrame, nulls_match: bool = False) -> DataFrame:
-    """Those of the distinct `wanted` keys that the target has.
+def taken_keys(target: DataFrame, source: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """The target's distinct keys; of a large target, only those that the source has too.
 
-    New rows are found by an anti join with these and not with the whole target. An anti join cannot
-    broadcast its left side, so it would shuffle every target key for even the smallest source.
+    An anti join cannot broadcast its left side. Against all of a large target's keys, it would
+    shuffle every one of them for even the smallest source.
     """
-    return lookup_join(distinct_keys(target, wanted.columns), wanted, wanted.columns, "left_semi", nulls_match)
+    taken = distinct_keys(target, keys)
+    if fits_broadcast(taken):
+        return taken
+    return equi_join(taken, distinct_keys(source, keys), keys, "left_semi", nulls_match)
 
 
 def _with_actions(
@@ -132,11 +135,17 @@ def _with_actions(
 ) -> DataFrame:
     """The merged rows, each marked as kept, updated or inserted.
 
-    This is a left join plus an anti join, not one full outer join, which Spark can neither
-    broadcast nor split: a small source never shuffles the target, and a hot key never stalls a task.
+    This is a left join plus an anti join, not one full outer join, which can be neither broadcast
+    nor salted: a small source never shuffles the target, and a hot key never stalls a task.
     """
     source = align_to(source, target.schema)
-    candidates = source if unique_source else _unambiguous_rows(target, source, keys)
+    repeated = None if unique_source else _repeated_new_keys(target, source, keys)
+    if repeated is None:
+        candidates = source
+        new_rows = equi_join(source, taken_keys(target, source, keys), keys, "left_anti")
+    else:
+        candidates = keep_unknown(source, repeated, keys)
+        new_rows = lookup_join(source, taken_keys(target, source, keys), keys, "left_anti")
 
     incoming = F.col(_INCOMING)
     overwrite = incoming.isNotNull()
@@ -147,23 +156,21 @@ def _with_actions(
         *[F.when(overwrite, incoming[name]).otherwise(column(name)).alias(name) for name in target.columns],
         F.when(overwrite, _UPDATED).otherwise(_KEPT).alias(_ACTION),
     )
-
-    new_rows = lookup_join(source, keys_found(target, candidates.select(columns(keys))), keys, "left_anti")
     return existing.union(new_rows.withColumn(_ACTION, F.lit(_INSERTED)))
 
 
-def _unambiguous_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows that have their key to themselves. Fails if the target has one of the other keys.
+def _repeated_new_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that several source rows share, or None. Fails if the target has one of them.
 
     Only the source's keys are read for this, and the target's only if some of those repeat.
     """
     repeated = _row_counts(source, keys, "_copies").where(F.col("_copies") > 1).drop("_copies")
     if repeated.isEmpty():
-        return source
-    conflict = keep_known(repeated, target, keys).first()
+        return None
+    conflict = equi_join(repeated, distinct_keys(target, keys), keys, "left_semi").first()
     if conflict is not None:
         raise MergeConflictError(f"several source rows match the target's key {conflict.asDict()}")
-    return keep_unknown(source, repeated, keys)
+    return repeated
 
 
 def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tierhouse.functions.names import column, columns, none_null
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.conform import align_to
 from tierhouse.operators.joins import distinct_keys, lookup_join
-from tierhouse.operators.merge import MergeStats, keys_found, upsert
+from tierhouse.operators.merge import MergeStats, taken_keys, upsert
 from tierhouse.sources.scratch import Staging, measured, staged
 from tierhouse.sources.tables import Table
 
@@ -64,7 +64,7 @@ def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[
 
     # A stored key counts as seen in a batch before all others. Most keys are seen in one batch
     # only and are dropped here, which leaves a small side for the join with the whole rows.
-    already_stored = keys_found(stored, distinct_keys(pending, keys)).withColumn("_batch", F.lit(_BEFORE_ALL))
+    already_stored = taken_keys(stored, pending, keys).withColumn("_batch", F.lit(_BEFORE_ALL))
     sightings = pending.select(*columns(keys), batch.cast("bigint").alias("_batch")).union(already_stored)
     spans = sightings.groupBy(columns(keys)).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
 

@@ -7,7 +7,7 @@ lakehouse each run builds on the one before.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import distinct_keys, keep_known, keep_unknown, lookup_join
+from tierhouse.operators.joins import keep_known, keep_unknown
 from tierhouse.operators.merge import insert_missing, upsert
 from tierhouse.operators.ordering import sorted_by
 from tierhouse.plans.clients.terms import CLIENTS, KEY, UPDATES, stored_clients
@@ -99,6 +99,15 @@ def _target_and_batch(lake: Lakehouse, data_dir: str) -> list[Table]:
 
 
 def _target_figures(clients: DataFrame, updates: DataFrame) -> tuple[int, int, int]:
-    in_source = distinct_keys(updates, clients.columns).withColumn("in_source", F.lit(True))
-    marked = lookup_join(clients, in_source, clients.columns, "left", nulls_match=True)
-    return tuple(marked.agg(F.count("*"), F.count_distinct(*KEY), F.count("in_source")).first())
+    """The target's rows, its distinct ids, and its rows that are also in the batch."""
+    batch_rows = updates.select(clients.columns).withColumn("is_stored", F.lit(False))
+    both = clients.withColumn("is_stored", F.lit(True)).union(batch_rows)
+    versions = both.groupBy(clients.columns).agg(
+        F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("in_batch")
+    )
+    nb_rows, nb_ids, nb_in_batch = (
+        versions.where(F.col("copies") > 0)
+        .agg(F.sum("copies"), F.count_distinct(*KEY), F.sum(F.when(F.col("in_batch"), F.col("copies"))))
+        .first()
+    )
+    return nb_rows or 0, nb_ids, nb_in_batch or 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.numbers import rounded_ratio
 from tierhouse.functions.text import unified_spelling
-from tierhouse.operators.joins import distinct_keys, keep_known, lookup_join, side_by_side
+from tierhouse.operators.joins import distinct_keys, equi_join, keep_known, lookup_join, side_by_side
 from tierhouse.operators.ratios import DistinctCount, ratio_of_distinct
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.raw import read_raw
@@ -20,7 +20,8 @@ def continent_clients_per_franchise(spark: SparkSession, data_dir: str) -> DataF
     """
     customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS)
     franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
-    places = measured(keep_known(distinct_keys(customers, ["continent", "country"]), franchises, ["country"]))
+    all_places = distinct_keys(customers, ["continent", "country"])
+    places = measured(equi_join(all_places, distinct_keys(franchises, ["country"]), ["country"], "left_semi"))
     placed_customers = keep_known(customers, places, ["country"])
     placed_franchises = lookup_join(franchises.select("country", "franchiseid"), places, ["country"], "inner")
 

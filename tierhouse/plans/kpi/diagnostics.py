@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import none_null
-from tierhouse.operators.joins import flag_known, keep_known, lookup_join, side_by_side
+from tierhouse.operators.joins import distinct_keys, equi_join, flag_known, side_by_side
 from tierhouse.operators.ratios import DistinctCount
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.raw import read_raw
@@ -45,7 +45,7 @@ def country_continent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("*").alias("nb_continents"),
         F.min_by("continent", F.struct(-F.col("nb_clients"), "continent")).alias("main_continent"),
     )
-    conflicts = lookup_join(counts, disputed.where(F.col("nb_continents") > 1), ["country"], "inner")
+    conflicts = counts.join(disputed.where(F.col("nb_continents") > 1), "country")
     is_main = F.col("continent") == F.col("main_continent")
     return conflicts.select("country", "continent", "nb_clients", is_main.alias("is_main"))
 
@@ -76,5 +76,6 @@ def kpi_changes_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("old_clients") == F.col("new_clients"), "unchanged")
         .otherwise("changed")
     )
-    in_gold = keep_known(groups, read_raw(spark, data_dir, layers.RAW_FRANCHISES), ["country"])
+    countries = distinct_keys(read_raw(spark, data_dir, layers.RAW_FRANCHISES), ["country"])
+    in_gold = equi_join(groups, countries, ["country"], "left_semi")
     return in_gold.select("continent", "country", status.alias("status"), "old_clients", "new_clients")

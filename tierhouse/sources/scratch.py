@@ -81,6 +81,12 @@ def materialized(rows: DataFrame) -> DataFrame:
     return Staging(rows.sparkSession).store(rows)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate of `rows` is within the session's broadcast threshold."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def measured(side: DataFrame, staging: Staging | None = None) -> DataFrame:
     """A join side whose true size is known before the join is planned.
 
@@ -88,8 +94,4 @@ def measured(side: DataFrame, staging: Staging | None = None) -> DataFrame:
     whole other side before it found out that this one could have been broadcast. So a side that
     does not look small already is stored first: in `staging`, or else for good.
     """
-    spark = side.sparkSession
-    estimate = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return side
-    return (staging or Staging(spark)).store(side)
+    return side if fits_broadcast(side) else (staging or Staging(side.sparkSession)).store(side)

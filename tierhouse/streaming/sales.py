@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import utc_date
-from tierhouse.operators.joins import keep_known_in_stream
+from tierhouse.operators.joins import keep_known
 from tierhouse.operators.merge import upsert
 from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, PLACE, SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
@@ -28,7 +28,7 @@ def stream_continent_sales(
     in_continent = F.col("continent") == continent
     sales = read_raw_stream(spark, data_dir, SALES, pace).where(in_continent)
     cities = read_raw(spark, data_dir, LOOKUP).where(in_continent)
-    confirmed.append(keep_known_in_stream(sales, cities, ["city"]), pace)
+    confirmed.append(keep_known(sales, cities, ["city"]), pace)
     return confirmed.read()
 
 
@@ -42,7 +42,7 @@ def stream_daily_continent_sales(
     """
     lake = lake or Lakehouse.scratch(spark)
     sales = read_raw_stream(spark, data_dir, SALES, pace).where(F.isnotnull("sold_at"))
-    confirmed = keep_known_in_stream(sales, read_raw(spark, data_dir, LOOKUP), PLACE)
+    confirmed = keep_known(sales, read_raw(spark, data_dir, LOOKUP), PLACE)
     totals = sales_totals(confirmed, ["continent", utc_date(F.col("sold_at")).alias("sale_day")])
     gold = lake.gold("daily_continent_sales").create_if_missing(lambda: from_rows(spark, [], totals.schema))
 
