@@ -1,13 +1,15 @@
 """The layers on a handful of customers whose figures are worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import add_file, write_tables
 from tests.support import Stop, bag, stop_after
 from tierhouse.errors import AuditError, SchemaError
 from tierhouse.operators.conform import conform
+from tierhouse.operators.profile import checksum
 from tierhouse.plans.medallion import layers, quality, refresh
-from tierhouse.sources.raw import read_raw
+from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.tables import Table
 
 # Id, country, continent.
@@ -146,3 +148,23 @@ def test_audit_fails_if_a_copy_lost_rows(spark, data_dir, lake):
     lake.silver(layers.CLIENTS).rewrite(lambda rows: rows.distinct())
     with pytest.raises(AuditError, match="silver clients has 34 rows"):
         quality.audit_layers(lake, data_dir)
+
+
+def test_content_audit_sees_changes_that_keep_the_row_count(spark, data_dir, lake):
+    refresh.medallion_refresh(spark, data_dir, lake)
+    lake.bronze(layers.RAW_FRANCHISES).rewrite(lambda rows: rows.repartition(3))
+    slipped = {"country": F.lit(None).cast("string"), "size": F.col("country")}
+    lake.silver(layers.FRANCHISES).rewrite(lambda rows: rows.withColumns(slipped))
+    lake.silver(layers.CLIENTS).rewrite(lambda rows: rows.replace(1, 2, "id_client"))
+
+    audit = quality.layer_content_audit(spark, data_dir, lake).collect()
+    assert all(row.nb_rows == row.nb_source_rows for row in audit)
+    assert {(row.layer, row.is_faithful) for row in audit} == {("bronze", True), ("silver", False)}
+
+
+def test_checksum_sees_a_microsecond_and_a_repeated_pair(spark):
+    def of(*micros):
+        return checksum(from_rows(spark, [(n,) for n in micros], "n bigint").select(F.timestamp_micros("n"))).first()
+
+    assert of(1, 2) == of(2, 1) != of(1, 3)
+    assert of(1, 1) != of(2, 2)

@@ -38,6 +38,7 @@ def test_gold_counts_each_side_before_the_join(spark, small_data):
         ("kpi_country_coverage", "sales_customers", {"country"}),
         ("kpi_changes_after_upsert", "sales_customers", {"customerid", "country", "continent"}),
         ("kpi_normalized_spellings", "sales_customers", {"customerid", "country", "continent"}),
+        ("sales_spelling_repairs", "city_sales", {"city", "continent", "amount"}),
         ("approx_busiest_cities", "city_sales", {"city"}),
         ("geo_lookup_conflicts", "city_sales", {"city"}),
         ("country_sales_per_franchise", "city_sales", {"city", "continent", "amount"}),

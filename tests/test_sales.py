@@ -92,3 +92,14 @@ def test_zones_given_in_code_replace_the_stored_ones(spark, data_dir, lake):
     labelled = loads.zone_table_from_rows(spark, data_dir, lake, [("EU", "Far", 2**40)])
     assert bag(labelled) == bag([("EU", "Far", 2**40, 2, None)])
     assert bag(lake.silver("zones").read()) == bag([("EU", "Far", 2**40)])
+
+
+def test_a_repair_is_proposed_only_for_an_unambiguous_spelling(spark, tmp_path):
+    listed = [("Orléa", "AF"), ("Vest", "AF"), ("VEST", "AF"), ("", "AF")]
+    sold = [("Orléa", "AF"), ("Orlea", "AF"), ("vest", "AF"), (" ", "AF"), *[("orle\u0301a ", "af")] * 2]
+    tables = {
+        "geo_lookup": [{"city": city, "continent": continent} for city, continent in listed * 2],
+        "city_sales": [{"city": city, "continent": continent, "amount": 5} for city, continent in sold],
+    }
+    repairs = lookup.sales_spelling_repairs(spark, write_tables(tmp_path, tables))
+    assert bag(repairs) == bag([("orle\u0301a ", "af", "Orléa", "AF", 2, 10)])

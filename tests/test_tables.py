@@ -6,8 +6,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, failing
-from tierhouse import Lakehouse
+from tests.support import Stop, bag, failing, stop_after
+from tierhouse import Lakehouse, Table
 from tierhouse.errors import SchemaError, TableError
 from tierhouse.sources import folders
 from tierhouse.sources.raw import from_rows
@@ -100,8 +100,8 @@ def test_failed_write_leaves_no_trace(spark, open_lake, write):
 
 def test_files_of_a_writer_that_died_do_not_count(spark, open_lake):
     table = open_lake().silver("t").replace(ids(spark, 1))
-    ids(spark, 2).write.parquet(f"{table.folder.path}/000002_abcdef_batch9")
-    ids(spark, 3).write.parquet(f"{table.folder.path}/pending_abcdef")
+    ids(spark, 2).write.parquet(f"{table.folder.path}/00000002_abcdef_batch9")
+    ids(spark, 3).write.parquet(f"{next(local(table).glob('00000001_*'))}/_pending_abcdef")
 
     reopened = open_lake().silver("t")
     assert (bag(reopened.read()), reopened.last_batch()) == (bag([(1,)]), None)
@@ -126,6 +126,14 @@ def test_batch_progress_lasts_until_the_table_is_replaced(spark, lake):
     assert table.replace(ids(spark, 1)).last_batch() is None
 
 
+def test_many_batches_are_appended_in_numeric_order(spark, open_lake):
+    table = open_lake().silver("t").replace(ids(spark))
+    table.append_batches(spark.range(-3, 120, 1, 1), "id")
+    reopened = open_lake().silver("t")
+    assert (reopened.last_batch(), bag(reopened.read())) == (119, bag(spark.range(-3, 120)))
+    assert not list(local(table).rglob("_pending*"))
+
+
 def test_appends_become_rewrites_where_renames_are_not_atomic(spark, lake, monkeypatch):
     monkeypatch.setattr(folders, "ATOMIC_RENAME_SCHEMES", frozenset())
     monkeypatch.delattr(folders.Folder, "move_into")
@@ -162,10 +170,21 @@ def test_only_versions_of_this_run_are_cleaned_up(spark, open_lake):
     for number in range(1, 5):
         table.replace(ids(spark, number))
 
-    assert sorted(path.name[:6] for path in local(table).iterdir()) == ["000001", "000004", "000005"]
+    assert sorted(int(path.name.partition("_")[0]) for path in local(table).iterdir()) == [1, 4, 5]
     assert bag(earlier_rows) == bag([(0,)])
 
 
+def test_superseded_folders_are_listed_but_not_touched(spark, open_lake):
+    for number in range(4):
+        table = open_lake().silver("t").replace(ids(spark, number))
+    for dead_or_running in ("00000003_abcdef", "00000005_abcdef"):
+        (local(table) / dead_or_running).mkdir()
+
+    superseded = [Path(urlparse(path).path) for path in open_lake().superseded_folders()]
+    assert [int(path.name.partition("_")[0]) for path in superseded] == [1, 2, 3]
+    assert superseded[-1].name == "00000003_abcdef" and all(path.exists() for path in superseded)
+
+
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, lake, tmp_path):
     managed, external, view = lake.silver("managed"), lake.silver("external"), lake.silver("a_view")
     ids(spark, 1).write.saveAsTable(managed.name)
@@ -186,3 +205,10 @@ def test_lakehouse_can_be_opened_again_over_a_lasting_catalog(spark, tmp_path):
     table().append(ids(spark, 2))
     assert bag(table().read()) == bag([(1,), (2,)])
     assert bag(table().replace(ids(spark, 3)).read()) == bag([(3,)])
+
+    # A reader leaves an entry that is current alone, and repairs one that a dying writer left behind.
+    with stop_after(Table, "_register", calls=0):
+        assert bag(table().read()) == bag([(3,)])
+        with pytest.raises(Stop):
+            table().replace(ids(spark, 4))
+    assert bag(table().read()) == bag(spark.table("lasting_silver.t")) == bag([(4,)])

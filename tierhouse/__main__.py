@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tierhouse.jobs import JOBS, summary
 from tierhouse.session import build_session
 from tierhouse.sources.lakehouse import Lakehouse
@@ -15,15 +17,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierhouse", description="Run jobs on layered Parquet tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they do")
-    run = commands.add_parser("run", help="run one job")
+
+    spark = argparse.ArgumentParser(add_help=False)
+    spark.add_argument("--master", help="Spark master (default: the one given to spark-submit, else local)")
+    spark.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    spark.add_argument("--namespace", help="prefix of the lasting lakehouse's schema names")
+
+    superseded = commands.add_parser("superseded", parents=[spark], help="list old table versions that can be deleted")
+    superseded.add_argument("--root", required=True, help="folder of a lasting lakehouse")
+
+    run = commands.add_parser("run", parents=[spark], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that `list` shows")
     run.add_argument("--data", required=True, help="folder that holds the raw tables as <name>.parquet")
     run.add_argument("--root", help="folder of a lasting lakehouse (default: a new one in the shared scratch folder)")
-    run.add_argument("--namespace", help="prefix of the lasting lakehouse's schema names")
     run.add_argument("--every", help="keep a streaming job running, with a micro-batch at this interval: '1 minute'")
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")
-    run.add_argument("--master", help="Spark master (default: the one given to spark-submit, else local)")
     return parser
 
 
@@ -36,23 +45,31 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:<{width}}  {summary(job)}")
         return
 
-    job = JOBS[args.job]
-    accepted = inspect.signature(job).parameters
-    if args.every and "pace" not in accepted:
-        parser.error(f"--every is for streaming jobs, and {args.job} is not one")
+    if any("=" not in setting for setting in args.conf):
+        parser.error("--conf takes KEY=VALUE")
     if args.namespace and not args.root:
         parser.error("--namespace needs --root")
+    if args.command == "run" and args.every and not _takes(args.job, "pace"):
+        parser.error(f"--every is for streaming jobs, and {args.job} is not one")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
-    spark = build_session(args.master)
-    options = {}
-    if args.root and "lake" in accepted:
-        options["lake"] = Lakehouse(spark, args.root, args.namespace)
-    if args.every:
-        options["pace"] = Pace(interval=args.every)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    lake = Lakehouse(spark, args.root, args.namespace) if args.root else None
+    if args.command == "run":
+        _run(spark, lake, args)
+    else:
+        for path in lake.superseded_folders():
+            print(path)
+
+
+def _takes(job: str, parameter: str) -> bool:
+    return parameter in inspect.signature(JOBS[job]).parameters
+
 
-    result = job(spark, args.data, **options)
+def _run(spark: SparkSession, lake: Lakehouse | None, args: argparse.Namespace) -> None:
+    options = {"lake": lake, "pace": Pace(interval=args.every)}
+    result = JOBS[args.job](spark, args.data, **{name: options[name] for name in options if _takes(args.job, name)})
     if args.every:
         spark.streams.awaitAnyTermination()
     elif args.output:

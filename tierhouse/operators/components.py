@@ -4,7 +4,7 @@ The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-d
 component analysis", ICDE 2020). In each pass every node folds into the neighbour with the lowest
 hash, which removes a constant share of the nodes on average. The number of passes therefore grows
 with the logarithm of the graph's size, not with the length of its chains, and each pass is
-smaller than the last. Every step is a partial aggregation or a splittable join, so a value or an
+smaller than the last. Every step is a partial aggregation or a salted join, so a value or an
 id with millions of links never lands in one task.
 """
 
@@ -36,12 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node`, `group_id` and `group_size` for every node that an edge `(a, b)` joins to another."""
     with Staging(edges.sparkSession) as staging:
         folds = []
-        for seed in count():
+        for pass_no in count():
             remaining = Observation()
             edges = staging.store(_simplified(edges).observe(remaining, F.count("*").alias("edges")))
             if remaining.get["edges"] == 0:
                 break
-            folds.append(staging.store(_lowest_neighbours(edges, seed)))
+            folds.append(staging.store(_lowest_neighbours(edges, pass_no)))
             edges = _follow(_follow(edges, "a", folds[-1]), "b", folds[-1])
 
         # Unwind from the last pass, so that each join is only as large as the graph then was.
@@ -67,15 +67,19 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") < F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one it folds `into`: itself or a neighbour, whichever hashes lowest."""
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    """For each node, the one it folds `into`: itself or a neighbour, whichever ranks lowest.
+
+    The first pass ranks by id, which removes a star around a lowest id in one go. Later passes rank
+    by a fresh hash, so that no order of ids along a chain can slow them down.
+    """
+    rank_a, rank_b = (F.xxhash64(F.lit(pass_no), end) if pass_no else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("into"),
-        F.least(hash_a, hash_b).alias("hash"),
+        F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("into"),
+        F.least(rank_a, rank_b).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min_by("into", "hash").alias("into"))
+    return offers.groupBy("node").agg(F.min_by("into", "rank").alias("into"))
 
 
 def _follow(rows: DataFrame, name: str, folds: DataFrame) -> DataFrame:

@@ -1,28 +1,53 @@
-"""Exact row, null and distinct counts of columns."""
-
-from functools import reduce
+"""Figures that describe a whole table: counts per column, and a checksum of its rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column
+from tierhouse.functions.names import column, columns
+from tierhouse.sources.raw import from_rows
+
 
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Per `column_name`: `nb_rows`, `nb_null` and the exact non-null `nb_distinct`. Empty tables give zeros.
 
-def column_counts(rows: DataFrame, name: str) -> DataFrame:
-    """One row, also for an empty table: `nb_rows`, `nb_null` and the non-null `nb_distinct` of a column."""
-    values = rows.groupBy(column(name).alias("value")).agg(F.count("*").alias("copies"))
-    return values.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("nb_rows"),
-        F.coalesce(F.sum(F.when(F.isnull("value"), F.col("copies"))), F.lit(0)).alias("nb_null"),
-        F.count("value").alias("nb_distinct"),
+    One scan turns each row into a cell per column, and equal cells are counted before the shuffle.
+    A cell has a slot for each type, since a cast to text could make two values look alike.
+    """
+    kinds = list(dict.fromkeys(field.dataType for field in rows.schema))
+    cells = [
+        F.struct(
+            F.lit(position).alias("position"),
+            column(field.name).isNull().alias("is_null"),
+            *[
+                (column(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(f"slot_{slot}")
+                for slot, kind in enumerate(kinds)
+            ],
+        )
+        for position, field in enumerate(rows.schema)
+    ]
+    unpivoted = rows.select(F.inline(F.array(cells)))
+    values = unpivoted.groupBy(unpivoted.columns).agg(F.count("*").alias("copies"))
+
+    every_column = [(position, True, 0) for position in range(len(cells))]
+    no_nulls_yet = from_rows(rows.sparkSession, every_column, "position int, is_null boolean, copies bigint")
+    return (
+        values.select(no_nulls_yet.columns)
+        .union(no_nulls_yet)
+        .groupBy(F.lit(rows.columns)[F.col("position")].alias("column_name"))
+        .agg(
+            F.sum("copies").alias("nb_rows"),
+            F.sum(F.when(F.col("is_null"), F.col("copies"))).alias("nb_null"),
+            F.count_if(~F.col("is_null")).alias("nb_distinct"),
+        )
     )
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """`column_counts` for every column, under its `column_name`.
+def checksum(rows: DataFrame) -> DataFrame:
+    """One row: `nb_rows`, and a `checksum` that depends on every value but not on the order of the rows.
 
-    Each column is scanned and counted on its own. Parquet reads the same bytes either way, while
-    one aggregation with many distinct counts would shuffle a full-width copy of each row per column.
+    Rows are hashed as JSON, because Spark's hash skips nulls and so would miss a value that slipped
+    into an empty neighbour. The hashes are added up, so a repeated row counts each time.
     """
-    per_column = [column_counts(rows, name).select(F.lit(name).alias("column_name"), "*") for name in rows.columns]
-    return reduce(DataFrame.union, per_column)
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    row_hash = F.xxhash64(F.to_json(F.struct(columns(rows.columns)), exact_times)).cast("decimal(20,0)")
+    return rows.agg(F.count("*").alias("nb_rows"), F.coalesce(F.sum(row_hash), F.lit(0)).alias("checksum"))

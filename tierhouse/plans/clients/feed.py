@@ -104,6 +104,27 @@ def feed_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.where(F.isnotnull("status"))
 
 
+def feed_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients whom a replay in batch order leaves with old details, because an old change came late.
+
+    For these, `feed_upsert_replay` and `feed_upsert_latest` disagree. Each row names the change
+    that the replay keeps and the newer one that it overwrote.
+    """
+    change = F.struct("change_id", "batch_no", F.struct(*DETAILS).alias("details"))
+    feed = read_raw(spark, data_dir, FEED).where(F.isnotnull("client_id"))
+    winners = feed.groupBy("client_id").agg(
+        F.max_by(change, F.struct("batch_no", *CHANGE_ORDER)).alias("kept"),
+        F.max_by(change, F.struct(*CHANGE_ORDER)).alias("latest"),
+    )
+    return winners.where(F.col("kept.details") != F.col("latest.details")).select(
+        "client_id",
+        F.col("kept.change_id").alias("kept_change_id"),
+        F.col("kept.batch_no").alias("kept_batch_no"),
+        F.col("latest.change_id").alias("latest_change_id"),
+        F.col("latest.batch_no").alias("latest_batch_no"),
+    )
+
+
 def feed_insert_only_rerun(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Merge the raw feed insert-only twice into a fresh copy of the clients, and report each run.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.errors import AuditError
 from tierhouse.operators.conform import REASON, first_reason, split_by_reason
-from tierhouse.operators.joins import distinct_keys, flag_known
+from tierhouse.operators.joins import distinct_keys, flag_known, side_by_side
 from tierhouse.operators.ordering import preview
-from tierhouse.operators.profile import column_counts, profile_columns
+from tierhouse.operators.profile import checksum, profile_columns
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.parallel import together
@@ -57,6 +57,36 @@ def layer_row_audit(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     return audit_layers(lake, data_dir)
 
 
+def layer_content_audit(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Tell whether each bronze and silver table holds exactly the rows that the sources now call for.
+
+    Row counts cannot see an altered value, so checksums are compared: one scan per table and no
+    shuffle of rows. The layers are built first only if the lakehouse has no gold table yet.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    if not lake.gold(layers.KPI).exists():
+        layers.build_all(lake, data_dir)
+    customers, franchises = (read_raw(spark, data_dir, name) for name in (layers.RAW_CUSTOMERS, layers.RAW_FRANCHISES))
+    copies = {
+        ("bronze", layers.RAW_CUSTOMERS): (lake.bronze(layers.RAW_CUSTOMERS), customers),
+        ("bronze", layers.RAW_FRANCHISES): (lake.bronze(layers.RAW_FRANCHISES), franchises),
+        ("silver", layers.CLIENTS): (lake.silver(layers.CLIENTS), layers.as_clients(customers)),
+        ("silver", layers.FRANCHISES): (lake.silver(layers.FRANCHISES), layers.as_franchises(franchises)),
+    }
+    sums = [
+        checksum(rows).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.struct("*").alias(side))
+        for (layer, name), (table, source) in copies.items()
+        for side, rows in (("stored", table.read()), ("source", source))
+    ]
+    return side_by_side(["layer", "table_name"], *sums).select(
+        "layer",
+        "table_name",
+        F.col("stored.nb_rows"),
+        F.col("source.nb_rows").alias("nb_source_rows"),
+        (F.col("stored") == F.col("source")).alias("is_faithful"),
+    )
+
+
 def audit_layers(lake: Lakehouse, data_dir: str) -> DataFrame:
     """Rows, distinct keys and null keys of the stored tables, reconciled with their sources."""
     keyed_tables = {
@@ -67,7 +97,7 @@ def audit_layers(lake: Lakehouse, data_dir: str) -> DataFrame:
         ("gold", layers.KPI): (lake.gold(layers.KPI), "country"),
     }
     per_table = [
-        column_counts(table.read(), key).select(F.lit(layer), F.lit(name), "nb_rows", "nb_distinct", "nb_null")
+        profile_columns(table.read().select(key)).select(F.lit(layer), F.lit(name), "nb_rows", "nb_distinct", "nb_null")
         for (layer, name), (table, key) in keyed_tables.items()
     ]
     figures = reduce(DataFrame.union, per_table).collect()

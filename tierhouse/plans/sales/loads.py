@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.replay import insert_missing_each_batch
+from tierhouse.operators.replay import insert_missing_each_batch, upsert_all_batches
 from tierhouse.plans.sales.terms import SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
@@ -27,7 +27,7 @@ def zone_table_from_rows(
 ) -> DataFrame:
     """Replace silver `zones` by rows given in code, and return each with its continent's sales."""
     rows = from_rows(spark, zones, "continent string, zone_name string, zone_no bigint")
-    stored = (lake or Lakehouse.scratch(spark)).silver("zones").replace(rows.coalesce(1))
+    stored = (lake or Lakehouse.scratch(spark)).silver("zones").replace(rows)
     sales = sales_totals(read_raw(spark, data_dir, SALES), ["continent"])
     return stored.read().join(sales, "continent", "left").fillna(0, ["nb_sales"])
 
@@ -57,3 +57,16 @@ def sales_batches_insert_only(spark: SparkSession, data_dir: str, lake: Lakehous
     sales = lake.silver("weekly_sales").create_if_missing(lambda: from_rows(spark, [], batches.schema))
     insert_missing_each_batch(sales, batches, ["sale_id"], "batch_no")
     return sales.read()
+
+
+def sales_corrections_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Keep one row per sale in silver `corrected_sales`, taking a later batch's word over an earlier one's.
+
+    This is the table to add up revenue from: resent rows count once and corrected amounts replace
+    the first ones. Within one batch the greatest row by time, amount and place wins, null lowest.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    batches = read_raw(spark, data_dir, SALES)
+    sales = lake.silver("corrected_sales").create_if_missing(lambda: from_rows(spark, [], batches.schema))
+    upsert_all_batches(sales, batches, ["sale_id"], "batch_no", ["sold_at", "amount", "city", "continent"])
+    return sales.read()

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import none_null
 from tierhouse.functions.numbers import rounded_ratio
+from tierhouse.functions.text import unified_spelling
 from tierhouse.operators.conform import REASON, first_reason
-from tierhouse.operators.joins import distinct_keys, flag_known, keep_known, keep_unknown, side_by_side
+from tierhouse.operators.joins import distinct_keys, equi_join, flag_known, keep_known, keep_unknown, side_by_side
 from tierhouse.operators.merge import insert_missing
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.plans.medallion import layers
@@ -41,6 +42,31 @@ def sales_lookup_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select(*sales.columns, reason.alias(REASON))
 
 
+def sales_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected places that are only spelt differently from the lookup, and the sales that a fix would save.
+
+    A repair is proposed if, once case, outer spaces and the encoding of accents are set aside, the
+    place equals exactly one place of the lookup. The text work is done per place and not per sale.
+    """
+    spelling = F.struct(*[unified_spelling(F.col(name)).alias(name) for name in PLACE]).alias("spelling")
+    listed = distinct_keys(read_raw(spark, data_dir, LOOKUP), PLACE)
+    candidates = (
+        listed.select(spelling, F.struct(*PLACE).alias("place"))
+        .where(F.isnotnull("spelling.city") & F.isnotnull("spelling.continent"))
+        .groupBy("spelling")
+        .agg(F.count("*").alias("nb_places"), F.min("place").alias("place"))
+        .where(F.col("nb_places") == 1)
+    )
+    rejected = equi_join(sales_totals(read_raw(spark, data_dir, SALES), PLACE), listed, PLACE, "left_anti")
+    return rejected.select("*", spelling).join(candidates, "spelling").select(
+        *PLACE,
+        F.col("place.city").alias("lookup_city"),
+        F.col("place.continent").alias("lookup_continent"),
+        "nb_sales",
+        "total_amount",
+    )
+
+
 def geo_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities that the lookup lists more than once, whether the rows disagree, and the sales at stake."""
     lookup = read_raw(spark, data_dir, LOOKUP).where(F.isnotnull("city"))

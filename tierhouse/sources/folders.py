@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._to_hadoop(self.path))
 
-    def child_names(self) -> list[str]:
-        """Names of the entries directly inside, or none if the folder does not exist."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._to_hadoop(self.path))]
+    def names_from_last(self, pattern: str) -> Iterator[str]:
+        """The entries that match a glob `pattern`, in descending order. Each is fetched only when needed."""
+        for entry in reversed(self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []):
+            yield entry.getPath().getName()
 
     def create_empty_file(self, name: str) -> None:
         self._fs.create(self._to_hadoop((self / name).path), False).close()

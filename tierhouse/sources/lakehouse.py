@@ -11,6 +11,8 @@ from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token, shared_folder
 from tierhouse.sources.tables import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 _PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 
@@ -26,9 +28,15 @@ class Lakehouse:
 
     Schemas are created on first use. With a `namespace` such as `staging` they are called
     `staging_bronze` and so on, which lets several lakehouses share one catalog.
+
+    A table that is written again and again keeps its last `kept_versions`, for the queries that are
+    still reading them. Older ones are removed if this same object wrote them, and otherwise stay.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None, kept_versions: int = 2):
+        if kept_versions < 1:
+            raise ValueError("a table must keep at least its current version")
+        self._kept_versions = kept_versions
         self.spark = spark
         self.root = Folder(spark, root)
         self._prefix = f"{plain_name(namespace)}_" if namespace else ""
@@ -55,6 +63,12 @@ class Lakehouse:
         """Where the stream called `name` records its progress, next to the tables it feeds."""
         return (self.root / "checkpoints" / plain_name(name)).path
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that nothing needs any more, for whoever looks after the storage."""
+        names = [(layer, name) for layer in LAYERS for name in (self.root / layer).names_from_last("*")]
+        tables = [self._table(layer, name) for layer, name in names if _PLAIN_NAME.fullmatch(name)]
+        return sorted(path for table in tables for path in table.superseded_folders())
+
     def _table(self, layer: str, name: str) -> Table:
         name = plain_name(name)
         schema = self._prefix + layer
@@ -64,5 +78,6 @@ class Lakehouse:
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :location", {"location": location})
                 self._schemas.add(schema)
             if (layer, name) not in self._tables:
-                self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", self.root / layer / name)
+                folder = self.root / layer / name
+                self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", folder, self._kept_versions)
             return self._tables[layer, name]

@@ -4,8 +4,8 @@ Stock Spark deletes a table before it overwrites it, and refuses to overwrite a
 query reads. So each write here goes to a folder of its own, and the catalog entry is pointed at it
 only once it is complete:
 
-    <table folder>/000002_<token>_batch7/                a version; counts once _PUBLISHED is in it
-    <table folder>/000002_<token>_batch7/added/000001_<token>_batch8/      rows appended to it
+    <table folder>/00000002_<token>_batch7/          a version; it counts once _PUBLISHED is in it
+        added/00000001_<token>_batch8/               rows appended to that version
 
 The number of the batch that a write applied is part of its folder's name, so rows and progress are
 stored in the same step. The folders alone say what a table holds: a new session finds it again
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,12 +33,11 @@ _PUBLISHED = "_PUBLISHED"
 _ADDED = "added"
 _BATCH = "_batch"
 
-# The current version and the one before it, which queries may still be reading.
-KEPT_VERSIONS = 2
 
-
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Write:
+    """One version or append, as its folder's name describes it."""
+
     number: int
     name: str
     batch: int | None
@@ -46,12 +45,13 @@ class _Write:
     @classmethod
     def following(cls, previous: _Write | None, batch: int | None) -> _Write:
         number = previous.number + 1 if previous else 1
-        return cls(number, f"{number:06d}_{new_token()}" + ("" if batch is None else f"_batch{batch}"), batch)
+        return cls(number, f"{number:08d}_{new_token()}" + ("" if batch is None else f"_batch{batch}"), batch)
 
     @classmethod
-    def all_in(cls, folder: Folder) -> list[_Write]:
-        found = filter(None, map(_WRITE_NAME.fullmatch, folder.child_names()))
-        return sorted(cls(int(m["number"]), m[0], int(m["batch"]) if m["batch"] else None) for m in found)
+    def newest_first(cls, folder: Folder) -> Iterator[_Write]:
+        for name in folder.names_from_last("[0-9]*"):
+            if parts := _WRITE_NAME.fullmatch(name):
+                yield cls(int(parts["number"]), name, int(parts["batch"]) if parts["batch"] else None)
 
 
 @dataclass(frozen=True)
@@ -67,10 +67,11 @@ class _Contents:
 class Table:
     """A catalog table and the folder that holds its versions. Get one from a `Lakehouse`."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: Folder):
+    def __init__(self, spark: SparkSession, name: str, folder: Folder, kept_versions: int):
         self.spark = spark
         self.name = name
         self.folder = folder
+        self._kept_versions = kept_versions
         self._in_catalog: _Contents | None = None
         self._written_here: list[Folder] = []
 
@@ -79,7 +80,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, by table name. Read again after a write: a DataFrame keeps its version."""
-        self._point_catalog(self._existing_contents())
+        contents = self._existing_contents()
+        if contents != self._in_catalog:
+            registered = self._version_in_catalog()
+            if registered is None or registered < contents.version.name or not self._is_published(registered):
+                location = self.folder / contents.version.name
+                self._register(location, self.spark.read.parquet(location.path).schema)
+            self._refresh(contents)
         return self.spark.table(self.name)
 
     def last_batch(self) -> int | None:
@@ -99,9 +106,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> Table:
         """Replace the rows by `change(current rows)`, keeping the columns and the batch progress."""
         before = self._existing_contents()
-        current = self.read()
-        rows = change(current)
-        self._require_same_columns(rows.schema, current.schema)
+        rows = change(self.read())
+        self._require_same_columns(rows)
         self._write_version(rows, before, before.last_batch if batch is None else batch)
         return self
 
@@ -111,65 +117,81 @@ class Table:
         Object stores rename file by file, so there the table is rewritten instead.
         """
         before = self._existing_contents()
-        self._require_same_columns(rows.schema, self.read().schema)
+        self._require_same_columns(rows)
         if not self.folder.renames_atomically:
             return self.rewrite(lambda current: current.union(rows), batch)
 
-        pending = self.folder / f"pending_{new_token()}"
-        self._write_files(rows.write, pending, before)
-        self._point_catalog(self._add_folder(pending, before, before.last_batch if batch is None else batch))
+        pending = self._write_pending(rows.write, before)
+        self._refresh(self._add_folder(pending, before, before.last_batch if batch is None else batch))
         return self
 
     def append_batches(self, rows: DataFrame, batch_column: str) -> Table:
         """Write `rows` in one job, then `append` them batch by batch in ascending order."""
         contents = self._existing_contents()
-        self._require_same_columns(rows.schema, self.read().schema)
+        self._require_same_columns(rows)
         if not self.folder.renames_atomically:
             last_batch = rows.agg(F.max(column(batch_column))).first()[0]
             return self if last_batch is None else self.append(rows, last_batch)
 
-        pending = self.folder / f"pending_{new_token()}"
-        self._write_files(rows.withColumn(_BATCH, column(batch_column)).write.partitionBy(_BATCH), pending, contents)
+        pending = self._write_pending(rows.withColumn(_BATCH, column(batch_column)).write.partitionBy(_BATCH), contents)
         try:
-            folders = [name for name in pending.child_names() if name.startswith(f"{_BATCH}=")]
-            for batch in sorted(int(name.partition("=")[2]) for name in folders):
+            for batch in sorted(int(name.partition("=")[2]) for name in pending.names_from_last(f"{_BATCH}=*")):
                 contents = self._add_folder(pending / f"{_BATCH}={batch}", contents, batch)
         finally:
             pending.remove()
-            self._point_catalog(contents)
+            self._refresh(contents)
         return self
 
-    def _add_folder(self, folder: Folder, before: _Contents, batch: int | None) -> _Contents:
-        write = _Write.following(before.last_append, batch)
-        folder.move_into(self.folder / before.version.name / _ADDED, write.name)
-        return _Contents(before.version, write)
+    def superseded_folders(self) -> list[str]:
+        """Older versions beyond the kept ones, and what dead writers left behind: all safe to delete."""
+        kept: list[_Write] = []
+        superseded = []
+        for version in _Write.newest_first(self.folder):
+            if len(kept) < self._kept_versions and self._is_published(version.name):
+                kept.append(version)
+            elif kept:
+                superseded.append((self.folder / version.name).path)
+        return superseded
 
     def _write_version(self, rows: DataFrame, before: _Contents | None, batch: int | None) -> None:
-        self._require_own_catalog_entry()
+        if self._in_catalog is None:
+            self._version_in_catalog()
         write = _Write.following(before and before.version, batch)
-        folder = self.folder / write.name
-        self._write_files(rows.write, folder, before)
+        folder = self._write_files(rows.write, self.folder / write.name, before)
         folder.create_empty_file(_PUBLISHED)
-        self._point_catalog(_Contents(write, None), rows.schema)
+        self._register(folder, rows.schema)
+        self._refresh(_Contents(write, None))
 
         self._written_here.append(folder)
-        while len(self._written_here) > KEPT_VERSIONS:
+        while len(self._written_here) > self._kept_versions:
             self._written_here.pop(0).remove()
 
-    def _write_files(self, writer: DataFrameWriter, folder: Folder, before: _Contents | None) -> None:
+    def _write_pending(self, writer: DataFrameWriter, before: _Contents) -> Folder:
+        """Write inside the current version, under a name that Spark's readers skip."""
+        return self._write_files(writer, self.folder / before.version.name / f"_pending_{new_token()}", before)
+
+    def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
         try:
-            writer.parquet(folder.path)
+            writer.parquet(new_folder.path)
             if self._contents() != before:
                 raise TableError(f"{self.name} was changed by another writer; nothing was stored")
         except Exception:
-            folder.remove()
+            new_folder.remove()
             raise
+        return new_folder
+
+    def _add_folder(self, folder: Folder, before: _Contents, batch: int | None) -> _Contents:
+        write = _Write.following(before.last_append, batch)
+        folder.move_into(self.folder / before.version.name / _ADDED, write.name)
+        return _Contents(before.version, write)
+
+    def _is_published(self, version: str) -> bool:
+        return (self.folder / version / _PUBLISHED).exists()
 
     def _contents(self) -> _Contents | None:
-        for version in reversed(_Write.all_in(self.folder)):
-            if (self.folder / version.name / _PUBLISHED).exists():
-                appends = _Write.all_in(self.folder / version.name / _ADDED)
-                return _Contents(version, max(appends, default=None))
+        for version in _Write.newest_first(self.folder):
+            if self._is_published(version.name):
+                return _Contents(version, next(_Write.newest_first(self.folder / version.name / _ADDED), None))
         return None
 
     def _existing_contents(self) -> _Contents:
@@ -178,40 +200,37 @@ class Table:
             raise TableError(f"{self.name} has not been written under {self.folder.path}")
         return contents
 
-    def _point_catalog(self, contents: _Contents, schema: StructType | None = None) -> None:
-        if contents == self._in_catalog:
-            return
-        if self._in_catalog is None or contents.version != self._in_catalog.version:
-            self._require_own_catalog_entry()
-            location = (self.folder / contents.version.name).path
-            self._register(location, schema or self.spark.read.parquet(location).schema)
-        self.spark.catalog.refreshTable(self.name)
-        self._in_catalog = contents
+    def _version_in_catalog(self) -> str | None:
+        """The version that the name stands for. A name that stands for other files is never taken over."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        parent, _, version = entry.get("location", "").rpartition("/")
+        if entry.get("type") != "EXTERNAL" or Folder(self.spark, parent).path != self.folder.path:
+            raise TableError(f"{self.name} already names a table that is not stored under {self.folder.path}")
+        return version
 
-    def _register(self, location: str, schema: StructType) -> None:
+    def _register(self, version: Folder, schema: StructType) -> None:
+        location = {"location": version.path}
         if self.spark.catalog.tableExists(self.name):
             if _columns(self.spark.table(self.name).schema) == _columns(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": location})
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", location)
                 return
             self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
             " OPTIONS (recursiveFileLookup 'true') LOCATION :location",
-            {"location": location},
+            location,
         )
 
-    def _require_own_catalog_entry(self) -> None:
-        """Never take over a name that stands for other files: dropping it could delete them."""
-        if self._in_catalog is not None or not self.spark.catalog.tableExists(self.name):
-            return
-        entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        parent = entry.get("location", "").rpartition("/")[0]
-        if entry.get("type") != "EXTERNAL" or Folder(self.spark, parent).path != self.folder.path:
-            raise TableError(f"{self.name} already names a table that is not stored under {self.folder.path}")
+    def _refresh(self, contents: _Contents) -> None:
+        self.spark.catalog.refreshTable(self.name)
+        self._in_catalog = contents
 
-    def _require_same_columns(self, given: StructType, stored: StructType) -> None:
-        if _columns(given) != _columns(stored):
-            raise SchemaError(f"{self.name} has columns {_columns(stored)}, but the rows have {_columns(given)}")
+    def _require_same_columns(self, rows: DataFrame) -> None:
+        given, stored = _columns(rows.schema), _columns(self.read().schema)
+        if given != stored:
+            raise SchemaError(f"{self.name} has columns {stored}, but the rows have {given}")
 
 
 def _columns(schema: StructType) -> list[str]:
