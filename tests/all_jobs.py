@@ -1,13 +1,13 @@
 """Run every job over one set of raw tables, and check a result against what the job promises."""
 
 from collections import Counter
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, for_all, run_sql
 from tierhouse.jobs import JOBS, plain_sql
 
 JOB_PROPERTY = "tierhouse.job"
@@ -20,8 +20,7 @@ def run_all(spark: SparkSession, data_dir: str) -> dict[str, Future[pa.Table]]:
         spark.sparkContext.setLocalProperty(JOB_PROPERTY, name)
         return JOBS[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(run, name) for name in JOBS}
+    return for_all(JOBS, run)
 
 
 def check(name: str, result: pa.Table, data_dir: str) -> None:

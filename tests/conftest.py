@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import reopen
 from tierhouse import Lakehouse, build_session
-from tierhouse.sources.scratch import new_token
 
 
 @pytest.fixture(scope="module")
@@ -15,9 +15,10 @@ def spark_settings() -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def spark(tmp_path_factory, spark_settings):
+    """A local session in which, as on a cluster, a failed task is tried again."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
@@ -49,8 +50,8 @@ def small_data(data_root) -> str:
 
 @pytest.fixture
 def open_lake(spark, tmp_path):
-    """Opens the test's lakehouse as a new process would: same folders, but nothing in the catalog."""
-    return lambda: Lakehouse(spark, str(tmp_path / "lake"), namespace=f"test_{new_token()}")
+    """Opens the test's lakehouse anew on each call."""
+    return lambda: reopen(spark, tmp_path / "lake")
 
 
 @pytest.fixture

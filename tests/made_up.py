@@ -50,8 +50,9 @@ def add_file(data_dir: Path, name: str, rows: list[dict]) -> Path:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), path)
-    return path
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name])), folder / "_incomplete")
+    return (folder / "_incomplete").rename(path)
 
 
 def write_tables(data_dir: Path, tables: dict[str, list[dict]], files: int = 1) -> str:

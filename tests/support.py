@@ -1,10 +1,12 @@
 """Helpers for comparing results, causing failures and looking at query plans."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from typing import TypeVar
 from unittest import mock
 
 import duckdb
@@ -13,6 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.made_up import SCHEMAS
+from tierhouse import Lakehouse
+from tierhouse.sources.scratch import new_token
+
+T = TypeVar("T")
 
 
 def bag(rows: DataFrame | pa.Table | Iterable) -> Counter:
@@ -58,6 +64,17 @@ def _kind(type_: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(type_) else str(type_)
 
 
+def reopen(spark: SparkSession, root: Path) -> Lakehouse:
+    """Open a lakehouse as a new process would: the same folders, but nothing in the catalog."""
+    return Lakehouse(spark, str(root), namespace=f"test_{new_token()}")
+
+
+def for_all(names: Iterable[str], run: Callable[[str], T]) -> dict[str, Future[T]]:
+    """Call `run` for several names at a time. Small Spark jobs mostly wait, so this is much faster."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a `with` block."""

@@ -110,6 +110,7 @@ def test_extract_is_applied_without_the_sources_and_survives_a_stop(spark, data_
     gold = refresh.kpi_after_customer_upsert(spark, str(tmp_path / "extract"), open_lake())
     assert bag(gold) == bag(GOLD_AFTER_UPDATES)
     assert open_lake().silver(layers.CLIENTS).read().count() == len(CUSTOMERS) + 1
+    assert ("repeats", 2, 2.0, "2.0") in bag(refresh.kpi_chart_series(spark, data_dir, open_lake()))
 
 
 @pytest.mark.parametrize(

@@ -174,3 +174,13 @@ def test_a_small_source_never_shuffles_a_large_target(spark):
     assert "LeftOuter, BuildRight" in plan and "SortMergeJoin" not in plan
     _, semi_join, below = plan.partition("LeftSemi, BuildRight")
     assert semi_join and "HashAggregate" not in below[: below.index("FileScan")]
+
+
+def test_a_large_source_is_narrowed_before_it_meets_a_small_target(spark, table_of):
+    table = table_of([(1, "a"), (1, "b"), (-1, "c")])
+    source = materialized(spark.range(300_000).selectExpr("id AS k", "sha1(string(id)) AS v"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = final_plan(upserted_rows(table.read(), source, ["k"]))
+        assert upsert(table, source, ["k"]) == MergeStats(updated=2, inserted=299_999)
+    assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
+    assert table.read().where("k < 2 AND length(v) = 40").count() == 3

@@ -10,7 +10,7 @@ from tierhouse import Lakehouse
 from tierhouse.errors import TierhouseError
 from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows
-from tierhouse.sources.scratch import SHARED_FOLDER_SETTING, measured, shared_folder, staged
+from tierhouse.sources.scratch import SHARED_FOLDER_SETTING, Staging, measured, shared_folder, staged
 
 
 class UnconfiguredSession:
@@ -45,9 +45,20 @@ def test_a_single_machine_gets_one_temporary_folder():
     assert shared_folder(session) == shared_folder(session)
 
 
+def test_batches_come_in_numeric_order_with_all_their_columns(spark):
+    values = [(10, "a"), (2, "b"), (-1, None), (10, "c")]
+    with Staging(spark) as staging:
+        batches = staging.store_batches(from_rows(spark, values, "batch int, name string"), "batch")
+        assert [(batch, bag(rows)) for batch, rows in batches] == [
+            (batch, bag(row for row in values if row[0] == batch)) for batch in (-1, 2, 10)
+        ]
+        with pytest.raises(ValueError, match="batch number"):
+            staging.store_batches(from_rows(spark, [*values, (None, "d")], "batch int, name string"), "batch")
+
+
 def test_staged_rows_keep_their_columns_and_are_removed_afterwards(spark):
     rows = from_rows(spark, [(2, "a"), (-1, None)], "batch bigint, name string")
-    with staged(rows, partition_by=["batch"]) as stored:
+    with staged(rows) as stored:
         assert (stored.dtypes, bag(stored)) == (rows.dtypes, bag(rows))
         files = [Path(urlparse(path).path) for path in stored.inputFiles()]
     assert files and not any(path.exists() for path in files)

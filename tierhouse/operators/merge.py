@@ -140,12 +140,14 @@ def _with_actions(
     """
     source = align_to(source, target.schema)
     repeated = None if unique_source else _repeated_new_keys(target, source, keys)
+    taken = taken_keys(target, source, keys)
     if repeated is None:
-        candidates = source
-        new_rows = equi_join(source, taken_keys(target, source, keys), keys, "left_anti")
+        candidates, new_rows = source, equi_join(source, taken, keys, "left_anti")
     else:
-        candidates = keep_unknown(source, repeated, keys)
-        new_rows = lookup_join(source, taken_keys(target, source, keys), keys, "left_anti")
+        candidates, new_rows = keep_unknown(source, repeated, keys), lookup_join(source, taken, keys, "left_anti")
+    if not fits_broadcast(source) and fits_broadcast(taken):
+        # A large first load: do not shuffle all of it to meet the few rows that are stored.
+        candidates = equi_join(candidates, taken, keys, "left_semi")
 
     incoming = F.col(_INCOMING)
     overwrite = incoming.isNotNull()

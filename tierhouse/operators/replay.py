@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns, none_null
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import distinct_keys, lookup_join
+from tierhouse.operators.joins import lookup_join
 from tierhouse.operators.merge import MergeStats, taken_keys, upsert
 from tierhouse.sources.scratch import Staging, measured, staged
 from tierhouse.sources.tables import Table
@@ -29,12 +29,9 @@ def upsert_each_batch(
     backlog is read once however many batches it has. Rows with a null key are ignored.
     """
     pending = _pending(target, backlog, batch_column).where(none_null(keys))
-    with staged(latest_per_key(pending, [batch_column, *keys], order), partition_by=[batch_column]) as rows:
-        batches = sorted(row[0] for row in distinct_keys(rows, [batch_column]).collect())
-        return {
-            batch: upsert(target, rows.where(column(batch_column) == batch), keys, batch=batch, unique_source=True)
-            for batch in batches
-        }
+    with Staging(target.spark) as staging:
+        batches = staging.store_batches(latest_per_key(pending, [batch_column, *keys], order), batch_column)
+        return {batch: upsert(target, rows, keys, batch=batch, unique_source=True) for batch, rows in batches}
 
 
 def upsert_all_batches(

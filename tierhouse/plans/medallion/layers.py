@@ -1,6 +1,6 @@
 """What each layer holds, and how it is built from the layer below."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.operators.conform import conform
 from tierhouse.operators.ratios import DistinctCount, ratio_of_distinct
@@ -65,11 +65,10 @@ def build_gold(lake: Lakehouse, clients: DataFrame, franchises: DataFrame) -> Ta
     return lake.gold(KPI).replace(clients_per_franchise(clients, franchises))
 
 
-def build_gold_from_raw(lake: Lakehouse, data_dir: str) -> Table:
-    """Gold alone, for reports: only the five columns that it needs are read, and no copy is made."""
-    customers = read_raw(lake.spark, data_dir, RAW_CUSTOMERS)
-    franchises = read_raw(lake.spark, data_dir, RAW_FRANCHISES)
-    return build_gold(lake, as_clients(customers), as_franchises(franchises))
+def gold_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold rows straight from the sources: only five columns are read, and no copy is made."""
+    customers, franchises = read_raw(spark, data_dir, RAW_CUSTOMERS), read_raw(spark, data_dir, RAW_FRANCHISES)
+    return clients_per_franchise(as_clients(customers), as_franchises(franchises))
 
 
 def build_all(lake: Lakehouse, data_dir: str) -> Table:

@@ -60,15 +60,18 @@ def kpi_after_customer_upsert(spark: SparkSession, data_dir: str, lake: Lakehous
 
 def gold_kpi_ranking(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Replace the gold table and list it from the highest ratio down; equal ratios share a rank."""
-    gold = layers.build_gold_from_raw(lake or Lakehouse.scratch(spark), data_dir).read()
+    lake = lake or Lakehouse.scratch(spark)
+    gold = lake.gold(layers.KPI).replace(layers.gold_from_raw(spark, data_dir)).read()
     return with_rank(gold, layers.RATIO, "kpi_rank").orderBy("kpi_rank", "continent", "country")
 
 
 def kpi_chart_series(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """One bar per country for the clients-per-franchise chart: its colour value, height and label.
 
-    A country under several continents has several gold rows, and its bar is their plain mean.
+    It is read off the stored gold table, which is built only if it is missing. A country under
+    several continents has several gold rows, and its bar is their plain mean.
     """
-    gold = layers.build_gold_from_raw(lake or Lakehouse.scratch(spark), data_dir).read()
+    lake = lake or Lakehouse.scratch(spark)
+    gold = lake.gold(layers.KPI).create_if_missing(lambda: layers.gold_from_raw(spark, data_dir)).read()
     bars = gold.groupBy("country", "nb_franchises").agg(exact_mean(F.col(layers.RATIO)).alias("bar_height"))
     return bars.withColumn("label", positive_label(F.col("bar_height")))

@@ -25,8 +25,9 @@ def continent_sales_view(
 ) -> DataFrame:
     """Expose one continent's confirmed sales to SQL users as a view, and return its rows.
 
-    The cities are chosen in Python and become the view `city_af`; the view `sales_af` is defined
-    in SQL on top of it. Other continents get their own code in place of `af`.
+    Silver `sales` and `geo_lookup` are replaced by the raw tables. The cities are chosen in Python
+    and become the view `city_af`; the view `sales_af` is defined in SQL on top of it. Other
+    continents get their own code in place of `af`.
     """
     sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir)
     city_view = _share_cities(lookup.read(), continent, plain_name(f"city_{continent}"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.errors import TierhouseError
-from tierhouse.functions.names import columns
+from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,19 +61,25 @@ class Staging:
     def __exit__(self, *_error) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write `rows` and return them as read back, with the same columns in the same order."""
-        path = (self._folder / new_token()).path
-        rows.write.partitionBy(*partition_by).parquet(path)
-        stored = self._spark.read.schema(rows.schema).parquet(path)
-        return stored.select(columns(rows.columns)) if partition_by else stored
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return them as read back."""
+        folder = self._folder / new_token()
+        rows.write.parquet(folder.path)
+        return self._spark.read.schema(rows.schema).parquet(folder.path)
+
+    def store_batches(self, rows: DataFrame, batch_column: str) -> Iterator[tuple[int, DataFrame]]:
+        """Write `rows` in one job, and give each batch in ascending order as a table of its own size."""
+        folder = self._folder / new_token()
+        batch_writer(rows, batch_column).parquet(folder.path)
+        reader = self._spark.read.schema(rows.schema)
+        return ((batch, reader.parquet(files.path)) for batch, files in batch_folders(folder))
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows`, computed once and kept on shared storage for the length of a `with` block."""
     with Staging(rows.sparkSession) as staging:
-        yield staging.store(rows, partition_by)
+        yield staging.store(rows)
 
 
 def materialized(rows: DataFrame) -> DataFrame:

@@ -25,13 +25,13 @@ from pyspark.sql.types import StructType
 
 from tierhouse.errors import SchemaError, TableError
 from tierhouse.functions.names import column
+from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token
 
 _WRITE_NAME = re.compile(r"(?P<number>\d+)_[0-9a-f]+(?:_batch(?P<batch>-?\d+))?")
 _PUBLISHED = "_PUBLISHED"
 _ADDED = "added"
-_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
@@ -133,10 +133,10 @@ class Table:
             last_batch = rows.agg(F.max(column(batch_column))).first()[0]
             return self if last_batch is None else self.append(rows, last_batch)
 
-        pending = self._write_pending(rows.withColumn(_BATCH, column(batch_column)).write.partitionBy(_BATCH), contents)
+        pending = self._write_pending(batch_writer(rows, batch_column), contents)
         try:
-            for batch in sorted(int(name.partition("=")[2]) for name in pending.names_from_last(f"{_BATCH}=*")):
-                contents = self._add_folder(pending / f"{_BATCH}={batch}", contents, batch)
+            for batch, folder in batch_folders(pending):
+                contents = self._add_folder(folder, contents, batch)
         finally:
             pending.remove()
             self._refresh(contents)

@@ -9,7 +9,7 @@ from tierhouse.operators.ratios import with_ratio
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
-from tierhouse.sources.scratch import materialized, staged
+from tierhouse.sources.scratch import measured, staged
 from tierhouse.sources.tables import Table
 from tierhouse.streaming.runner import Pace, StreamedTable, for_each_batch, read_raw_stream
 
@@ -46,7 +46,7 @@ def stream_clients_per_franchise(
     seen, counts = lake.silver("seen_clients"), lake.silver("client_counts")
     gold = lake.gold("live_clients_per_franchise")
     franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
-    franchise_counts = materialized(layers.franchise_count(franchises).per(["country"]))
+    franchise_counts = measured(layers.franchise_count(franchises).per(["country"]))
 
     def kpi(client_counts: DataFrame) -> DataFrame:
         return with_ratio(client_counts, franchise_counts, ["country"], layers.RATIO)
