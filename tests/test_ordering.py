@@ -35,10 +35,11 @@ def nulls_first(row):
     return [(value is not None, value) for value in row]
 
 
-def test_preview_is_the_same_for_any_layout(rows, values):
-    expected = sorted(values, key=lambda row: [(value is None, value) for value in row])[:150]
+@pytest.mark.parametrize("count", [0, 150, 2990, 5000])
+def test_preview_is_the_same_for_any_layout(rows, values, count):
+    expected = sorted(values, key=lambda row: [(value is None, value) for value in row])[:count]
     for layout in (rows, rows.repartition(5)):
-        assert [tuple(row) for row in preview(layout, 150).collect()] == expected
+        assert [tuple(row) for row in preview(layout, count).collect()] == expected
 
 
 def test_rows_are_numbered_in_order_without_gaps(rows, values):

@@ -66,6 +66,7 @@ def test_sales_are_not_shuffled_to_meet_a_small_lookup(spark, small_data, name):
     assert "Exchange" not in above_sales
 
 
-def test_preview_does_not_sort_the_table(spark, small_data):
+def test_preview_neither_sorts_nor_reads_the_whole_table(spark, small_data):
     plan = final_plan(JOBS["customers_preview"](spark, small_data))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert "LessThanOrEqual(customerid" in plan.partition("PushedFilters")[2]

@@ -14,7 +14,8 @@ def test_distinct_estimates_hold_from_none_to_a_million(spark):
     size = F.explode(F.lit(sizes)).alias("size")
     ids = spark.range(0, 1_500_000, 1, 7).select("id", size).where(F.col("id") < F.col("size") * 1.5 + 3)
     # Half of the ids come twice; for the size 0 they are all null.
-    estimates = dict(ids.groupBy("size").agg(approx_distinct(F.try_mod("id", "size") * 2**33)).collect())
+    ids = ids.withColumn("id", F.try_mod("id", "size") * 2**33)
+    estimates = dict(approx_distinct(ids, ["size"], "id", "estimate").collect())
     for exact in sizes:
         assert_close(estimates[exact], exact)
 

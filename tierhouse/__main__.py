@@ -1,16 +1,16 @@
 """Command line: `python -m tierhouse list` and `python -m tierhouse run JOB --data DIR`."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from tierhouse.jobs import JOBS, summary
 from tierhouse.session import build_session
 from tierhouse.sources.lakehouse import Lakehouse
-from tierhouse.streaming.runner import Pace
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--conf takes KEY=VALUE")
     if args.namespace and not args.root:
         parser.error("--namespace needs --root")
-    if args.command == "run" and args.every and not _takes(args.job, "pace"):
+    if args.command == "run" and args.every and "pace" not in _parameters(args.job):
         parser.error(f"--every is for streaming jobs, and {args.job} is not one")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -63,13 +63,17 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(path)
 
 
-def _takes(job: str, parameter: str) -> bool:
-    return parameter in inspect.signature(JOBS[job]).parameters
+def _parameters(job: str) -> Mapping[str, inspect.Parameter]:
+    return inspect.signature(JOBS[job]).parameters
 
 
 def _run(spark: SparkSession, lake: Lakehouse | None, args: argparse.Namespace) -> None:
-    options = {"lake": lake, "pace": Pace(interval=args.every)}
-    result = JOBS[args.job](spark, args.data, **{name: options[name] for name in options if _takes(args.job, name)})
+    parameters = _parameters(args.job)
+    options = {"lake": lake} if "lake" in parameters else {}
+    if args.every:
+        options["pace"] = dataclasses.replace(parameters["pace"].default, interval=args.every)
+
+    result = JOBS[args.job](spark, args.data, **options)
     if args.every:
         spark.streams.awaitAnyTermination()
     elif args.output:

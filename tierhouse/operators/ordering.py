@@ -9,6 +9,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.joins import lookup_join
@@ -21,8 +22,14 @@ _ORIGIN, _RANGE, _SLOT, _OFFSET = "_origin", "_range", "_slot", "_offset"
 def preview(rows: DataFrame, count: int) -> DataFrame:
     """The first `count` rows when sorted by all columns, nulls last: the same rows for any file layout.
 
-    Each task keeps only its own first rows, so the table is read once and never sorted whole.
+    Each task keeps only its own first rows, so the table is never sorted whole. If the first column
+    is an id, it is read alone to find the cut-off, and Parquet then skips most of the other columns.
     """
+    if isinstance(rows.schema[0].dataType, IntegralType):
+        id_ = column(rows.columns[0])
+        lowest = rows.select(id_).where(id_.isNotNull()).orderBy(id_).limit(count).collect()
+        if lowest and len(lowest) == count:
+            rows = rows.where(id_ <= lowest[-1][0])
     return rows.orderBy([field.asc_nulls_last() for field in columns(rows.columns)]).limit(count)
 
 

@@ -1,9 +1,9 @@
 """Ratios of distinct counts between two tables that share grouping columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
@@ -22,24 +22,19 @@ class DistinctCount:
     name: str
     also_by: Sequence[str] = ()
 
-    def per(self, keys: Sequence[str], count: Callable[[Column], Column] = F.count_distinct) -> DataFrame:
-        return self.rows.groupBy(columns([*self.also_by, *keys])).agg(count(column(self.id_column)).alias(self.name))
+    def per(self, keys: Sequence[str]) -> DataFrame:
+        count = F.count_distinct(column(self.id_column)).alias(self.name)
+        return self.rows.groupBy(columns([*self.also_by, *keys])).agg(count)
 
 
-def ratio_of_distinct(
-    numerator: DistinctCount,
-    denominator: DistinctCount,
-    on: Sequence[str],
-    name: str,
-    count: Callable[[Column], Column] = F.count_distinct,
-) -> DataFrame:
+def ratio_of_distinct(numerator: DistinctCount, denominator: DistinctCount, on: Sequence[str], name: str) -> DataFrame:
     """Both counts and their ratio, for each value of `on` that both sides have.
 
     Joining the rows and then counting would build every pair of rows within a key. Counting each
     side first gives the same figures, and the join only sees one row per group. A hot group is no
     burden either, since Spark spreads a distinct count over the ids.
     """
-    return with_ratio(numerator.per(on, count), denominator.per(on, count), on, name)
+    return with_ratio(numerator.per(on), denominator.per(on), on, name)
 
 
 def with_ratio(numerators: DataFrame, denominators: DataFrame, on: Sequence[str], name: str) -> DataFrame:

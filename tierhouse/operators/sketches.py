@@ -1,11 +1,12 @@
 """Estimates from summaries of fixed size, which tasks build on their own and then merge."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import column
+from tierhouse.functions.names import column, columns
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, nearly exact for small counts and with a
 # standard error of 0.8% for large ones, so an error of 5% is six standard errors away.
@@ -13,13 +14,17 @@ DISTINCT_PRECISION = 14
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all rows.
 _FREQUENT_ERROR_FACTOR = 3.5
+
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
-def distinct_sketch(ids: Column) -> Column:
-    """Aggregate: a storable summary of the distinct non-null `ids`. Repeats do not change it."""
-    return F.hll_sketch_agg(ids, DISTINCT_PRECISION)
+def distinct_sketches(rows: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Per group, a storable `sketch` of its distinct non-null ids. Repeated rows do not change it."""
+    partial = rows.groupBy(*columns(keys), _merge_group()).agg(
+        F.hll_sketch_agg(column(id_column), DISTINCT_PRECISION).alias("sketch")
+    )
+    return partial.groupBy(columns(keys)).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def distinct_in_sketches(sketches: Column) -> Column:
@@ -27,9 +32,10 @@ def distinct_in_sketches(sketches: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
-def approx_distinct(ids: Column) -> Column:
-    """Aggregate: the estimated number of distinct non-null `ids`; 0 only if there are none."""
-    return F.hll_sketch_estimate(distinct_sketch(ids))
+def approx_distinct(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """Per group, the estimated number of distinct non-null ids; 0 only if there are none."""
+    sketches = distinct_sketches(rows, keys, id_column)
+    return sketches.select(*columns(keys), F.hll_sketch_estimate("sketch").alias(name))
 
 
 def frequent_values(rows: DataFrame, name: str, min_share: float, tolerance: float) -> DataFrame:
@@ -43,7 +49,7 @@ def frequent_values(rows: DataFrame, name: str, min_share: float, tolerance: flo
     counters = F.lit(math.ceil(_FREQUENT_ERROR_FACTOR / (tolerance / 2)))
     most_values = F.lit(math.ceil(1 / (min_share - tolerance)) + 1)
 
-    partial = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+    partial = rows.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", column(name), F.greatest(counters, most_values)).alias("sketch"),
         F.count("*").alias("nb_rows"),
     )
@@ -56,3 +62,7 @@ def frequent_values(rows: DataFrame, name: str, min_share: float, tolerance: flo
     return candidates.where(
         F.col("item").isNotNull() & (F.col("count") >= F.col("nb_rows") * (min_share - tolerance / 2))
     ).select(F.col("item").alias(name), F.col("count").alias("approx_rows"))
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")

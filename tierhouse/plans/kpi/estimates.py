@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.ratios import DistinctCount, ratio_of_distinct
-from tierhouse.operators.sketches import approx_distinct, distinct_in_sketches, distinct_sketch
+from tierhouse.operators.ratios import with_ratio
+from tierhouse.operators.sketches import approx_distinct, distinct_in_sketches, distinct_sketches
 from tierhouse.plans.medallion import layers
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import read_raw
@@ -15,12 +15,11 @@ def approx_clients_per_franchise(spark: SparkSession, data_dir: str) -> DataFram
     """The gold table's rows with estimated counts, for a quick answer on very large sources."""
     customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS)
     franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
-    return ratio_of_distinct(
-        DistinctCount(customers, "customerid", "approx_clients", also_by=["continent"]),
-        DistinctCount(franchises, "franchiseid", "approx_franchises"),
+    return with_ratio(
+        approx_distinct(customers, ["continent", "country"], "customerid", "approx_clients"),
+        approx_distinct(franchises, ["country"], "franchiseid", "approx_franchises"),
         ["country"],
         layers.RATIO,
-        count=approx_distinct,
     )
 
 
@@ -37,11 +36,8 @@ def approx_clients_across_loads(spark: SparkSession, data_dir: str, lake: Lakeho
 
 def add_client_load(sketches: Table, load: str, customers: DataFrame) -> None:
     """Store the sketches of one load. Those of a load added again under its name are replaced."""
-    summary = (
-        customers.where(F.isnotnull("customerid"))
-        .groupBy(F.lit(load).alias("load"), "continent")
-        .agg(distinct_sketch(F.col("customerid")).alias("sketch"))
-    )
+    per_continent = distinct_sketches(customers.where(F.isnotnull("customerid")), ["continent"], "customerid")
+    summary = per_continent.select(F.lit(load).alias("load"), "*")
     if sketches.exists():
         sketches.rewrite(lambda stored: stored.where(F.col("load") != load).union(summary))
     else:

@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. Adaptive execution is what splits hot keys in joins.
+# Results do not depend on these, only speed.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Past this many groups a task sorts its rows instead of keeping a sketch (16 KB) for each group.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Replays and streams plan the same few queries over and over: keep their compiled code, and do
     # not record a Python call site for every column expression.
     "spark.sql.codegen.cache.maxEntries": "1000",

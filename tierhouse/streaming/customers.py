@@ -11,14 +11,14 @@ from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.scratch import measured, staged
 from tierhouse.sources.tables import Table
-from tierhouse.streaming.runner import Pace, StreamedTable, for_each_batch, read_raw_stream
+from tierhouse.streaming.runner import ALL_AVAILABLE, IN_STEPS, Pace, StreamedTable, for_each_batch, read_raw_stream
 
 _GROUP = ("continent", "country")
 _MEMBER = (*_GROUP, "id_client")
 
 
 def stream_customers_to_silver(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Append arriving customers to bronze `arrived_customers`, and conformed to silver `arrived_clients`.
 
@@ -33,7 +33,7 @@ def stream_customers_to_silver(
 
 
 def stream_clients_per_franchise(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Keep gold `live_clients_per_franchise` exact while customers arrive, however far apart their rows.
 

@@ -13,11 +13,11 @@ from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED,
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.scratch import staged
-from tierhouse.streaming.runner import Pace, for_each_batch, read_raw_stream
+from tierhouse.streaming.runner import ALL_AVAILABLE, Pace, for_each_batch, read_raw_stream
 
 
 def stream_feed_insert_only(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Land the change feed in bronze `client_feed`, keeping each change once however late its copy comes."""
     lake = lake or Lakehouse.scratch(spark)
@@ -33,7 +33,7 @@ def stream_feed_insert_only(
 
 
 def stream_clients_upsert(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
 ) -> DataFrame:
     """Upsert arriving changes into silver `live_clients`, never letting a late one overwrite a newer one.
 

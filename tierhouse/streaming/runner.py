@@ -31,16 +31,17 @@ _NEVER_TOO_OLD = "36500d"
 class Pace:
     """How a stream takes its input.
 
-    `max_bytes` bounds one micro-batch, and so the work that a failure can undo; the default gives
-    a thousand executors a few tasks each. Without an `interval` the stream ends when it has caught
-    up. With one, such as `"1 minute"`, it keeps running in the session and the job returns at once.
+    `max_bytes` bounds one micro-batch, and so the work that a failure can undo. Without an
+    `interval` the stream ends when it has caught up. With one, such as `"1 minute"`, it keeps
+    running in the session and the job returns at once.
     """
 
-    max_bytes: int = 512 * 1024**3
+    max_bytes: int | None = None
     interval: str | None = None
 
     def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-        return spark.readStream.schema(schema).options(maxBytesPerTrigger=self.max_bytes, maxFileAge=_NEVER_TOO_OLD)
+        reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
+        return reader.option("maxBytesPerTrigger", self.max_bytes) if self.max_bytes else reader
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -51,6 +52,14 @@ class Pace:
             query.awaitTermination()
 
 
+# For streams whose work grows only with their input: a few tasks for each of a thousand executors.
+IN_STEPS = Pace(max_bytes=512 * 1024**3)
+
+# For streams that merge into a large table. Every micro-batch has to search or rewrite that table,
+# so a backlog is cheapest in one piece, and a running stream takes more at a time if it falls behind.
+ALL_AVAILABLE = Pace()
+
+
 def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """A raw table as a stream. The braces make the path a pattern, which may name a file or a folder."""
     return pace.reader(spark, STREAM_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

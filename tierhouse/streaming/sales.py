@@ -10,14 +10,14 @@ from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, PLACE, SALES, sa
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.scratch import staged
-from tierhouse.streaming.runner import Pace, StreamedTable, for_each_batch, read_raw_stream
+from tierhouse.streaming.runner import IN_STEPS, Pace, StreamedTable, for_each_batch, read_raw_stream
 
 
 def stream_continent_sales(
     spark: SparkSession,
     data_dir: str,
     lake: Lakehouse | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = IN_STEPS,
     continent: str = HOME_CONTINENT,
 ) -> DataFrame:
     """Append one continent's confirmed sales to silver `arrived_sales_<continent>`, late or not."""
@@ -33,7 +33,7 @@ def stream_continent_sales(
 
 
 def stream_daily_continent_sales(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep gold `daily_continent_sales` current: confirmed sales and revenue per continent and UTC day.
 
