@@ -49,7 +49,9 @@ def test_rows_are_numbered_in_order_without_gaps(rows, values):
     ]
 
 
-def test_a_mass_of_equal_rows_is_sorted_by_several_tasks(rows):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_mass_of_equal_rows_is_sorted_by_several_tasks(rows, files):
+    rows = materialized(rows.repartition(files))
     ordered = sorted_by(rows, [F.asc("id"), F.asc("text")]).withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in ordered if (row.id, row.text) == (5, "a")}) >= 3
 

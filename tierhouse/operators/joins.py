@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
+from tierhouse.functions.positions import origin
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.sources.scratch import fits_broadcast
 
@@ -57,8 +58,7 @@ def lookup_join(
     if salts_of is None:
         return equi_join(rows, splittable(lookup), keys, how, nulls_match)
 
-    # The salt is the row's input partition, which is the same again when a lost task is retried.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts_of)
+    salted = rows.withColumn(_SALT, (origin(rows) % salts_of).cast("int"))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts_of - 1)))
     return equi_join(salted, splittable(copies), [*keys, _SALT], how, nulls_match).drop(_SALT)
 

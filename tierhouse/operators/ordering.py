@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tierhouse.functions.names import column, columns
+from tierhouse.functions.positions import origin
 from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import checkpointed
@@ -34,12 +35,8 @@ def preview(rows: DataFrame, count: int) -> DataFrame:
 
 
 def sorted_by(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """`orderBy`, except that a mass of rows that tie is spread over several tasks.
-
-    Ties are broken by the partition that a row came from. Unlike a random number, that sends each
-    row of a retried task where it went the first time.
-    """
-    return rows.withColumn(_ORIGIN, F.spark_partition_id()).orderBy(*order, _ORIGIN).drop(_ORIGIN)
+    """`orderBy`, except that a mass of rows that tie is spread over several tasks."""
+    return rows.withColumn(_ORIGIN, origin(rows)).orderBy(*order, _ORIGIN).drop(_ORIGIN)
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

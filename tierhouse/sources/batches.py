@@ -15,7 +15,8 @@ def batch_writer(rows: DataFrame, batch_column: str) -> DataFrameWriter:
 
 def batch_folders(written: Folder) -> list[tuple[int, Folder]]:
     """The batches that a `batch_writer` left in `written`, in ascending order."""
-    numbers = {name: name.partition("=")[2] for name in written.names_from_last(f"{_BATCH}=*")}
-    if not all(number.removeprefix("-").isdigit() for number in numbers.values()):
-        raise ValueError("every row needs a batch number that is a whole number and not null")
-    return [(int(numbers[name]), written / name) for name in sorted(numbers, key=lambda name: int(numbers[name]))]
+    try:
+        batches = sorted(int(name.partition("=")[2]) for name in written.names_from_last(f"{_BATCH}=*"))
+    except ValueError as error:
+        raise ValueError("every row needs a batch number that is a whole number and not null") from error
+    return [(batch, written / f"{_BATCH}={batch}") for batch in batches]

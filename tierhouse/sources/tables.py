@@ -33,6 +33,10 @@ _WRITE_NAME = re.compile(r"(?P<number>\d+)_[0-9a-f]+(?:_batch(?P<batch>-?\d+))?"
 _PUBLISHED = "_PUBLISHED"
 _ADDED = "added"
 
+# Spark sizes its tasks by bytes, and repeated rows take almost none. Starting a new file after this
+# many rows keeps rewrite after rewrite from packing a mass of copies into one task.
+_ROWS_PER_FILE = 10_000_000
+
 
 @dataclass(frozen=True)
 class _Write:
@@ -172,7 +176,7 @@ class Table:
 
     def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
         try:
-            writer.parquet(new_folder.path)
+            writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(new_folder.path)
             if self._contents() != before:
                 raise TableError(f"{self.name} was changed by another writer; nothing was stored")
         except Exception:
