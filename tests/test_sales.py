@@ -3,7 +3,7 @@
 import pytest
 
 from tests.made_up import write_tables
-from tests.support import bag, final_plan
+from tests.support import bag, final_plan, settings
 from tierhouse.plans.sales import loads, lookup, views
 from tierhouse.sources.raw import read_raw
 
@@ -41,6 +41,13 @@ def test_views_are_there_for_sql_and_can_be_defined_again(spark, data_dir, lake)
     assert bag(spark.sql("SELECT * FROM city_eu")) == bag([("Port",), ("Hill",)])
 
 
+def test_view_is_salted_if_the_cities_cannot_be_broadcast(spark, data_dir, lake):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales = views.continent_sales_view(spark, data_dir, lake)
+        assert "row_index" in final_plan(sales)
+    assert (sales.columns, sale_ids(sales)) == (read_raw(spark, data_dir, "city_sales").columns, [1, 1])
+
+
 def test_continent_cannot_smuggle_sql_into_a_view(spark, data_dir, lake):
     with pytest.raises(ValueError):
         views.continent_sales_view(spark, data_dir, lake, "AF' OR '1' = '1")

@@ -23,8 +23,8 @@ HOT_SHARE = 0.01
 # Salts are hashed to partitions, and some collide. Several per partition even that out.
 SALTS_PER_PARTITION = 4
 
-# Which keys of a stream will be hot is not known, so all are salted, each into this many parts.
-STREAM_SALTS = 32
+# Which keys a stream or a view will meet is not known, so all are salted, each into this many parts.
+FIXED_SALTS = 32
 
 _SALT = "_salt"
 _MAX_PARTITIONS = 2**31 - 1
@@ -106,7 +106,7 @@ def splittable(rows: DataFrame) -> DataFrame:
 def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to split a key, as an expression for either side; None if none is hot."""
     if rows.isStreaming:
-        return F.lit(STREAM_SALTS)
+        return F.lit(FIXED_SALTS)
     if fits_broadcast(rows) or not _hash_alike(rows, lookup, keys):
         return None
 

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import distinct_keys, splittable
+from tierhouse.operators.joins import FIXED_SALTS, distinct_keys, splittable
 from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, SALES
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
 from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.scratch import fits_broadcast
 from tierhouse.sources.tables import Table
 
 # The cities on the sales team's watch list.
@@ -44,7 +45,8 @@ def sales_view_after_lookup_replace(
     """
     sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir)
     city_view = plain_name(f"current_city_{continent}")
-    # Grouping by both columns leaves a join on the city its own shuffle, which Spark can split.
+    # Should the lookup outgrow a broadcast later, grouping by both columns leaves the join on the
+    # city a shuffle of its own, which Spark can split.
     spark.sql(
         f"""CREATE OR REPLACE TEMP VIEW {city_view} AS
         SELECT city FROM {lookup.name} WHERE continent = :continent GROUP BY city, continent""",
@@ -109,14 +111,17 @@ def _store_sales_and_lookup(lake: Lakehouse, data_dir: str) -> list[Table]:
 
 def _share_cities(lookup: DataFrame, continent: str, view: str) -> str:
     cities = distinct_keys(lookup.where(F.col("continent") == continent), ["city"])
-    splittable(cities).createOrReplaceTempView(view)
+    cities.createOrReplaceTempView(view)
     return view
 
 
 def _define_sales_view(sales: Table, city_view: str, continent: str, view: str) -> str:
-    sales.spark.sql(
-        f"""CREATE OR REPLACE TEMP VIEW {view} AS
-        SELECT * FROM {sales.name} WHERE continent = :continent AND city IN (SELECT city FROM {city_view})""",
-        {"continent": continent},
-    )
+    """If the cities are too many to broadcast, each is salted so that the busiest is shared by many tasks."""
+    if fits_broadcast(sales.spark.table(city_view)):
+        is_listed = f"city IN (SELECT city FROM {city_view})"
+    else:
+        salted_cities = f"SELECT city, explode(sequence(0, {FIXED_SALTS - 1})) FROM {city_view}"
+        is_listed = f"(city, int(_metadata.row_index % {FIXED_SALTS})) IN ({salted_cities})"
+    query = f"SELECT * FROM {sales.name} WHERE continent = :continent AND {is_listed}"
+    sales.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}", {"continent": continent})
     return view

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import TableError
+from tierhouse.sources.folders import Folder
 from tierhouse.sources.tables import Table
 
 # A stream cannot infer its columns, since it may start before the first file is there.
@@ -62,6 +63,8 @@ ALL_AVAILABLE = Pace()
 
 def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """A raw table as a stream. The braces make the path a pattern, which may name a file or a folder."""
+    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet; a stream needs at least an empty folder")
     return pace.reader(spark, STREAM_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
