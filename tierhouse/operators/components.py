@@ -1,11 +1,11 @@
 """Group ids that are connected through shared values, however long the chains.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020). In each pass every node folds into the neighbour with the lowest
-hash, which removes a constant share of the nodes on average. The number of passes therefore grows
-with the logarithm of the graph's size, not with the length of its chains, and each pass is
-smaller than the last. Every step is a partial aggregation or a salted join, so a value or an
-id with millions of links never lands in one task.
+component analysis", ICDE 2020). In each pass every node folds into its lowest neighbour in a random
+ranking, which removes a constant share of the nodes on average. The number of passes therefore
+grows with the logarithm of the graph's size, not with the length of its chains, and the passes get
+ever smaller. Every step is a partial aggregation or a salted join, so a value or an id with
+millions of links never lands in one task.
 """
 
 from itertools import count
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
 from tierhouse.operators.joins import equi_join, lookup_join
-from tierhouse.sources.scratch import Staging, materialized
+from tierhouse.sources.scratch import Staging, materialized, measured
 
 
 def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFrame:
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Unwind from the last pass, so that each join is only as large as the graph then was.
         roots = folds.pop() if folds else edges.toDF("node", "into")
         for fold in reversed(folds):
-            roots = _follow(fold, "into", roots)
+            roots = _follow(fold, "into", measured(roots, staging))
         roots = materialized(roots)
 
     groups = roots.groupBy("into").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))

@@ -38,7 +38,8 @@ def stream_daily_continent_sales(
     """Keep gold `daily_continent_sales` current: confirmed sales and revenue per continent and UTC day.
 
     There is no watermark, so a late sale always corrects its own day; the state is one row per
-    continent and day. Changed totals are upserted whole, which makes a repeated micro-batch harmless.
+    continent and day, so a small `spark.sql.shuffle.partitions` suits this stream best. Changed
+    totals are upserted whole, which makes a repeated micro-batch harmless.
     """
     lake = lake or Lakehouse.scratch(spark)
     sales = read_raw_stream(spark, data_dir, SALES, pace).where(F.isnotnull("sold_at"))
