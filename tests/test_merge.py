@@ -184,3 +184,15 @@ def test_a_large_source_is_narrowed_before_it_meets_a_small_target(spark, table_
         assert upsert(table, source, ["k"]) == MergeStats(updated=2, inserted=299_999)
     assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan
     assert table.read().where("k < 2 AND length(v) = 40").count() == 3
+
+
+@pytest.mark.parametrize("merge", [insert_missing, upsert])
+def test_merge_builds_on_the_stored_files_even_if_the_name_lags_behind(spark, table_of, merge):
+    """A query planned in another thread during a write can leave Spark's cache on the old version."""
+    table = table_of([(1, "a")])
+    old_version = table.read().inputFiles()[0].rpartition("/")[0]
+    upsert(table, from_rows(spark, [(2, "b")], PAIR), ["k"])
+    spark.sql(f"ALTER TABLE {table.name} SET LOCATION :old", {"old": old_version})
+
+    assert merge(table, from_rows(spark, [(2, "b"), (3, "c")], PAIR), ["k"]).inserted == 1
+    assert bag(table.read()) == bag([(1, "a"), (2, "b"), (3, "c")])

@@ -58,7 +58,7 @@ def insert_missing(
     key column that mostly rises with time, such as a log number: the search is then limited to the
     source's range of it, which lets Parquet skip older files. `batch` is recorded with the rows.
     """
-    stored = target.read()
+    stored = target.snapshot()
     source = align_to(source, stored.schema)
     if growing_key:
         stored = stored.where(_within_range(source, growing_key))

@@ -55,7 +55,7 @@ def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[
     A row gets in unless its key was there before its batch. That is worked out for all batches
     at once, so the table's keys are searched one time and not once per batch.
     """
-    stored = target.read()
+    stored = target.snapshot()
     pending = align_to(_pending(target, backlog, batch_column), stored.schema)
     batch = column(batch_column)
 

@@ -21,7 +21,7 @@ from tierhouse.sources.tables import Table
 def clients_merge_insert_only(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Add the batch's new clients and leave known ones as they are; return the table by client id."""
     clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
-    insert_missing(clients, updates.read(), KEY)
+    insert_missing(clients, updates.snapshot(), KEY)
     return sorted_by(clients.read(), [F.asc("client_id")])
 
 
@@ -31,14 +31,14 @@ def clients_merge_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     The numbers of updated and inserted rows are logged, as for every merge.
     """
     clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
-    upsert(clients, updates.read(), KEY)
+    upsert(clients, updates.snapshot(), KEY)
     return sorted_by(clients.read(), [F.asc("client_id")])
 
 
 def clients_upsert_statistics(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Upsert the batch and report what that did. A matched row counts as updated even if it was equal."""
     clients, updates = _target_and_batch(lake or Lakehouse.scratch(spark), data_dir)
-    stats = upsert(clients, updates.read(), KEY)
+    stats = upsert(clients, updates.snapshot(), KEY)
     schema = "num_affected_rows bigint, num_updated_rows bigint, num_deleted_rows bigint, num_inserted_rows bigint"
     return from_rows(spark, [(stats.affected, stats.updated, 0, stats.inserted)], schema)
 
@@ -58,9 +58,9 @@ def clients_merge_reset_cycle(spark: SparkSession, data_dir: str, lake: Lakehous
 
     stages = {
         "loaded": load,
-        "insert_only": lambda: insert_missing(clients, updates.read(), KEY),
+        "insert_only": lambda: insert_missing(clients, updates.snapshot(), KEY),
         "reset": load,
-        "upsert": lambda: upsert(clients, updates.read(), KEY),
+        "upsert": lambda: upsert(clients, updates.snapshot(), KEY),
     }
     report = []
     for stage, run in stages.items():

@@ -75,7 +75,7 @@ def build_all(lake: Lakehouse, data_dir: str) -> Table:
     """Replace all five tables, each layer from the stored one below it, and return gold."""
     clients, franchises = together(
         lake.spark,
-        lambda: build_silver_clients(lake, load_bronze_customers(lake, data_dir).read()),
-        lambda: build_silver_franchises(lake, load_bronze_franchises(lake, data_dir).read()),
+        lambda: build_silver_clients(lake, load_bronze_customers(lake, data_dir).snapshot()),
+        lambda: build_silver_franchises(lake, load_bronze_franchises(lake, data_dir).snapshot()),
     )
-    return build_gold(lake, clients.read(), franchises.read())
+    return build_gold(lake, clients.snapshot(), franchises.snapshot())

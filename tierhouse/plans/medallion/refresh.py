@@ -52,10 +52,13 @@ def kpi_after_customer_upsert(spark: SparkSession, data_dir: str, lake: Lakehous
     clients, franchises = lake.silver(layers.CLIENTS), lake.silver(layers.FRANCHISES)
     clients.create_if_missing(lambda: layers.as_clients(read_raw(spark, data_dir, layers.RAW_CUSTOMERS)))
     franchises.create_if_missing(lambda: layers.as_franchises(read_raw(spark, data_dir, layers.RAW_FRANCHISES)))
-    lake.gold(layers.KPI).create_if_missing(lambda: layers.clients_per_franchise(clients.read(), franchises.read()))
 
+    def from_silver() -> DataFrame:
+        return layers.clients_per_franchise(clients.snapshot(), franchises.snapshot())
+
+    gold = lake.gold(layers.KPI).create_if_missing(from_silver)
     upsert(clients, layers.as_clients(read_raw(spark, data_dir, "customer_updates")), ["id_client"])
-    return layers.build_gold(lake, clients.read(), franchises.read()).read()
+    return gold.replace(from_silver()).read()
 
 
 def gold_kpi_ranking(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

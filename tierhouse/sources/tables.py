@@ -77,6 +77,7 @@ class Table:
         self.folder = folder
         self._kept_versions = kept_versions
         self._in_catalog: _Contents | None = None
+        self._schemas: dict[_Write, StructType] = {}
         self._written_here: list[Folder] = []
 
     def exists(self) -> bool:
@@ -84,15 +85,19 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, by table name. Read again after a write: a DataFrame keeps its version."""
-        contents = self._existing_contents()
-        if contents != self._in_catalog:
-            registered = self._version_in_catalog()
-            if registered is None or registered < contents.version.name or not self._is_published(registered):
-                location = self.folder / contents.version.name
-                self._register(location, self.spark.read.parquet(location.path).schema)
-            self._refresh(contents)
+        self._update_catalog(self._existing_contents())
         return self.spark.table(self.name)
 
+    def snapshot(self) -> DataFrame:
+        """The current rows, straight from their files. Anything that feeds a write should read this way.
+
+        Spark caches what a name stands for, and a query planned in another thread during a write can
+        leave that cache on the version before.
+        """
+        version = self._existing_contents().version
+        reader = self.spark.read.schema(self._schema(version)).option("recursiveFileLookup", "true")
+        return reader.parquet((self.folder / version.name).path)
+
     def last_batch(self) -> int | None:
         """The last batch applied since the table was last replaced, if any."""
         contents = self._contents()
@@ -110,8 +115,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> Table:
         """Replace the rows by `change(current rows)`, keeping the columns and the batch progress."""
         before = self._existing_contents()
-        rows = change(self.read())
-        self._require_same_columns(rows)
+        rows = change(self.snapshot())
+        self._require_same_columns(rows, before)
         self._write_version(rows, before, before.last_batch if batch is None else batch)
         return self
 
@@ -121,18 +126,18 @@ class Table:
         Object stores rename file by file, so there the table is rewritten instead.
         """
         before = self._existing_contents()
-        self._require_same_columns(rows)
+        self._require_same_columns(rows, before)
         if not self.folder.renames_atomically:
             return self.rewrite(lambda current: current.union(rows), batch)
 
         pending = self._write_pending(rows.write, before)
-        self._refresh(self._add_folder(pending, before, before.last_batch if batch is None else batch))
+        self._update_catalog(self._add_folder(pending, before, before.last_batch if batch is None else batch))
         return self
 
     def append_batches(self, rows: DataFrame, batch_column: str) -> Table:
         """Write `rows` in one job, then `append` them batch by batch in ascending order."""
         contents = self._existing_contents()
-        self._require_same_columns(rows)
+        self._require_same_columns(rows, contents)
         if not self.folder.renames_atomically:
             last_batch = rows.agg(F.max(column(batch_column))).first()[0]
             return self if last_batch is None else self.append(rows, last_batch)
@@ -143,7 +148,7 @@ class Table:
                 contents = self._add_folder(folder, contents, batch)
         finally:
             pending.remove()
-            self._refresh(contents)
+            self._update_catalog(contents)
         return self
 
     def superseded_folders(self) -> list[str]:
@@ -158,13 +163,12 @@ class Table:
         return superseded
 
     def _write_version(self, rows: DataFrame, before: _Contents | None, batch: int | None) -> None:
-        if self._in_catalog is None:
-            self._version_in_catalog()
         write = _Write.following(before and before.version, batch)
         folder = self._write_files(rows.write, self.folder / write.name, before)
         folder.create_empty_file(_PUBLISHED)
-        self._register(folder, rows.schema)
-        self._refresh(_Contents(write, None))
+        self._schemas = {write: rows.schema}
+        self._register(write)
+        self._in_catalog = _Contents(write, None)
 
         self._written_here.append(folder)
         while len(self._written_here) > self._kept_versions:
@@ -175,6 +179,8 @@ class Table:
         return self._write_files(writer, self.folder / before.version.name / f"_pending_{new_token()}", before)
 
     def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
+        if self._in_catalog is None:
+            self._version_in_catalog()
         try:
             writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(new_folder.path)
             if self._contents() != before:
@@ -204,6 +210,22 @@ class Table:
             raise TableError(f"{self.name} has not been written under {self.folder.path}")
         return contents
 
+    def _schema(self, version: _Write) -> StructType:
+        schema = self._schemas.get(version) or self.spark.read.parquet((self.folder / version.name).path).schema
+        self._schemas = {version: schema}
+        return schema
+
+    def _update_catalog(self, contents: _Contents) -> None:
+        """Point the name at these contents, unless a writer has moved it on to a later version already."""
+        if contents == self._in_catalog:
+            return
+        registered = self._version_in_catalog()
+        if registered is None or registered < contents.version.name or not self._is_published(registered):
+            self._register(contents.version)
+        else:
+            self.spark.catalog.refreshTable(self.name)
+        self._in_catalog = contents
+
     def _version_in_catalog(self) -> str | None:
         """The version that the name stands for. A name that stands for other files is never taken over."""
         if not self.spark.catalog.tableExists(self.name):
@@ -214,8 +236,8 @@ class Table:
             raise TableError(f"{self.name} already names a table that is not stored under {self.folder.path}")
         return version
 
-    def _register(self, version: Folder, schema: StructType) -> None:
-        location = {"location": version.path}
+    def _register(self, version: _Write) -> None:
+        location, schema = {"location": (self.folder / version.name).path}, self._schema(version)
         if self.spark.catalog.tableExists(self.name):
             if _columns(self.spark.table(self.name).schema) == _columns(schema):
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", location)
@@ -227,12 +249,8 @@ class Table:
             location,
         )
 
-    def _refresh(self, contents: _Contents) -> None:
-        self.spark.catalog.refreshTable(self.name)
-        self._in_catalog = contents
-
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        given, stored = _columns(rows.schema), _columns(self.read().schema)
+    def _require_same_columns(self, rows: DataFrame, contents: _Contents) -> None:
+        given, stored = _columns(rows.schema), _columns(self._schema(contents.version))
         if given != stored:
             raise SchemaError(f"{self.name} has columns {stored}, but the rows have {given}")
 

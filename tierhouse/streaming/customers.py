@@ -54,7 +54,7 @@ def stream_clients_per_franchise(
     def update_gold(clients: DataFrame) -> None:
         _remember(seen, clients)
         _count_first_sightings(counts, seen)
-        gold.replace(kpi(counts.read()))
+        gold.replace(kpi(counts.snapshot()))
 
     gold.create_if_missing(lambda: kpi(from_rows(spark, [], "continent string, country string, nb_clients bigint")))
     clients = layers.as_clients(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace))
@@ -76,8 +76,8 @@ def _remember(seen: Table, clients: DataFrame) -> None:
 
 def _count_first_sightings(counts: Table, seen: Table) -> None:
     """Add the loads that `counts` does not cover yet. Parquet skips the files of the earlier ones."""
-    uncounted = seen.read().where(F.col("load_no") > (counts.last_batch() or 0))
+    uncounted = seen.snapshot().where(F.col("load_no") > (counts.last_batch() or 0))
     totals = uncounted.groupBy(*_GROUP).agg(F.count("id_client").alias("nb_clients"))
     if counts.exists():
-        totals = totals.union(counts.read()).groupBy(*_GROUP).agg(F.sum("nb_clients").alias("nb_clients"))
+        totals = totals.union(counts.snapshot()).groupBy(*_GROUP).agg(F.sum("nb_clients").alias("nb_clients"))
     counts.replace(totals, seen.last_batch())
