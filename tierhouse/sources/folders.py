@@ -37,8 +37,14 @@ class Folder:
         for entry in reversed(self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []):
             yield entry.getPath().getName()
 
-    def create_empty_file(self, name: str) -> None:
-        self._fs.create(self._to_hadoop((self / name).path), False).close()
+    def create_file(self, name: str, content: bytes = b"") -> str:
+        """Write a small file that must not exist yet, and give its path."""
+        stream = self._fs.create(self._to_hadoop((self / name).path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).path
 
     def move_into(self, parent: Folder, name: str) -> None:
         self._fs.mkdirs(self._to_hadoop(parent.path))

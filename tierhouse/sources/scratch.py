@@ -14,6 +14,7 @@ from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_token() -> str:
@@ -44,6 +45,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each query gives its shuffle files back when it ends.
+
+    Spark otherwise holds them until the next garbage collection, so the steps of a long job add up on disk.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Staging:
     """A private folder of intermediate Parquet tables.
 

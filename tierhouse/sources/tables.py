@@ -165,7 +165,7 @@ class Table:
     def _write_version(self, rows: DataFrame, before: _Contents | None, batch: int | None) -> None:
         write = _Write.following(before and before.version, batch)
         folder = self._write_files(rows.write, self.folder / write.name, before)
-        folder.create_empty_file(_PUBLISHED)
+        folder.create_file(_PUBLISHED)
         self._schemas = {write: rows.schema}
         self._register(write)
         self._in_catalog = _Contents(write, None)
