@@ -5,6 +5,7 @@ program has a row per length and a column per pattern, a way to fill one sequenc
 the sequence length alone, not on the number of pieces.
 """
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -13,10 +14,12 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 _TOLERANCE = 1e-7
+_LEAST_PIVOT = 1e-6
+_HELD_PIVOTS = 32
 
 
 def plan_patterns(
-    histogram: Mapping[int, int], capacity: int, gap: float = 0.001, max_pricings: int = 200
+    histogram: Mapping[int, int], capacity: int, gap: float = 1e-5, max_pricings: int = 12
 ) -> dict[Pattern, int]:
     """How many sequences get each pattern of lengths, so that every piece of `histogram` is placed once.
 
@@ -27,8 +30,8 @@ def plan_patterns(
     demand = np.array([histogram[length] for length in lengths], dtype=np.int64)
     plan: Counter[Pattern] = Counter()
     if len(lengths):
-        patterns, uses = _solve(lengths, demand, capacity, gap, max_pricings)
-        for pattern, used in zip(patterns, uses):
+        basis = _solve(lengths, demand, capacity, gap, max_pricings)
+        for pattern, used in zip(basis.patterns, basis.uses):
             rows, repeats = np.unique(pattern, return_counts=True)
             # Rounding errors must not place more pieces than there are.
             sequences = min(int(used + _TOLERANCE), int((demand[rows] // repeats).min()))
@@ -39,36 +42,69 @@ def plan_patterns(
     return dict(plan)
 
 
-def _solve(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int
-) -> tuple[list[list[int]], np.ndarray]:
-    """The revised simplex method. A pattern lists rows, and `inverse[row]` is a column of the basis's inverse."""
-    per_sequence = capacity // lengths
-    patterns = [[row] * int(count) for row, count in enumerate(per_sequence)]
-    inverse, uses, prices = np.diag(1 / per_sequence), demand / per_sequence, 1 / per_sequence
+class _Basis:
+    """One pattern per row, how often each is used, and the price that this puts on each row.
+
+    Row r of `_inverse` is column r of the basis's inverse. Pivots are held back as factors and applied
+    many at a time, because one matrix product is far cheaper than as many outer products.
+    """
+
+    def __init__(self, patterns: list[list[int]], demand: np.ndarray):
+        self.patterns = patterns
+        self._inverse = np.linalg.inv([np.bincount(pattern, minlength=len(demand)) for pattern in patterns])
+        self.uses, self.prices = np.maximum(demand @ self._inverse, 0), self._inverse.sum(axis=1)
+        self._pivot_rows, self._directions = np.zeros((2, _HELD_PIVOTS, len(demand)))
+        self._held = 0
+
+    def admit(self, pattern: list[int]) -> None:
+        """One step of the revised simplex method, if the pattern is still worth more than a sequence."""
+        gain = self.prices[pattern].sum() - 1
+        if gain <= _TOLERANCE:
+            return
+        pivot_rows, directions = self._pivot_rows[: self._held], self._directions[: self._held]
+        direction = self._inverse[pattern].sum(axis=0) - pivot_rows[:, pattern].sum(axis=1) @ directions
+        shrinking = np.flatnonzero(direction > _LEAST_PIVOT)
+        leaving = shrinking[np.argmin((self.uses[shrinking] + _TOLERANCE) / direction[shrinking])]
+        pivot_row = (self._inverse[:, leaving] - directions[:, leaving] @ pivot_rows) / direction[leaving]
+        step = self.uses[leaving] / direction[leaving]
+
+        direction[leaving] -= 1
+        self.uses, self.prices = np.maximum(self.uses - step * direction, 0), self.prices - gain * pivot_row
+        self.patterns[leaving] = pattern
+        self._pivot_rows[self._held], self._directions[self._held] = pivot_row, direction
+        self._held = (self._held + 1) % _HELD_PIVOTS
+        if not self._held:
+            self._inverse -= self._pivot_rows.T @ self._directions
+
+
+def _solve(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int) -> _Basis:
+    basis = _Basis(_first_patterns(lengths, demand, capacity), demand)
     lower_bound = float(lengths.astype(float) @ demand) / capacity
     for _ in range(max_pricings):
-        offers = list(_valuable_patterns(lengths, prices, capacity))
-        if not offers:
-            break
-        lower_bound = max(lower_bound, prices @ demand / prices[offers[0]].sum())
-        if uses.sum() <= lower_bound * (1 + gap):
+        offers = list(_valuable_patterns(lengths, basis.prices, capacity))
+        if offers:
+            lower_bound = max(lower_bound, basis.prices @ demand / basis.prices[offers[0]].sum())
+        if not offers or basis.uses.sum() <= lower_bound * (1 + gap):
             break
         for pattern in offers:
-            gain = prices[pattern].sum() - 1
-            if gain <= _TOLERANCE:
-                continue
-            direction = inverse[pattern].sum(axis=0)
-            shrinking = np.flatnonzero(direction > _TOLERANCE)
-            leaving = shrinking[np.argmin(uses[shrinking] / direction[shrinking] - 1e-9 * direction[shrinking])]
-            pivot_row, step = inverse[:, leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(pivot_row) > 1e-12)
-            inverse[touched] -= np.outer(pivot_row[touched], direction)
-            inverse[:, leaving] = pivot_row
-            uses = np.maximum(uses - step * direction, 0)
-            uses[leaving], patterns[leaving] = step, pattern
-            prices = prices - gain * pivot_row
-    return patterns, uses
+            basis.admit(pattern)
+    return basis
+
+
+def _first_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> list[list[int]]:
+    """Fill longest first, and use each pattern until one of its lengths runs out. That makes a triangular basis."""
+    remaining, open_rows, patterns = demand.astype(float), list(range(len(lengths))), []
+    while open_rows:
+        pattern, room = [], capacity
+        while fitting := bisect_right(open_rows, room, key=lengths.__getitem__):
+            pattern.append(open_rows[fitting - 1])
+            room -= lengths[pattern[-1]]
+        rows, repeats = np.unique(pattern, return_counts=True)
+        lasting = remaining[rows] / repeats
+        remaining[rows] -= lasting.min() * repeats
+        open_rows.remove(rows[lasting.argmin()])
+        patterns.append(pattern)
+    return patterns
 
 
 def _valuable_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[list[int]]:

@@ -18,7 +18,7 @@ from tierhouse.functions.names import column
 from tierhouse.llm.cutting_stock import Pattern, plan_patterns
 from tierhouse.llm.frames import ROW, join_ranges, packed, quotient, unpacked
 from tierhouse.llm.tasks import Columns, map_chunks
-from tierhouse.llm.tokens import ID_TYPE, encoder
+from tierhouse.llm.tokens import BATCH_BYTES, ID_TYPE, encoder
 from tierhouse.llm.vectorized import binary_values, ranges
 from tierhouse.operators.ordering import with_row_numbers
 from tierhouse.sources.scratch import materialized
@@ -66,7 +66,7 @@ def cut_into_pieces(
 
     texts = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_chunks(texts, "text", cut, schema)
+    return map_chunks(texts, "text", cut, schema, BATCH_BYTES)
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -49,19 +49,25 @@ def per_row(spark: SparkSession, compute: Callable[..., Columns], schema: str, *
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
-    def run(*arrays):
+    def run(*arrays: pa.Array) -> pa.Array:
         pieces = [compute(*(values[low:high] for values in arrays)) for low, high in _chunks(arrays[0])]
         return pa.concat_arrays([_as_batch(piece, arrow_type).to_struct_array() for piece in pieces])
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
-    return F.arrow_udf(run, struct, F.ArrowUDFType.SCALAR).asNondeterministic()(*inputs)
+    return F.arrow_udf(run, struct).asNondeterministic()(*inputs)
 
 
-def map_chunks(rows: DataFrame, by: str, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
-    """The rows that `compute` yields for each chunk of `rows` with about `CHUNK_BYTES` in column `by`."""
+def map_chunks(
+    rows: DataFrame,
+    by: str,
+    compute: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The rows that `compute` yields for each chunk of `rows` with about `chunk_bytes` in column `by`."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch[low:high] for batch in batches for low, high in _chunks(batch[by]))
+        return (batch[low:high] for batch in batches for low, high in _chunks(batch[by], chunk_bytes))
 
     return _map_pieces(rows, chunks, compute, schema)
 
@@ -83,10 +89,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(starts // limit)) + 1).tolist(), len(sizes)])
 
 
-def _chunks(values: pa.Array) -> Iterable[tuple[int, int]]:
+def _chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterable[tuple[int, int]]:
     if values.type not in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return [(0, len(values))]
-    return slices(pc.binary_length(values).fill_null(0).to_numpy(), CHUNK_BYTES)
+    return slices(pc.binary_length(values).fill_null(0).to_numpy(), chunk_bytes)
 
 
 def _map_pieces(rows: DataFrame, pieces: Callable, compute: Callable, schema: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Token ids of many texts at a time, from a byte-level BPE file of the `tokenizers` library."""
 
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,12 @@ from tierhouse.llm.vectorized import binary_values, joined_bytes, offsets_of, ra
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many short words, and starts afresh when it has more.
-_REMEMBERED_WORDS = 600_000
-_SHORT_WORD_BYTES = 40
+# Each call looks through the remembered words once, so it is best given about as much text.
+BATCH_BYTES = 8 * 1024**2
+
+# A worker remembers the first words that it meets, which include the frequent ones, up to this size.
+_REMEMBERED_BYTES = 8 * 1024**2
+_WORDS_PER_STRING = 200
 
 # First bytes that cannot begin white space. In UTF-8, the spaces beyond ASCII begin with C2, E1, E2 or E3.
 _BEGINS_WORD = np.arange(256) > 0x20
@@ -41,38 +43,51 @@ class Encoder:
             and self._tokenizer.normalizer is None
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
-        self._known: dict[bytes, bytes] = {}
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        self._token_bytes = np.array([len(self._tokenizer.id_to_token(id_) or "") for id_ in range(self._tokenizer.get_vocab_size())])
+        self._words, self._ids, self._offsets = pa.array([], pa.large_binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets between which each text's lie. A null text has none."""
         data, offsets = joined_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data):
-            is_cut[:-2] = (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
-            is_cut[offsets[1:] - 1] = False
+        if not self._by_word:
+            return self._tokenize(binary_values(data, offsets))
+        is_cut = _word_starts(data, offsets)
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_values(data, cuts).dictionary_encode()
-        encoded, bounds = joined_bytes(pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()))
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+        words = pa.concat_arrays([self._words, binary_values(data, cuts)]).dictionary_encode()
+        new_ids, new_offsets = self._tokenize_words(words.dictionary[known:])
+        ids, bounds = np.concatenate([self._ids, new_ids]), np.concatenate([self._offsets[:-1], new_offsets + len(self._ids)])
 
-        bounds, indices = bounds // ID_TYPE.itemsize, words.indices.to_numpy()
+        kept = min(len(words.dictionary), int(np.searchsorted(joined_bytes(words.dictionary)[1], _REMEMBERED_BYTES)))
+        self._words, self._ids, self._offsets = words.dictionary[:kept], ids[: bounds[kept]], bounds[: kept + 1]
+        indices = words.indices.to_numpy()[known:]
         lengths = np.diff(bounds)[indices]
-        return encoded.view(ID_TYPE)[ranges(bounds[indices], lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        missing = [index for index, known in enumerate(ids) if known is None]
-        spelt = [words[index].decode(errors="replace") for index in missing]
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        fresh = binary_values(flat, offsets_of(np.fromiter(map(len, encoded), np.int64)) * ID_TYPE.itemsize)
-        for index, word_ids in zip(missing, fresh.to_pylist()):
-            ids[index] = word_ids
-            if len(words[index]) <= _SHORT_WORD_BYTES:
-                self._known[words[index]] = word_ids
-        return ids
+        return ids[ranges(bounds[indices], lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+
+    def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are strung together for the call, and told apart again by the lengths of their tokens."""
+        data, offsets = joined_bytes(words)
+        may_join = _word_starts(data, offsets)[offsets]
+        may_join[::_WORDS_PER_STRING] = False
+        ids, _ = self._tokenize(binary_values(data, offsets[~may_join]))
+        token_offsets = offsets_of(self._token_bytes[ids])
+        if token_offsets[-1] != len(data):
+            return self._tokenize(words)
+        return ids, np.searchsorted(token_offsets, offsets)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelt = (text.decode(errors="replace") for text in texts.to_pylist())
+        ids = [np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE) for text in spelt]
+        return np.concatenate([np.zeros(0, ID_TYPE), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether it holds a space that a word follows within the same value."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & _BEGINS_WORD[data[1:]]
+    starts[offsets[1:] - 1] = False
+    return starts
 
 
 @cache
