@@ -124,7 +124,7 @@ def test_failed_merge_leaves_the_target_as_it_was(spark, table_of, merge):
     table = table_of([(1, "a")])
     source = failing(materialized(from_rows(spark, [(1, "b"), (2, "c"), (3, "d")], PAIR)), F.col("k") == 3)
     with pytest.raises(Exception, match="made to fail"):
-        merge(table, source, ["k"], batch=1)
+        merge(table, source, ["k"], progress={1: 3})
     assert (bag(table.read()), table.last_batch()) == (bag([(1, "a")]), None)
 
 

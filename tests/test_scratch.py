@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 from tests.support import bag, final_plan, settings
 from tierhouse import Lakehouse
 from tierhouse.errors import TierhouseError
+from tierhouse.sources.batches import batch_folders, batch_writer
+from tierhouse.sources.folders import Folder
 from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows
-from tierhouse.sources.scratch import SHARED_FOLDER_SETTING, Staging, measured, shared_folder, staged
+from tierhouse.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    Staging,
+    checkpointed,
+    materialized,
+    measured,
+    release_scratch,
+    shared_folder,
+    staged,
+)
 
 
 class UnconfiguredSession:
@@ -45,15 +56,27 @@ def test_a_single_machine_gets_one_temporary_folder():
     assert shared_folder(session) == shared_folder(session)
 
 
-def test_batches_come_in_numeric_order_with_all_their_columns(spark):
+def test_batches_come_in_numeric_order_with_all_their_columns(spark, tmp_path):
     values = [(10, "a"), (2, "b"), (-1, None), (10, "c")]
-    with Staging(spark) as staging:
-        batches = staging.store_batches(from_rows(spark, values, "batch int, name string"), "batch")
-        assert [(batch, bag(rows)) for batch, rows in batches] == [
-            (batch, bag(row for row in values if row[0] == batch)) for batch in (-1, 2, 10)
-        ]
-        with pytest.raises(ValueError, match="batch number"):
-            staging.store_batches(from_rows(spark, [*values, (None, "d")], "batch int, name string"), "batch")
+
+    def split(rows, name):
+        batch_writer(from_rows(spark, rows, "batch int, name string"), "batch").parquet(str(tmp_path / name))
+        return batch_folders(Folder(spark, str(tmp_path / name)))
+
+    assert [(batch, bag(spark.read.parquet(folder.path))) for batch, folder in split(values, "numbered")] == [
+        (batch, bag(row for row in values if row[0] == batch)) for batch in (-1, 2, 10)
+    ]
+    with pytest.raises(ValueError, match="batch number"):
+        split([*values, (None, "d")], "unnumbered")
+
+
+def test_released_scratch_leaves_no_files_and_no_schemas(spark, lake):
+    lasting = lake.silver("t").replace(spark.range(2))
+    scratch = Lakehouse.scratch(spark).silver("t").replace(checkpointed(materialized(spark.range(3))))
+    release_scratch(spark)
+    assert not [path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()]
+    assert not spark.catalog.databaseExists(scratch.name.partition(".")[0])
+    assert lasting.read().count() == 2
 
 
 def test_staged_rows_keep_their_columns_and_are_removed_afterwards(spark):

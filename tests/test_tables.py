@@ -1,4 +1,4 @@
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import Stop, bag, failing, stop_after
 from tierhouse import Lakehouse, Table
 from tierhouse.errors import SchemaError, TableError
-from tierhouse.sources import folders
+from tierhouse.sources.folders import Folder
 from tierhouse.sources.raw import from_rows
 
 
@@ -87,24 +87,26 @@ def test_rewrite_and_append_keep_the_columns(spark, lake):
 
 @pytest.mark.parametrize("write", ["replace", "append"])
 def test_failed_write_leaves_no_trace(spark, open_lake, write):
-    table = open_lake().silver("t").replace(ids(spark, 1), batch=1)
+    table = open_lake().silver("t").replace(ids(spark, 1), {1: 1})
     before = data_files(table)
     with pytest.raises(Exception, match="made to fail"):
-        getattr(table, write)(failing(spark.range(0, 100, 1, 4), F.col("id") == 99), batch=2)
+        getattr(table, write)(failing(spark.range(0, 100, 1, 4), F.col("id") == 99), {1: 1, 2: 100})
 
     assert data_files(table) == before
     for view in (table, open_lake().silver("t")):
         assert bag(view.read()) == bag([(1,)])
-        assert view.last_batch() == 1
+        assert view.progress() == {1: 1}
 
 
 def test_files_of_a_writer_that_died_do_not_count(spark, open_lake):
     table = open_lake().silver("t").replace(ids(spark, 1))
-    ids(spark, 2).write.parquet(f"{table.folder.path}/00000002_abcdef_batch9")
-    ids(spark, 3).write.parquet(f"{next(local(table).glob('00000001_*'))}/_pending_abcdef")
+    ids(spark, 2).write.parquet(f"{table.folder.path}/00000002_abcdef")
+    ids(spark, 3).write.parquet(f"{next(local(table).glob('00000001_*'))}/_added/abcdef/rows")
 
     reopened = open_lake().silver("t")
     assert (bag(reopened.read()), reopened.last_batch()) == (bag([(1,)]), None)
+    reopened.append(ids(spark, 5))
+    assert bag(spark.table(reopened.name)) == bag([(1,), (5,)])
     assert bag(reopened.replace(ids(spark, 4)).read()) == bag([(4,)])
 
 
@@ -118,28 +120,33 @@ def test_append_leaves_stored_files_alone(spark, open_lake):
 
 
 def test_batch_progress_lasts_until_the_table_is_replaced(spark, lake):
-    table = lake.silver("t").replace(ids(spark, 1), batch=-2)
-    assert table.append(ids(spark, 2)).last_batch() == -2
-    assert table.append(ids(spark, 3), batch=0).last_batch() == 0
-    assert table.rewrite(lambda rows: rows).last_batch() == 0
-    assert table.rewrite(lambda rows: rows, batch=5).last_batch() == 5
+    table = lake.silver("t").replace(ids(spark, 1), {-2: 1})
+    assert table.append(ids(spark, 2)).progress() == {-2: 1}
+    assert table.append(ids(spark, 3), {-2: 1, 0: 4}).last_batch() == 0
+    assert table.rewrite(lambda rows: rows).progress() == {-2: 1, 0: 4}
+    assert table.rewrite(lambda rows: rows, {5: 3}).last_batch() == 5
     assert table.replace(ids(spark, 1)).last_batch() is None
 
 
-def test_many_batches_are_appended_in_numeric_order(spark, open_lake):
+def test_many_batches_are_appended_in_order_even_those_without_rows(spark, open_lake):
     table = open_lake().silver("t").replace(ids(spark))
-    table.append_batches(spark.range(-3, 120, 1, 1), "id")
+    table.append_batches(spark.range(-3, 40, 1, 1), "id", {batch: {batch: 1} for batch in range(-3, 41)})
     reopened = open_lake().silver("t")
-    assert (reopened.last_batch(), bag(reopened.read())) == (119, bag(spark.range(-3, 120)))
-    assert not list(local(table).rglob("_pending*"))
+    assert (reopened.last_batch(), bag(reopened.read())) == (40, bag(spark.range(-3, 40)))
+    assert bag(spark.table(table.name)) == bag(spark.range(-3, 40))
 
 
-def test_appends_become_rewrites_where_renames_are_not_atomic(spark, lake, monkeypatch):
-    monkeypatch.setattr(folders, "ATOMIC_RENAME_SCHEMES", frozenset())
-    monkeypatch.delattr(folders.Folder, "move_into")
-    table = lake.silver("t").replace(ids(spark, 1))
-    table.append(ids(spark, 2), batch=2).append_batches(ids(spark, 4, 3), "id").append_batches(ids(spark), "id")
-    assert (bag(table.read()), table.last_batch()) == (bag([(1,), (2,), (3,), (4,)]), 4)
+def test_an_append_counts_from_its_marker_and_is_never_moved(spark, open_lake):
+    table = open_lake().silver("t").replace(ids(spark, 1))
+    stored = data_files(table)
+    with stop_after(Folder, "create_file", calls=3), pytest.raises(Stop):
+        table.append_batches(ids(spark, 3, 2), "id", {2: {2: 1}, 3: {2: 1, 3: 1}})
+    written = data_files(table)
+    assert (bag(spark.table(table.name)), table.progress()) == (bag([(1,), (2,)]), {2: 1})
+
+    table.append(ids(spark, 3))
+    assert bag(open_lake().silver("t").read()) == bag([(1,), (2,), (3,)])
+    assert stored.items() < written.items() < data_files(table).items()
 
 
 def test_reader_sees_what_another_session_wrote(spark, open_lake):
@@ -163,15 +170,10 @@ def test_write_is_refused_if_the_table_changed_meanwhile(spark, open_lake):
     assert bag(table.read()) == bag([(2,)])
 
 
-def test_only_versions_of_this_run_are_cleaned_up(spark, open_lake):
-    earlier_run = open_lake().silver("t").replace(ids(spark, 0))
-    earlier_rows = earlier_run.read()
-    table = open_lake().silver("t")
-    for number in range(1, 5):
-        table.replace(ids(spark, number))
-
-    assert sorted(int(path.name.partition("_")[0]) for path in local(table).iterdir()) == [1, 4, 5]
-    assert bag(earlier_rows) == bag([(0,)])
+def test_readers_of_earlier_versions_outlast_any_number_of_writes(spark, lake):
+    table = lake.silver("t")
+    readers = [table.replace(ids(spark, number)).read() for number in range(5)]
+    assert [bag(rows) for rows in readers] == [bag([(number,)]) for number in range(5)]
 
 
 def test_superseded_folders_are_listed_but_not_touched(spark, open_lake):
@@ -180,9 +182,10 @@ def test_superseded_folders_are_listed_but_not_touched(spark, open_lake):
     for dead_or_running in ("00000003_abcdef", "00000005_abcdef"):
         (local(table) / dead_or_running).mkdir()
 
-    superseded = [Path(urlparse(path).path) for path in open_lake().superseded_folders()]
-    assert [int(path.name.partition("_")[0]) for path in superseded] == [1, 2, 3]
-    assert superseded[-1].name == "00000003_abcdef" and all(path.exists() for path in superseded)
+    assert open_lake().superseded_folders() == []
+    superseded = [Path(urlparse(path).path) for path in open_lake().superseded_folders(timedelta(0))]
+    assert [int(path.name.partition("_")[0]) for path in superseded] == [1, 2, 3, 3]
+    assert all(path.exists() for path in superseded)
 
 
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, lake, tmp_path):

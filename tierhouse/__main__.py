@@ -3,14 +3,17 @@
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from tierhouse.jobs import JOBS, summary
 from tierhouse.session import build_session
 from tierhouse.sources.lakehouse import Lakehouse
+from tierhouse.sources.scratch import release_scratch
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,11 +28,13 @@ def _parser() -> argparse.ArgumentParser:
 
     superseded = commands.add_parser("superseded", parents=[spark], help="list old table versions that can be deleted")
     superseded.add_argument("--root", required=True, help="folder of a lasting lakehouse")
+    superseded.add_argument("--min-age-days", type=float, default=7, help="since a version was replaced (default: 7)")
 
     run = commands.add_parser("run", parents=[spark], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that `list` shows")
     run.add_argument("--data", required=True, help="folder that holds the raw tables as <name>.parquet")
     run.add_argument("--root", help="folder of a lasting lakehouse (default: a new one in the shared scratch folder)")
+    run.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE", help="a job's own argument, as text or JSON")
     run.add_argument("--every", help="keep a streaming job running, with a micro-batch at this interval: '1 minute'")
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")
@@ -51,6 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--namespace needs --root")
     if args.command == "run" and args.every and "pace" not in _parameters(args.job):
         parser.error(f"--every is for streaming jobs, and {args.job} is not one")
+    for name, equals, _ in (given.partition("=") for given in getattr(args, "arg", [])):
+        if not equals or name not in _parameters(args.job).keys() - {"spark", "data_dir", "lake", "pace"}:
+            parser.error(f"--arg takes NAME=VALUE with an argument of {args.job}, and {name!r} is not that")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tierhouse").setLevel(logging.INFO)
@@ -59,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "run":
         _run(spark, lake, args)
     else:
-        for path in lake.superseded_folders():
+        for path in lake.superseded_folders(timedelta(days=args.min_age_days)):
             print(path)
 
 
@@ -70,6 +78,8 @@ def _parameters(job: str) -> Mapping[str, inspect.Parameter]:
 def _run(spark: SparkSession, lake: Lakehouse | None, args: argparse.Namespace) -> None:
     parameters = _parameters(args.job)
     options = {"lake": lake} if "lake" in parameters else {}
+    for name, value in (given.split("=", 1) for given in args.arg):
+        options[name] = value if isinstance(parameters[name].default, str) else json.loads(value)
     if args.every:
         options["pace"] = dataclasses.replace(parameters["pace"].default, interval=args.every)
 
@@ -80,6 +90,7 @@ def _run(spark: SparkSession, lake: Lakehouse | None, args: argparse.Namespace)
         result.write.parquet(args.output)
     else:
         result.show(args.show)
+    release_scratch(spark)
 
 
 if __name__ == "__main__":

@@ -17,5 +17,9 @@ class TableError(TierhouseError):
     """A table is missing, belongs to someone else, or was changed during a write."""
 
 
+class LateBatchError(TierhouseError):
+    """A batch came late or changed after it was applied, and can no longer give the promised rows."""
+
+
 class AuditError(TierhouseError):
     """A stored table does not reconcile with the rows it was built from."""

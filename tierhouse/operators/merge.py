@@ -22,7 +22,7 @@ from tierhouse.functions.names import column, columns
 from tierhouse.operators.conform import align_to
 from tierhouse.operators.joins import distinct_keys, equi_join, keep_unknown, lookup_join
 from tierhouse.sources.scratch import Staging, fits_broadcast, measured
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import Progress, Table
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def insert_missing(
     source: DataFrame,
     keys: Sequence[str],
     *,
-    batch: int | None = None,
+    progress: Progress | None = None,
     nulls_match: bool = False,
     growing_key: str | None = None,
 ) -> MergeStats:
@@ -56,7 +56,7 @@ def insert_missing(
 
     Only the table's key columns are read and only the new rows are written. `growing_key` names a
     key column that mostly rises with time, such as a log number: the search is then limited to the
-    source's range of it, which lets Parquet skip older files. `batch` is recorded with the rows.
+    source's range of it, which lets Parquet skip older files. `progress` is recorded with the rows.
     """
     stored = target.snapshot()
     source = align_to(source, stored.schema)
@@ -67,7 +67,7 @@ def insert_missing(
     with Staging(target.spark) as staging:
         taken = measured(taken_keys(stored, source, keys, nulls_match), staging)
         new_rows = lookup_join(source, taken, keys, "left_anti", nulls_match)
-        target.append(new_rows.observe(written, F.count("*").alias("inserted")), batch)
+        target.append(new_rows.observe(written, F.count("*").alias("inserted")), progress)
     return _reported(target, MergeStats(updated=0, **written.get))
 
 
@@ -76,7 +76,7 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     *,
-    batch: int | None = None,
+    progress: Progress | None = None,
     newer_by: Sequence[str] = (),
     unique_source: bool = False,
 ) -> MergeStats:
@@ -85,7 +85,7 @@ def upsert(
     The merge is refused before anything is written if several source rows match one target row;
     pass `unique_source` to skip that check for a source that was just grouped by the keys. With
     `newer_by`, a row is overwritten only by one that is greater in those columns, where null is
-    lowest. `batch` is recorded with the rows.
+    lowest. `progress` is recorded with the rows.
     """
     written = Observation()
     updated = F.count_if(F.col(_ACTION) == _UPDATED).alias("updated")
@@ -95,13 +95,20 @@ def upsert(
         marked = _with_actions(stored, source, keys, newer_by, unique_source)
         return marked.observe(written, updated, inserted).drop(_ACTION)
 
-    target.rewrite(merged, batch)
+    target.rewrite(merged, progress)
     return _reported(target, MergeStats(**written.get))
 
 
-def upserted_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What `target` would hold after an upsert. Nothing is stored."""
-    return _with_actions(target, source, keys, newer_by=(), unique_source=False).drop(_ACTION)
+def upserted_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    *,
+    newer_by: Sequence[str] = (),
+    unique_source: bool = False,
+) -> DataFrame:
+    """What `target` would hold after an `upsert`. Nothing is stored."""
+    return _with_actions(target, source, keys, newer_by, unique_source).drop(_ACTION)
 
 
 def upsert_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

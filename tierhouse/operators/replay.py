@@ -1,66 +1,108 @@
 """Catch a table up on a backlog of numbered batches.
 
-A table records the last batch that reached it, together with that batch's rows. A run that was
-stopped therefore resumes with the next batch, and one that is repeated does nothing.
+A table records the batches that reached it and how many rows each had, together with those rows. A run
+that was stopped therefore resumes, and one that is repeated does nothing. A batch that comes after a
+higher one, or that has grown since, is never skipped: it is applied where that still gives the rows of
+an orderly run, and refused by name otherwise. Applied batches may be taken out of the backlog.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.errors import LateBatchError
 from tierhouse.functions.names import column, columns, none_null
+from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import lookup_join
-from tierhouse.operators.merge import MergeStats, taken_keys, upsert
-from tierhouse.sources.scratch import Staging, measured, staged
-from tierhouse.sources.tables import Table
+from tierhouse.operators.joins import equi_join, lookup_join
+from tierhouse.operators.merge import taken_keys
+from tierhouse.sources.scratch import Staging, measured
+from tierhouse.sources.tables import Progress, Table
 
 _BEFORE_ALL = -(2**63)
 
 
-def upsert_each_batch(
-    target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str, order: Sequence[str]
-) -> dict[int, MergeStats]:
-    """One upsert per pending batch, of each key's greatest row in `order`; gives the figures by batch.
+@dataclass(frozen=True)
+class _Backlog:
+    """The rows on offer, their number in each batch, and what the table has taken in before."""
 
-    The winners of all batches are found in one pass and staged in a folder per batch, so the
-    backlog is read once however many batches it has. Rows with a null key are ignored.
-    """
-    pending = _pending(target, backlog, batch_column).where(none_null(keys))
-    with Staging(target.spark) as staging:
-        batches = staging.store_batches(latest_per_key(pending, [batch_column, *keys], order), batch_column)
-        return {batch: upsert(target, rows, keys, batch=batch, unique_source=True) for batch, rows in batches}
+    rows: DataFrame
+    batch_column: str
+    offered: Progress
+    applied: Progress
+
+    @classmethod
+    def against(cls, applied: Progress, rows: DataFrame, batch_column: str) -> "_Backlog":
+        offered = dict(rows.groupBy(column(batch_column)).count().collect())
+        if None in offered:
+            raise ValueError("every row needs a batch number that is not null")
+        _refuse([batch for batch, size in offered.items() if size < applied.get(batch, 0)], "lost rows after it was applied")
+        return cls(rows, batch_column, offered, applied)
+
+    @property
+    def pending(self) -> list[int]:
+        return sorted(batch for batch, size in self.offered.items() if size != self.applied.get(batch))
+
+    @property
+    def late(self) -> list[int]:
+        return [batch for batch in self.pending if self.applied and batch <= max(self.applied)]
+
+    def of(self, batches: Collection[int]) -> DataFrame:
+        return self.rows.where(column(self.batch_column).isin(list(batches)))
 
+    def after(self, batch: int) -> Progress:
+        """What to record once the pending batches up to this one are in."""
+        return {**self.applied, **{number: size for number, size in self.offered.items() if number <= batch}}
 
-def upsert_all_batches(
-    target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str, order: Sequence[str]
-) -> MergeStats:
-    """Reach the same rows as `upsert_each_batch` with a single rewrite of the table.
+    def step_by_step(self) -> dict[int, Progress]:
+        return {batch: self.after(batch) for batch in self.pending}
 
-    Every upsert overwrites the one before, so only a key's winner in its last batch is merged.
+
+def upsert_each_batch(target: BufferedTable, backlog: DataFrame, batch_column: str) -> None:
+    """Upsert each pending batch's winners, one batch after the other. Rows with a null key are ignored.
+
+    The target's `order` must begin with `batch_column`. The backlog is read once however many batches it has.
     """
-    pending = _pending(target, backlog, batch_column).where(none_null(keys))
-    with staged(latest_per_key(pending, keys, [batch_column, *order])) as rows:
-        last_batch = rows.agg(F.max(column(batch_column))).first()[0]
-        if last_batch is None:
-            return MergeStats(updated=0, inserted=0)
-        return upsert(target, rows, keys, batch=last_batch, unique_source=True)
+    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    if batches.late:
+        _upsert_at_once(target, batches)
+    elif batches.pending:
+        rows = batches.of(batches.pending).where(none_null(target.keys))
+        winners = latest_per_key(rows, [batch_column, *target.keys], target.order)
+        target.upsert_batches(winners, batch_column, batches.step_by_step())
+
+
+def upsert_all_batches(target: BufferedTable, backlog: DataFrame, batch_column: str) -> None:
+    """Reach the same rows as `upsert_each_batch` in one step, storing only each key's last winner."""
+    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    if batches.pending:
+        _upsert_at_once(target, batches)
 
 
 def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str) -> None:
     """One insert-only merge per pending batch. `batch_column` must be a column of the table.
 
     A row gets in unless its key was there before its batch. That is worked out for all batches
-    at once, so the table's keys are searched one time and not once per batch.
+    at once, so the table's keys are searched one time and not once per batch. Stored rows never change,
+    so a late batch is refused if a higher one has brought one of its keys.
     """
-    stored = target.snapshot()
-    pending = align_to(_pending(target, backlog, batch_column), stored.schema)
-    batch = column(batch_column)
+    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    if not batches.pending:
+        return
+    stored, batch = target.snapshot(), column(batch_column)
+    _refuse([number for number in batches.late if number in batches.applied], "has gained rows since it was loaded")
+    if batches.late:
+        taken_in = stored.where(batch > batches.late[0]).groupBy(columns(keys)).agg(F.max(batch).alias("_stored"))
+        overtaken = equi_join(batches.of(batches.late).select(*columns(keys), batch).distinct(), taken_in, keys, "inner")
+        too_late = overtaken.where(batch < F.col("_stored")).select(batch).distinct().collect()
+        _refuse([number for (number,) in too_late], "came after a higher batch that has some of its keys")
 
     # A stored key counts as seen in a batch before all others. Most keys are seen in one batch
     # only and are dropped here, which leaves a small side for the join with the whole rows.
+    pending = align_to(batches.of(batches.pending), stored.schema)
     already_stored = taken_keys(stored, pending, keys).withColumn("_batch", F.lit(_BEFORE_ALL))
     sightings = pending.select(*columns(keys), batch.cast("bigint").alias("_batch")).union(already_stored)
     spans = sightings.groupBy(columns(keys)).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
@@ -68,10 +110,21 @@ def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[
     with Staging(target.spark) as staging:
         seen_again = measured(spans.where(F.col("_first") < F.col("_last")).drop("_last"), staging)
         is_new = F.isnull("_first") | (batch == F.col("_first"))
-        target.append_batches(lookup_join(pending, seen_again, keys, "left").where(is_new).drop("_first"), batch_column)
+        new_rows = lookup_join(pending, seen_again, keys, "left").where(is_new).drop("_first")
+        target.append_batches(new_rows, batch_column, batches.step_by_step())
+
+
+def _upsert_at_once(target: BufferedTable, batches: _Backlog) -> None:
+    """A table that does not store its rows' batch numbers needs the batches after a late one again."""
+    needed = set(batches.pending)
+    if batches.late and batches.batch_column not in target.base.snapshot().columns:
+        needed |= {batch for batch in batches.applied if batch > batches.late[0]}
+        gone = sorted(needed - set(batches.offered))
+        _refuse(batches.late if gone else [], f"came late, and the backlog no longer has the later batches {gone}")
+    winners = latest_per_key(batches.of(needed).where(none_null(target.keys)), target.keys, target.order)
+    target.upsert(winners, batches.after(max(needed)))
 
 
-def _pending(target: Table, backlog: DataFrame, batch_column: str) -> DataFrame:
-    """The rows of the batches after the last one applied. The batch number must never be null."""
-    applied = target.last_batch()
-    return backlog if applied is None else backlog.where(column(batch_column) > applied)
+def _refuse(batches: Collection[int], reason: str) -> None:
+    if batches:
+        raise LateBatchError(f"batch {', '.join(map(str, sorted(batches)))} {reason}; nothing was stored")

@@ -7,7 +7,7 @@ from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.merge import insert_missing, upsert, upsert_conflicts
 from tierhouse.operators.ordering import with_running_total
 from tierhouse.operators.replay import upsert_all_batches, upsert_each_batch
-from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY, stored_clients
+from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY, replayed_clients, stored_clients
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.parallel import together
 from tierhouse.sources.raw import from_rows, read_raw
@@ -32,24 +32,25 @@ def feed_upsert_latest(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
 
 
 def feed_upsert_replay(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Apply the backlog as one upsert per batch, in order; a rerun resumes after the last one applied.
+    """Apply the backlog as one upsert per batch, in order; a rerun takes up the batches not yet applied.
 
     Within a batch a client's latest change wins, but a later batch overwrites an earlier one even
-    with an older change. Every batch rewrites the table: see `feed_upsert_catch_up` for long backlogs.
+    with an older change. Each batch writes only its winners, and shows at once in the silver view
+    `merge_clients_current`. One rewrite at the end brings them all into `merge_clients` itself.
     """
-    clients = stored_clients(lake or Lakehouse.scratch(spark), data_dir)
-    upsert_each_batch(clients, read_raw(spark, data_dir, FEED), KEY, "batch_no", CHANGE_ORDER)
-    return clients.read()
+    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir)
+    upsert_each_batch(clients, read_raw(spark, data_dir, FEED), "batch_no")
+    return clients.fold().read()
 
 
 def feed_upsert_catch_up(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Reach the same table as `feed_upsert_replay` with one rewrite, however many batches are pending.
+    """Reach the same table as `feed_upsert_replay` in one step, skipping the states in between.
 
     Both jobs record their progress alike, so either can go on where the other stopped.
     """
-    clients = stored_clients(lake or Lakehouse.scratch(spark), data_dir)
-    upsert_all_batches(clients, read_raw(spark, data_dir, FEED), KEY, "batch_no", CHANGE_ORDER)
-    return clients.read()
+    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir)
+    upsert_all_batches(clients, read_raw(spark, data_dir, FEED), "batch_no")
+    return clients.fold().read()
 
 
 def feed_replay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

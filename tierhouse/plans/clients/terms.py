@@ -1,5 +1,6 @@
 """The names and the starting table that all client jobs share."""
 
+from tierhouse.operators.buffered import BufferedTable
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import read_raw
 from tierhouse.sources.tables import Table
@@ -12,6 +13,16 @@ DETAILS = ("name", "email", "city")
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
+def replayed_clients(lake: Lakehouse, data_dir: str) -> BufferedTable:
+    """The silver client table, with the batches that a replay has applied but not yet folded in.
+
+    It is copied from the raw table only on first use, so merges add up.
+    """
+    clients = lake.silver(CLIENTS).create_if_missing(lambda: read_raw(lake.spark, data_dir, CLIENTS))
+    changes = lake.silver(f"{CLIENTS}_changes")
+    return BufferedTable(clients, changes, f"{clients.name}_current", KEY, ("batch_no", *CHANGE_ORDER))
+
+
 def stored_clients(lake: Lakehouse, data_dir: str) -> Table:
-    """The silver client table. It is copied from the raw one only on first use, so merges add up."""
-    return lake.silver(CLIENTS).create_if_missing(lambda: read_raw(lake.spark, data_dir, CLIENTS))
+    """The silver client table, ready for a merge: what a stopped replay left waiting is folded in first."""
+    return replayed_clients(lake, data_dir).fold()

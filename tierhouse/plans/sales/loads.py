@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.replay import insert_missing_each_batch, upsert_all_batches
 from tierhouse.plans.sales.terms import SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
@@ -43,14 +44,15 @@ def sales_replace_from_itself(spark: SparkSession, data_dir: str, lake: Lakehous
         return stored.groupBy(sale).agg(F.min("batch_no").alias("batch_no")).select(stored.columns)
 
     lake = lake or Lakehouse.scratch(spark)
-    sales = lake.silver("sales").create_if_missing(lambda: read_raw(spark, data_dir, SALES))
+    sales = lake.silver("sales").replace(read_raw(spark, data_dir, SALES))
     return sales.rewrite(without_resends).read()
 
 
 def sales_batches_insert_only(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Load the weekly batches in order, ignoring any sale whose id an earlier batch already brought.
 
-    Each batch is one append, and the table records the last one, so a rerun loads only new batches.
+    Each batch is one append, and the table records it, so a rerun loads only new batches. A late batch
+    is loaded too, unless a higher one has brought one of its sales: that raises `LateBatchError`.
     """
     lake = lake or Lakehouse.scratch(spark)
     batches = read_raw(spark, data_dir, SALES)
@@ -64,9 +66,15 @@ def sales_corrections_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse
 
     This is the table to add up revenue from: resent rows count once and corrected amounts replace
     the first ones. Within one batch the greatest row by time, amount and place wins, null lowest.
+    Batches may come in any order. The name is a view: a new batch is stored by itself, and the history
+    is rewritten only when the batches that wait have grown to half its size.
     """
     lake = lake or Lakehouse.scratch(spark)
     batches = read_raw(spark, data_dir, SALES)
-    sales = lake.silver("corrected_sales").create_if_missing(lambda: from_rows(spark, [], batches.schema))
-    upsert_all_batches(sales, batches, ["sale_id"], "batch_no", ["sold_at", "amount", "city", "continent"])
+    base = lake.silver("corrected_sales_base").create_if_missing(lambda: from_rows(spark, [], batches.schema))
+    order = ["batch_no", "sold_at", "amount", "city", "continent"]
+    view = base.name.removesuffix("_base")
+    sales = BufferedTable(base, lake.silver("corrected_sales_changes"), view, ["sale_id"], order)
+    upsert_all_batches(sales, batches, "batch_no")
+    sales.fold_if_due()
     return sales.read()

@@ -16,7 +16,7 @@ def batch_writer(rows: DataFrame, batch_column: str) -> DataFrameWriter:
 def batch_folders(written: Folder) -> list[tuple[int, Folder]]:
     """The batches that a `batch_writer` left in `written`, in ascending order."""
     try:
-        batches = sorted(int(name.partition("=")[2]) for name in written.names_from_last(f"{_BATCH}=*"))
+        batches = sorted(int(name.partition("=")[2]) for name in written.matches(f"{_BATCH}=*"))
     except ValueError as error:
         raise ValueError("every row needs a batch number that is a whole number and not null") from error
     return [(batch, written / f"{_BATCH}={batch}") for batch in batches]

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# URI schemes of the file systems that rename a whole folder in one step.
-ATOMIC_RENAME_SCHEMES = frozenset({"file", "hdfs", "viewfs", "webhdfs"})
-
 
 class Folder:
     """A path and the handful of metadata calls that tables need. No rows pass through here."""
@@ -25,17 +21,29 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
-    @property
-    def renames_atomically(self) -> bool:
-        return self.path.partition(":")[0] in ATOMIC_RENAME_SCHEMES
-
     def exists(self) -> bool:
         return self._fs.exists(self._to_hadoop(self.path))
 
-    def names_from_last(self, pattern: str) -> Iterator[str]:
-        """The entries that match a glob `pattern`, in descending order. Each is fetched only when needed."""
-        for entry in reversed(self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []):
-            yield entry.getPath().getName()
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._to_hadoop(self.path)).isFile()
+
+    def modified_at(self) -> float:
+        """In seconds since the epoch."""
+        return self._fs.getFileStatus(self._to_hadoop(self.path)).getModificationTime() / 1000
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob `pattern`, in ascending order."""
+        found = self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
+    def read_file(self) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._to_hadoop(self.path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def create_file(self, name: str, content: bytes = b"") -> str:
         """Write a small file that must not exist yet, and give its path."""
@@ -46,11 +54,6 @@ class Folder:
             stream.close()
         return (self / name).path
 
-    def move_into(self, parent: Folder, name: str) -> None:
-        self._fs.mkdirs(self._to_hadoop(parent.path))
-        if not self._fs.rename(self._to_hadoop(self.path), self._to_hadoop((parent / name).path)):
-            raise OSError(f"could not move {self.path} into {parent.path}")
-
     def remove(self) -> None:
         """Delete the folder. Only ever called on folders that this run named and wrote itself."""
         self._fs.delete(self._to_hadoop(self.path), True)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import threading
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from tierhouse.sources.folders import Folder
-from tierhouse.sources.scratch import new_token, shared_folder
+from tierhouse.sources.scratch import new_token, note_scratch, shared_folder
 from tierhouse.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -29,14 +30,10 @@ class Lakehouse:
     Schemas are created on first use. With a `namespace` such as `staging` they are called
     `staging_bronze` and so on, which lets several lakehouses share one catalog.
 
-    A table that is written again and again keeps its last `kept_versions`, for the queries that are
-    still reading them. Older ones are removed if this same object wrote them, and otherwise stay.
+    A write never deletes an earlier version, which a query or a view may still be reading.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None, kept_versions: int = 2):
-        if kept_versions < 1:
-            raise ValueError("a table must keep at least its current version")
-        self._kept_versions = kept_versions
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self._prefix = f"{plain_name(namespace)}_" if namespace else ""
@@ -48,7 +45,15 @@ class Lakehouse:
     def scratch(cls, spark: SparkSession) -> Lakehouse:
         """An empty lakehouse in the cluster's shared folder, for a run that starts from nothing."""
         name = f"scratch_{new_token()}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", namespace=name)
+        lake = cls(spark, f"{shared_folder(spark)}/{name}", namespace=name)
+
+        def remove() -> None:
+            for schema in lake._schemas:
+                spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+            lake.root.remove()
+
+        note_scratch(spark, lake.root, remove)
+        return lake
 
     def bronze(self, name: str) -> Table:
         return self._table("bronze", name)
@@ -63,11 +68,14 @@ class Lakehouse:
         """Where the stream called `name` records its progress, next to the tables it feeds."""
         return (self.root / "checkpoints" / plain_name(name)).path
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of all tables that nothing needs any more, for whoever looks after the storage."""
-        names = [(layer, name) for layer in LAYERS for name in (self.root / layer).names_from_last("*")]
+    def superseded_folders(self, min_age: timedelta = timedelta(days=7)) -> list[str]:
+        """The table versions that were replaced at least `min_age` ago, for whoever looks after the storage.
+
+        They can be deleted if no query or session view is that old.
+        """
+        names = [(layer, name) for layer in LAYERS for name in (self.root / layer).matches("*")]
         tables = [self._table(layer, name) for layer, name in names if _PLAIN_NAME.fullmatch(name)]
-        return sorted(path for table in tables for path in table.superseded_folders())
+        return sorted(path for table in tables for path in table.superseded_folders(min_age))
 
     def _table(self, layer: str, name: str) -> Table:
         name = plain_name(name)
@@ -79,5 +87,5 @@ class Lakehouse:
                 self._schemas.add(schema)
             if (layer, name) not in self._tables:
                 folder = self.root / layer / name
-                self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", folder, self._kept_versions)
+                self._tables[layer, name] = Table(self.spark, f"{schema}.{name}", folder)
             return self._tables[layer, name]

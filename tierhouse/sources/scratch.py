@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+import weakref
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.errors import TierhouseError
-from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how to undo each piece of scratch that it made and still has.
+_clean_ups: weakref.WeakKeyDictionary[SparkContext, dict[str, Callable[[], None]]] = weakref.WeakKeyDictionary()
+
 
 def new_token() -> str:
     """A short random name part, so that no two writes ever share a folder."""
@@ -39,10 +43,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def note_scratch(spark: SparkSession, folder: Folder, clean_up: Callable[[], None] | None = None) -> None:
+    """Have `release_scratch` remove a folder that this session made, by `clean_up` if that takes more."""
+    _clean_ups.setdefault(spark.sparkContext, {})[folder.path] = clean_up or folder.remove
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this session's intermediate results and scratch lakehouses.
+
+    Call it between jobs, once their results are stored: DataFrames that jobs returned may read them.
+    """
+    for clean_up in _clean_ups.pop(spark.sparkContext, {}).values():
+        clean_up()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping their partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    note_scratch(spark, Folder(spark, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return stored
 
 
 @contextmanager
@@ -69,12 +90,14 @@ class Staging:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = Folder(spark, shared_folder(spark)) / f"staging-{new_token()}"
+        note_scratch(spark, self._folder)
 
     def __enter__(self) -> Staging:
         return self
 
     def __exit__(self, *_error) -> None:
         self._folder.remove()
+        _clean_ups.get(self._spark.sparkContext, {}).pop(self._folder.path, None)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return them as read back."""
@@ -82,13 +105,6 @@ class Staging:
         rows.write.parquet(folder.path)
         return self._spark.read.schema(rows.schema).parquet(folder.path)
 
-    def store_batches(self, rows: DataFrame, batch_column: str) -> Iterator[tuple[int, DataFrame]]:
-        """Write `rows` in one job, and give each batch in ascending order as a table of its own size."""
-        folder = self._folder / new_token()
-        batch_writer(rows, batch_column).parquet(folder.path)
-        reader = self._spark.read.schema(rows.schema)
-        return ((batch, reader.parquet(files.path)) for batch, files in batch_folders(folder))
-
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
@@ -98,14 +114,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """`rows`, computed once and left on shared storage for a result that is read later."""
+    """`rows`, computed once and left on shared storage, until `release_scratch`, for a result read later."""
     return Staging(rows.sparkSession).store(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own size estimate, which for a stored table is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate of `rows` is within the session's broadcast threshold."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def measured(side: DataFrame, staging: Staging | None = None) -> DataFrame:
@@ -113,6 +133,6 @@ def measured(side: DataFrame, staging: Staging | None = None) -> DataFrame:
 
     Spark guesses the size of a filtered or aggregated side from its input. It would shuffle the
     whole other side before it found out that this one could have been broadcast. So a side that
-    does not look small already is stored first: in `staging`, or else for good.
+    does not look small already is stored first: in `staging`, or else until `release_scratch`.
     """
     return side if fits_broadcast(side) else (staging or Staging(side.sparkSession)).store(side)

@@ -1,186 +1,146 @@
-"""Named Parquet tables whose writes take effect wholly or not at all.
+"""Named Parquet tables whose writes take effect wholly or not at all, on any storage.
 
 Stock Spark deletes a table before it overwrites it, and refuses to overwrite a table that the
-query reads. So each write here goes to a folder of its own, and the catalog entry is pointed at it
-only once it is complete:
+query reads. So each write here goes to a folder of its own, which counts once a marker file is in it:
 
-    <table folder>/00000002_<token>_batch7/          a version; it counts once _PUBLISHED is in it
-        added/00000001_<token>_batch8/               rows appended to that version
+    <table folder>/00000002_<token>/_PUBLISHED_0               a version
+        _added/<token>/batch_folder=8/_PUBLISHED_1             rows appended to it, first of all appends
 
-The number of the batch that a write applied is part of its folder's name, so rows and progress are
-stored in the same step. The folders alone say what a table holds: a new session finds it again
-even without a lasting metastore. A table takes one writer at a time.
+Nothing is renamed and nothing published is deleted. A write may leave a note of its progress beside its
+rows, which the same marker publishes. The folders alone say what a table holds: a new session finds it
+again even without a lasting metastore. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierhouse.errors import SchemaError, TableError
-from tierhouse.functions.names import column
+from tierhouse.functions.names import quoted
 from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token
 
-_WRITE_NAME = re.compile(r"(?P<number>\d+)_[0-9a-f]+(?:_batch(?P<batch>-?\d+))?")
-_PUBLISHED = "_PUBLISHED"
-_ADDED = "added"
+# The batches that a table has taken in, each with the number of rows that it had in its source.
+Progress = Mapping[int, int]
+
+_PUBLISHED, _PROGRESS, _ADDED = "_PUBLISHED_", "_PROGRESS", "_added"
 
 # Spark sizes its tasks by bytes, and repeated rows take almost none. Starting a new file after this
 # many rows keeps rewrite after rewrite from packing a mass of copies into one task.
 _ROWS_PER_FILE = 10_000_000
 
 
-@dataclass(frozen=True)
-class _Write:
-    """One version or append, as its folder's name describes it."""
-
-    number: int
-    name: str
-    batch: int | None
-
-    @classmethod
-    def following(cls, previous: _Write | None, batch: int | None) -> _Write:
-        number = previous.number + 1 if previous else 1
-        return cls(number, f"{number:08d}_{new_token()}" + ("" if batch is None else f"_batch{batch}"), batch)
-
-    @classmethod
-    def newest_first(cls, folder: Folder) -> Iterator[_Write]:
-        for name in folder.names_from_last("[0-9]*"):
-            if parts := _WRITE_NAME.fullmatch(name):
-                yield cls(int(parts["number"]), name, int(parts["batch"]) if parts["batch"] else None)
-
-
 @dataclass(frozen=True)
 class _Contents:
-    version: _Write
-    last_append: _Write | None
+    """A version's folder name, and the paths within it of the appends, oldest first."""
 
-    @property
-    def last_batch(self) -> int | None:
-        return (self.last_append or self.version).batch
+    version: str
+    appends: tuple[str, ...] = ()
 
 
 class Table:
-    """A catalog table and the folder that holds its versions. Get one from a `Lakehouse`."""
+    """A name in the catalog and the folder that holds its versions. Get one from a `Lakehouse`."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: Folder, kept_versions: int):
+    def __init__(self, spark: SparkSession, name: str, folder: Folder):
         self.spark = spark
         self.name = name
         self.folder = folder
-        self._kept_versions = kept_versions
         self._in_catalog: _Contents | None = None
-        self._schemas: dict[_Write, StructType] = {}
-        self._written_here: list[Folder] = []
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         return self._contents() is not None
 
     def read(self) -> DataFrame:
-        """The current rows, by table name. Read again after a write: a DataFrame keeps its version."""
-        self._update_catalog(self._existing_contents())
-        return self.spark.table(self.name)
+        """The current rows, with the name brought up to date for SQL. A DataFrame keeps its version."""
+        contents = self._existing_contents()
+        self._update_catalog(contents)
+        return self._rows(contents)
 
     def snapshot(self) -> DataFrame:
-        """The current rows, straight from their files. Anything that feeds a write should read this way.
+        """The current rows, without a look at the catalog."""
+        return self._rows(self._existing_contents())
 
-        Spark caches what a name stands for, and a query planned in another thread during a write can
-        leave that cache on the version before.
-        """
-        version = self._existing_contents().version
-        reader = self.spark.read.schema(self._schema(version)).option("recursiveFileLookup", "true")
-        return reader.parquet((self.folder / version.name).path)
+    def progress(self) -> Progress:
+        """What the latest write recorded since the table was last replaced."""
+        contents = self._contents()
+        return self._progress(contents) if contents else {}
 
     def last_batch(self) -> int | None:
-        """The last batch applied since the table was last replaced, if any."""
-        contents = self._contents()
-        return contents.last_batch if contents else None
+        return max(self.progress(), default=None)
 
     def create_if_missing(self, first_rows: Callable[[], DataFrame]) -> Table:
         """Store `first_rows()`. If the table exists, it stays as it is and they are not even looked up."""
         return self if self.exists() else self.replace(first_rows())
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> Table:
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Create the table or replace its rows and columns. `rows` may read this very table."""
-        self._write_version(rows, self._contents(), batch)
-        return self
+        return self._write_version(rows, self._contents(), progress or {})
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: int | None = None) -> Table:
-        """Replace the rows by `change(current rows)`, keeping the columns and the batch progress."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> Table:
+        """Replace the rows by `change(current rows)`, keeping the columns and, unless given, the progress."""
         before = self._existing_contents()
-        rows = change(self.snapshot())
+        rows = change(self._rows(before))
         self._require_same_columns(rows, before)
-        self._write_version(rows, before, before.last_batch if batch is None else batch)
-        return self
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> Table:
-        """Add `rows` without touching the stored files: they appear with one folder rename.
+        return self._write_version(rows, before, progress or self._progress(before))
 
-        Object stores rename file by file, so there the table is rewritten instead.
-        """
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
+        """Add `rows` without touching the stored files."""
         before = self._existing_contents()
         self._require_same_columns(rows, before)
-        if not self.folder.renames_atomically:
-            return self.rewrite(lambda current: current.union(rows), batch)
-
-        pending = self._write_pending(rows.write, before)
-        self._update_catalog(self._add_folder(pending, before, before.last_batch if batch is None else batch))
+        folder = self._write_files(rows.write, self._new_addition(before) / "rows", before)
+        _publish(folder, len(before.appends) + 1, progress or self._progress(before))
+        self._update_catalog(self._existing_contents())
         return self
 
-    def append_batches(self, rows: DataFrame, batch_column: str) -> Table:
-        """Write `rows` in one job, then `append` them batch by batch in ascending order."""
-        contents = self._existing_contents()
-        self._require_same_columns(rows, contents)
-        if not self.folder.renames_atomically:
-            last_batch = rows.agg(F.max(column(batch_column))).first()[0]
-            return self if last_batch is None else self.append(rows, last_batch)
+    def append_batches(self, rows: DataFrame, batch_column: str, progress: Mapping[int, Progress]) -> Table:
+        """Write `rows` in one job, then publish them batch by batch.
 
-        pending = self._write_pending(batch_writer(rows, batch_column), contents)
+        `progress` lists the batches in order, each with what to record after it, even if it has no rows.
+        """
+        before = self._existing_contents()
+        self._require_same_columns(rows, before)
+        addition = self._write_files(batch_writer(rows, batch_column), self._new_addition(before), before)
+        written = dict(batch_folders(addition))
         try:
-            for batch, folder in batch_folders(pending):
-                contents = self._add_folder(folder, contents, batch)
+            for number, (batch, recorded) in enumerate(progress.items(), len(before.appends) + 1):
+                _publish(written.get(batch) or addition / f"empty_{batch}", number, recorded)
         finally:
-            pending.remove()
-            self._update_catalog(contents)
+            self._update_catalog(self._existing_contents())
         return self
 
-    def superseded_folders(self) -> list[str]:
-        """Older versions beyond the kept ones, and what dead writers left behind: all safe to delete."""
-        kept: list[_Write] = []
-        superseded = []
-        for version in _Write.newest_first(self.folder):
-            if len(kept) < self._kept_versions and self._is_published(version.name):
-                kept.append(version)
-            elif kept:
-                superseded.append((self.folder / version.name).path)
-        return superseded
-
-    def _write_version(self, rows: DataFrame, before: _Contents | None, batch: int | None) -> None:
-        write = _Write.following(before and before.version, batch)
-        folder = self._write_files(rows.write, self.folder / write.name, before)
-        folder.create_file(_PUBLISHED)
-        self._schemas = {write: rows.schema}
-        self._register(write)
-        self._in_catalog = _Contents(write, None)
-
-        self._written_here.append(folder)
-        while len(self._written_here) > self._kept_versions:
-            self._written_here.pop(0).remove()
-
-    def _write_pending(self, writer: DataFrameWriter, before: _Contents) -> Folder:
-        """Write inside the current version, under a name that Spark's readers skip."""
-        return self._write_files(writer, self.folder / before.version.name / f"_pending_{new_token()}", before)
+    def superseded_folders(self, min_age: timedelta) -> list[str]:
+        """The versions, and the leftovers of dead writers, that a version at least `min_age` old replaced."""
+        names = self.folder.matches("[0-9]*_*")
+        for index in reversed(range(len(names))):
+            marker = self.folder / names[index] / f"{_PUBLISHED}0"
+            if marker.exists() and time.time() - marker.modified_at() >= min_age.total_seconds():
+                return [(self.folder / name).path for name in names[:index]]
+        return []
+
+    def _write_version(self, rows: DataFrame, before: _Contents | None, progress: Progress) -> Table:
+        number = int(before.version.partition("_")[0]) + 1 if before else 1
+        version = f"{number:08d}_{new_token()}"
+        _publish(self._write_files(rows.write, self.folder / version, before), 0, progress)
+        self._schemas = {version: rows.schema}
+        self._register(_Contents(version))
+        return self
+
+    def _new_addition(self, contents: _Contents) -> Folder:
+        """Under a name that Spark's readers skip, so that it does not show as part of the version."""
+        return self.folder / contents.version / _ADDED / new_token()
 
     def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
         if self._in_catalog is None:
-            self._version_in_catalog()
+            self._catalog_entry()
         try:
             writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(new_folder.path)
             if self._contents() != before:
@@ -190,18 +150,12 @@ class Table:
             raise
         return new_folder
 
-    def _add_folder(self, folder: Folder, before: _Contents, batch: int | None) -> _Contents:
-        write = _Write.following(before.last_append, batch)
-        folder.move_into(self.folder / before.version.name / _ADDED, write.name)
-        return _Contents(before.version, write)
-
-    def _is_published(self, version: str) -> bool:
-        return (self.folder / version / _PUBLISHED).exists()
-
     def _contents(self) -> _Contents | None:
-        for version in _Write.newest_first(self.folder):
-            if self._is_published(version.name):
-                return _Contents(version, next(_Write.newest_first(self.folder / version.name / _ADDED), None))
+        for version in reversed(self.folder.matches("[0-9]*_*")):
+            if (self.folder / version / f"{_PUBLISHED}0").exists():
+                markers = (self.folder / version).matches(f"{_ADDED}/*/*/{_PUBLISHED}*")
+                appends = sorted((marker.split(f"/{_PUBLISHED}") for marker in markers), key=lambda pair: int(pair[1]))
+                return _Contents(version, tuple(path for path, _ in appends))
         return None
 
     def _existing_contents(self) -> _Contents:
@@ -210,51 +164,77 @@ class Table:
             raise TableError(f"{self.name} has not been written under {self.folder.path}")
         return contents
 
-    def _schema(self, version: _Write) -> StructType:
-        schema = self._schemas.get(version) or self.spark.read.parquet((self.folder / version.name).path).schema
+    def _folders(self, contents: _Contents) -> list[Folder]:
+        version = self.folder / contents.version
+        return [version, *(version / path for path in contents.appends)]
+
+    def _rows(self, contents: _Contents) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(contents)).option("recursiveFileLookup", "true")
+        return reader.parquet(*(folder.path for folder in self._folders(contents)))
+
+    def _progress(self, contents: _Contents) -> Progress:
+        note = self._folders(contents)[-1] / _PROGRESS
+        return dict(json.loads(note.read_file())) if note.exists() else {}
+
+    def _schema(self, contents: _Contents) -> StructType:
+        version = contents.version
+        schema = self._schemas.get(version) or self.spark.read.parquet((self.folder / version).path).schema
         self._schemas = {version: schema}
         return schema
 
     def _update_catalog(self, contents: _Contents) -> None:
-        """Point the name at these contents, unless a writer has moved it on to a later version already."""
+        """Point the name at these contents, unless a writer has moved it on to later ones already."""
         if contents == self._in_catalog:
             return
-        registered = self._version_in_catalog()
-        if registered is None or registered < contents.version.name or not self._is_published(registered):
-            self._register(contents.version)
-        else:
+        entry = self._catalog_entry()
+        if entry and not contents.appends and entry.get("location", "").endswith(f"/{contents.version}"):
             self.spark.catalog.refreshTable(self.name)
-        self._in_catalog = contents
+            self._in_catalog = contents
+        elif contents == self._contents():
+            self._register(contents)
 
-    def _version_in_catalog(self) -> str | None:
-        """The version that the name stands for. A name that stands for other files is never taken over."""
+    def _catalog_entry(self) -> dict | None:
+        """What the catalog has under the name. A name that stands for other files is never taken over."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         entry = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
-        parent, _, version = entry.get("location", "").rpartition("/")
-        if entry.get("type") != "EXTERNAL" or Folder(self.spark, parent).path != self.folder.path:
+        place = {"EXTERNAL": entry.get("location", "").rpartition("/")[0], "VIEW": entry.get("comment")}
+        if not place.get(entry["type"]) or Folder(self.spark, place[entry["type"]]).path != self.folder.path:
             raise TableError(f"{self.name} already names a table that is not stored under {self.folder.path}")
-        return version
-
-    def _register(self, version: _Write) -> None:
-        location, schema = {"location": (self.folder / version.name).path}, self._schema(version)
-        if self.spark.catalog.tableExists(self.name):
-            if _columns(self.spark.table(self.name).schema) == _columns(schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", location)
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
-            " OPTIONS (recursiveFileLookup 'true') LOCATION :location",
-            location,
-        )
+        return entry
+
+    def _register(self, contents: _Contents) -> None:
+        """One folder is an external table. With appends, the name is a view over exactly the published ones."""
+        sql, catalog, schema = self.spark.sql, self.spark.catalog, self._schema(contents)
+        kind = catalog.getTable(self.name).tableType if catalog.tableExists(self.name) else None
+        location = (self.folder / contents.version).path
+        if contents.appends:
+            if kind == "EXTERNAL":
+                sql(f"DROP TABLE {self.name}")
+            files = ",".join(f"{path}/*.parquet" for path in contents.appends)
+            rows = f"SELECT * FROM parquet.{quoted(f'{location}/{{*.parquet,{files}}}')}"
+            sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT :place AS {rows}", {"place": self.folder.path})
+        elif kind == "EXTERNAL" and _columns(self.spark.table(self.name).schema) == _columns(schema):
+            sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": location})
+        else:
+            if kind:
+                sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
+            columns = schema.toNullable().toDDL()
+            sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION :location", {"location": location})
+        self._in_catalog = contents
 
     def _require_same_columns(self, rows: DataFrame, contents: _Contents) -> None:
-        given, stored = _columns(rows.schema), _columns(self._schema(contents.version))
+        given, stored = _columns(rows.schema), _columns(self._schema(contents))
         if given != stored:
             raise SchemaError(f"{self.name} has columns {stored}, but the rows have {given}")
 
 
+def _publish(folder: Folder, number: int, progress: Progress) -> None:
+    if progress:
+        folder.create_file(_PROGRESS, json.dumps(sorted(progress.items())).encode())
+    folder.create_file(f"{_PUBLISHED}{number}")
+
+
 def _columns(schema: StructType) -> list[str]:
     """Names and types, without the nullability that Parquet tables do not keep."""
     return [field.simpleString() for field in schema]

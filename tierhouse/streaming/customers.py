@@ -11,7 +11,7 @@ from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.scratch import measured, staged
 from tierhouse.sources.tables import Table
-from tierhouse.streaming.runner import ALL_AVAILABLE, IN_STEPS, Pace, StreamedTable, for_each_batch, read_raw_stream
+from tierhouse.streaming.runner import IN_STEPS, Pace, StreamedTable, for_each_batch, read_raw_stream
 
 _GROUP = ("continent", "country")
 _MEMBER = (*_GROUP, "id_client")
@@ -33,7 +33,7 @@ def stream_customers_to_silver(
 
 
 def stream_clients_per_franchise(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Keep gold `live_clients_per_franchise` exact while customers arrive, however far apart their rows.
 
@@ -64,14 +64,18 @@ def stream_clients_per_franchise(
 
 
 def _remember(seen: Table, clients: DataFrame) -> None:
-    """Add the members not seen before, as the next load. A row without an id still marks its group."""
+    """Add the members not seen before, as the next load. A row without an id still marks its group.
+
+    Only the load's number is recorded, since loads cannot come late.
+    """
     load = (seen.last_batch() or 0) + 1
     members = distinct_keys(clients, _MEMBER).withColumn("load_no", F.lit(load).cast("bigint"))
+    progress = {load: 0}
     if not seen.exists():
-        seen.replace(members, load)
+        seen.replace(members, progress)
         return
     with staged(members) as rows:
-        insert_missing(seen, rows, _MEMBER, batch=load, nulls_match=True, growing_key="id_client")
+        insert_missing(seen, rows, _MEMBER, progress=progress, nulls_match=True, growing_key="id_client")
 
 
 def _count_first_sightings(counts: Table, seen: Table) -> None:
@@ -80,4 +84,4 @@ def _count_first_sightings(counts: Table, seen: Table) -> None:
     totals = uncounted.groupBy(*_GROUP).agg(F.count("id_client").alias("nb_clients"))
     if counts.exists():
         totals = totals.union(counts.snapshot()).groupBy(*_GROUP).agg(F.sum("nb_clients").alias("nb_clients"))
-    counts.replace(totals, seen.last_batch())
+    counts.replace(totals, seen.progress())

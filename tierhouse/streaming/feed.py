@@ -7,17 +7,18 @@ right even if the checkpoint is lost and the whole feed is delivered again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
-from tierhouse.operators.merge import insert_missing, upsert
+from tierhouse.operators.merge import insert_missing
 from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 from tierhouse.sources.scratch import staged
-from tierhouse.streaming.runner import ALL_AVAILABLE, Pace, for_each_batch, read_raw_stream
+from tierhouse.streaming.runner import IN_STEPS, Pace, for_each_batch, read_raw_stream
 
 
 def stream_feed_insert_only(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Land the change feed in bronze `client_feed`, keeping each change once however late its copy comes."""
     lake = lake or Lakehouse.scratch(spark)
@@ -33,23 +34,25 @@ def stream_feed_insert_only(
 
 
 def stream_clients_upsert(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = ALL_AVAILABLE
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
     """Upsert arriving changes into silver `live_clients`, never letting a late one overwrite a newer one.
 
     Each stored row carries the time and number of the change that it came from, and yields only to a
-    greater one. The starting rows have neither, so any change beats them.
+    greater one. The starting rows have neither, so any change beats them. The name is a view: a
+    micro-batch stores only its winners, and the table behind it is rewritten when they have piled up.
     """
     lake = lake or Lakehouse.scratch(spark)
     feed = read_raw_stream(spark, data_dir, FEED, pace)
     changes = feed.where(F.isnotnull("client_id")).select(*KEY, *DETAILS, *CHANGE_ORDER)
     no_change_yet = {name: F.lit(None).cast(feed.schema[name].dataType) for name in CHANGE_ORDER}
-    clients = lake.silver("live_clients")
-    clients.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
+    base = lake.silver("live_clients_base")
+    base.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
+    clients = BufferedTable(base, lake.silver("live_clients_changes"), base.name.removesuffix("_base"), KEY, CHANGE_ORDER)
 
     def apply_newer(arrived: DataFrame) -> None:
-        with staged(latest_per_key(arrived, KEY, CHANGE_ORDER)) as winners:
-            upsert(clients, winners, KEY, newer_by=CHANGE_ORDER, unique_source=True)
+        clients.fold_if_due()
+        clients.upsert(latest_per_key(arrived, KEY, CHANGE_ORDER))
 
     for_each_batch(changes, apply_newer, lake.stream_checkpoint("live_clients"), pace)
     return clients.read().drop(*CHANGE_ORDER)

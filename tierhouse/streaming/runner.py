@@ -53,19 +53,19 @@ class Pace:
             query.awaitTermination()
 
 
-# For streams whose work grows only with their input: a few tasks for each of a thousand executors.
+# A few tasks for each of a thousand executors.
 IN_STEPS = Pace(max_bytes=512 * 1024**3)
 
-# For streams that merge into a large table. Every micro-batch has to search or rewrite that table,
-# so a backlog is cheapest in one piece, and a running stream takes more at a time if it falls behind.
-ALL_AVAILABLE = Pace()
-
 
 def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream. The braces make the path a pattern, which may name a file or a folder."""
-    if not Folder(spark, f"{data_dir}/{name}.parquet").exists():
+    """A raw table as a stream, from a single file, a flat folder or a partitioned one."""
+    source = Folder(spark, f"{data_dir}/{name}.parquet")
+    if not source.exists():
         raise FileNotFoundError(f"{data_dir} has no {name}.parquet; a stream needs at least an empty folder")
-    return pace.reader(spark, STREAM_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    # Spark streams a single file only if its path is a pattern, and finds partitions only if it is not.
+    path = f"{data_dir}/{{{name}.parquet}}" if source.is_file() else source.path
+    schema = StructType.fromDDL(STREAM_SCHEMAS[name])
+    return pace.reader(spark, schema).parquet(path).select(schema.names)
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
