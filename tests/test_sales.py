@@ -1,6 +1,7 @@
 """Views, parameters and side tables of the sales jobs. The places are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import write_tables
 from tests.support import bag, final_plan, settings
@@ -34,13 +35,39 @@ def sale_ids(rows) -> list[int]:
 
 def test_views_are_there_for_sql_and_can_be_defined_again(spark, data_dir, lake):
     spark.range(1).createOrReplaceTempView("sales_af")
-    for continent in ("AF", "EU", "AF"):
+    for continent in ("AF", "AF", "EU", "AS", "OC"):
         views.continent_sales_view(spark, data_dir, lake, continent)
     assert sale_ids(spark.sql("SELECT * FROM sales_af")) == [1, 1]
     assert sale_ids(spark.sql("SELECT * FROM sales_eu")) == [2, 3]
     assert bag(spark.sql("SELECT * FROM city_eu")) == bag([("Port",), ("Hill",)])
 
 
+def test_view_jobs_leave_the_tables_of_other_jobs_alone(spark, data_dir, lake):
+    extended = bag(lookup.geo_lookup_extend(spark, data_dir, lake))
+    deduplicated = bag(loads.sales_replace_from_itself(spark, data_dir, lake))
+    views.continent_sales_view(spark, data_dir, lake)
+    views.sales_view_after_lookup_replace(spark, data_dir, lake)
+    assert ("Dune", "Orléa", "AF") in extended
+    assert (bag(lake.silver("geo_lookup").read()), bag(lake.silver("sales").read())) == (extended, deduplicated)
+    assert lake.silver("replaceable_geo_lookup").read().count() == 2
+
+
+def test_no_task_takes_the_busiest_city_once_the_lookup_has_outgrown_a_broadcast(spark, data_dir, lake):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "64k", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**limits, "spark.sql.shuffle.partitions": "16"}):
+        views.sales_view_after_lookup_replace(spark, data_dir, lake)
+        assert "BroadcastHashJoin" in final_plan(spark.table("current_sales_af"))
+        port = read_raw(spark, data_dir, "city_sales").where("sale_id = 1").limit(1)
+        lake.silver("replaceable_sales").replace(port.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 4000))).drop("copy"))
+        cities = spark.range(20_000).selectExpr("if(id = 0, 'Port', md5(string(id))) AS city", "'Orléa' AS country", "'AF' AS continent")
+        lake.silver("replaceable_geo_lookup").replace(cities)
+
+        sales = spark.table("current_sales_af")
+        assert "BroadcastHashJoin" not in final_plan(sales)
+        per_task = [rows for _, rows in sales.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) <= 1000
+
+
 def test_view_is_salted_if_the_cities_cannot_be_broadcast(spark, data_dir, lake):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         sales = views.continent_sales_view(spark, data_dir, lake)
@@ -56,7 +83,7 @@ def test_continent_cannot_smuggle_sql_into_a_view(spark, data_dir, lake):
 def test_sql_view_follows_every_replacement_of_the_lookup(spark, data_dir, lake):
     totals = views.sales_view_after_lookup_replace(spark, data_dir, lake)
     assert bag(totals) == bag([("before", 2, 1, None), ("after", 1, 1, None)])
-    lake.silver("geo_lookup").replace(spark.sql("SELECT 'Hill' AS city, 'Orléa' AS country, 'AF' AS continent"))
+    lake.silver("replaceable_geo_lookup").replace(spark.sql("SELECT 'Hill' AS city, 'Orléa' AS country, 'AF' AS continent"))
     assert sale_ids(spark.table("current_sales_af")) == [4]
 
 

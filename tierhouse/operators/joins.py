@@ -8,8 +8,9 @@ keys are salted: their rows are dealt out over many tasks, each with a copy of t
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierhouse.functions.names import column, columns
 from tierhouse.functions.positions import origin
@@ -23,9 +24,6 @@ HOT_SHARE = 0.01
 # Salts are hashed to partitions, and some collide. Several per partition even that out.
 SALTS_PER_PARTITION = 4
 
-# Which keys a stream or a view will meet is not known, so all are salted, each into this many parts.
-FIXED_SALTS = 32
-
 _SALT = "_salt"
 _MAX_PARTITIONS = 2**31 - 1
 
@@ -103,14 +101,21 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_PARTITIONS)
 
 
+def blanket_salts(spark: SparkSession) -> int:
+    """Which keys a stream or a view will meet is not known, so all are salted: into a part per partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to split a key, as an expression for either side; None if none is hot."""
     if rows.isStreaming:
-        return F.lit(FIXED_SALTS)
-    if fits_broadcast(rows) or not _hash_alike(rows, lookup, keys):
+        return F.lit(blanket_salts(rows.sparkSession))
+    if fits_broadcast(rows):
         return None
+    key_hash = _common_hash(rows, lookup, keys)
+    if key_hash is None:
+        return F.lit(blanket_salts(rows.sparkSession))
 
-    key_hash = F.xxhash64(*columns(keys))
     # The sketch names at most 2 / HOT_SHARE keys, however many rows there are.
     hot = frequent_values(rows.select(key_hash.alias("hash")), "hash", HOT_SHARE, HOT_SHARE / 2).collect()
     if not hot:
@@ -121,7 +126,16 @@ def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> C
     return F.when(key_hash.isin([key.hash for key in hot]), salts).otherwise(1)
 
 
-def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
-    """Keys that are equal only after a cast, or under a collation, can have different hashes."""
-    mine, others = ([kind for _, kind in side.select(columns(keys)).dtypes] for side in (rows, lookup))
-    return mine == others and not any("collate" in kind for kind in mine)
+def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A hash that equal keys share on both sides. There is none if they are equal only under a cast or collation."""
+    mine, others = (side.select(columns(keys)).schema for side in (rows, lookup))
+    parts = []
+    for key, own, other in zip(columns(keys), mine, others):
+        kinds = {own.dataType.simpleString(), other.dataType.simpleString()}
+        if isinstance(own.dataType, IntegralType) and isinstance(other.dataType, IntegralType):
+            parts.append(key.cast("bigint"))
+        elif len(kinds) == 1 and "collate" not in kinds.pop():
+            parts.append(key)
+        else:
+            return None
+    return F.xxhash64(*parts)

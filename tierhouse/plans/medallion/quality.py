@@ -61,11 +61,10 @@ def layer_content_audit(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     """Tell whether each bronze and silver table holds exactly the rows that the sources now call for.
 
     Row counts cannot see an altered value, so checksums are compared: one scan per table and no
-    shuffle of rows. The layers are built first only if the lakehouse has no gold table yet.
+    shuffle of rows. A table that is missing is not faithful, and its `nb_rows` is null. Only if all
+    four are missing are the layers built first.
     """
     lake = lake or Lakehouse.scratch(spark)
-    if not lake.gold(layers.KPI).exists():
-        layers.build_all(lake, data_dir)
     customers, franchises = (read_raw(spark, data_dir, name) for name in (layers.RAW_CUSTOMERS, layers.RAW_FRANCHISES))
     copies = {
         ("bronze", layers.RAW_CUSTOMERS): (lake.bronze(layers.RAW_CUSTOMERS), customers),
@@ -73,17 +72,20 @@ def layer_content_audit(spark: SparkSession, data_dir: str, lake: Lakehouse | No
         ("silver", layers.CLIENTS): (lake.silver(layers.CLIENTS), layers.as_clients(customers)),
         ("silver", layers.FRANCHISES): (lake.silver(layers.FRANCHISES), layers.as_franchises(franchises)),
     }
+    if not any(table.exists() for table, _ in copies.values()):
+        layers.build_all(lake, data_dir)
     sums = [
         checksum(rows).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.struct("*").alias(side))
         for (layer, name), (table, source) in copies.items()
-        for side, rows in (("stored", table.read()), ("source", source))
+        for side, rows in (("stored", table.read() if table.exists() else None), ("source", source))
+        if rows is not None
     ]
     return side_by_side(["layer", "table_name"], *sums).select(
         "layer",
         "table_name",
         F.col("stored.nb_rows"),
         F.col("source.nb_rows").alias("nb_source_rows"),
-        (F.col("stored") == F.col("source")).alias("is_faithful"),
+        F.col("stored").eqNullSafe(F.col("source")).alias("is_faithful"),
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import FIXED_SALTS, distinct_keys, splittable
+from tierhouse.operators.joins import blanket_salts, distinct_keys, splittable
 from tierhouse.plans.sales.terms import HOME_CONTINENT, LOOKUP, SALES
 from tierhouse.sources.lakehouse import Lakehouse, plain_name
 from tierhouse.sources.parallel import together
@@ -26,13 +26,14 @@ def continent_sales_view(
 ) -> DataFrame:
     """Expose one continent's confirmed sales to SQL users as a view, and return its rows.
 
-    Silver `sales` and `geo_lookup` are replaced by the raw tables. The cities are chosen in Python
-    and become the view `city_af`; the view `sales_af` is defined in SQL on top of it. Other
-    continents get their own code in place of `af`.
+    Silver `view_sales` and `view_geo_lookup` are replaced by the raw tables. The cities are chosen in
+    Python and become the view `city_af`, which stays on this version of the lookup; the view `sales_af`
+    is defined in SQL on top of it. Other continents get their own code in place of `af`.
     """
-    sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir)
+    sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir, "view")
     city_view = _share_cities(lookup.read(), continent, plain_name(f"city_{continent}"))
-    return spark.table(_define_sales_view(sales, city_view, continent, plain_name(f"sales_{continent}")))
+    salts = 1 if fits_broadcast(spark.table(city_view)) else blanket_salts(spark)
+    return spark.table(_define_sales_view(sales, city_view, continent, plain_name(f"sales_{continent}"), salts))
 
 
 def sales_view_after_lookup_replace(
@@ -41,25 +42,25 @@ def sales_view_after_lookup_replace(
     """Totals of one sales view before and after the lookup is replaced by the customers' places.
 
     Both views are defined once, in SQL. Such a view looks its tables up at every query, whereas a
-    view made from a DataFrame would keep answering from the version it was made on.
+    view made from a DataFrame would keep answering from the version it was made on. The lookup, silver
+    `replaceable_geo_lookup`, may grow to any size afterwards, so the sales view is always salted.
     """
-    sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir)
+    sales, lookup = _store_sales_and_lookup(lake or Lakehouse.scratch(spark), data_dir, "replaceable")
     city_view = plain_name(f"current_city_{continent}")
-    # Should the lookup outgrow a broadcast later, grouping by both columns leaves the join on the
-    # city a shuffle of its own, which Spark can split.
     spark.sql(
         f"""CREATE OR REPLACE TEMP VIEW {city_view} AS
-        SELECT city FROM {lookup.name} WHERE continent = :continent GROUP BY city, continent""",
+        SELECT DISTINCT city FROM {lookup.name} WHERE continent = :continent""",
         {"continent": continent},
     )
-    sales_view = _define_sales_view(sales, city_view, continent, plain_name(f"current_sales_{continent}"))
+    sales_view = plain_name(f"current_sales_{continent}")
+    _define_sales_view(sales, city_view, continent, sales_view, blanket_salts(spark))
 
     def totals(stage: str) -> tuple:
         rows = splittable(spark.table(sales_view))
         return stage, *rows.agg(F.count("*"), F.count_distinct("city"), F.sum("amount")).first()
 
     before = totals("before")
-    lookup.replace(distinct_keys(read_raw(spark, data_dir, "sales_customers"), ["city", "country", "continent"]))
+    lookup.replace(read_raw(spark, data_dir, "sales_customers").select("city", "country", "continent"))
     schema = "stage string, nb_sales bigint, nb_cities bigint, total_amount bigint"
     return from_rows(spark, [before, totals("after")], schema)
 
@@ -101,11 +102,12 @@ def sales_filter_by_city_list(
     )
 
 
-def _store_sales_and_lookup(lake: Lakehouse, data_dir: str) -> list[Table]:
+def _store_sales_and_lookup(lake: Lakehouse, data_dir: str, prefix: str) -> list[Table]:
+    """Each view job has tables of its own, so that it undoes no other job's merges."""
     return together(
         lake.spark,
-        lambda: lake.silver("sales").replace(read_raw(lake.spark, data_dir, SALES)),
-        lambda: lake.silver(LOOKUP).replace(read_raw(lake.spark, data_dir, LOOKUP)),
+        lambda: lake.silver(f"{prefix}_sales").replace(read_raw(lake.spark, data_dir, SALES)),
+        lambda: lake.silver(f"{prefix}_{LOOKUP}").replace(read_raw(lake.spark, data_dir, LOOKUP)),
     )
 
 
@@ -115,13 +117,13 @@ def _share_cities(lookup: DataFrame, continent: str, view: str) -> str:
     return view
 
 
-def _define_sales_view(sales: Table, city_view: str, continent: str, view: str) -> str:
-    """If the cities are too many to broadcast, each is salted so that the busiest is shared by many tasks."""
-    if fits_broadcast(sales.spark.table(city_view)):
+def _define_sales_view(sales: Table, city_view: str, continent: str, view: str, salts: int) -> str:
+    """With several `salts`, the busiest city is shared by as many tasks if the cities cannot be broadcast."""
+    if salts == 1:
         is_listed = f"city IN (SELECT city FROM {city_view})"
     else:
-        salted_cities = f"SELECT city, explode(sequence(0, {FIXED_SALTS - 1})) FROM {city_view}"
-        is_listed = f"(city, int(_metadata.row_index % {FIXED_SALTS})) IN ({salted_cities})"
+        salted_cities = f"SELECT city, explode(sequence(0, {salts - 1})) FROM {city_view}"
+        is_listed = f"(city, int(_metadata.row_index % {salts})) IN ({salted_cities})"
     query = f"SELECT * FROM {sales.name} WHERE continent = :continent AND {is_listed}"
     sales.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}", {"continent": continent})
     return view
