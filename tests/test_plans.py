@@ -37,7 +37,6 @@ def test_gold_counts_each_side_before_the_join(spark, small_data):
     [
         ("kpi_country_coverage", "sales_customers", {"country"}),
         ("kpi_changes_after_upsert", "sales_customers", {"customerid", "country", "continent"}),
-        ("kpi_normalized_spellings", "sales_customers", {"customerid", "country", "continent"}),
         ("sales_spelling_repairs", "city_sales", {"city", "continent", "amount"}),
         ("approx_busiest_cities", "city_sales", {"city"}),
         ("geo_lookup_conflicts", "city_sales", {"city"}),
@@ -52,7 +51,7 @@ def test_table_is_scanned_once_and_only_for_the_needed_columns(spark, small_data
 
 
 @pytest.mark.parametrize(
-    ("name", "table"), [("continent_sales_view", "sales"), ("continent_sales_by_city", "city_sales")]
+    ("name", "table"), [("continent_sales_view", "view_sales"), ("continent_sales_by_city", "city_sales")]
 )
 def test_continent_filter_reaches_the_parquet_reader(spark, small_data, name, table):
     (scan,) = scans(final_plan(JOBS[name](spark, small_data)), table)
@@ -66,6 +65,14 @@ def test_sales_are_not_shuffled_to_meet_a_small_lookup(spark, small_data, name):
     assert "Exchange" not in above_sales
 
 
+def test_spellings_are_cleaned_after_they_are_made_distinct(spark, small_data):
+    result = JOBS["kpi_normalized_spellings"](spark, small_data)
+    assert columns_read(final_plan(result), "sales_customers") == {"customerid", "country", "continent"}
+    steps = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    cleaning = [step for step in steps if "java_method" in step]
+    assert cleaning and all("- Aggregate" in step for step in cleaning)
+
+
 def test_preview_neither_sorts_nor_reads_the_whole_table(spark, small_data):
     plan = final_plan(JOBS["customers_preview"](spark, small_data))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan

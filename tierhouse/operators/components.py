@@ -24,6 +24,7 @@ def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFram
     Two ids are linked if they have the same non-null `link_column` in some of their rows.
     """
     links = rows.select(column(id_column).alias("node"), column(link_column).alias("link")).where(F.isnotnull("node"))
+    links = materialized(links.distinct())
     groups = connected_components(_star_edges(links))
     return equi_join(links.select("node").distinct(), groups, ["node"], "left").select(
         F.col("node").alias(id_column),

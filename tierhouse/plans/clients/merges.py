@@ -7,7 +7,7 @@ lakehouse each run builds on the one before.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import keep_known, keep_unknown
+from tierhouse.operators.joins import keep_known, keep_unknown, lookup_join, splittable
 from tierhouse.operators.merge import insert_missing, upsert
 from tierhouse.operators.ordering import sorted_by
 from tierhouse.plans.clients.terms import CLIENTS, KEY, UPDATES, stored_clients
@@ -47,10 +47,11 @@ def clients_merge_reset_cycle(spark: SparkSession, data_dir: str, lake: Lakehous
     """Try both kinds of merge from the same start, and describe the stored target after each stage.
 
     The stages are load, insert-only merge, reset and upsert. `nb_rows_as_source` tells the merges
-    apart: it counts the rows that equal their row in the batch.
+    apart: it counts the rows that equal their row in the batch. The target is silver `trial_clients`,
+    so a reset undoes no other job's merges.
     """
     lake = lake or Lakehouse.scratch(spark)
-    clients, updates = lake.silver(CLIENTS), lake.bronze(UPDATES)
+    clients, updates = lake.silver("trial_clients"), lake.bronze(UPDATES)
     first_clients, batch = read_raw(spark, data_dir, CLIENTS), read_raw(spark, data_dir, UPDATES)
 
     def load() -> None:
@@ -99,15 +100,11 @@ def _target_and_batch(lake: Lakehouse, data_dir: str) -> list[Table]:
 
 
 def _target_figures(clients: DataFrame, updates: DataFrame) -> tuple[int, int, int]:
-    """The target's rows, its distinct ids, and its rows that are also in the batch."""
-    batch_rows = updates.select(clients.columns).withColumn("is_stored", F.lit(False))
-    both = clients.withColumn("is_stored", F.lit(True)).union(batch_rows)
-    versions = both.groupBy(clients.columns).agg(
-        F.count_if("is_stored").alias("copies"), F.bool_or(~F.col("is_stored")).alias("in_batch")
-    )
-    nb_rows, nb_ids, nb_in_batch = (
-        versions.where(F.col("copies") > 0)
-        .agg(F.sum("copies"), F.count_distinct(*KEY), F.sum(F.when(F.col("in_batch"), F.col("copies"))))
-        .first()
+    """The target's rows, its distinct ids, and its rows that equal the batch's one row for their id."""
+    whole_row = F.struct(clients.columns)
+    compared = lookup_join(clients, updates.select(*KEY, whole_row.alias("in_batch")), KEY, "left")
+    per_id = splittable(compared).groupBy(*KEY).agg(
+        F.count("*").alias("copies"), F.count_if(whole_row == F.col("in_batch")).alias("as_source")
     )
+    nb_rows, nb_ids, nb_in_batch = per_id.agg(F.sum("copies"), F.count(*KEY), F.sum("as_source")).first()
     return nb_rows or 0, nb_ids, nb_in_batch or 0

@@ -51,10 +51,16 @@ def kpi_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_normalized_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold figures once case, outer spaces and the encoding of accents no longer split a place."""
-    country, continent = unified_spelling(F.col("country")), unified_spelling(F.col("continent"))
     clients = layers.as_clients(read_raw(spark, data_dir, layers.RAW_CUSTOMERS))
-    franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES)
+    franchises = read_raw(spark, data_dir, layers.RAW_FRANCHISES).select("franchiseid", "country")
     return layers.clients_per_franchise(
-        clients.select("id_client", country.alias("country"), continent.alias("continent")),
-        franchises.select("franchiseid", country.alias("country")),
+        _with_unified(clients, ["country", "continent"]), _with_unified(franchises, ["country"])
     )
+
+
+def _with_unified(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Each distinct spelling is cleaned once, since that takes a call by reflection."""
+    unified = F.struct([unified_spelling(F.col(name)).alias(name) for name in names])
+    spellings = measured(distinct_keys(rows, names).withColumn("_unified", unified))
+    cleaned = lookup_join(rows, spellings, names, "inner", nulls_match=True)
+    return cleaned.withColumns({name: F.col("_unified")[name] for name in names}).drop("_unified")
