@@ -24,14 +24,16 @@ def by_source(mixed) -> dict[str, list]:
 
 
 def test_words_end_only_at_ascii_white_space(spark):
-    texts = [None, "", " \t\n", "a\vb\fc\r", "no break", "w " * 200_000]
+    texts = [None, "", " \t\n", "a\vb\fc\r", "no\u00a0break", "w " * 200_000]
     counted = documents(spark, enumerate(texts)).select("doc_id", word_count(F.col("text")))
     assert [words for _, words in sorted(counted.collect())] == [0, 0, 0, 3, 1, 200_000]
 
 
 def test_targets_are_reshared_and_met_in_any_layout(spark):
     draw = random.Random(0)
-    sizes = {"B": [2] * 50, "a": [10] * 10, "é": [1] * 700, None: [draw.randint(1, 40) for _ in range(400)], "z": [0, None]}
+    sizes = {
+        "B": [2] * 50, "a": [10] * 10, "é": [1] * 700, None: [draw.randint(1, 40) for _ in range(400)], "z": [0, None]
+    }
     sizes[None].append(9_100 - sum(sizes[None]))
     rows = [(draw.randrange(10**9), source, words) for source, each in sizes.items() for words in each]
     docs = documents(spark, rows, SCHEMA)

@@ -9,7 +9,28 @@ from tests.support import bag, final_plan
 from tierhouse.llm.personal_data import find_personal_data, mask_personal_data
 
 CARD = "4111111111111111"
-PARTS = ["a", "Z_", "@", ".", ".", "-", " ", " ", "+", "(", ")", "1", "25", "256", "007", "😀", "x@y.z", "1.2.3", CARD, "+49 30 1234"]
+PARTS = [
+    "a",
+    "Z_",
+    "@",
+    ".",
+    ".",
+    "-",
+    " ",
+    " ",
+    "+",
+    "(",
+    ")",
+    "1",
+    "25",
+    "256",
+    "007",
+    "😀",
+    "x@y.z",
+    "1.2.3",
+    CARD,
+    "+49 30 1234",
+]
 
 MASKED = {
     "😀 write to ada@mail.example.com, or 10.0.0.1.": "😀 write to [EMAIL], or [IP].",
@@ -21,7 +42,7 @@ MASKED = {
     "call 030 1234567": "call [LOCAL_PHONE]",
     "call about order 030 1234567": "call about order 030 1234567",
     "routing 011000015, routing 011000016": "routing [ROUTING], routing 011000016",
-    "﻿1.2.3.4@x.example﻿end": "﻿[EMAIL]﻿end",
+    "\ufeff1.2.3.4@x.example\ufeffend": "\ufeff[EMAIL]\ufeffend",
     "nothing to see": "nothing to see",
     "": "",
     None: None,

@@ -44,7 +44,9 @@ def test_a_long_thread_comes_back_exactly_from_rewrapped_quotations(spark):
     said = [prose(turn, 20_000 if turn == 3 else 25) for turn in range(21)]
     quoted = ["", *(textwrap.indent(textwrap.fill(text, 50, break_long_words=False), "> ") for text in said)]
     rows = [(turn, "someone", f"{text}\n{quoted[turn]}") for turn, text in enumerate(said)]
-    assert linked(spark, rows) == [(0, turn, turn, turn - 1 if turn else None, turn, "someone", said[turn]) for turn in range(21)]
+    assert linked(spark, rows) == [
+        (0, turn, turn, turn - 1 if turn else None, turn, "someone", said[turn]) for turn in range(21)
+    ]
 
 
 def test_empty_table_and_a_plan_without_python(spark):

@@ -11,7 +11,9 @@ from tierhouse.llm.automata import Automaton
 from tierhouse.llm.secret_scan import LEARNED, scan_secrets
 from tierhouse.sources.raw import from_rows
 
-PARTS = ["Password", "api_KEY", "toKen", "secret", "=", ": ", "'", '"', " ", "AKIA", "ABCD1234", "0a1b2c3d", "é😀", "x.y"]
+PARTS = [
+    "Password", "api_KEY", "toKen", "secret", "=", ": ", "'", '"', " ", "AKIA", "ABCD1234", "0a1b2c3d", "é😀", "x.y"
+]
 
 
 def made_up_token(draw: random.Random) -> str:

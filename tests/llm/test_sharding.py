@@ -15,7 +15,10 @@ def shards_of(assigned) -> dict[int, int]:
 
 @pytest.mark.parametrize("count", [0, 5, 1_000])
 def test_counts_are_even_and_slots_gapless_whatever_the_keys(spark, count):
-    rows = [(None if number % 7 == 0 else 1 if number % 3 == 0 else number, [None, "", "é"][number % 3]) for number in range(count)]
+    rows = [
+        (None if number % 7 == 0 else 1 if number % 3 == 0 else number, [None, "", "é"][number % 3])
+        for number in range(count)
+    ]
     docs = documents(spark, [*rows, (2, "long " * 100_000)] if count else [])
     assigned = assign_shards(docs, 24)
     assert bag(assigned.drop("shard", "slot")) == bag(docs.drop("shard"))
@@ -26,7 +29,9 @@ def test_counts_are_even_and_slots_gapless_whatever_the_keys(spark, count):
 
 
 def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
-    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.shiftrightunsigned(F.xxhash64("id"), 2).alias("point"))
+    docs = spark.range(3_000).select(
+        F.col("id").alias("doc_id"), F.shiftrightunsigned(F.xxhash64("id"), 2).alias("point")
+    )
     rows = assign_shards(docs, 10, virtual_nodes=8, slack=0.1).collect()
     points, owners = zip(*ring(10, 8))
     sizes, moved = Counter(row.shard for row in rows), 0

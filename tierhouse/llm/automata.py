@@ -52,7 +52,10 @@ class Automaton:
 
         totals = [state.counts.total() + _SMOOTHING for state in kept]
         transitions = tuple(
-            {symbol: (math.log2(count / total), numbers.get(state.following.get(symbol), 0)) for symbol, count in state.counts.items()}
+            {
+                symbol: (math.log2(count / total), numbers.get(state.following.get(symbol), 0))
+                for symbol, count in state.counts.items()
+            }
             for state, total in zip(kept, totals)
         )
         return cls(transitions, tuple(math.log2(_SMOOTHING / _UNSEEN_SYMBOLS / total) for total in totals))
@@ -86,9 +89,14 @@ def _compatible(kept: _State, candidate: _State, margin: float) -> bool:
         bound = margin * (seen**-0.5 + other_seen**-0.5)
         if bound >= 1:
             continue
-        if any(abs(one.counts[symbol] / seen - other.counts[symbol] / other_seen) > bound for symbol in one.counts | other.counts):
+        if any(
+            abs(one.counts[symbol] / seen - other.counts[symbol] / other_seen) > bound
+            for symbol in one.counts | other.counts
+        ):
             return False
-        pairs += [(one.following[symbol], child) for symbol, child in other.following.items() if symbol in one.following]
+        pairs += [
+            (one.following[symbol], child) for symbol, child in other.following.items() if symbol in one.following
+        ]
     return True
 
 

@@ -60,6 +60,8 @@ def join_ranges(rows: DataFrame, value: str, ranges: Sequence[tuple], details: s
     table = from_rows(rows.sparkSession, ranges, f"low bigint, high bigint, {details}")
     width = 1 + max((high for _, high, *_ in ranges), default=0) // max(len(ranges), 1)
     low, high, position = F.col("low"), F.col("high"), F.col(value)
-    cells = table.where(low < high).withColumn("cell", F.explode(F.sequence(quotient(low, width), quotient(high - 1, width))))
+    cells = table.where(low < high).withColumn(
+        "cell", F.explode(F.sequence(quotient(low, width), quotient(high - 1, width)))
+    )
     inside = (quotient(position, width) == F.col("cell")) & (position >= low) & (position < high)
     return rows.join(F.broadcast(cells), inside).drop("cell", "high")

@@ -102,7 +102,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    rows = rows.select(column(vec_id).cast("bigint").alias("id"), column(embedding).cast("array<double>").alias("vector"))
+    rows = rows.select(
+        column(vec_id).cast("bigint").alias("id"), column(embedding).cast("array<double>").alias("vector")
+    )
     is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
@@ -138,7 +140,9 @@ def _calibrated_visits(tree: KMeansTree, index: DataFrame, queries: DataFrame, k
         yield {**{name: matches[name].to_numpy() for name in matches.column_names}, "leaf": leaves}
 
     truth = _top(map_chunks(index, "vector", exact, f"{_MATCHES}, leaf int"), k).select("query_id", "leaf").collect()
-    turns = {query: {leaf: turn for turn, leaf in enumerate(tree.best_bins(probe))} for query, probe in zip(ids, probes)}
+    turns = {
+        query: {leaf: turn for turn, leaf in enumerate(tree.best_bins(probe))} for query, probe in zip(ids, probes)
+    }
     found_at = np.array([turns[query][leaf] for query, leaf in truth])
     visits = 1
     while np.count_nonzero(found_at < visits) < min(search.recall, 1) * len(found_at):
@@ -154,7 +158,9 @@ def _block(leaf_sizes: np.ndarray, block_vectors: int) -> Column:
     return quotient(position, block_vectors)
 
 
-def _routed(queries: DataFrame, tree: KMeansTree, leaf_sizes: np.ndarray, visits: int, k: int, block_vectors: int) -> DataFrame:
+def _routed(
+    queries: DataFrame, tree: KMeansTree, leaf_sizes: np.ndarray, visits: int, k: int, block_vectors: int
+) -> DataFrame:
     """A row per query and block, with the `leaves` to visit there. A query goes on until it has met `k` others."""
     offsets = offsets_of(leaf_sizes)
     first_blocks = offsets[:-1] // block_vectors

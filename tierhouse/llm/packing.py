@@ -85,7 +85,8 @@ def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFr
     ranked = with_row_numbers(stored.drop(ROW), [F.col("length"), F.col("draw"), F.col("piece")], "rank")
     places = list(_places(plan_patterns(histogram, max_tokens), histogram))
     index, side_by_side = F.col("rank") - F.col("low"), F.col("side_by_side")
-    placed = join_ranges(ranked, "rank", places, "first_sequence bigint, first_offset bigint, side_by_side bigint").select(
+    details = "first_sequence bigint, first_offset bigint, side_by_side bigint"
+    placed = join_ranges(ranked, "rank", places, details).select(
         "piece",
         (F.col("first_sequence") + quotient(index, side_by_side)).alias("sequence_id"),
         (F.col("first_offset") + index % side_by_side * F.col("length")).alias("offset"),
@@ -96,7 +97,9 @@ def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFr
 def assemble_sequences(placed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its `ids`, padded to `max_tokens`, its `length` before that, and its `pieces`."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
-    sequences = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length"))
+    sequences = placed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("length")
+    )
     ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda joined, more: F.concat(joined, more))
     return sequences.select(
         "sequence_id",

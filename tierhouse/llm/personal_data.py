@@ -103,7 +103,9 @@ RECOGNIZERS = (
         ("email", "mail", "contact"),
         is_base=True,
     ),
-    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address, 0.6, ("ip", "host", "address"), is_base=True),
+    Recognizer(
+        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address, 0.6, ("ip", "host", "address"), is_base=True
+    ),
     Recognizer("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number, 0.7, _CARD_WORDS, is_base=True),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone_number, 0.6, _PHONE_WORDS, is_base=True),
     Recognizer("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _is_iban, 0.9, _BANK_WORDS),
@@ -216,7 +218,9 @@ def _reach(spans: Column) -> Column:
 
 
 def _without_nested(spans: Column) -> Column:
-    return let(_reach(spans), lambda reach: F.filter(spans, lambda span, index: span.is_base | (span.end > reach[index])))
+    return let(
+        _reach(spans), lambda reach: F.filter(spans, lambda span, index: span.is_base | (span.end > reach[index]))
+    )
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -83,7 +83,9 @@ def fit_quality_model(
         rows = _matrix(sample["features"].combine_chunks())
         forest = IsolationForest.grow(rows, _feature_weights(rows, is_good), trees, seed)
 
-        scored = per_row(spark, lambda values: {"score": forest.scores(_matrix(values))}, "score double", F.col("features"))
+        scored = per_row(
+            spark, lambda values: {"score": forest.scores(_matrix(values))}, "score double", F.col("features")
+        )
         bins = labelled.select(F.floor(scored["score"] * _SCORE_BINS).alias("bin"), "is_good")
         histogram = bins.groupBy("bin").agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
     return QualityModel(forest, _cheapest_threshold(histogram, false_reject_cost))

@@ -75,7 +75,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = packing.cut_into_pieces(_documents(spark, data_dir), tokenizer_file(tokenizer_dir))
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing.place_pieces(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

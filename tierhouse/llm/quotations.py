@@ -76,7 +76,9 @@ def _parsed(rows: DataFrame) -> DataFrame:
 
     def level(number: int) -> Column:
         # A line of another level leaves a blank one, so that sentences do not run on across it.
-        return F.array_join(F.transform("lines", lambda line: F.when(line.level == number, line.body).otherwise("")), "\n")
+        return F.array_join(
+            F.transform("lines", lambda line: F.when(line.level == number, line.body).otherwise("")), "\n"
+        )
 
     lines = F.filter(F.transform(F.split("text", r"\r?\n"), parse), is_content)
     own = F.array_join(F.filter("lines", lambda line: line.level == 0)["body"], "\n")
@@ -112,10 +114,14 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 def _with_roots(links: DataFrame, staging: Staging) -> DataFrame:
     """Add `root` and `depth`. Each pass doubles how far a reply has looked, and only the unfinished go on."""
-    open_rows = links.select("id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    open_rows = links.select(
+        "id", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")
+    )
     finished = open_rows.limit(0)
     while True:
-        above = finished.union(open_rows).select(F.col("id").alias("root"), F.struct("root", "depth", "done").alias("above"))
+        above = finished.union(open_rows).select(
+            F.col("id").alias("root"), F.struct("root", "depth", "done").alias("above")
+        )
         advanced = lookup_join(open_rows, above, ["root"], "left").select(
             "id",
             "parent",

@@ -108,7 +108,9 @@ def scan_secrets(
             [{**token, "bits": bits(token) if token["kind"] == LEARNED else None} for token in tokens]
             for tokens in found_per_text.to_pylist()
         ]
-        return {"spans": [[span for span in spans if span["bits"] is None or span["bits"] >= min_bits] for spans in scored]}
+        return {
+            "spans": [[span for span in spans if span["bits"] is None or span["bits"] >= min_bits] for spans in scored]
+        }
 
     return unpacked(rows, spans=per_row(spark, accepted, _SPANS, F.col("found"))["spans"])
 
@@ -166,4 +168,6 @@ def _class_transitions(candidates: DataFrame) -> Mapping[tuple[str, str], float]
     pairs = candidates.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
     seen = Counter(dict(pairs.groupBy("pair").count().collect()))
     totals = {first: sum(seen[first + second] + 1 for second in marks) for first in marks}
-    return {(first, second): math.log2((seen[first + second] + 1) / totals[first]) for first in marks for second in marks}
+    return {
+        (first, second): math.log2((seen[first + second] + 1) / totals[first]) for first in marks for second in marks
+    }

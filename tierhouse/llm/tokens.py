@@ -44,8 +44,10 @@ class Encoder:
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
         # In a byte-level vocabulary, each character of a token stands for one byte.
-        self._token_bytes = np.array([len(self._tokenizer.id_to_token(id_) or "") for id_ in range(self._tokenizer.get_vocab_size())])
-        self._words, self._ids, self._offsets = pa.array([], pa.large_binary()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offsets between which each text's lie. A null text has none."""
@@ -57,7 +59,8 @@ class Encoder:
         cuts, known = np.flatnonzero(is_cut), len(self._words)
         words = pa.concat_arrays([self._words, binary_values(data, cuts)]).dictionary_encode()
         new_ids, new_offsets = self._tokenize_words(words.dictionary[known:])
-        ids, bounds = np.concatenate([self._ids, new_ids]), np.concatenate([self._offsets[:-1], new_offsets + len(self._ids)])
+        ids = np.concatenate([self._ids, new_ids])
+        bounds = np.concatenate([self._offsets[:-1], new_offsets + len(self._ids)])
 
         kept = min(len(words.dictionary), int(np.searchsorted(joined_bytes(words.dictionary)[1], _REMEMBERED_BYTES)))
         self._words, self._ids, self._offsets = words.dictionary[:kept], ids[: bounds[kept]], bounds[: kept + 1]
@@ -78,7 +81,10 @@ class Encoder:
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         spelt = (text.decode(errors="replace") for text in texts.to_pylist())
-        ids = [np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE) for text in spelt]
+        ids = [
+            np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+            for text in spelt
+        ]
         return np.concatenate([np.zeros(0, ID_TYPE), *ids]), offsets_of(np.fromiter(map(len, ids), np.int64))
 
 
