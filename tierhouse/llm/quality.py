@@ -28,6 +28,10 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _STATISTICS = ", ".join(f"{name} bigint" for name in COUNTS) + ", base_failed boolean"
 
+# The forest sees only a few bad documents. Many that are alike would form a cluster and hide each other.
+_BAD_SHARE = 0.02
+_MIN_BAD_ROWS = 3
+
 # Scores are counted in this many bins, which bounds the table that sets the threshold.
 _SCORE_BINS = 1000
 
@@ -81,7 +85,8 @@ def fit_quality_model(
         if is_good.all() or not is_good.any():
             return QualityModel()
         rows = _matrix(sample["features"].combine_chunks())
-        forest = IsolationForest.grow(rows, _feature_weights(rows, is_good), trees, seed)
+        few_bad = np.cumsum(~is_good) <= max(_MIN_BAD_ROWS, _BAD_SHARE * is_good.sum())
+        forest = IsolationForest.grow(rows[is_good | few_bad], _feature_weights(rows, is_good), trees, seed)
 
         scored = per_row(
             spark, lambda values: {"score": forest.scores(_matrix(values))}, "score double", F.col("features")
