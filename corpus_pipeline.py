@@ -31,11 +31,12 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. Every row stays, and `n_chars` follows its text."""
-    masked = mask_personal_data(docs)
+    """Replace personal data by marks such as `[EMAIL]`. Every row stays, and `n_chars` changes with its text."""
     if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+        return mask_personal_data(docs)
+    length = F.coalesce(F.length("text"), F.lit(0))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
