@@ -2,8 +2,8 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the corpus tables. Its result is
 written as Parquet and read back as the next stage's `docs`, so a lost executor never costs an earlier
-stage. All stages but the last return the columns that they were given. What each does with nulls, repeated
-rows and odd texts is stated at its operator.
+stage. All stages but the last return the columns that they were given, whatever those are called. Every
+stage reads long texts whole, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +20,27 @@ from tierhouse.sources.scratch import materialized
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, calibrated on `labels`. Null and empty texts go too."""
+    """Drop what the quality rules reject, calibrated on `labels`.
+
+    Null and empty texts go too. Rows are judged one by one, so repeats and null ids make no difference.
+    """
     model = fit_quality_model(docs, read_raw(spark, sf_dir, "labels"))
     return unpacked(judge_quality(packed(docs, text=F.col("text")), model).where("kept"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the row with the lowest id."""
+    """Of each class of exact and near copies, keep the row with the lowest id.
+
+    Repeated rows are copies, and so are all null and empty texts. A null id counts as the highest.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. Every row stays, and `n_chars` changes with its text."""
+    """Replace personal data by marks such as `[EMAIL]`. `n_chars` changes with its text.
+
+    Every row stays, repeated or not. A null text, or a null `n_chars`, stays null.
+    """
     if "n_chars" not in docs.columns:
         return mask_personal_data(docs)
     length = F.coalesce(F.length("text"), F.lit(0))
@@ -40,14 +49,20 @@ def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes of it: none to three, all under its own id."""
+    """Give each document as many rows as the mix takes of it: none to three, all under its own id.
+
+    Null is a source of its own, repeated rows count one by one, and a text without words is not taken.
+    """
     rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return unpacked(mixing.repeated_by_copies(mixing.mix_sources(rows, weights, mixing.word_count(F.col(ROW)["text"]))))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 1,024."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 1,024.
+
+    Each repeated row is packed again, null ids included. A null or empty text is its end token alone.
+    """
     return pack_documents(docs, queries.tokenizer_file())
 
 
