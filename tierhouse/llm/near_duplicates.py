@@ -6,7 +6,7 @@
 3. Within each candidate group, the exact probability Jaccard similarity decides.
 
 A class is what chains of verified pairs connect. No step lists the pairs of a group, and a text is sent
-to its candidate group once, not once per pair or per band.
+to its candidate group once, not once per pair or per band, and texts without a candidate stay where they are.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
+from tierhouse.llm.bloom import BloomFilter
 from tierhouse.llm.frames import ROW, packed, unpacked
 from tierhouse.llm.linking import link_within_groups
 from tierhouse.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
@@ -117,13 +118,15 @@ def drop_near_duplicates(
     shared = _shared_texts(docs, similarity, doc_id, text)
     rows = packed(docs, id=column(doc_id), fingerprint=_fingerprint(column(text)))
     is_first = F.isnull("class_size") | (F.col("leads_class") & F.col("id").eqNullSafe(F.col("class_id")))
-    firsts = lookup_join(rows, shared, ["fingerprint"], "left").where(is_first)
+    in_class = BloomFilter(shared, "fingerprint")
+    alone = in_class.impossible(rows).select(ROW)
+    firsts = lookup_join(in_class.possible(rows), shared, ["fingerprint"], "left").where(is_first)
     is_repeated = F.coalesce(F.col("first_rows") > 1, F.lit(False))
     if shared.where(F.col("leads_class") & is_repeated).isEmpty():
-        return unpacked(firsts)
+        return unpacked(alone.union(firsts.select(ROW)))
     one_row = F.min_by(ROW, F.xxhash64(F.col(ROW).cast("string"))).alias(ROW)
     once = firsts.where(is_repeated).groupBy("fingerprint").agg(one_row)
-    return unpacked(firsts.where(~is_repeated).select(ROW).union(once.select(ROW)))
+    return unpacked(alone.union(firsts.where(~is_repeated).select(ROW)).union(once.select(ROW)))
 
 
 def _fingerprint(text: Column) -> Column:
@@ -138,8 +141,9 @@ def _shared_texts(docs: DataFrame, similarity: Similarity, doc_id: str, text: st
     with releasing_shuffles(spark), Staging(spark) as staging:
         texts = staging.store(_distinct_texts(rows, similarity))
         candidates = staging.store(_candidate_groups(texts, similarity, staging))
-        members = lookup_join(rows.select("fingerprint", F.col("text").alias("payload")), candidates, ["fingerprint"], "inner")
-        members = staging.store(members.drop("fingerprint").dropDuplicates(["node"]))
+        payloads = rows.select("fingerprint", F.col("text").alias("payload"))
+        payloads = BloomFilter(candidates, "fingerprint").possible(payloads).dropDuplicates(["fingerprint"])
+        members = staging.store(payloads.join(candidates, "fingerprint").drop("fingerprint"))
         edges = link_within_groups(members, similarity.verified, similarity.block_text_bytes, staging)
         return materialized(_classes(texts, connected_components(edges), staging))
 
@@ -163,7 +167,9 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     repeated = by_id.where(F.col("first_rows") > 1).withColumnsRenamed({"fingerprint": "its_text", "id": "its_id"})
     same_row = (F.col("fingerprint") == F.col("its_text")) & F.col("id").eqNullSafe(F.col("its_id"))
     node = F.monotonically_increasing_id().alias("node")
-    return per_text.join(repeated, same_row, "left").select(node, "fingerprint", "id", "copies", "first_rows", "sketched.*")
+    return per_text.join(repeated, same_row, "left").select(
+        node, "fingerprint", "id", "copies", "first_rows", "sketched.*"
+    )
 
 
 def _candidate_groups(texts: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
@@ -171,8 +177,11 @@ def _candidate_groups(texts: DataFrame, similarity: Similarity, staging: Staging
     in_buckets = texts.select("node", F.explode("buckets").alias("key"))
     shared = staging.store(in_buckets.groupBy("key").count().where(F.col("count") > 1).select("key"))
     sketches = texts.select("node", F.col("sketch").alias("payload"))
-    members = staging.store(lookup_join(in_buckets, shared, ["key"], "left_semi").join(sketches, "node"))
-    edges = link_within_groups(members, similarity.estimated, similarity.block_signatures * similarity.registers, staging)
+    in_shared = lookup_join(BloomFilter(shared, "key").possible(in_buckets), shared, ["key"], "left_semi")
+    members = staging.store(in_shared.join(sketches, "node"))
+    edges = link_within_groups(
+        members, similarity.estimated, similarity.block_signatures * similarity.registers, staging
+    )
     groups = connected_components(edges).select("node", F.col("group_id").alias("key"))
     return texts.select("node", "fingerprint").join(groups, "node")
 
