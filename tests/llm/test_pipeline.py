@@ -21,7 +21,7 @@ PRIVATE = prose(900, 80) + " write to ada@mail.example.com"
 
 
 def row(id_, text, source="web"):
-    return id_, text, None, source, text and len(text)
+    return id_, text, None, source, None if text is None else len(text)
 
 
 @pytest.fixture(scope="module")
