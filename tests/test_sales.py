@@ -58,8 +58,12 @@ def test_no_task_takes_the_busiest_city_once_the_lookup_has_outgrown_a_broadcast
         views.sales_view_after_lookup_replace(spark, data_dir, lake)
         assert "BroadcastHashJoin" in final_plan(spark.table("current_sales_af"))
         port = read_raw(spark, data_dir, "city_sales").where("sale_id = 1").limit(1)
-        lake.silver("replaceable_sales").replace(port.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 4000))).drop("copy"))
-        cities = spark.range(20_000).selectExpr("if(id = 0, 'Port', md5(string(id))) AS city", "'Orléa' AS country", "'AF' AS continent")
+        lake.silver("replaceable_sales").replace(
+            port.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 4000))).drop("copy")
+        )
+        cities = spark.range(20_000).selectExpr(
+            "if(id = 0, 'Port', md5(string(id))) AS city", "'Orléa' AS country", "'AF' AS continent"
+        )
         lake.silver("replaceable_geo_lookup").replace(cities)
 
         sales = spark.table("current_sales_af")
@@ -83,7 +87,9 @@ def test_continent_cannot_smuggle_sql_into_a_view(spark, data_dir, lake):
 def test_sql_view_follows_every_replacement_of_the_lookup(spark, data_dir, lake):
     totals = views.sales_view_after_lookup_replace(spark, data_dir, lake)
     assert bag(totals) == bag([("before", 2, 1, None), ("after", 1, 1, None)])
-    lake.silver("replaceable_geo_lookup").replace(spark.sql("SELECT 'Hill' AS city, 'Orléa' AS country, 'AF' AS continent"))
+    lake.silver("replaceable_geo_lookup").replace(
+        spark.sql("SELECT 'Hill' AS city, 'Orléa' AS country, 'AF' AS continent")
+    )
     assert sale_ids(spark.table("current_sales_af")) == [4]
 
 

@@ -100,7 +100,11 @@ EXPECTED = {
     ],
     "country_sales_per_franchise": [("Orléa", 3, 290, 3, 96.67), ("Vest", 2, -5, 1, -5.0)],
     "feed_stale_overwrites": [(1, 2, 2, 1, 1), (3, 5, 2, 6, 1)],
-    "sales_corrections_upsert": [(1, "Port", "AF", 90, None, 2), (2, "Hill", "EU", -5, None, 1), (3, "Hill", "AF", 7, None, 1)],
+    "sales_corrections_upsert": [
+        (1, "Port", "AF", 90, None, 2),
+        (2, "Hill", "EU", -5, None, 1),
+        (3, "Hill", "AF", 7, None, 1),
+    ],
 }
 
 

@@ -34,7 +34,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the names that `list` shows")
     run.add_argument("--data", required=True, help="folder that holds the raw tables as <name>.parquet")
     run.add_argument("--root", help="folder of a lasting lakehouse (default: a new one in the shared scratch folder)")
-    run.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE", help="a job's own argument, as text or JSON")
+    run.add_argument(
+        "--arg", action="append", default=[], metavar="NAME=VALUE", help="a job's own argument, as text or JSON"
+    )
     run.add_argument("--every", help="keep a streaming job running, with a micro-batch at this interval: '1 minute'")
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")

@@ -65,12 +65,15 @@ class BufferedTable:
         """Move the waiting changes into the base, and give that."""
         if self._is_waiting():
             newer_by = self._newer_by(self.base.snapshot())
-            upsert(self.base, self._winners(), self.keys, progress=self.progress(), newer_by=newer_by, unique_source=True)
+            upsert(
+                self.base, self._winners(), self.keys, progress=self.progress(), newer_by=newer_by, unique_source=True
+            )
             self.changes.replace(from_rows(self.base.spark, [], self.changes.snapshot().schema))
         return self.base
 
     def fold_if_due(self) -> None:
-        if self.changes.exists() and estimated_bytes(self.changes.snapshot()) >= FOLD_SHARE * estimated_bytes(self.base.snapshot()):
+        waiting = estimated_bytes(self.changes.snapshot()) if self.changes.exists() else 0
+        if waiting >= FOLD_SHARE * estimated_bytes(self.base.snapshot()):
             self.fold()
 
     def _is_waiting(self) -> bool:
@@ -99,7 +102,9 @@ class BufferedTable:
             overwrite = f"new.{quoted(self.keys[0])} IS NOT NULL"
             if self._newer_by(stored):
                 overwrite += f" AND struct({listed(self.order, 'new')}) > struct({listed(self.order, 'old')})"
-            merged = ", ".join(f"IF({overwrite}, new.{name}, old.{name}) AS {name}" for name in map(quoted, stored.columns))
+            merged = ", ".join(
+                f"IF({overwrite}, new.{name}, old.{name}) AS {name}" for name in map(quoted, stored.columns)
+            )
             query = f"""
                 WITH winners AS (
                   SELECT winner.* FROM (
@@ -107,6 +112,7 @@ class BufferedTable:
                     FROM {self.changes.name} AS change GROUP BY {listed(self.keys, "change")}))
                 SELECT {merged} FROM {self.base.name} AS old LEFT JOIN winners AS new ON {same_key}
                 UNION ALL
-                SELECT {listed(stored.columns, "new")} FROM winners AS new ANTI JOIN {self.base.name} AS old ON {same_key}"""
+                SELECT {listed(stored.columns, "new")} FROM winners AS new
+                ANTI JOIN {self.base.name} AS old ON {same_key}"""
         self.base.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
         self._view_has_changes = has_changes

@@ -39,7 +39,9 @@ class _Backlog:
         offered = dict(rows.groupBy(column(batch_column)).count().collect())
         if None in offered:
             raise ValueError("every row needs a batch number that is not null")
-        _refuse([batch for batch, size in offered.items() if size < applied.get(batch, 0)], "lost rows after it was applied")
+        _refuse(
+            [batch for batch, size in offered.items() if size < applied.get(batch, 0)], "lost rows after it was applied"
+        )
         return cls(rows, batch_column, offered, applied)
 
     @property
@@ -96,7 +98,9 @@ def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[
     _refuse([number for number in batches.late if number in batches.applied], "has gained rows since it was loaded")
     if batches.late:
         taken_in = stored.where(batch > batches.late[0]).groupBy(columns(keys)).agg(F.max(batch).alias("_stored"))
-        overtaken = equi_join(batches.of(batches.late).select(*columns(keys), batch).distinct(), taken_in, keys, "inner")
+        overtaken = equi_join(
+            batches.of(batches.late).select(*columns(keys), batch).distinct(), taken_in, keys, "inner"
+        )
         too_late = overtaken.where(batch < F.col("_stored")).select(batch).distinct().collect()
         _refuse([number for (number,) in too_late], "came after a higher batch that has some of its keys")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,11 +32,11 @@ class Folder:
         """In seconds since the epoch."""
         return self._fs.getFileStatus(self._to_hadoop(self.path)).getModificationTime() / 1000
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob `pattern`, in ascending order."""
-        found = self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The paths below this folder that match a glob `pattern`, last first. Each is fetched only when needed."""
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        for entry in reversed(self._fs.globStatus(self._to_hadoop((self / pattern).path)) or []):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
 
     def read_file(self) -> bytes:
         """The content of a small file."""

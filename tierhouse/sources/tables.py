@@ -119,7 +119,7 @@ class Table:
 
     def superseded_folders(self, min_age: timedelta) -> list[str]:
         """The versions, and the leftovers of dead writers, that a version at least `min_age` old replaced."""
-        names = self.folder.matches("[0-9]*_*")
+        names = sorted(self.folder.matches("[0-9]*_*"))
         for index in reversed(range(len(names))):
             marker = self.folder / names[index] / f"{_PUBLISHED}0"
             if marker.exists() and time.time() - marker.modified_at() >= min_age.total_seconds():
@@ -151,7 +151,7 @@ class Table:
         return new_folder
 
     def _contents(self) -> _Contents | None:
-        for version in reversed(self.folder.matches("[0-9]*_*")):
+        for version in self.folder.matches("[0-9]*_*"):
             if (self.folder / version / f"{_PUBLISHED}0").exists():
                 markers = (self.folder / version).matches(f"{_ADDED}/*/*/{_PUBLISHED}*")
                 appends = sorted((marker.split(f"/{_PUBLISHED}") for marker in markers), key=lambda pair: int(pair[1]))

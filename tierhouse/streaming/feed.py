@@ -48,7 +48,9 @@ def stream_clients_upsert(
     no_change_yet = {name: F.lit(None).cast(feed.schema[name].dataType) for name in CHANGE_ORDER}
     base = lake.silver("live_clients_base")
     base.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
-    clients = BufferedTable(base, lake.silver("live_clients_changes"), base.name.removesuffix("_base"), KEY, CHANGE_ORDER)
+    clients = BufferedTable(
+        base, lake.silver("live_clients_changes"), base.name.removesuffix("_base"), KEY, CHANGE_ORDER
+    )
 
     def apply_newer(arrived: DataFrame) -> None:
         clients.fold_if_due()
