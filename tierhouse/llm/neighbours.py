@@ -21,7 +21,7 @@ from tierhouse.functions.names import column
 from tierhouse.llm.frames import quotient
 from tierhouse.llm.kmeans_tree import KMeansTree
 from tierhouse.llm.tasks import Columns, map_chunks, per_row
-from tierhouse.llm.vectorized import offsets_of, ranges, run_bounds
+from tierhouse.llm.vectorized import matrix, offsets_of, ranges, run_bounds
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import materialized
 
@@ -80,7 +80,7 @@ def nearest_neighbours(
 
     _, sample = _sample(points, search.sample_rows, search.seed)
     tree = KMeansTree(sample, min(math.isqrt(total), len(sample) // 8), search.branching, search.seed)
-    leaf = per_row(spark, lambda values: {"leaf": tree.leaves_of(_matrix(values))}, "leaf int", F.col("vector"))
+    leaf = per_row(spark, lambda values: {"leaf": tree.leaves_of(matrix(values))}, "leaf int", F.col("vector"))
     index = materialized(points.withColumn("leaf", leaf["leaf"]))
     leaf_sizes = np.zeros(tree.nodes, np.int64)
     for node, size in index.groupBy("leaf").count().collect():
@@ -110,17 +110,12 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _sample(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows with the lowest hashes. The cut-off is found on the ids alone, so no task gathers vectors."""
     draw = F.xxhash64(F.lit(seed), "id")
     cut_off = rows.select(draw.alias("draw")).orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
     sample = rows.where(draw <= cut_off).toArrow().sort_by("id")
-    return sample["id"].to_numpy(), _matrix(sample["vector"])
+    return sample["id"].to_numpy(), matrix(sample["vector"])
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -169,7 +164,7 @@ def _routed(
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         for low in range(0, len(batch), _SCORED_AT_ONCE):
             chunk, visited = batch[low : low + _SCORED_AT_ONCE], []
-            for query in _matrix(chunk["vector"]):
+            for query in matrix(chunk["vector"]):
                 bins = tree.best_bins(query)
                 leaves = list(islice(bins, visits))
                 while leaf_sizes[leaves].sum() <= k and (leaf := next(bins, None)) is not None:
@@ -201,7 +196,7 @@ def _best_matches(stored: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
 
 def _contenders(stored: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, vectors and leaves, by leaf. Of equal vectors only the lowest `k + 1` ids can be anyone's best."""
-    ids, vectors, leaves = stored["id"].to_numpy(), _matrix(stored["vector"]), stored["leaf"].to_numpy()
+    ids, vectors, leaves = stored["id"].to_numpy(), matrix(stored["vector"]), stored["leaf"].to_numpy()
     _, copies = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
     order = np.lexsort((ids, copies, leaves))
     bounds = run_bounds(leaves[order], copies[order])
@@ -211,7 +206,7 @@ def _contenders(stored: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _scores(visitors: pa.RecordBatch, vectors: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Inner products, computed only for the leaves that a query visits; minus infinity elsewhere."""
-    queries = _matrix(visitors["vector"])
+    queries = matrix(visitors["vector"])
     if "leaves" not in visitors.schema.names:
         return queries @ vectors.T
     scores = np.full((len(queries), len(vectors)), -np.inf)
@@ -225,7 +220,7 @@ def _scores(visitors: pa.RecordBatch, vectors: np.ndarray, leaves: np.ndarray) -
 
 def _rescored(visitors: pa.RecordBatch, scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.Table:
     """A matrix product rounds differently from place to place, so all near the top are summed again in one order."""
-    query_ids, queries = visitors["id"].to_numpy(), _matrix(visitors["vector"])
+    query_ids, queries = visitors["id"].to_numpy(), matrix(visitors["vector"])
     scores[query_ids[:, None] == ids] = -np.inf
     place = max(len(ids) - k, 0)
     rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()

@@ -164,7 +164,7 @@ def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) ->
     accepted = F.filter(proposed, lambda span: span.is_base | (span.score >= min_score))
     spans = let(F.array_sort(accepted, _outer_first), _without_nested)
     # Every built-in format needs a digit or an at sign, and most texts have neither.
-    may_match = text.rlike("[0-9@]") if set(recognizers) <= set(RECOGNIZERS) else text.isNotNull()
+    may_match = text.rlike("[0-9@]") if all(each in RECOGNIZERS for each in recognizers) else text.isNotNull()
     return F.when(may_match, spans).otherwise(F.array().cast(SPAN_TYPE))
 
 

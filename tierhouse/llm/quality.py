@@ -17,7 +17,7 @@ from tierhouse.functions.names import column
 from tierhouse.llm.frames import packed, unpacked
 from tierhouse.llm.isolation_forest import IsolationForest
 from tierhouse.llm.tasks import Columns, per_row
-from tierhouse.llm.vectorized import Words, dense_ids, joined_bytes, split_words
+from tierhouse.llm.vectorized import Words, dense_ids, joined_bytes, matrix, split_words
 from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.scratch import staged
 
@@ -84,12 +84,12 @@ def fit_quality_model(
         is_good = sample["is_good"].to_numpy()
         if is_good.all() or not is_good.any():
             return QualityModel()
-        rows = _matrix(sample["features"].combine_chunks())
+        rows = matrix(sample["features"])
         few_bad = np.cumsum(~is_good) <= max(_MIN_BAD_ROWS, _BAD_SHARE * is_good.sum())
         forest = IsolationForest.grow(rows[is_good | few_bad], _feature_weights(rows, is_good), trees, seed)
 
         scored = per_row(
-            spark, lambda values: {"score": forest.scores(_matrix(values))}, "score double", F.col("features")
+            spark, lambda values: {"score": forest.scores(matrix(values))}, "score double", F.col("features")
         )
         bins = labelled.select(F.floor(scored["score"] * _SCORE_BINS).alias("bin"), "is_good")
         histogram = bins.groupBy("bin").agg(F.count_if("is_good"), F.count_if(~F.col("is_good"))).collect()
@@ -112,7 +112,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
     def judged(texts: pa.Array) -> Columns:
         found = _statistics(texts)
-        scores = model.forest.scores(_matrix(found["features"])) if model.forest else np.zeros(len(texts))
+        scores = model.forest.scores(matrix(found["features"])) if model.forest else np.zeros(len(texts))
         return {**found, "kept": ~found["base_failed"] & (scores < model.threshold), "anomaly_score": scores}
 
     verdict = per_row(docs.sparkSession, judged, f"{_STATISTICS}, kept boolean, anomaly_score double", column(text))
@@ -167,10 +167,6 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(words.owners[covered], minlength=len(words.per_text))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def _feature_weights(rows: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """Split more often on a statistic the more bad documents lie outside its usual range among good ones.
 

@@ -52,6 +52,8 @@ def assign_shards(
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write the result of `assign_shards` to a new folder, as `shard=N/part=M`; parts follow the slots."""
+    if "part" in map(str.lower, assigned.columns):
+        raise ValueError("a column called part would be lost; rename it first")
     part = F.floor(F.col("slot") / rows_per_file)
     parts = assigned.withColumn("part", part).repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     parts.write.partitionBy("shard", "part").parquet(path)
