@@ -23,8 +23,8 @@ def plan_patterns(
 ) -> dict[Pattern, int]:
     """How many sequences get each pattern of lengths, so that every piece of `histogram` is placed once.
 
-    Columns are generated until the program is within `gap` of its lower bound, or for `max_pricings`
-    rounds. Its solution is rounded down, and the few pieces that this leaves are placed best fit first.
+    Columns are generated until the program is within `gap` of its lower bound, at most `max_pricings`
+    times. Its solution is rounded down, and the few pieces that this leaves are placed best fit first.
     """
     lengths = np.array(sorted(histogram), dtype=np.int64)
     demand = np.array([histogram[length] for length in lengths], dtype=np.int64)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_KMEANS_ROUNDS = 10
+_KMEANS_STEPS = 10
 
 
 class KMeansTree:
@@ -78,7 +78,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, clusters: int, random: np.random.Generator) -> list[np.ndarray]:
     """Lloyd's algorithm. Clusters that end up empty are left out."""
     centres = points[random.choice(len(points), min(clusters, len(points)), replace=False)]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         nearest = _nearest(points, centres)
         members = np.unique(nearest)[:, None] == nearest
         centres = members @ points / members.sum(axis=1, keepdims=True)
