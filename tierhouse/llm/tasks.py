@@ -51,7 +51,9 @@ def per_row(spark: SparkSession, compute: Callable[..., Columns], schema: str, *
 
     def run(*arrays: pa.Array) -> pa.Array:
         pieces = [compute(*(values[low:high] for values in arrays)) for low, high in _chunks(arrays[0])]
-        return pa.concat_arrays([_as_batch(piece, arrow_type).to_struct_array() for piece in pieces])
+        result = pa.concat_arrays([_as_batch(piece, arrow_type).to_struct_array() for piece in pieces])
+        _release_memory()
+        return result
 
     # The mark keeps Spark from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(run, struct).asNondeterministic()(*inputs)
@@ -104,10 +106,17 @@ def _map_pieces(rows: DataFrame, pieces: Callable, compute: Callable, schema: st
         for piece in pieces(batch for batch in batches if len(batch)):
             for result in compute(piece):
                 yield _as_batch(result, arrow_type)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with the last group of each batch held back until it is complete."""
     held, held_group = [], None

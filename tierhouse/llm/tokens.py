@@ -12,10 +12,10 @@ from tierhouse.llm.vectorized import binary_values, joined_bytes, offsets_of, ra
 ID_TYPE = np.dtype("<u4")
 
 # Each call looks through the remembered words once, so it is best given about as much text.
-BATCH_BYTES = 8 * 1024**2
+BATCH_BYTES = 4 * 1024**2
 
 # A worker remembers the first words that it meets, which include the frequent ones, up to this size.
-_REMEMBERED_BYTES = 8 * 1024**2
+_REMEMBERED_BYTES = 6 * 1024**2
 _WORDS_PER_STRING = 200
 
 # First bytes that cannot begin white space. In UTF-8, the spaces beyond ASCII begin with C2, E1, E2 or E3.
