@@ -162,7 +162,8 @@ def skewed_tables(size: int) -> dict[str, list[dict]]:
         return {"sale_id": number, "amount": number, "sold_at": MONDAY, "batch_no": kind % 2, **place(kind)}
 
     def change(number: int, kind: int) -> dict:
-        return {**client(kind, kind), "change_id": number, "name": f"V{number}", "batch_no": number % 2}
+        logged = {"change_id": number, "changed_at": MONDAY + timedelta(seconds=number), "batch_no": number % 2}
+        return {**client(kind, kind), "name": f"V{number}", **logged}
 
     updated = range(0, size, 7)
     return {

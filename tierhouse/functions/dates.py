@@ -9,3 +9,9 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 def utc_date(instant: Column) -> Column:
     """The date in UTC on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+
+
+def utc_week_start(instant: Column) -> Column:
+    """The Monday on or before the date in UTC on which a timestamp falls."""
+    day = utc_date(instant)
+    return F.date_sub(day, F.weekday(day))

@@ -6,10 +6,10 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tierhouse.plans.clients import feed, merges, reports
+from tierhouse.plans.clients import feed, history, merges, reports
 from tierhouse.plans.kpi import breakdowns, diagnostics, estimates
 from tierhouse.plans.medallion import quality, refresh
-from tierhouse.plans.sales import loads, lookup, views
+from tierhouse.plans.sales import loads, lookup, views, weekly
 from tierhouse.streaming import customers as customer_streams
 from tierhouse.streaming import feed as feed_streams
 from tierhouse.streaming import sales as sales_streams
@@ -19,8 +19,8 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(refresh, quality),
     *(breakdowns, diagnostics, estimates),
-    *(views, lookup, loads),
-    *(merges, reports, feed),
+    *(views, lookup, loads, weekly),
+    *(merges, reports, feed, history),
     *(customer_streams, sales_streams, feed_streams),
 )
 

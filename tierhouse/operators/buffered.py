@@ -44,6 +44,12 @@ class BufferedTable:
             return stored
         return upserted_rows(stored, self._winners(), self.keys, newer_by=self._newer_by(stored), unique_source=True)
 
+    def expose(self, name: str, selected: Sequence[str], condition: str) -> None:
+        """Give SQL users the `selected` expressions of the rows that meet `condition`, as a view beside `view`."""
+        self._define_view(self.base.snapshot())
+        query = f"SELECT {', '.join(selected)} FROM {self.view} WHERE {condition}"
+        self.base.spark.sql(f"CREATE OR REPLACE VIEW {self.view.rpartition('.')[0]}.{quoted(name)} AS {query}")
+
     def upsert(self, winners: DataFrame, progress: Progress | None = None) -> None:
         """Take in one row per key, none with a null key, wholly or not at all."""
         stored = self.base.snapshot()

@@ -5,7 +5,7 @@ is counted, and the sum of the earlier ranges is added to positions found within
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +67,46 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     return lookup_join(rows, ranks, [score], "left", nulls_match=True)
 
 
+class KeyedOrder:
+    """Look along each key's rows, as a window would, though a key may be far too large for one task.
+
+    The window runs over a key's rows within one sorted range. At most one key reaches across each border
+    between ranges, and only for those keys is a value handed on from range to range.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, order: str):
+        """No `key` may be null, and no two rows of a key may tie in `order`."""
+        self.rows = _sorted_ranges(rows, columns([key, order]))
+        self._key = key
+        bounds = sorted(self.rows.groupBy(_RANGE).agg(F.min(column(key)), F.max(column(key))).collect())
+        self._split_keys = list({last for (_, _, last), (_, first, _) in pairwise(bounds) if last == first})
+
+    def with_preceding(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the nearest non-null `value` before each row in its key. `rows` derive from `self.rows`."""
+        return self._with_nearest(rows, value, name, 1)
+
+    def with_following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the nearest non-null `value` after each row in its key. `rows` derive from `self.rows`."""
+        return self._with_nearest(rows, value, name, -1)
+
+    def _with_nearest(self, rows: DataFrame, value: Column, name: str, direction: int) -> DataFrame:
+        key, slot = column(self._key), F.col(_SLOT) * direction
+
+        def last_so_far(of: Column, within: list, order: Column) -> Column:
+            window = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            return F.last(of, ignorenulls=True).over(window)
+
+        found = rows.withColumn(name, last_so_far(value, [key, _RANGE], slot))
+        if not self._split_keys:
+            return found
+        pieces = rows.where(key.isin(self._split_keys)).groupBy(key, _RANGE)
+        ends = pieces.agg(F.max_by(value, F.when(value.isNotNull(), slot)).alias("_end"))
+        handed_on = last_so_far(F.col("_end"), [key], F.col(_RANGE) * direction).alias("_handed_on")
+        # At most two rows per range, however many rows there are.
+        found = found.join(F.broadcast(ends.select(key, _RANGE, handed_on)), [self._key, _RANGE], "left")
+        return found.withColumn(name, F.coalesce(column(name), "_handed_on")).drop("_handed_on")
+
+
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sorted rows with their range's number and a slot that rises by one within the range.
 

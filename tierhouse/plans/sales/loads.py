@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.replay import insert_missing_each_batch, upsert_all_batches
-from tierhouse.plans.sales.terms import SALES, sales_totals
+from tierhouse.plans.sales.terms import SALE_ORDER, SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import from_rows, read_raw
 
@@ -72,9 +72,8 @@ def sales_corrections_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse
     lake = lake or Lakehouse.scratch(spark)
     batches = read_raw(spark, data_dir, SALES)
     base = lake.silver("corrected_sales_base").create_if_missing(lambda: from_rows(spark, [], batches.schema))
-    order = ["batch_no", "sold_at", "amount", "city", "continent"]
     view = base.name.removesuffix("_base")
-    sales = BufferedTable(base, lake.silver("corrected_sales_changes"), view, ["sale_id"], order)
+    sales = BufferedTable(base, lake.silver("corrected_sales_changes"), view, ["sale_id"], SALE_ORDER)
     upsert_all_batches(sales, batches, "batch_no")
     sales.fold_if_due()
     return sales.read()

@@ -10,6 +10,9 @@ SALES, LOOKUP = "city_sales", "geo_lookup"
 # A sale is confirmed if the lookup lists its city under the continent that the till reported.
 PLACE = ("city", "continent")
 
+# Which of a sale's rows is current: that of the last batch, and within it the greatest, null lowest.
+SALE_ORDER = ("batch_no", "sold_at", "amount", "city", "continent")
+
 # The continent that the single-continent jobs report on unless they are given another.
 HOME_CONTINENT = "AF"
 

@@ -28,7 +28,7 @@ from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token
 
-# The batches that a table has taken in, each with the number of rows that it had in its source.
+# The batches that a table has taken in, each with the number or the checksum of its rows in the source.
 Progress = Mapping[int, int]
 
 _PUBLISHED, _PROGRESS, _ADDED = "_PUBLISHED_", "_PROGRESS", "_added"
