@@ -21,6 +21,9 @@ from tierhouse.sources.scratch import new_token, shared_folder
 # Text that a task works on at a time. Its working arrays are some tens of times as large.
 CHUNK_BYTES = 1024**2
 
+# What Spark hands to a worker at a time. An executor holds several copies of a batch outside its heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024**2
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _contexts_with_library = weakref.WeakSet()
@@ -40,12 +43,19 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen a size of its own."""
+    ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def per_row(spark: SparkSession, compute: Callable[..., Columns], schema: str, *inputs: Column) -> Column:
     """A struct column that `compute` works out for many rows at a time, from an Arrow array per input.
 
     If the first input is text or binary, `compute` gets about `CHUNK_BYTES` of it, in whole values.
     """
-    ship_library(spark)
+    _prepare_workers(spark)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
@@ -98,7 +108,7 @@ def _chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterable[tuple[
 
 
 def _map_pieces(rows: DataFrame, pieces: Callable, compute: Callable, schema: str) -> DataFrame:
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
