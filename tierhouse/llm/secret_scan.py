@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
@@ -152,13 +152,18 @@ def _shaped(credentials: DataFrame) -> DataFrame:
 
 
 def _learn_formats(examples: DataFrame, per_kind: int) -> list[_Format]:
-    """Each task passes on only its own first `per_kind`, so a frequent kind does not gather in one."""
+    """From each kind's `per_kind` lowest draws. Its count tells how low those are, so no task gathers a kind."""
     distinct = examples.where(F.length("shape") <= _MAX_EXAMPLE_CHARS).select("kind", "head", "shape").distinct()
-    draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("head", "shape")))
+    drawn = distinct.withColumn("draw", F.xxhash64("head", "shape") / 2.0**64 + 0.5)
+    # About this many draws of a kind lie under its cut-off: practically never fewer than `per_kind`.
+    expected, is_low = 2 * per_kind + 100, F.lit(False)
+    for kind, count in distinct.groupBy("kind").count().collect():
+        is_low |= (F.col("kind") == kind) & (F.col("draw") <= expected / count)
     by_kind: dict[str, list[tuple[str, str]]] = {}
-    for kind, head, shape, _ in distinct.withColumn("draw", draw).where(F.col("draw") <= per_kind).collect():
+    for kind, head, shape, _ in sorted(drawn.where(is_low).collect(), key=lambda example: example.draw):
         by_kind.setdefault(kind, []).append((head, shape))
-    return [_Format.learn(sample) for sample in by_kind.values() if len(sample) >= _MIN_EXAMPLES]
+    samples = [lowest[:per_kind] for lowest in by_kind.values()]
+    return [_Format.learn(sample) for sample in samples if len(sample) >= _MIN_EXAMPLES]
 
 
 def _class_transitions(candidates: DataFrame) -> Mapping[tuple[str, str], float]:
