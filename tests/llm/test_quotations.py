@@ -1,6 +1,8 @@
 """All messages here are made up."""
 
+import random
 import textwrap
+from collections import Counter
 
 from tests.llm.corpus import documents, prose
 from tests.support import final_plan
@@ -13,6 +15,11 @@ def linked(spark, rows) -> list[tuple]:
     return sorted(map(tuple, link_quotations(documents(spark, rows, MESSAGE)).collect()))
 
 
+def parents(spark, texts) -> dict[int, int]:
+    rows = [(id_, "someone", text) for id_, text in enumerate(texts, 1)]
+    return {id_: parent for _, _, id_, parent, *_ in linked(spark, rows) if parent is not None}
+
+
 def test_replies_find_their_parents_and_lose_their_quotations(spark):
     rows = [
         (1, "ada", "Thanks. Shall we meet on Friday? I can bring the slides."),
@@ -49,6 +56,37 @@ def test_a_long_thread_comes_back_exactly_from_rewrapped_quotations(spark):
     ]
 
 
+def test_the_message_that_holds_the_whole_quotation_is_the_parent(spark):
+    whole = ["A.", "B.", "A. B.", "> A. B."]
+    shortened = ["C.", "D.", "C. D. E.", "C. F.", "D. G.", "> C. D."]
+    assert parents(spark, whole + shortened) == {4: 3, 10: 7}
+
+
+def test_copied_openers_keep_their_own_replies(spark):
+    quotations = ["Hello. Help me.", "Help me."]
+    texts = [text for n in range(200) for text in ("Hello. Help me.", f"> {quotations[n % 2]}\nAnswer {n}.")]
+    assert parents(spark, texts) == {reply: reply - 1 for reply in range(2, 401, 2)}
+
+
+def test_parents_are_those_found_by_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    said = [[draw.sample("abcdefghijkl", draw.choice([0, 1, 1, 2, 3, 4])) for _ in range(3)] for _ in range(300)]
+    alone = Counter(word for own, *_ in said for word in own)
+    in_context = Counter((word, *quoted) for own, quoted, *_ in said for word in own)
+
+    def fits(reply: int, level: int):
+        quoted, answered = [*said[reply], []][level : level + 2]
+        for id_, (own, its_answered, *_) in enumerate(said[:reply], 1):
+            if shared := set(own) & set(quoted):
+                holds_all, same_context = len(shared) == len(quoted), bool(answered) and answered == its_answered
+                writers = min(in_context[word, *answered] if same_context else alone[word] for word in shared)
+                yield -level, holds_all, same_context, own == quoted, 0 if holds_all else -writers, id_
+
+    best = {reply + 1: max(fits(reply, 1), default=None) for reply in range(len(said))}
+    texts = ["\n".join(f"{'>' * n} {word}." for n, words in enumerate(levels) for word in words) for levels in said]
+    assert parents(spark, texts) == {reply: fit[-1] for reply, fit in best.items() if fit}
+
+
 def test_empty_table_and_a_plan_without_python(spark):
     result = link_quotations(documents(spark, [], MESSAGE))
     assert result.collect() == []

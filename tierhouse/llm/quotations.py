@@ -1,17 +1,18 @@
 """Rebuild conversations from messages that quote each other, as in mailing lists, with Spark SQL alone.
 
 A line's quote level is the number of `>` that lead it. The lines of a level are joined, cut into
-sentences, normalised and hashed, so a quotation still matches if it was shortened or wrapped anew. Each
-hash is reduced to the first message that wrote it before any join, so a sentence that everyone writes
-makes no pairs. Replies then find their conversation by pointer doubling.
+sentences, normalised and hashed, so a quotation still matches if it was shortened or wrapped anew. Whole
+passages, and then single sentences, find their nearest earlier writer in sorted ranges, so a text that
+everyone writes makes no pairs. Only a shortened quotation whose sentences lead to different messages is
+compared with each writer of its rarest sentence. Replies then find their conversation by pointer doubling.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.operators.joins import lookup_join
-from tierhouse.operators.ordering import with_row_numbers
+from tierhouse.operators.joins import keep_known, lookup_join
+from tierhouse.operators.ordering import KeyedOrder, with_row_numbers
 from tierhouse.sources.scratch import Staging, materialized
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
@@ -20,6 +21,9 @@ _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 _ATTRIBUTION = r"^\s*(?:On\b.*\bwrote|Le\b.*\ba écrit|Am\b.*\bschrieb\b[^:]*|El\b.*\bescribió) ?:\s*$"
 _MAX_ATTRIBUTION_CHARS = 300
 
+# What tells one row of `_passages` from the others.
+_PASSAGE = ["id", "level", "in_context"]
+
 
 def link_quotations(
     messages: DataFrame, *, message_id: str = "message_id", author: str = "author", text: str = "text"
@@ -28,9 +32,10 @@ def link_quotations(
     `author`, and `text` without quotations and the lines that introduce them.
 
     Ids must rise with time. A message's parent is an earlier one that wrote a sentence of its first quote
-    level. Among several, one that itself quotes the second level wins, then the one with the rarest
-    sentence, then the latest. Of messages that wrote the same sentence, the first is taken. A conversation
-    is named after its first message. Turns count from 0 by depth and then id, so replies follow parents.
+    level. Among several, one that wrote all of them wins, then one that itself quotes the next level, then
+    one that wrote just that passage, then the latest. If none wrote them all, the rarest sentence counts
+    before the latest. A conversation is named after its first message. Turns count from 0 by depth and
+    then id, so replies follow parents.
 
     A message that quotes nothing, or nothing known, starts a conversation. A null text is empty, and a
     long one is read whole. Rows without an id are left out, and of rows that share one, the greatest by
@@ -42,7 +47,7 @@ def link_quotations(
 
     parsed = materialized(_parsed(rows))
     with Staging(messages.sparkSession) as staging:
-        links = staging.store(_parents(parsed))
+        links = staging.store(_parents(parsed, staging))
         replies = _with_roots(links, staging)
         tree = parsed.select("id").join(replies, "id", "left")
         tree = tree.withColumns({"root": F.coalesce("root", "id"), "depth": F.coalesce("depth", F.lit(0))})
@@ -65,7 +70,7 @@ def link_quotations(
 
 
 def _parsed(rows: DataFrame) -> DataFrame:
-    """A message's own `text`, and the sentence hashes of its levels 0 (`written`), 1 (`quoted`) and 2 (`nested`)."""
+    """A message's own `text`, and `levels`, which maps the quote levels 0 to 2 to their sentence hashes."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
@@ -74,19 +79,19 @@ def _parsed(rows: DataFrame) -> DataFrame:
     def is_content(line: Column) -> Column:
         return F.when(F.length(line.body) <= _MAX_ATTRIBUTION_CHARS, ~line.body.rlike(_ATTRIBUTION)).otherwise(True)
 
-    def level(number: int) -> Column:
+    def level(number: Column) -> Column:
         # A line of another level leaves a blank one, so that sentences do not run on across it.
-        return F.array_join(
-            F.transform("lines", lambda line: F.when(line.level == number, line.body).otherwise("")), "\n"
-        )
+        bodies = F.transform("lines", lambda line: F.when(line.level == number, line.body).otherwise(""))
+        return F.struct(number, _sentence_hashes(F.array_join(bodies, "\n")))
 
     lines = F.filter(F.transform(F.split("text", r"\r?\n"), parse), is_content)
     own = F.array_join(F.filter("lines", lambda line: line.level == 0)["body"], "\n")
+    levels = F.map_from_entries(F.transform(F.lit([0, 1, 2]), level))
     return rows.withColumn("lines", lines).select(
         "id",
         "author",
         F.btrim(own, F.lit(" \t\r\n")).alias("text"),
-        *[_sentence_hashes(level(number)).alias(name) for number, name in enumerate(("written", "quoted", "nested"))],
+        F.map_filter(levels, lambda _, sentences: F.size(sentences) > 0).alias("levels"),
     )
 
 
@@ -97,19 +102,88 @@ def _sentence_hashes(passage: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(letters, lambda kept: kept != ""), lambda kept: F.xxhash64(kept)))
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """`id` and `parent`. A sentence is keyed alone, and also together with what its message was answering."""
+def _passages(parsed: DataFrame) -> DataFrame:
+    """Each level's sentences as `keys`: once alone, and once `in_context`, hashed with what they were answering."""
+
+    def keyed(level: Column, sentences: Column) -> Column:
+        answered = F.try_element_at("levels", level + 1)
+        return F.struct(sentences.alias("alone"), F.when(answered.isNotNull(), F.xxhash64(answered)).alias("context"))
+
+    each = parsed.select("id", F.explode(F.transform_values("levels", keyed)).alias("level", "passage"))
+    alone, context = F.col("passage.alone"), F.col("passage.context")
+    in_context = F.when(context.isNotNull(), F.transform(alone, lambda sentence: F.xxhash64(sentence, context)))
+    both = each.select("id", "level", F.posexplode(F.array(alone, in_context)).alias("in_context", "keys"))
+    return both.where(F.isnotnull("keys"))
+
+
+def _parents(parsed: DataFrame, staging: Staging) -> DataFrame:
+    """`id` and `parent`. A quotation is taken apart only if that could outrank its message's word-for-word match."""
+    passages = _passages(parsed)
+    written, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") == 1)
+    whole = written.union(quoted).select(*_PASSAGE, F.xxhash64("keys").alias("key"))
+    matches = _nearest_writers(whole).select("id", _evidence(F.lit(True), verbatim=True).alias("evidence"))
+    matches = staging.store(matches.groupBy("id").agg(F.max("evidence").alias("evidence")))
+
+    at_best = _evidence(F.lit(True), parent=F.col("id"))
+    unsettled = quoted.join(matches, "id", "left").where(F.isnull("evidence") | (at_best > F.col("evidence")))
+    unsettled = staging.store(unsettled.drop("evidence"))
+    if not unsettled.isEmpty():
+        matches = matches.union(_sentence_matches(written, unsettled, staging))
+    return matches.groupBy("id").agg(F.max("evidence")["parent"].alias("parent"))
+
+
+def _evidence(
+    holds_all: Column, *, verbatim: bool = False, writers: Column | None = None, parent: Column | None = None
+) -> Column:
+    """How well a `parent` fits a quotation: the greatest wins."""
+    return F.struct(
+        holds_all.alias("holds_all"),
+        "in_context",
+        F.lit(verbatim).alias("verbatim"),
+        F.when(~holds_all, -(F.lit(0) if writers is None else writers)).otherwise(0).cast("bigint").alias("rarity"),
+        (F.col("parent") if parent is None else parent).alias("parent"),
+    )
 
-    def keyed(sentences: str, answered: str) -> DataFrame:
-        context = F.when(F.size(answered) > 0, F.xxhash64(answered))
-        each = parsed.select("id", context.alias("context"), F.explode(sentences).alias("sentence"))
-        keys = F.array(F.col("sentence"), F.when(F.isnotnull("context"), F.xxhash64("sentence", "context")))
-        return each.select("id", F.posexplode(keys).alias("in_context", "key")).where(F.isnotnull("key"))
 
-    origins = keyed("written", "quoted").groupBy("key").agg(F.min("id").alias("parent"), F.count("*").alias("writers"))
-    matches = lookup_join(keyed("quoted", "nested"), origins, ["key"], "inner").where(F.col("parent") < F.col("id"))
-    evidence = F.struct("in_context", (-F.col("writers")).alias("rarity"), "parent")
-    return matches.groupBy("id").agg(F.max(evidence)["parent"].alias("parent"))
+def _nearest_writers(keyed: DataFrame) -> DataFrame:
+    """The quoting rows whose `key` an earlier message wrote, at level 0, with the latest of those as `parent`."""
+    # A message's quotations sort before its own words, so that it cannot answer itself.
+    order = KeyedOrder(keyed.withColumn("time", F.struct("id", -F.col("level"))), "key", "time")
+    found = order.with_preceding(order.rows, F.when(F.col("level") == 0, F.col("id")), "parent")
+    return found.where((F.col("level") > 0) & F.isnotnull("parent")).select(*keyed.columns, "parent")
+
+
+def _sentence_matches(written: DataFrame, quoted: DataFrame, staging: Staging) -> DataFrame:
+    """`id` and `evidence` of the latest writers of each quotation's rarest sentence, and of all its sentences."""
+    asked, said = (side.select(*_PASSAGE, F.explode("keys").alias("key")) for side in (quoted, written))
+    said = staging.store(keep_known(said, asked, ["key"]))
+    counts = staging.store(said.groupBy("key").agg(F.count("*").alias("writers")))
+    nearest = lookup_join(staging.store(_nearest_writers(said.union(asked))), counts, ["key"], "inner")
+    found = nearest.groupBy(_PASSAGE).agg(
+        F.count("*").alias("known"),
+        (F.min("parent") == F.max("parent")).alias("agreed"),
+        F.max_by("parent", F.struct(-F.col("writers"), "parent")).alias("parent"),
+        F.min("writers").alias("writers"),
+        F.min_by("key", F.struct("writers", "key")).alias("key"),
+    )
+    found = staging.store(found.join(quoted, _PASSAGE))
+
+    all_known = F.col("known") == F.size("keys")
+    matches = found.select("id", _evidence(all_known & F.col("agreed"), writers=F.col("writers")))
+    holders = _nearest_holders(found.where(all_known & ~F.col("agreed")), said, written, staging)
+    return matches.union(holders.select("id", _evidence(F.lit(True))))
+
+
+def _nearest_holders(quoted: DataFrame, said: DataFrame, written: DataFrame, staging: Staging) -> DataFrame:
+    """The latest earlier writer of all a quotation's `keys`, among all those who `said` its rarest `key`.
+
+    Equal quotations are compared once, and then find the nearest of their holders as a single key would.
+    """
+    different = staging.store(quoted.select("key", F.col("keys").alias("wanted")).distinct())
+    candidates = staging.store(lookup_join(said, different, ["key"], "inner"))
+    holders = lookup_join(candidates, written, _PASSAGE, "inner").where(F.size(F.array_except("wanted", "keys")) == 0)
+    held = holders.select(*_PASSAGE, F.xxhash64("wanted").alias("key"))
+    return _nearest_writers(held.union(quoted.select(*_PASSAGE, F.xxhash64("keys"))))
 
 
 def _with_roots(links: DataFrame, staging: Staging) -> DataFrame:
