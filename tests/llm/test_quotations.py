@@ -68,6 +68,19 @@ def test_copied_openers_keep_their_own_replies(spark):
     assert parents(spark, texts) == {reply: reply - 1 for reply in range(2, 401, 2)}
 
 
+def test_a_reply_is_linked_through_its_lowest_known_level(spark):
+    texts = [
+        "Root. More.",
+        "Other.",
+        "To an empty message.\n>\n> > Root. More.",
+        "To a missing message.\n> Lost.\n> > More.",
+        "Far down.\n> Lost.\n> > Lost too.\n" + ">" * 40 + " Other.",
+        "The lower level counts, even in part.\n> Other. Lost.\n> > Root. More.",
+        "Nothing known.\n> Lost.\n> > Lost too.",
+    ]
+    assert parents(spark, texts) == {3: 1, 4: 1, 5: 2, 6: 2}
+
+
 def test_parents_are_those_found_by_comparing_all_pairs(spark):
     draw = random.Random(0)
     said = [[draw.sample("abcdefghijkl", draw.choice([0, 1, 1, 2, 3, 4])) for _ in range(3)] for _ in range(300)]
@@ -82,7 +95,7 @@ def test_parents_are_those_found_by_comparing_all_pairs(spark):
                 writers = min(in_context[word, *answered] if same_context else alone[word] for word in shared)
                 yield -level, holds_all, same_context, own == quoted, 0 if holds_all else -writers, id_
 
-    best = {reply + 1: max(fits(reply, 1), default=None) for reply in range(len(said))}
+    best = {reply + 1: max([*fits(reply, 1), *fits(reply, 2)], default=None) for reply in range(len(said))}
     texts = ["\n".join(f"{'>' * n} {word}." for n, words in enumerate(levels) for word in words) for levels in said]
     assert parents(spark, texts) == {reply: fit[-1] for reply, fit in best.items() if fit}
 

@@ -31,11 +31,12 @@ def link_quotations(
     """One row per message, in conversations: `conversation_id`, `turn`, `message_id`, `parent_id`, `depth`,
     `author`, and `text` without quotations and the lines that introduce them.
 
-    Ids must rise with time. A message's parent is an earlier one that wrote a sentence of its first quote
-    level. Among several, one that wrote all of them wins, then one that itself quotes the next level, then
-    one that wrote just that passage, then the latest. If none wrote them all, the rarest sentence counts
-    before the latest. A conversation is named after its first message. Turns count from 0 by depth and
-    then id, so replies follow parents.
+    Ids must rise with time. A message's parent is an earlier one that wrote a sentence of its lowest quote
+    level that has such a writer, so a reply to an empty or missing message joins its nearest known ancestor.
+    Among several, one that wrote all of the level's sentences wins, then one that itself quotes the next
+    level, then one that wrote just that passage, then the latest. If none wrote them all, the rarest sentence
+    counts before the latest. A conversation is named after its first message. Turns count from 0 by depth
+    and then id, so replies follow parents.
 
     A message that quotes nothing, or nothing known, starts a conversation. A null text is empty, and a
     long one is read whole. Rows without an id are left out, and of rows that share one, the greatest by
@@ -70,7 +71,7 @@ def link_quotations(
 
 
 def _parsed(rows: DataFrame) -> DataFrame:
-    """A message's own `text`, and `levels`, which maps the quote levels 0 to 2 to their sentence hashes."""
+    """A message's own `text`, and `levels`, which maps each quote level in it to its sentence hashes."""
 
     def parse(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
@@ -86,7 +87,7 @@ def _parsed(rows: DataFrame) -> DataFrame:
 
     lines = F.filter(F.transform(F.split("text", r"\r?\n"), parse), is_content)
     own = F.array_join(F.filter("lines", lambda line: line.level == 0)["body"], "\n")
-    levels = F.map_from_entries(F.transform(F.lit([0, 1, 2]), level))
+    levels = F.map_from_entries(F.transform(F.array_distinct("lines.level"), level))
     return rows.withColumn("lines", lines).select(
         "id",
         "author",
@@ -119,7 +120,7 @@ def _passages(parsed: DataFrame) -> DataFrame:
 def _parents(parsed: DataFrame, staging: Staging) -> DataFrame:
     """`id` and `parent`. A quotation is taken apart only if that could outrank its message's word-for-word match."""
     passages = _passages(parsed)
-    written, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") == 1)
+    written, quoted = passages.where(F.col("level") == 0), passages.where(F.col("level") > 0)
     whole = written.union(quoted).select(*_PASSAGE, F.xxhash64("keys").alias("key"))
     matches = _nearest_writers(whole).select("id", _evidence(F.lit(True), verbatim=True).alias("evidence"))
     matches = staging.store(matches.groupBy("id").agg(F.max("evidence").alias("evidence")))
@@ -137,6 +138,7 @@ def _evidence(
 ) -> Column:
     """How well a `parent` fits a quotation: the greatest wins."""
     return F.struct(
+        (-F.col("level")).alias("nearness"),
         holds_all.alias("holds_all"),
         "in_context",
         F.lit(verbatim).alias("verbatim"),
