@@ -55,6 +55,28 @@ def test_held_out_credentials_are_found_by_their_format_alone(spark, labels_give
     assert len(learned) >= 38
 
 
+@pytest.mark.parametrize(
+    ("template", "labels_given"),
+    [("zzq_#########", False), ("zzq.########.########", False), ("zzq_##############==", False), ("zq!p$#####", True)],
+)
+def test_short_dotted_and_padded_credentials_are_found_whole(spark, template, labels_given):
+    draw = random.Random(2)
+    members = string.ascii_uppercase + string.digits
+    tokens = ["".join(draw.choice(members) if mark == "#" else mark for mark in template) for _ in range(340)]
+    held_out, labelled = tokens[:40], tokens[40:]
+    frames = ["see {} now", "see {}. Now", "use={}", "see.{}..."]
+    ordinary = ["src/main/resources/v2", "internationalization.", "www.example.org/page", "colour=lightgreen"]
+    texts = [frames[id_ % 4].format(token) for id_, token in enumerate(held_out)]
+    texts += [f"{prose(seed, 30)} {draw.choice(ordinary)}{seed}" for seed in range(1_000)]
+    credentials = from_rows(spark, [("service", token) for token in labelled], "kind string, value string")
+    if not labels_given:
+        texts += [f"my_token={token}" for token in labelled]
+
+    found = scan_secrets(documents(spark, enumerate(texts)), credentials if labels_given else None).collect()
+    learned = {(id_, span.start, span.end) for id_, spans in found for span in spans if span.kind == LEARNED}
+    assert learned == {(id_, 4, 4 + len(template)) for id_ in range(40)}
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     found = scan_secrets(documents(spark, [(None, "a" * 16)] * 2), keep=["doc_id", "spans", "a.b"]).collect()
     assert [tuple(row) for row in found] == [(None, "y", [("hex", 0, 16, None)])] * 2

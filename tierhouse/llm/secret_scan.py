@@ -9,9 +9,11 @@ own ordinary tokens do. Beyond their first four characters, secrets never leave
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +26,7 @@ from tierhouse.functions.names import column, columns
 from tierhouse.llm.automata import Automaton
 from tierhouse.llm.frames import ROW, unpacked
 from tierhouse.llm.tasks import Columns, per_row
-from tierhouse.sources.scratch import materialized
+from tierhouse.sources.scratch import materialized, staged
 
 # Each fixed kind: its pattern, whose last group or else whole match is the secret, and that one's least length.
 BASE_PATTERNS = {
@@ -33,7 +35,10 @@ BASE_PATTERNS = {
     "hex": (r"[0-9a-f]{16,}", 16),
 }
 LEARNED = "learned"
-_CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+
+# Runs of this many letters, digits and these signs are always candidates. The learned values widen both.
+_TOKEN_SIGNS = "+/_-"
+_TOKEN_CHARS = 16
 
 # The classes of a shape. Any other character stands for itself.
 _CLASSES = {"9": string.digits, "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "Z": string.ascii_uppercase}
@@ -47,7 +52,7 @@ _MIN_HEAD_SHARE = 0.02
 _MIN_EXAMPLES = 5
 _MAX_EXAMPLE_CHARS = 512
 
-_FOUND = "found array<struct<kind:string,start:int,end:int,head:string,shape:string>>"
+_FOUND = "found array<struct<kind:string,start:int,end:int,head:string,shape:string,covered:boolean>>"
 _SPANS = "spans array<struct<kind:string,start:int,end:int,bits:double>>"
 
 
@@ -55,12 +60,14 @@ _SPANS = "spans array<struct<kind:string,start:int,end:int,bits:double>>"
 class _Format:
     heads: frozenset[str]
     automaton: Automaton
+    shapes: frozenset[str]
 
     @classmethod
     def learn(cls, examples: Sequence[tuple[str, str]]) -> "_Format":
         least = max(_MIN_EXAMPLES, _MIN_HEAD_SHARE * len(examples))
         heads = frozenset(head for head, seen in Counter(head for head, _ in examples).items() if seen >= least)
-        return cls(heads, Automaton.learn(_symbols(head, shape, heads) for head, shape in examples))
+        automaton = Automaton.learn(_symbols(head, shape, heads) for head, shape in examples)
+        return cls(heads, automaton, frozenset(shape for _, shape in examples))
 
     def log_likelihood(self, head: str, shape: str) -> float:
         """Of the shape. A literal head also predicts which member of its class each character is."""
@@ -68,6 +75,42 @@ class _Format:
         return self.automaton.log_probability(_symbols(head, shape, self.heads)) + certainty
 
 
+@dataclass(frozen=True)
+class _Candidates:
+    """What the formats' values look like: their least length, further `signs`, and how many of those one holds."""
+
+    least: int
+    signs: str
+    most_signs: int
+    heads: frozenset[str]
+
+    @classmethod
+    def of(cls, formats: Sequence[_Format]) -> "_Candidates":
+        shapes = [shape for known in formats for shape in known.shapes if shape]
+        signs = set().union(*shapes) - {*_CLASSES, *_TOKEN_SIGNS}
+        return cls(
+            min([_TOKEN_CHARS, *map(len, shapes)]),
+            "".join(sorted(signs)),
+            max((sum(mark in signs for mark in shape) for shape in shapes), default=0),
+            frozenset().union(*(known.heads for known in formats)),
+        )
+
+    @property
+    def pattern(self) -> str:
+        return f"[A-Za-z0-9{re.escape(_TOKEN_SIGNS + self.signs)}]{{{self.least},}}"
+
+    def stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Each run, and its parts between signs: a sign may belong to a secret, or to the text around it."""
+        for run in re.finditer(self.pattern, text):
+            borders = [run.start() - 1, *(at for at in range(*run.span()) if text[at] in self.signs), run.end()]
+            parts = {
+                (before + 1, end)
+                for number, before in enumerate(borders)
+                for end in borders[number + 1 : number + 2 + self.most_signs]
+            }
+            yield from ((start, end) for start, end in sorted({run.span(), *parts}) if end - start >= self.least)
+
+
 def scan_secrets(
     docs: DataFrame,
     credentials: DataFrame | None = None,
@@ -80,8 +123,11 @@ def scan_secrets(
     """The `keep` columns of each row, and its `spans`: `kind`, `start`, `end` and `bits`, by start.
 
     Positions count code points from 0, and the end is exclusive. Matches of `BASE_PATTERNS` are always
-    reported. Any other run of 16 or more token characters is reported as `learned` if some format makes
-    it at least 2 ** `min_bits` times likelier than ordinary tokens do; `bits` is that exponent.
+    reported. Any other run of token characters is reported as `learned` if some format makes it at least
+    2 ** `min_bits` times likelier than ordinary tokens do; `bits` is that exponent. Token characters are
+    letters, digits, `+/_-` and whatever else the learned values hold. A run needs 16 of them, or as few as
+    the shortest learned value has. Where it holds such further signs, its parts between them are scored
+    too, and of overlapping ones the likeliest is reported.
 
     Formats are learned from `credentials` (`kind`, `value`; a few kinds) or else from the base matches,
     from up to `examples_per_kind` different values of at most 512 characters. A kind with fewer than
@@ -91,12 +137,16 @@ def scan_secrets(
     get their own result, an empty table stays empty, and a kept column called `spans` is replaced.
     """
     spark = docs.sparkSession
-    proposed = per_row(spark, _proposals, _FOUND, column(text))["found"]
+    if credentials is None:
+        with staged(docs.select(F.inline(per_row(spark, _proposals, _FOUND, column(text))["found"]))) as examples:
+            formats = _learn_formats(examples, examples_per_kind)
+    else:
+        formats = _learn_formats(_shaped(credentials), examples_per_kind)
+    candidates = _Candidates.of(formats)
+    proposed = per_row(spark, partial(_proposals, candidates=candidates), _FOUND, column(text))["found"]
     rows = materialized(docs.select(F.struct(columns(keep)).alias(ROW), proposed.alias("found")))
-    found = rows.select(F.inline("found"))
-    is_base = F.col("kind") != LEARNED
-    formats = _learn_formats(found.where(is_base) if credentials is None else _shaped(credentials), examples_per_kind)
-    ordinary = _class_transitions(found.where(~is_base))
+    unlabelled = rows.select(F.inline("found")).where((F.col("kind") == LEARNED) & ~F.col("covered"))
+    ordinary = _class_transitions(unlabelled, candidates.signs)
 
     def bits(token: dict) -> float:
         shape = token["shape"]
@@ -108,37 +158,52 @@ def scan_secrets(
             [{**token, "bits": bits(token) if token["kind"] == LEARNED else None} for token in tokens]
             for tokens in found_per_text.to_pylist()
         ]
-        return {
-            "spans": [[span for span in spans if span["bits"] is None or span["bits"] >= min_bits] for spans in scored]
-        }
+        return {"spans": [_reported(tokens, min_bits) for tokens in scored]}
 
     return unpacked(rows, spans=per_row(spark, accepted, _SPANS, F.col("found"))["spans"])
 
 
-def _proposals(texts: pa.Array) -> Columns:
-    """Base matches, and the candidates outside them. Arrow first rules out the texts that have none."""
+def _proposals(texts: pa.Array, candidates: _Candidates | None = None) -> Columns:
+    """Base matches, and any `candidates`, which may be `covered` by those."""
     found = [[] for _ in range(len(texts))]
-    for kind, (pattern, least) in {**BASE_PATTERNS, LEARNED: (_CANDIDATE, 16)}.items():
+    for kind, (pattern, least) in BASE_PATTERNS.items():
         compiled = re.compile(pattern, re.ASCII)
-        for index in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)).tolist():
-            text = texts[index].as_py()
+        for index, text in _matching(texts, pattern):
             matches = [match for match in compiled.finditer(text) if len(match[compiled.groups]) >= least]
-            if kind == LEARNED and found[index]:
-                matches = _outside(matches, found[index], len(text))
-            found[index] += [_token(kind, match, match[compiled.groups]) for match in matches]
+            found[index] += [_token(kind, *match.span(), match[compiled.groups]) for match in matches]
+    for index, text in _matching(texts, candidates.pattern) if candidates else ():
+        covered = np.zeros(len(text), bool)
+        for span in found[index]:
+            covered[span["start"] : span["end"]] = True
+        for start, end in candidates.stretches(text):
+            token = _token(LEARNED, start, end, text[start:end])
+            # A part may begin inside a secret, so its head is kept only if a format knows it already.
+            head = token["head"] if token["head"] in candidates.heads else None
+            found[index].append({**token, "head": head, "covered": bool(covered[start:end].all())})
     return {"found": [sorted(tokens, key=lambda token: token["start"]) for tokens in found]}
 
 
-def _outside(matches: list[re.Match], spans: list[dict], length: int) -> list[re.Match]:
-    covered = np.zeros(length, bool)
-    for span in spans:
-        covered[span["start"] : span["end"]] = True
-    return [match for match in matches if not covered[match.start() : match.end()].all()]
+def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
+    """Arrow rules out the texts that have no match, before any becomes a Python string."""
+    for index in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)).tolist():
+        yield index, texts[index].as_py()
 
 
-def _token(kind: str, match: re.Match, value: str) -> dict:
+def _token(kind: str, start: int, end: int, value: str) -> dict:
     shape = value.translate(_TO_SHAPE)
-    return {"kind": kind, "start": match.start(), "end": match.end(), "head": value[:_HEAD], "shape": shape}
+    return {"kind": kind, "start": start, "end": end, "head": value[:_HEAD], "shape": shape, "covered": False}
+
+
+def _reported(tokens: list[dict], min_bits: float) -> list[dict]:
+    """Base matches, and the likeliest of overlapping candidates unless a base match covers it already."""
+    likely = [token for token in tokens if token["kind"] == LEARNED and token["bits"] >= min_bits]
+    chosen: list[dict] = []
+    for token in sorted(likely, key=lambda token: -token["bits"]):
+        place = bisect_left(chosen, token["end"], key=lambda other: other["start"])
+        if not place or chosen[place - 1]["end"] <= token["start"]:
+            chosen.insert(place, token)
+    base = [token for token in tokens if token["kind"] != LEARNED]
+    return sorted([*base, *(token for token in chosen if not token["covered"])], key=lambda token: token["start"])
 
 
 def _symbols(head: str, shape: str, heads: frozenset[str]) -> Sequence[str]:
@@ -166,9 +231,9 @@ def _learn_formats(examples: DataFrame, per_kind: int) -> list[_Format]:
     return [_Format.learn(sample) for sample in samples if len(sample) >= _MIN_EXAMPLES]
 
 
-def _class_transitions(candidates: DataFrame) -> Mapping[tuple[str, str], float]:
+def _class_transitions(candidates: DataFrame, signs: str) -> Mapping[tuple[str, str], float]:
     """The log2 probability of each class after each other one, over all candidates, with add-one smoothing."""
-    marks = [_EDGE, *_CLASSES, *"+/_-"]
+    marks = dict.fromkeys([_EDGE, *_CLASSES, *_TOKEN_SIGNS, *signs])
     framed = F.concat(F.lit(_EDGE), "shape", F.lit(_EDGE))
     pairs = candidates.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
     seen = Counter(dict(pairs.groupBy("pair").count().collect()))
