@@ -1,10 +1,16 @@
 """Made-up texts, and plain one-document-at-a-time statements of what the operators must find."""
 
+import hashlib
+import math
 import random
 import re
+import zlib
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 from tierhouse.sources.raw import from_rows
 
 DOCUMENT = "doc_id bigint, text string"
@@ -125,3 +131,63 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= least
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def sha256(data: str | bytes) -> str:
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
+
+
+def runs_by_every_shift(words: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """(start, length, smallest period) of each run, from comparing the words with themselves at every distance."""
+    numbers: dict = {}
+    symbols, periods = np.array([numbers.setdefault(word, len(numbers)) for word in words]), {}
+    for period in range(1, len(words) // min_repeats + 1):
+        for match in re.finditer(b"\1\1*", (symbols[:-period] == symbols[period:]).tobytes()):
+            if len(match[0]) + period >= max(min_words, min_repeats * period):
+                periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def without_loops(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def run_report(words: list[str]) -> tuple:
+    runs = runs_by_every_shift(words)
+    top = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    described = (*top, 1000 * top[1] // top[2]) if top else (None,) * 4
+    return len(runs), *described, sha256(listed), sha256(without_loops(words, runs))
+
+
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def ngram_buckets(text: str | None, max_words: int = 3, buckets: int = 10_000) -> list[int]:
+    words = plain_words(text)
+    spans = [(start, start + n) for n in range(1, max_words + 1) for start in range(len(words) - n + 1)]
+    return [zlib.crc32(" ".join(words[start:end]).encode()) % buckets for start, end in spans]
+
+
+def importance_draw(rows: list[tuple], target: list, percent: int, min_words: int, seed: int) -> list[tuple]:
+    """(id, features, weight, score, rank, words) of each row of (id, text)."""
+    features = [ngram_buckets(text) for _, text in rows]
+    seen = Counter(bucket for buckets in features for bucket in buckets)
+    wanted = Counter(bucket for text in target for bucket in ngram_buckets(text))
+    all_seen, all_wanted = seen.total() + 10_000, wanted.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * all_seen / ((seen[b] + 1) * all_wanted))) for b in seen}
+
+    def scored(id_: int | None, buckets: list[int]) -> tuple:
+        uniform = (int(sha256(f"{seed}" if id_ is None else f"{seed}:{id_}")[:8], 16) + 0.5) / 2**32
+        weight = sum(gains[bucket] for bucket in buckets)
+        return id_, len(buckets), weight, weight + math.floor(-1000 * math.log(-math.log(uniform)))
+
+    results = [scored(id_, buckets) for (id_, _), buckets in zip(rows, features)]
+    words = [len(plain_words(text)) for _, text in rows]
+    order = [place for place, count in enumerate(words) if count >= min_words]
+    order.sort(key=lambda place: (-results[place][3], rows[place][0] is None, rows[place][0]))
+    ranks = {place: rank for rank, place in enumerate(order[: percent * len(order) // 100], 1)}
+    return [(*result, ranks.get(place), words[place]) for place, result in enumerate(results)]

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, each a function of `(spark, data_dir)`.
 
-They read the tables `documents`, `labels` and `embeddings`. Where an operator returns texts or token ids,
-its query reports counts and checksums of them, which are cheap to store and to compare between runs.
+They read the tables `documents`, `labels`, `benchmark` and `embeddings`. Where an operator returns texts or
+token ids, its query reports counts and checksums of them, which are cheap to store and to compare between runs.
 """
 
 import os
@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.llm import mixing, packing, personal_data, quality, secret_scan
+from tierhouse.llm import importance, mixing, packing, personal_data, quality, secret_scan, sentence_pieces
+from tierhouse.llm.frames import quotient
 from tierhouse.llm.near_duplicates import near_duplicate_classes
 from tierhouse.llm.neighbours import nearest_neighbours
+from tierhouse.llm.periodic_runs import find_periodic_runs, most_repeated
 from tierhouse.llm.repeats import remove_repeats
 from tierhouse.llm.sharding import assign_shards
 from tierhouse.sources.raw import read_raw
@@ -22,15 +24,16 @@ NEIGHBOURS = 20
 QUERY_EVERY = 20
 SHARDS = 24
 SOURCE_WEIGHTS = (1, 2, 3)
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+DRAWN_SHARE, DRAWN_MIN_WORDS, DRAW_SEED = 0.05, 20, 42
 
 # Bytes that a stored record takes besides its text.
 _RECORD_OVERHEAD = 8
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The production tokenizer, in `folder` or else where the variable `TOKENIZER_DIR` says."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A production tokenizer, in `folder` or else where the variable `TOKENIZER_DIR` says."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +107,39 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(documents, model).drop("text")
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: how many loops of words it has, the most repeated one, and checksums of all and of the rest."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated(F.col("runs")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        quotient(1000 * F.col("top.length"), F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles `benchmark`, and its rank if it is among the 5% that are drawn for that."""
+    documents = _documents(spark, data_dir)
+    model = importance.fit_importance_model(documents, read_raw(spark, data_dir, "benchmark"))
+    drawn = importance.resample_by_importance(documents, model, DRAWN_SHARE, min_words=DRAWN_MIN_WORDS, seed=DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def document_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, and checksums of those and of the text that they decode to."""
+    model = sentence_pieces.PieceModel.load(tokenizer_file(tokenizer_dir, PIECE_MODEL))
+    return sentence_pieces.round_trip(_documents(spark, data_dir), model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "documents").select("doc_id", "text")
 
