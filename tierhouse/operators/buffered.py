@@ -4,13 +4,16 @@ A batch's winning rows are appended to a second table, so its cost follows its o
 the first table as those changes leave it. Now and then they are folded in with one rewrite.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from tierhouse.functions.names import quoted
 from tierhouse.operators.changes import latest_per_key
+from tierhouse.operators.compaction import compact_if_due
 from tierhouse.operators.conform import align_to
+from tierhouse.operators.joins import SPLITTABLE_HINT
 from tierhouse.operators.merge import upsert, upserted_rows
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import estimated_bytes
@@ -33,38 +36,49 @@ class BufferedTable:
         self.keys, self.order = keys, order
         self._view_has_changes: bool | None = None
 
+    @classmethod
+    def named(cls, layer: Callable[[str], Table], name: str, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """The view `name` in a layer such as `lake.silver`, over `<name>_base` and `<name>_changes`."""
+        return cls(layer(f"{name}_base"), layer(f"{name}_changes"), layer(name).name, keys, order)
+
     def progress(self) -> Progress:
         return self.changes.progress() or self.base.progress()
 
     def read(self) -> DataFrame:
         """The rows with all changes so far. SQL gets the same from `view`."""
         stored = self.base.read()
-        self._define_view(stored)
+        self._define_view()
         if not self._is_waiting():
             return stored
         return upserted_rows(stored, self._winners(), self.keys, newer_by=self._newer_by(stored), unique_source=True)
 
+    def versions(self) -> DataFrame:
+        """Every stored row, the superseded ones too. It takes no join, so filters reach the Parquet reader."""
+        stored = self.base.snapshot()
+        return stored.union(align_to(self.changes.snapshot(), stored.schema)) if self.changes.exists() else stored
+
     def expose(self, name: str, selected: Sequence[str], condition: str) -> None:
         """Give SQL users the `selected` expressions of the rows that meet `condition`, as a view beside `view`."""
-        self._define_view(self.base.snapshot())
+        self._define_view()
         query = f"SELECT {', '.join(selected)} FROM {self.view} WHERE {condition}"
         self.base.spark.sql(f"CREATE OR REPLACE VIEW {self.view.rpartition('.')[0]}.{quoted(name)} AS {query}")
 
     def upsert(self, winners: DataFrame, progress: Progress | None = None) -> None:
-        """Take in one row per key, none with a null key, wholly or not at all."""
-        stored = self.base.snapshot()
-        if not self._is_waiting() and stored.isEmpty():
+        """Take in one row per key, none with a null key, wholly or not at all. The first rows become the base."""
+        if not self.base.exists():
+            self.base.replace(winners, progress)
+        elif not self._is_waiting() and (stored := self.base.snapshot()).isEmpty():
             self.base.replace(align_to(winners, stored.schema), progress)
         elif self.changes.exists():
-            self.changes.append(winners, progress)
+            compact_if_due(self.changes.append(winners, progress), self.keys)
         else:
             self.changes.replace(winners, progress)
-        self._define_view(stored)
+        self._define_view()
 
     def upsert_batches(self, winners: DataFrame, batch_column: str, progress: Mapping[int, Progress]) -> None:
         """Take in one row per batch and key, each batch wholly or not at all; see `Table.append_batches`."""
         self.changes.create_if_missing(lambda: from_rows(self.base.spark, [], winners.schema))
-        self._define_view(self.base.snapshot())
+        self._define_view()
         self.changes.append_batches(winners, batch_column, progress)
 
     def fold(self) -> Table:
@@ -78,8 +92,9 @@ class BufferedTable:
         return self.base
 
     def fold_if_due(self) -> None:
-        waiting = estimated_bytes(self.changes.snapshot()) if self.changes.exists() else 0
-        if waiting >= FOLD_SHARE * estimated_bytes(self.base.snapshot()):
+        if not self.changes.exists():
+            return
+        if estimated_bytes(self.changes.snapshot()) >= FOLD_SHARE * estimated_bytes(self.base.snapshot()):
             self.fold()
 
     def _is_waiting(self) -> bool:
@@ -91,7 +106,7 @@ class BufferedTable:
     def _newer_by(self, stored: DataFrame) -> Sequence[str]:
         return self.order if set(self.order) <= set(stored.columns) else ()
 
-    def _define_view(self, stored: DataFrame) -> None:
+    def _define_view(self) -> None:
         """The view names its two tables, so it follows their writes without being defined again."""
         has_changes = self.changes.exists()
         if self._view_has_changes == has_changes:
@@ -100,7 +115,7 @@ class BufferedTable:
         def listed(names: Sequence[str], table: str) -> str:
             return ", ".join(f"{table}.{quoted(name)}" for name in names)
 
-        self.base.read()
+        stored = self.base.read()
         query = f"SELECT * FROM {self.base.name}"
         if has_changes:
             self.changes.read()
@@ -113,7 +128,7 @@ class BufferedTable:
             )
             query = f"""
                 WITH winners AS (
-                  SELECT winner.* FROM (
+                  SELECT {SPLITTABLE_HINT} winner.* FROM (
                     SELECT max_by(struct(change.*), struct({listed(self.order, "change")})) AS winner
                     FROM {self.changes.name} AS change GROUP BY {listed(self.keys, "change")}))
                 SELECT {merged} FROM {self.base.name} AS old LEFT JOIN winners AS new ON {same_key}

@@ -27,6 +27,9 @@ SALTS_PER_PARTITION = 4
 _SALT = "_salt"
 _MAX_PARTITIONS = 2**31 - 1
 
+# What `splittable` does, for a query in SQL.
+SPLITTABLE_HINT = f"/*+ COALESCE({_MAX_PARTITIONS}) */"
+
 
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = False

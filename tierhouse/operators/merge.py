@@ -14,13 +14,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.errors import MergeConflictError
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.conform import align_to
 from tierhouse.operators.joins import distinct_keys, equi_join, keep_unknown, lookup_join
+from tierhouse.operators.pruning import in_ranges_of
 from tierhouse.sources.scratch import Staging, fits_broadcast, measured
 from tierhouse.sources.tables import Progress, Table
 
@@ -56,12 +57,12 @@ def insert_missing(
 
     Only the table's key columns are read and only the new rows are written. `growing_key` names a
     key column that mostly rises with time, such as a log number: the search is then limited to the
-    source's range of it, which lets Parquet skip older files. `progress` is recorded with the rows.
+    source's ranges of it, which lets Parquet skip older files. `progress` is recorded with the rows.
     """
     stored = target.snapshot()
     source = align_to(source, stored.schema)
     if growing_key:
-        stored = stored.where(_within_range(source, growing_key))
+        stored = in_ranges_of(stored, source, growing_key)
 
     written = Observation()
     with Staging(target.spark) as staging:
@@ -186,12 +187,6 @@ def _row_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(columns(keys)).agg(F.count("*").alias(name))
 
 
-def _within_range(source: DataFrame, name: str) -> Column:
-    key = column(name)
-    lowest, highest = source.agg(F.min(key), F.max(key)).first()
-    return key.between(F.lit(lowest), F.lit(highest)) | key.isNull()
-
-
 def _reported(target: Table, stats: MergeStats) -> MergeStats:
     logger.info("merged into %s: %d rows updated, %d inserted", target.name, stats.updated, stats.inserted)
     return stats

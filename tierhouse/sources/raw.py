@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def raw_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with the columns that its files really have.
 
     Batch reads declare no schema, because Parquet would fill a missing column with nulls where a
     job ought to fail.
     """
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(raw_path(data_dir, name))
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -5,6 +5,7 @@ query reads. So each write here goes to a folder of its own, which counts once a
 
     <table folder>/00000002_<token>/_PUBLISHED_0               a version
         _added/<token>/batch_folder=8/_PUBLISHED_1             rows appended to it, first of all appends
+        _merged/00000001_<token>/_PUBLISHED_0                  all its appends rewritten: a version within the version
 
 Nothing is renamed and nothing published is deleted. A write may leave a note of its progress beside its
 rows, which the same marker publishes. The folders alone say what a table holds: a new session finds it
@@ -28,23 +29,34 @@ from tierhouse.sources.batches import batch_folders, batch_writer
 from tierhouse.sources.folders import Folder
 from tierhouse.sources.scratch import new_token
 
-# The batches that a table has taken in, each with the number or the checksum of its rows in the source.
-Progress = Mapping[int, int]
+# The batches that a table has taken in, each with the checksum of its rows, and any figures that a job notes by name.
+Progress = Mapping[int | str, int]
 
-_PUBLISHED, _PROGRESS, _ADDED = "_PUBLISHED_", "_PROGRESS", "_added"
+_PUBLISHED, _PROGRESS, _ADDED, _MERGED = "_PUBLISHED_", "_PROGRESS", "_added", "_merged"
+_VERSIONS = "[0-9]*_*"
 
 # Spark sizes its tasks by bytes, and repeated rows take almost none. Starting a new file after this
 # many rows keeps rewrite after rewrite from packing a mass of copies into one task.
-_ROWS_PER_FILE = 10_000_000
+ROWS_PER_FILE = 10_000_000
+
+
+def batches_in(progress: Progress) -> dict[int, int]:
+    """A progress without its named figures."""
+    return {batch: checksum for batch, checksum in progress.items() if isinstance(batch, int)}
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """A version's folder name, and the paths within it of the appends, oldest first."""
+    """A version's folder name, and the paths within it of the rewritten appends and of the later ones, oldest first."""
 
     version: str
+    merged: tuple[str, ...] = ()
     appends: tuple[str, ...] = ()
 
+    @property
+    def additions(self) -> tuple[str, ...]:
+        return *self.merged, *self.appends
+
 
 class Table:
     """A name in the catalog and the folder that holds its versions. Get one from a `Lakehouse`."""
@@ -75,7 +87,16 @@ class Table:
         return self._progress(contents) if contents else {}
 
     def last_batch(self) -> int | None:
-        return max(self.progress(), default=None)
+        return max(batches_in(self.progress()), default=None)
+
+    def loose_appends(self) -> int:
+        """How many appends there have been since the last rewrite. Each is a folder that readers must list."""
+        return len(self._existing_contents().appends)
+
+    def settled_parts(self) -> list[DataFrame]:
+        """The rows from before those appends, folder by folder, oldest first."""
+        contents = self._existing_contents()
+        return [self._read(contents, [folder]) for folder in self._folders(contents)[: 1 + len(contents.merged)]]
 
     def create_if_missing(self, first_rows: Callable[[], DataFrame]) -> Table:
         """Store `first_rows()`. If the table exists, it stays as it is and they are not even looked up."""
@@ -85,12 +106,25 @@ class Table:
         """Create the table or replace its rows and columns. `rows` may read this very table."""
         return self._write_version(rows, self._contents(), progress or {})
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None) -> Table:
-        """Replace the rows by `change(current rows)`, keeping the columns and, unless given, the progress."""
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], progress: Progress | None = None, keep: int = 0
+    ) -> Table:
+        """Replace the rows by `change(current rows)`, keeping the columns and, unless given, the progress.
+
+        The first `keep` of the `settled_parts` stay as they are, and `change` does not see them.
+        """
         before = self._existing_contents()
-        rows = change(self._rows(before))
+        if not 0 <= keep <= len(before.merged) + bool(before.appends):
+            raise TableError(f"{self.name} has nothing to rewrite after {keep} settled parts")
+        folders, progress = self._folders(before), progress or self._progress(before)
+        rows = change(self._read(before, folders[keep:]))
         self._require_same_columns(rows, before)
-        return self._write_version(rows, before, progress or self._progress(before))
+        if not keep:
+            return self._write_version(rows, before, progress)
+        parent = folders[keep - 1] / _MERGED
+        _publish(self._write_files(rows.write, parent / _next_version(_latest_version(parent)), before), 0, progress)
+        self._register(self._existing_contents())
+        return self
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Table:
         """Add `rows` without touching the stored files."""
@@ -98,7 +132,7 @@ class Table:
         self._require_same_columns(rows, before)
         folder = self._write_files(rows.write, self._new_addition(before) / "rows", before)
         _publish(folder, len(before.appends) + 1, progress or self._progress(before))
-        self._update_catalog(self._existing_contents())
+        self._register(self._existing_contents())
         return self
 
     def append_batches(self, rows: DataFrame, batch_column: str, progress: Mapping[int, Progress]) -> Table:
@@ -118,17 +152,16 @@ class Table:
         return self
 
     def superseded_folders(self, min_age: timedelta) -> list[str]:
-        """The versions, and the leftovers of dead writers, that a version at least `min_age` old replaced."""
-        names = sorted(self.folder.matches("[0-9]*_*"))
-        for index in reversed(range(len(names))):
-            marker = self.folder / names[index] / f"{_PUBLISHED}0"
-            if marker.exists() and time.time() - marker.modified_at() >= min_age.total_seconds():
-                return [(self.folder / name).path for name in names[:index]]
-        return []
+        """The versions and appends, and the leftovers of dead writers, that a write at least `min_age` old replaced."""
+        found, parent, appended = [], self.folder, None
+        while version := _latest_version(parent, min_age):
+            found += [parent / name for name in sorted(parent.matches(_VERSIONS)) if name < version]
+            found += [appended] if appended and appended.exists() else []
+            parent, appended = parent / version / _MERGED, parent / version / _ADDED
+        return [folder.path for folder in found]
 
     def _write_version(self, rows: DataFrame, before: _Contents | None, progress: Progress) -> Table:
-        number = int(before.version.partition("_")[0]) + 1 if before else 1
-        version = f"{number:08d}_{new_token()}"
+        version = _next_version(before and before.version)
         _publish(self._write_files(rows.write, self.folder / version, before), 0, progress)
         self._schemas = {version: rows.schema}
         self._register(_Contents(version))
@@ -136,13 +169,13 @@ class Table:
 
     def _new_addition(self, contents: _Contents) -> Folder:
         """Under a name that Spark's readers skip, so that it does not show as part of the version."""
-        return self.folder / contents.version / _ADDED / new_token()
+        return self._folders(contents)[len(contents.merged)] / _ADDED / new_token()
 
     def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
         if self._in_catalog is None:
             self._catalog_entry()
         try:
-            writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(new_folder.path)
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(new_folder.path)
             if self._contents() != before:
                 raise TableError(f"{self.name} was changed by another writer; nothing was stored")
         except Exception:
@@ -151,12 +184,15 @@ class Table:
         return new_folder
 
     def _contents(self) -> _Contents | None:
-        for version in self.folder.matches("[0-9]*_*"):
-            if (self.folder / version / f"{_PUBLISHED}0").exists():
-                markers = (self.folder / version).matches(f"{_ADDED}/*/*/{_PUBLISHED}*")
-                appends = sorted((marker.split(f"/{_PUBLISHED}") for marker in markers), key=lambda pair: int(pair[1]))
-                return _Contents(version, tuple(path for path, _ in appends))
-        return None
+        if (version := _latest_version(self.folder)) is None:
+            return None
+        merged, innermost = [], ""
+        while name := _latest_version(self.folder / version / f"{innermost}{_MERGED}"):
+            merged.append(f"{innermost}{_MERGED}/{name}")
+            innermost = f"{merged[-1]}/"
+        markers = (self.folder / version).matches(f"{innermost}{_ADDED}/*/*/{_PUBLISHED}*")
+        appends = sorted((marker.split(f"/{_PUBLISHED}") for marker in markers), key=lambda pair: int(pair[1]))
+        return _Contents(version, tuple(merged), tuple(path for path, _ in appends))
 
     def _existing_contents(self) -> _Contents:
         contents = self._contents()
@@ -166,11 +202,14 @@ class Table:
 
     def _folders(self, contents: _Contents) -> list[Folder]:
         version = self.folder / contents.version
-        return [version, *(version / path for path in contents.appends)]
+        return [version, *(version / path for path in contents.additions)]
 
     def _rows(self, contents: _Contents) -> DataFrame:
+        return self._read(contents, self._folders(contents))
+
+    def _read(self, contents: _Contents, folders: list[Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(contents)).option("recursiveFileLookup", "true")
-        return reader.parquet(*(folder.path for folder in self._folders(contents)))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _progress(self, contents: _Contents) -> Progress:
         note = self._folders(contents)[-1] / _PROGRESS
@@ -187,7 +226,7 @@ class Table:
         if contents == self._in_catalog:
             return
         entry = self._catalog_entry()
-        if entry and not contents.appends and entry.get("location", "").endswith(f"/{contents.version}"):
+        if entry and not contents.additions and entry.get("location", "").endswith(f"/{contents.version}"):
             self.spark.catalog.refreshTable(self.name)
             self._in_catalog = contents
         elif contents == self._contents():
@@ -208,10 +247,10 @@ class Table:
         sql, catalog, schema = self.spark.sql, self.spark.catalog, self._schema(contents)
         kind = catalog.getTable(self.name).tableType if catalog.tableExists(self.name) else None
         location = (self.folder / contents.version).path
-        if contents.appends:
+        if contents.additions:
             if kind == "EXTERNAL":
                 sql(f"DROP TABLE {self.name}")
-            files = ",".join(f"{path}/*.parquet" for path in contents.appends)
+            files = ",".join(f"{path}/*.parquet" for path in contents.additions)
             rows = f"SELECT * FROM parquet.{quoted(f'{location}/{{*.parquet,{files}}}')}"
             sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT :place AS {rows}", {"place": self.folder.path})
         elif kind == "EXTERNAL" and _columns(self.spark.table(self.name).schema) == _columns(schema):
@@ -229,9 +268,21 @@ class Table:
             raise SchemaError(f"{self.name} has columns {stored}, but the rows have {given}")
 
 
+def _latest_version(parent: Folder, min_age: timedelta | None = None) -> str | None:
+    for name in parent.matches(_VERSIONS):
+        marker = parent / name / f"{_PUBLISHED}0"
+        if marker.exists() and (min_age is None or time.time() - marker.modified_at() >= min_age.total_seconds()):
+            return name
+    return None
+
+
+def _next_version(latest: str | None) -> str:
+    return f"{int(latest.partition('_')[0]) + 1 if latest else 1:08d}_{new_token()}"
+
+
 def _publish(folder: Folder, number: int, progress: Progress) -> None:
     if progress:
-        folder.create_file(_PROGRESS, json.dumps(sorted(progress.items())).encode())
+        folder.create_file(_PROGRESS, json.dumps(list(progress.items())).encode())
     folder.create_file(f"{_PUBLISHED}{number}")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierhouse.operators.compaction import compact_if_due
 from tierhouse.operators.joins import distinct_keys
 from tierhouse.operators.merge import insert_missing
 from tierhouse.operators.ratios import with_ratio
@@ -40,7 +41,7 @@ def stream_clients_per_franchise(
     Silver `seen_clients` remembers each id with its group and the load that first brought it. Only
     those first sightings are added to silver `client_counts`, so history is never counted again.
     The memory is a table and not Spark's deduplication state, which would send every copy of a
-    much repeated row to one task.
+    much repeated row to one task. The stream compacts that table as it goes.
     """
     lake = lake or Lakehouse.scratch(spark)
     seen, counts = lake.silver("seen_clients"), lake.silver("client_counts")
@@ -55,6 +56,7 @@ def stream_clients_per_franchise(
         _remember(seen, clients)
         _count_first_sightings(counts, seen)
         gold.replace(kpi(counts.snapshot()))
+        compact_if_due(seen, ["id_client", *_GROUP])
 
     gold.create_if_missing(lambda: kpi(from_rows(spark, [], "continent string, country string, nb_clients bigint")))
     clients = layers.as_clients(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
+from tierhouse.operators.compaction import compact_if_due
 from tierhouse.operators.merge import insert_missing
 from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY
 from tierhouse.sources.lakehouse import Lakehouse
@@ -20,7 +21,10 @@ from tierhouse.streaming.runner import IN_STEPS, Pace, for_each_batch, read_raw_
 def stream_feed_insert_only(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pace: Pace = IN_STEPS
 ) -> DataFrame:
-    """Land the change feed in bronze `client_feed`, keeping each change once however late its copy comes."""
+    """Land the change feed in bronze `client_feed`, keeping each change once however late its copy comes.
+
+    The stream compacts its own appends, so it can run for good without slowing down or needing a second writer.
+    """
     lake = lake or Lakehouse.scratch(spark)
     feed = read_raw_stream(spark, data_dir, FEED, pace)
     landed = lake.bronze(FEED).create_if_missing(lambda: from_rows(spark, [], feed.schema))
@@ -28,6 +32,7 @@ def stream_feed_insert_only(
     def add_unseen(changes: DataFrame) -> None:
         with staged(changes.dropDuplicates(["change_id"])) as rows:
             insert_missing(landed, rows, ["change_id"], growing_key="change_id")
+        compact_if_due(landed, ["change_id"])
 
     for_each_batch(feed, add_unseen, lake.stream_checkpoint(FEED), pace)
     return landed.read()
@@ -46,11 +51,8 @@ def stream_clients_upsert(
     feed = read_raw_stream(spark, data_dir, FEED, pace)
     changes = feed.where(F.isnotnull("client_id")).select(*KEY, *DETAILS, *CHANGE_ORDER)
     no_change_yet = {name: F.lit(None).cast(feed.schema[name].dataType) for name in CHANGE_ORDER}
-    base = lake.silver("live_clients_base")
-    base.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
-    clients = BufferedTable(
-        base, lake.silver("live_clients_changes"), base.name.removesuffix("_base"), KEY, CHANGE_ORDER
-    )
+    clients = BufferedTable.named(lake.silver, "live_clients", KEY, CHANGE_ORDER)
+    clients.base.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
 
     def apply_newer(arrived: DataFrame) -> None:
         clients.fold_if_due()
