@@ -69,6 +69,10 @@ def reopen(spark: SparkSession, root: Path) -> Lakehouse:
     return Lakehouse(spark, str(root), namespace=f"test_{new_token()}")
 
 
+def silver_view(lake: Lakehouse, name: str) -> DataFrame:
+    return lake.spark.table(lake.silver(name).name)
+
+
 def for_all(names: Iterable[str], run: Callable[[str], T]) -> dict[str, Future[T]]:
     """Call `run` for several names at a time. Small Spark jobs mostly wait, so this is much faster."""
     with ThreadPoolExecutor(6) as pool:

@@ -1,18 +1,18 @@
 """The weekly sales load and the client history, fed piece by piece and stopped midway. All rows are made up."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import MONDAY, add_file, awkward_tables, write_tables
-from tests.support import Stop, assert_matches_sql, bag, settings, stop_after
+from tests.made_up import MONDAY, add_file, awkward_tables, change, sale, write_tables
+from tests.support import Stop, assert_matches_sql, bag, settings, silver_view, stop_after
 from tierhouse.jobs import plain_sql
 from tierhouse.operators.arrivals import batch_checksums, land_new_rows
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.history import timeline_updates
 from tierhouse.plans.clients.history import clients_history_merge
-from tierhouse.plans.sales.weekly import sales_medallion_load
+from tierhouse.plans.sales.weekly import WEEKLY_TOTALS, sales_medallion_load
 from tierhouse.sources.tables import Table
 
 PLACES = [{"city": "Port", "continent": "AF"}, {"city": "Hill", "continent": "EU"}]
@@ -20,20 +20,6 @@ PLACES = [{"city": "Port", "continent": "AF"}, {"city": "Hill", "continent": "EU
 SEVERAL_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def sale(sale_id: int, batch_no: int, amount: int | None, day: int | None = 0, city: str = "Port") -> dict:
-    sold_at = None if day is None else MONDAY + timedelta(days=day)
-    return dict(sale_id=sale_id, city=city, continent="AF", amount=amount, sold_at=sold_at, batch_no=batch_no)
-
-
-def change(change_id: int, hour: int, name: str | None, batch_no: int = 1, client_id: int = 1) -> dict:
-    changed_at = MONDAY + timedelta(hours=hour)
-    return dict(change_id=change_id, client_id=client_id, name=name, changed_at=changed_at, batch_no=batch_no)
-
-
-def silver_view(lake, name: str):
-    return lake.spark.table(lake.silver(name).name)
-
-
 def test_corrections_move_sales_between_weeks_and_into_quarantine(spark, tmp_path, lake):
     first = [sale(1, 1, 10), sale(1, 1, 10), sale(2, 1, 20, day=6), sale(3, 1, None, day=7), sale(4, 3, 5, day=None)]
     data_dir = write_tables(tmp_path, {"city_sales": first, "geo_lookup": PLACES * 2})
@@ -65,7 +51,7 @@ def test_sales_load_resumes_between_layers(spark, tmp_path, open_lake, writes):
     add_file(tmp_path / "raw", "city_sales", sales[400:] + [sale(7, 1, 5, city="Quorvane")])
     with stop_after(Table, "_write_files", calls=writes), pytest.raises(Stop):
         sales_medallion_load(spark, data_dir, open_lake())
-    assert bag(open_lake().gold("weekly_city_sales").read()) == before
+    assert bag(WEEKLY_TOTALS.shown(open_lake().gold("weekly_city_sales").read())) == before
 
     lake = open_lake()
     assert_matches_sql(sales_medallion_load(spark, data_dir, lake), plain_sql(sales_medallion_load), data_dir)

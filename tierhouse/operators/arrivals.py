@@ -3,20 +3,67 @@
 A table records a checksum of each batch in the same step as its rows. A batch is pending while its
 checksum differs from the recorded one, so a late batch, late rows of an old batch and rows that took the
 place of others are all noticed. Batches that were taken in may be removed from the source.
+
+If the source is given as a path, two figures on its files are recorded as well. While the files of that time
+keep their names, sizes and modification times, only the batches that newer files touch are read.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.conform import align_to
 from tierhouse.sources.scratch import staged
-from tierhouse.sources.tables import Progress, Table
+from tierhouse.sources.tables import Progress, Table, batches_in
+
+# Any rows, or the path of Parquet files.
+Source = DataFrame | str
+
+_NEWEST_FILE, _FILES = "newest_file", "files"
+
+
+class Backlog:
+    """The `rows` of a source, held against the progress that a table has `recorded`.
+
+    `pending` lists the batches to take in, in order. Of those, the `late` ones are not above all that were
+    `applied`, and the `revised` ones were applied themselves, with other rows.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, batch_column: str, recorded: Progress):
+        self.batch_column, self.recorded, self.applied = batch_column, recorded, batches_in(recorded)
+        self.rows, unseen, self._files = source, source, {}
+        if isinstance(source, str):
+            # Listed before they are read, so a file that arrives in between is looked at again next time.
+            self._files, only_gained_files = _compared_listing(spark, source, recorded)
+            self.rows = spark.read.parquet(source)
+            unseen = self._touched_after(recorded[_NEWEST_FILE]) if only_gained_files else self.rows
+        self.offered = batch_checksums(unseen, batch_column)
+        self.pending = pending_batches(self.offered, recorded)
+        self.late = [batch for batch in self.pending if self.applied and batch <= max(self.applied)]
+        self.revised = [batch for batch in self.pending if batch in self.applied]
+
+    def of(self, batches: Collection[int]) -> DataFrame:
+        return of_batches(self.rows, self.batch_column, batches)
+
+    def after_all(self) -> Progress:
+        """What to record once all pending batches are in."""
+        return {**self.recorded, **self.offered, **self._files}
 
-# Lower than any batch number: under this key, a job may record one number of its own with its progress.
-OWN_NOTE = -(2**63)
+    def step_by_step(self) -> dict[int, Progress]:
+        """Each pending batch with what to record after it. The files count as seen only with the last."""
+        steps, progress = {}, self.recorded
+        for batch in self.pending:
+            progress = {**progress, batch: self.offered[batch]}
+            steps[batch] = self.after_all() if batch == self.pending[-1] else progress
+        return steps
+
+    def _touched_after(self, millis: int) -> DataFrame:
+        batch = column(self.batch_column)
+        is_newer = self.rows.metadataColumn("_metadata")["file_modification_time"] > F.timestamp_millis(F.lit(millis))
+        touched = [number for (number,) in self.rows.where(is_newer).select(batch).distinct().collect()]
+        return self.rows if None in touched else self.of(touched)
 
 
 def batch_checksums(rows: DataFrame, batch_column: str) -> dict[int, int]:
@@ -35,35 +82,59 @@ def batch_checksums(rows: DataFrame, batch_column: str) -> dict[int, int]:
     return checksums
 
 
+def rows_checksum(rows: DataFrame) -> int:
+    """The checksum of all rows as one batch."""
+    return batch_checksums(rows.withColumn("_batch", F.lit(0)), "_batch").get(0, 0)
+
+
+def files_checksum(spark: SparkSession, *paths: str) -> int:
+    """A figure that changes when a file under the paths is added, removed or written again. No file is opened."""
+    return _listing(spark, *paths).agg(F.bit_xor("entry")).first()[0] or 0
+
+
 def pending_batches(offered: Progress, recorded: Progress) -> list[int]:
-    return sorted(batch for batch, checksum in offered.items() if checksum != recorded.get(batch))
+    return sorted(batch for batch, checksum in batches_in(offered).items() if checksum != recorded.get(batch))
 
 
 def of_batches(rows: DataFrame, batch_column: str, batches: Collection[int]) -> DataFrame:
     return rows.where(column(batch_column).isin(list(batches)))
 
 
-def land_new_rows(landed: Table, source: DataFrame, batch_column: str) -> Table:
+def land_new_rows(landed: Table, source: Source, batch_column: str) -> Table:
     """Append, unchanged and in one step, the source's rows that the table does not hold yet.
 
     A new batch is copied as it is. Only a known batch that differs is compared with its stored rows, and
-    a repeated row is then added as often as it has gained copies. The table's progress is always the
-    `batch_checksums` of what it holds, so later layers can tell from it which batches they lack.
+    a repeated row is then added as often as it has gained copies. A batch's recorded checksum changes
+    whenever it gains rows here, so later layers can tell from the progress which batches they lack.
     """
+    backlog = Backlog(landed.spark, source, batch_column, landed.progress())
     if not landed.exists():
-        return landed.replace(source, batch_checksums(source, batch_column))
-    stored, recorded = landed.snapshot(), landed.progress()
-    source = align_to(source, stored.schema)
-    offered = batch_checksums(source, batch_column)
-    pending = pending_batches(offered, recorded)
-    if not pending:
+        return landed.replace(backlog.rows, backlog.after_all())
+    if not backlog.pending:
         return landed
-    known = [batch for batch in pending if batch in recorded]
-    gained = {batch: offered[batch] for batch in pending if batch not in recorded}
-    whole = of_batches(source, batch_column, gained)
-    if not known:
-        return landed.append(whole, {**recorded, **gained})
-
-    with staged(of_batches(source, batch_column, known).exceptAll(of_batches(stored, batch_column, known))) as late:
-        gained |= {batch: recorded[batch] + more for batch, more in batch_checksums(late, batch_column).items()}
-        return landed.append(whole.union(late), {**recorded, **gained}) if gained else landed
+    stored = landed.snapshot()
+    new_batches = set(backlog.pending) - set(backlog.revised)
+    whole, again = (align_to(backlog.of(batches), stored.schema) for batches in (new_batches, backlog.revised))
+    if not backlog.revised:
+        return landed.append(whole, backlog.after_all())
+
+    with staged(again.exceptAll(of_batches(stored, batch_column, backlog.revised))) as late:
+        gained = batch_checksums(late, batch_column)
+        held = {batch: backlog.applied[batch] + gained.get(batch, 0) for batch in backlog.revised}
+        return landed.append(whole.union(late), {**backlog.after_all(), **held}) if gained or new_batches else landed
+
+
+def _listing(spark: SparkSession, *paths: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    modified = F.unix_millis("modificationTime")
+    entries = files.select(modified.alias("modified"), F.xxhash64("path", "length", modified).alias("entry"))
+    # Spark would size the tasks as if it had to read the files.
+    return entries.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _compared_listing(spark: SparkSession, path: str, recorded: Progress) -> tuple[Progress, bool]:
+    """The figures to record on the files, and whether those that are no newer than the recorded ones are the same."""
+    is_old = F.col("modified") <= F.lit(recorded.get(_NEWEST_FILE))
+    figures = F.max("modified"), F.bit_xor("entry"), F.bit_xor(F.when(is_old, F.col("entry")))
+    newest, all_files, old_files = _listing(spark, path).agg(*figures).first()
+    return {_NEWEST_FILE: newest, _FILES: all_files}, _FILES in recorded and old_files == recorded[_FILES]

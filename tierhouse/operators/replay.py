@@ -1,74 +1,70 @@
 """Catch a table up on a backlog of numbered batches.
 
-A table records the batches that reached it and how many rows each had, together with those rows. A run
-that was stopped therefore resumes, and one that is repeated does nothing. A batch that comes after a
-higher one, or that has grown since, is never skipped: it is applied where that still gives the rows of
-an orderly run, and refused by name otherwise. Applied batches may be taken out of the backlog.
+A table records the batches that reached it and the checksum of each, together with their rows. A run that
+was stopped therefore resumes, and one that is repeated does nothing. A batch that comes after a higher one, or
+comes again with other rows, is never skipped: it is applied where that still gives the rows of a fresh run,
+and refused by name otherwise. Applied batches may be taken out of the backlog.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.errors import LateBatchError
 from tierhouse.functions.names import column, columns, none_null
+from tierhouse.operators.arrivals import Backlog, Source, of_batches
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
-from tierhouse.operators.conform import align_to
+from tierhouse.operators.compaction import compact_if_due
+from tierhouse.operators.conform import align_to, require_columns
 from tierhouse.operators.joins import equi_join, lookup_join
-from tierhouse.operators.merge import taken_keys
-from tierhouse.sources.scratch import Staging, measured
+from tierhouse.operators.merge import taken_keys, upsert, upserted_rows
+from tierhouse.sources.scratch import Staging, measured, staged
 from tierhouse.sources.tables import Progress, Table
 
 _BEFORE_ALL = -(2**63)
 
 
-@dataclass(frozen=True)
-class _Backlog:
-    """The rows on offer, their number in each batch, and what the table has taken in before."""
+class ReplayedTable(BufferedTable):
+    """For a base that does not store batch numbers. The table `origins` then keeps the keys that each batch wrote."""
 
-    rows: DataFrame
-    batch_column: str
-    offered: Progress
-    applied: Progress
+    def __init__(
+        self, base: Table, changes: Table, origins: Table, view: str, keys: Sequence[str], order: Sequence[str]
+    ):
+        super().__init__(base, changes, view, keys, order)
+        self.origins = origins
 
-    @classmethod
-    def against(cls, applied: Progress, rows: DataFrame, batch_column: str) -> "_Backlog":
-        offered = dict(rows.groupBy(column(batch_column)).count().collect())
-        if None in offered:
-            raise ValueError("every row needs a batch number that is not null")
-        _refuse(
-            [batch for batch, size in offered.items() if size < applied.get(batch, 0)], "lost rows after it was applied"
-        )
-        return cls(rows, batch_column, offered, applied)
-
-    @property
-    def pending(self) -> list[int]:
-        return sorted(batch for batch, size in self.offered.items() if size != self.applied.get(batch))
-
-    @property
-    def late(self) -> list[int]:
-        return [batch for batch in self.pending if self.applied and batch <= max(self.applied)]
+    def upsert(self, winners: DataFrame, progress: Progress | None = None) -> None:
+        """Rewrite the base at once, unless there are earlier changes to wait behind."""
+        if self._is_waiting():
+            super().upsert(winners, progress)
+            return
+        with staged(winners) as rows:
+            self._note_origins(rows)
+            upsert(self.base, rows, self.keys, progress=progress, unique_source=True)
 
-    def of(self, batches: Collection[int]) -> DataFrame:
-        return self.rows.where(column(self.batch_column).isin(list(batches)))
+    def fold(self) -> Table:
+        if self._is_waiting():
+            self._note_origins(self.changes.snapshot())
+        return super().fold()
 
-    def after(self, batch: int) -> Progress:
-        """What to record once the pending batches up to this one are in."""
-        return {**self.applied, **{number: size for number, size in self.offered.items() if number <= batch}}
+    def _note_origins(self, changes: DataFrame) -> None:
+        """Done before the base is written: a key that is noted twice or in vain lets no wrong row in."""
+        noted = [self.order[0], *self.keys]
+        if self.base.progress():
+            compact_if_due(self.origins.append(changes.select(columns(noted))), noted)
+        else:
+            self.origins.replace(changes.select(columns(noted)))
 
-    def step_by_step(self) -> dict[int, Progress]:
-        return {batch: self.after(batch) for batch in self.pending}
 
-
-def upsert_each_batch(target: BufferedTable, backlog: DataFrame, batch_column: str) -> None:
+def upsert_each_batch(target: BufferedTable, source: Source, batch_column: str) -> None:
     """Upsert each pending batch's winners, one batch after the other. Rows with a null key are ignored.
 
-    The target's `order` must begin with `batch_column`. The backlog is read once however many batches it has.
+    The target's `order` must begin with `batch_column`, and unless it is a `ReplayedTable`, its base must
+    store those columns. All batches are worked out in one pass, however many there are.
     """
-    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    batches = Backlog(target.base.spark, source, batch_column, target.progress())
     if batches.late:
         _upsert_at_once(target, batches)
     elif batches.pending:
@@ -77,25 +73,25 @@ def upsert_each_batch(target: BufferedTable, backlog: DataFrame, batch_column: s
         target.upsert_batches(winners, batch_column, batches.step_by_step())
 
 
-def upsert_all_batches(target: BufferedTable, backlog: DataFrame, batch_column: str) -> None:
+def upsert_all_batches(target: BufferedTable, source: Source, batch_column: str) -> None:
     """Reach the same rows as `upsert_each_batch` in one step, storing only each key's last winner."""
-    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    batches = Backlog(target.base.spark, source, batch_column, target.progress())
     if batches.pending:
         _upsert_at_once(target, batches)
 
 
-def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[str], batch_column: str) -> None:
+def insert_missing_each_batch(target: Table, source: Source, keys: Sequence[str], batch_column: str) -> None:
     """One insert-only merge per pending batch. `batch_column` must be a column of the table.
 
     A row gets in unless its key was there before its batch. That is worked out for all batches
     at once, so the table's keys are searched one time and not once per batch. Stored rows never change,
     so a late batch is refused if a higher one has brought one of its keys.
     """
-    batches = _Backlog.against(target.progress(), backlog, batch_column)
+    batches = Backlog(target.spark, source, batch_column, target.progress())
     if not batches.pending:
         return
     stored, batch = target.snapshot(), column(batch_column)
-    _refuse([number for number in batches.late if number in batches.applied], "has gained rows since it was loaded")
+    _refuse(batches.revised, "has other rows than when it was loaded")
     if batches.late:
         taken_in = stored.where(batch > batches.late[0]).groupBy(columns(keys)).agg(F.max(batch).alias("_stored"))
         overtaken = equi_join(
@@ -118,15 +114,57 @@ def insert_missing_each_batch(target: Table, backlog: DataFrame, keys: Sequence[
         target.append_batches(new_rows, batch_column, batches.step_by_step())
 
 
-def _upsert_at_once(target: BufferedTable, batches: _Backlog) -> None:
-    """A table that does not store its rows' batch numbers needs the batches after a late one again."""
-    needed = set(batches.pending)
-    if batches.late and batches.batch_column not in target.base.snapshot().columns:
-        needed |= {batch for batch in batches.applied if batch > batches.late[0]}
-        gone = sorted(needed - set(batches.offered))
-        _refuse(batches.late if gone else [], f"came late, and the backlog no longer has the later batches {gone}")
+def _upsert_at_once(target: BufferedTable, batches: Backlog) -> None:
+    needed = {*batches.pending, *_overtakers(target, batches)}
     winners = latest_per_key(batches.of(needed).where(none_null(target.keys)), target.keys, target.order)
-    target.upsert(winners, batches.after(max(needed)))
+    if not batches.revised:
+        target.upsert(winners, batches.after_all())
+        return
+
+    def without_first_delivery(stored: DataFrame) -> DataFrame:
+        kept = stored.where(~column(batches.batch_column).isin(batches.revised))
+        return upserted_rows(kept, winners, target.keys, newer_by=target.order, unique_source=True)
+
+    with staged(winners) as winners:
+        if _overwrite_first_delivery(target, batches, winners):
+            target.upsert(winners, batches.after_all())
+        else:
+            target.fold().rewrite(without_first_delivery, batches.after_all())
+
+
+def _overtakers(target: BufferedTable, batches: Backlog) -> set[int]:
+    """A table that does not store its rows' batch numbers needs the batches after a late one again."""
+    if not batches.late:
+        return set()
+    if not isinstance(target, ReplayedTable):
+        require_columns(target.base.snapshot(), target.order)
+        return set()
+    later = {batch for batch in batches.applied if batch > batches.late[0]}
+    on_offer = batches.of(later).select(column(batches.batch_column)).distinct().collect()
+    gone = sorted(later - {batch for (batch,) in on_offer})
+    _refuse(batches.late if gone else [], f"came late, and the backlog no longer has the later batches {gone}")
+    return later
+
+
+def _overwrite_first_delivery(target: BufferedTable, batches: Backlog, winners: DataFrame) -> bool:
+    """Whether a plain upsert of `winners` leaves nothing that only the revised batches' first delivery had.
+
+    If a key that such a batch wrote is now neither in it nor in a later one, the row that it overwrote is
+    gone for good, and the batch is refused.
+    """
+    if isinstance(target, ReplayedTable):
+        target.fold()
+        written = target.origins.snapshot()
+    else:
+        written = target.read()
+    batch, place = column(batches.batch_column), F.struct(columns(n for n in target.order if n in written.columns))
+    successors = winners.select(*columns(target.keys), place.alias("_successor"))
+    compared = equi_join(of_batches(written, batches.batch_column, batches.revised), successors, target.keys, "left")
+    successor = F.col("_successor")
+    is_lost = successor.isNull() | (successor[batches.batch_column] < batch)
+    verdicts = compared.groupBy(batch).agg(F.bool_or(is_lost), F.bool_and(successor >= place)).collect()
+    _refuse([number for number, lost, _ in verdicts if lost], "no longer has all the keys that it wrote")
+    return all(overwritten for _, _, overwritten in verdicts)
 
 
 def _refuse(batches: Collection[int], reason: str) -> None:

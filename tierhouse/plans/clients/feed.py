@@ -10,7 +10,7 @@ from tierhouse.operators.replay import upsert_all_batches, upsert_each_batch
 from tierhouse.plans.clients.terms import CHANGE_ORDER, CLIENTS, DETAILS, FEED, KEY, replayed_clients, stored_clients
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.parallel import together
-from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.raw import from_rows, raw_path, read_raw
 from tierhouse.sources.scratch import staged
 
 
@@ -31,25 +31,32 @@ def feed_upsert_latest(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     return clients.read()
 
 
-def feed_upsert_replay(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def feed_upsert_replay(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, start_over: bool = False
+) -> DataFrame:
     """Apply the backlog as one upsert per batch, in order; a rerun takes up the batches not yet applied.
 
     Within a batch a client's latest change wins, but a later batch overwrites an earlier one even
     with an older change. Each batch writes only its winners, and shows at once in the silver view
     `merge_clients_current`. One rewrite at the end brings them all into `merge_clients` itself.
+
+    A batch that is sent again with other rows is applied again, unless it has lost a client that it had written.
+    That raises `LateBatchError`; `start_over` then replays the whole backlog on a new copy of the raw clients.
     """
-    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir)
-    upsert_each_batch(clients, read_raw(spark, data_dir, FEED), "batch_no")
+    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir, start_over)
+    upsert_each_batch(clients, raw_path(data_dir, FEED), "batch_no")
     return clients.fold().read()
 
 
-def feed_upsert_catch_up(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def feed_upsert_catch_up(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, start_over: bool = False
+) -> DataFrame:
     """Reach the same table as `feed_upsert_replay` in one step, skipping the states in between.
 
     Both jobs record their progress alike, so either can go on where the other stopped.
     """
-    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir)
-    upsert_all_batches(clients, read_raw(spark, data_dir, FEED), "batch_no")
+    clients = replayed_clients(lake or Lakehouse.scratch(spark), data_dir, start_over)
+    upsert_all_batches(clients, raw_path(data_dir, FEED), "batch_no")
     return clients.fold().read()
 
 

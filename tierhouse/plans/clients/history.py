@@ -1,14 +1,14 @@
 """Keep the details that an upsert would overwrite: every version of each client, with its period."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierhouse.operators.arrivals import OWN_NOTE, batch_checksums, of_batches, pending_batches
+from tierhouse.operators.arrivals import Backlog
 from tierhouse.operators.buffered import BufferedTable
+from tierhouse.operators.deltas import LOAD, upsert_load
 from tierhouse.operators.history import OPENS, VALID_FROM, VALID_TO, timeline_updates
 from tierhouse.plans.clients.terms import DETAILS, FEED
 from tierhouse.sources.lakehouse import Lakehouse
-from tierhouse.sources.raw import read_raw
+from tierhouse.sources.raw import raw_path
 
 _VERSION = ("client_id", "change_id", *DETAILS, VALID_FROM, VALID_TO, f"{VALID_TO} IS NULL AS is_current")
 
@@ -25,18 +25,12 @@ def clients_history_merge(spark: SparkSession, data_dir: str, lake: Lakehouse |
     A load takes effect in one step, together with its progress, and writes only the rows that it changes.
     """
     lake = lake or Lakehouse.scratch(spark)
-    feed, base = read_raw(spark, data_dir, FEED), lake.silver("client_timeline_base")
-    view, keys = base.name.removesuffix("_base"), ["client_id", VALID_FROM]
-    timeline = BufferedTable(base, lake.silver("client_timeline_changes"), view, keys, ["load_no"])
-
-    recorded, offered = timeline.progress(), batch_checksums(feed, "batch_no")
-    pending = pending_batches(offered, recorded)
-    if pending or not recorded:
-        stored, arrived = timeline.read() if recorded else None, of_batches(feed, "batch_no", pending)
-        load_no = recorded.get(OWN_NOTE, 0) + 1
-        updates = timeline_updates(stored, arrived, "client_id", "changed_at", "change_id", DETAILS)
-        store = timeline.upsert if recorded else base.replace
-        store(updates.withColumn("load_no", F.lit(load_no)), {**recorded, **offered, OWN_NOTE: load_no})
+    timeline = BufferedTable.named(lake.silver, "client_timeline", ["client_id", VALID_FROM], [LOAD])
+    feed = Backlog(spark, raw_path(data_dir, FEED), "batch_no", timeline.progress())
+    if feed.pending or not feed.recorded:
+        stored = timeline.read() if feed.recorded else None
+        updates = timeline_updates(stored, feed.of(feed.pending), "client_id", "changed_at", "change_id", DETAILS)
+        upsert_load(timeline, updates, feed.after_all())
     timeline.fold_if_due()
     timeline.expose("client_history", _VERSION, OPENS)
     return timeline.read().where(OPENS).selectExpr(*_VERSION)

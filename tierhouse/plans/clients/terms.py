@@ -1,6 +1,6 @@
 """The names and the starting table that all client jobs share."""
 
-from tierhouse.operators.buffered import BufferedTable
+from tierhouse.operators.replay import ReplayedTable
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import read_raw
 from tierhouse.sources.tables import Table
@@ -13,14 +13,16 @@ DETAILS = ("name", "email", "city")
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def replayed_clients(lake: Lakehouse, data_dir: str) -> BufferedTable:
+def replayed_clients(lake: Lakehouse, data_dir: str, start_over: bool = False) -> ReplayedTable:
     """The silver client table, with the batches that a replay has applied but not yet folded in.
 
-    It is copied from the raw table only on first use, so merges add up.
+    It is copied from the raw table only on first use, so merges add up, or else to `start_over`.
     """
-    clients = lake.silver(CLIENTS).create_if_missing(lambda: read_raw(lake.spark, data_dir, CLIENTS))
-    changes = lake.silver(f"{CLIENTS}_changes")
-    return BufferedTable(clients, changes, f"{clients.name}_current", KEY, ("batch_no", *CHANGE_ORDER))
+    base, changes, origins = (lake.silver(f"{CLIENTS}{suffix}") for suffix in ("", "_changes", "_origins"))
+    clients = ReplayedTable(base, changes, origins, f"{base.name}_current", KEY, ("batch_no", *CHANGE_ORDER))
+    if start_over or not base.exists():
+        clients.fold().replace(read_raw(lake.spark, data_dir, CLIENTS))
+    return clients
 
 
 def stored_clients(lake: Lakehouse, data_dir: str) -> Table:

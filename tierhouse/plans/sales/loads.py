@@ -9,7 +9,7 @@ from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.replay import insert_missing_each_batch, upsert_all_batches
 from tierhouse.plans.sales.terms import SALE_ORDER, SALES, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
-from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.raw import from_rows, raw_path, read_raw
 
 # The commercial zones: continent code, zone name, zone number.
 ZONES = (
@@ -48,32 +48,43 @@ def sales_replace_from_itself(spark: SparkSession, data_dir: str, lake: Lakehous
     return sales.rewrite(without_resends).read()
 
 
-def sales_batches_insert_only(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def sales_batches_insert_only(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, start_over: bool = False
+) -> DataFrame:
     """Load the weekly batches in order, ignoring any sale whose id an earlier batch already brought.
 
     Each batch is one append, and the table records it, so a rerun loads only new batches. A late batch
-    is loaded too, unless a higher one has brought one of its sales: that raises `LateBatchError`.
+    is loaded too, unless a higher one has brought one of its sales. That, or any change in a batch that was
+    loaded, raises `LateBatchError`; `start_over` then empties the table and loads all batches anew.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    batches = read_raw(spark, data_dir, SALES)
-    sales = lake.silver("weekly_sales").create_if_missing(lambda: from_rows(spark, [], batches.schema))
-    insert_missing_each_batch(sales, batches, ["sale_id"], "batch_no")
+    sales = (lake or Lakehouse.scratch(spark)).silver("weekly_sales")
+    if start_over or not sales.exists():
+        sales.replace(_no_sales(spark, data_dir))
+    insert_missing_each_batch(sales, raw_path(data_dir, SALES), ["sale_id"], "batch_no")
     return sales.read()
 
 
-def sales_corrections_upsert(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def sales_corrections_upsert(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, start_over: bool = False
+) -> DataFrame:
     """Keep one row per sale in silver `corrected_sales`, taking a later batch's word over an earlier one's.
 
     This is the table to add up revenue from: resent rows count once and corrected amounts replace
     the first ones. Within one batch the greatest row by time, amount and place wins, null lowest.
     Batches may come in any order. The name is a view: a new batch is stored by itself, and the history
     is rewritten only when the batches that wait have grown to half its size.
+
+    A batch that is sent again takes the place of its first delivery, unless it has lost a sale whose current row
+    it gave. That raises `LateBatchError`; `start_over` then empties the table and loads all batches anew.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    batches = read_raw(spark, data_dir, SALES)
-    base = lake.silver("corrected_sales_base").create_if_missing(lambda: from_rows(spark, [], batches.schema))
-    view = base.name.removesuffix("_base")
-    sales = BufferedTable(base, lake.silver("corrected_sales_changes"), view, ["sale_id"], SALE_ORDER)
-    upsert_all_batches(sales, batches, "batch_no")
+    sales = BufferedTable.named((lake or Lakehouse.scratch(spark)).silver, "corrected_sales", ["sale_id"], SALE_ORDER)
+    if start_over and sales.base.exists():
+        sales.fold().replace(_no_sales(spark, data_dir))
+    upsert_all_batches(sales, raw_path(data_dir, SALES), "batch_no")
+    sales.base.create_if_missing(lambda: _no_sales(spark, data_dir))
     sales.fold_if_due()
     return sales.read()
+
+
+def _no_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return from_rows(spark, [], read_raw(spark, data_dir, SALES).schema)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierhouse.functions.names import none_null
 from tierhouse.functions.numbers import rounded_ratio
 from tierhouse.functions.text import unified_spelling
 from tierhouse.operators.conform import REASON, first_reason
@@ -11,7 +10,7 @@ from tierhouse.operators.joins import distinct_keys, equi_join, flag_known, keep
 from tierhouse.operators.merge import insert_missing
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.plans.medallion import layers
-from tierhouse.plans.sales.terms import LOOKUP, PLACE, SALES, sales_totals
+from tierhouse.plans.sales.terms import ENTRY_KEY, LOOKUP, PLACE, SALES, customer_places, sales_totals
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import read_raw
 from tierhouse.sources.scratch import staged
@@ -85,10 +84,8 @@ def geo_lookup_extend(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     """Add the places that customers name and the stored lookup lacks, matching on city and country."""
     lake = lake or Lakehouse.scratch(spark)
     lookup = lake.silver(LOOKUP).create_if_missing(lambda: read_raw(spark, data_dir, LOOKUP))
-    place = ["city", "country", "continent"]
-    customers = read_raw(spark, data_dir, layers.RAW_CUSTOMERS).where(none_null(place))
-    with staged(distinct_keys(customers, place)) as places:
-        insert_missing(lookup, places, ["city", "country"])
+    with staged(customer_places(read_raw(spark, data_dir, layers.RAW_CUSTOMERS))) as places:
+        insert_missing(lookup, places, ENTRY_KEY)
     return lookup.read()
 
 

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.names import none_null
+
 SALES, LOOKUP = "city_sales", "geo_lookup"
 
 # A sale is confirmed if the lookup lists its city under the continent that the till reported.
 PLACE = ("city", "continent")
 
+# What the lookup says of a city, and the part of that by which a new entry counts as known already.
+ENTRY, ENTRY_KEY = ("city", "country", "continent"), ("city", "country")
+
 # Which of a sale's rows is current: that of the last batch, and within it the greatest, null lowest.
 SALE_ORDER = ("batch_no", "sold_at", "amount", "city", "continent")
 
@@ -20,3 +25,8 @@ HOME_CONTINENT = "AF"
 def sales_totals(sales: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """`nb_sales`, repeats included, and `total_amount`, which is null if no row has an amount."""
     return sales.groupBy(*by).agg(F.count("*").alias("nb_sales"), F.sum("amount").alias("total_amount"))
+
+
+def customer_places(customers: DataFrame) -> DataFrame:
+    """The distinct lookup entries that customers' addresses offer, where no part is null."""
+    return customers.where(none_null(ENTRY)).select(*ENTRY).distinct()

@@ -1,4 +1,4 @@
-"""Take the weekly sales batches through bronze, silver and gold.
+"""Take the weekly sales batches through bronze, silver and gold, and release sales from quarantine.
 
 Each layer records, in the same step as its rows, how far it has followed the layer before it. A run that
 was stopped between two layers therefore goes on from there, and one that is repeated writes nothing.
@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import utc_week_start
-from tierhouse.operators.arrivals import OWN_NOTE, batch_checksums, land_new_rows, of_batches, pending_batches
+from tierhouse.operators.arrivals import land_new_rows, of_batches, pending_batches
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.conform import REASON, first_reason
-from tierhouse.operators.joins import distinct_keys, flag_known
-from tierhouse.plans.sales.terms import LOOKUP, PLACE, SALE_ORDER, SALES, sales_totals
+from tierhouse.operators.deltas import LOAD, Totals, update_totals, upsert_load
+from tierhouse.operators.joins import lookup_join
+from tierhouse.plans.medallion.layers import RAW_CUSTOMERS
+from tierhouse.plans.sales.places import IS_ADDED, KnownPlaces
+from tierhouse.plans.sales.terms import LOOKUP, PLACE, SALE_ORDER, SALES, customer_places
 from tierhouse.sources.lakehouse import Lakehouse
-from tierhouse.sources.raw import from_rows, read_raw
+from tierhouse.sources.parallel import together
+from tierhouse.sources.raw import raw_path, read_raw
 from tierhouse.sources.scratch import Staging, measured
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import batches_in
+
+WEEKLY_TOTALS = Totals(("continent", "city", "week_start"), "nb_sales", {"total_amount": "amount"})
 
 _COLUMNS = ("sale_id", "city", "continent", "amount", "sold_at", "batch_no")
+_IS_RELEASED, _UNCONFIRMED, _JUDGED_BY = "is_released", "unconfirmed_place", "lookup_edition"
 
 
 def sales_medallion_load(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -31,44 +38,86 @@ def sales_medallion_load(spark: SparkSession, data_dir: str, lake: Lakehouse | N
     a sale changes sides in a single step and is never in both. Gold `weekly_city_sales` totals the accepted
     sales by the Monday of their week in UTC.
 
-    Batches and rows may come in any order. A load writes only its own rows to bronze and silver, and reads
-    silver once for gold. If the lookup's places have changed, all sales are judged again.
+    Batches and rows may come in any order. A load reads only the batches that new files touch, and writes only
+    those. Gold gives up the rows that they supersede and gains their successors; an emptied group disappears.
+    If the lookup has changed, stored sales are judged again, and those with a new verdict go the same way.
+    """
+    layers = _Layers(lake or Lakehouse.scratch(spark))
+    layers.load(data_dir)
+    return WEEKLY_TOTALS.shown(layers.gold.read())
+
+
+def sales_quarantine_release(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Add the places that customers name to the sales lookup, and release the quarantined sales that it then confirms.
+
+    It starts from the tables of `sales_medallion_load`, and reads the sales source only if there are none yet.
+    The stored quarantine is judged again; the sales that pass move to `accepted_sales` and are added to gold.
+    Later loads keep the added places.
+
+    Returns the current row of every sale that the source's lookup alone would hold in quarantine, and whether
+    it `is_released`. A rerun therefore reports the same.
     """
-    lake = lake or Lakehouse.scratch(spark)
-    bronze = land_new_rows(lake.bronze(SALES), read_raw(spark, data_dir, SALES), "batch_no")
-    silver = _update_silver(lake, bronze, read_raw(spark, data_dir, LOOKUP))
-    gold = lake.gold("weekly_city_sales")
-    if gold.progress() != silver.progress():
-        accepted = silver.read().where(F.isnull(REASON))
-        week = utc_week_start(F.col("sold_at")).alias("week_start")
-        gold.replace(sales_totals(accepted, ["continent", "city", week]), silver.progress())
-    return gold.read()
-
-
-def _update_silver(lake: Lakehouse, bronze: Table, lookup: DataFrame) -> BufferedTable:
-    """Each sale's current row with its verdict. The progress also notes which places the verdicts rest on."""
-    landed = bronze.read().select(*_COLUMNS)
-    schema = landed.withColumn(REASON, F.lit(None).cast("string")).schema
-    base = lake.silver("judged_sales_base").create_if_missing(lambda: from_rows(lake.spark, [], schema))
-    view = base.name.removesuffix("_base")
-    sales = BufferedTable(base, lake.silver("judged_sales_changes"), view, ["sale_id"], SALE_ORDER)
-
-    with Staging(lake.spark) as staging:
-        places = measured(distinct_keys(lookup, PLACE), staging)
-        places_checksum = batch_checksums(places.withColumn("batch_no", F.lit(0)), "batch_no").get(0, 0)
-        recorded, wanted = sales.progress(), {**bronze.progress(), OWN_NOTE: places_checksum}
-        if recorded.get(OWN_NOTE, places_checksum) != places_checksum:
-            progress = {**recorded, OWN_NOTE: places_checksum}
-            sales.fold().rewrite(lambda stored: _judged(stored.drop(REASON), places), progress)
-        if sales.progress() != wanted:
-            arrived = of_batches(landed, "batch_no", pending_batches(bronze.progress(), recorded))
-            sales.upsert(_judged(latest_per_key(arrived, ["sale_id"], SALE_ORDER), places), wanted)
-    sales.fold_if_due()
-    sales.expose("accepted_sales", _COLUMNS, f"{REASON} IS NULL")
-    sales.expose("quarantined_sales", [*_COLUMNS, REASON], f"{REASON} IS NOT NULL")
-    return sales
+    layers = _Layers(lake or Lakehouse.scratch(spark))
+    if not layers.silver.progress():
+        layers.load(data_dir)
+    layers.lookup.extend(customer_places(read_raw(spark, data_dir, RAW_CUSTOMERS)))
+    layers.catch_up()
+    return layers.silver.read().where(F.isnotnull(REASON) | F.col(_IS_RELEASED)).select(*_COLUMNS, _IS_RELEASED)
+
+
+class _Layers:
+    """The stored tables. Silver holds each sale's current row with its verdict."""
+
+    def __init__(self, lake: Lakehouse):
+        self._spark = lake.spark
+        self.bronze, self.gold = lake.bronze(SALES), lake.gold("weekly_city_sales")
+        self.lookup = KnownPlaces(lake.silver("sales_lookup"))
+        self.silver = BufferedTable.named(lake.silver, "judged_sales", ["sale_id"], (*SALE_ORDER, LOAD))
+
+    def load(self, data_dir: str) -> None:
+        together(
+            self._spark,
+            lambda: land_new_rows(self.bronze, raw_path(data_dir, SALES), "batch_no"),
+            lambda: self.lookup.follow(read_raw(self._spark, data_dir, LOOKUP)),
+        )
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring silver up to date with bronze and the lookup, and gold with silver."""
+        self._update_silver()
+        update_totals(self.gold, WEEKLY_TOTALS, self.silver, _accepted_by_week)
+        self.silver.fold_if_due()
+        self.silver.expose("accepted_sales", _COLUMNS, f"{REASON} IS NULL")
+        self.silver.expose("quarantined_sales", [*_COLUMNS, REASON], f"{REASON} IS NOT NULL")
+
+    def _update_silver(self) -> None:
+        landed, recorded, edition = self.bronze.read(), self.silver.progress(), self.lookup.edition()
+        wanted = {**batches_in(self.bronze.progress()), _JUDGED_BY: edition}
+        pending = pending_batches(wanted, recorded)
+        if not pending and recorded.get(_JUDGED_BY) == edition:
+            return
+        with Staging(self._spark) as staging:
+            places = measured(self.lookup.places(), staging)
+            rows = of_batches(landed, "batch_no", pending).select(*_COLUMNS)
+            if recorded.get(_JUDGED_BY, edition) != edition:
+                rows = rows.union(self._misjudged(places, recorded[_JUDGED_BY]))
+            upsert_load(self.silver, _judged(latest_per_key(rows, ["sale_id"], SALE_ORDER), places), wanted)
+
+    def _misjudged(self, places: DataFrame, judged_by: int) -> DataFrame:
+        """The stored rows whose verdict no longer holds. A superseded one may be stored again: it still loses."""
+        stored, verdict = self.silver.versions(), F.struct(REASON, _IS_RELEASED)
+        if self.lookup.has_only_grown_since(judged_by):
+            stored = stored.where(F.col(REASON) == _UNCONFIRMED)
+        again = _judged(stored.select(*_COLUMNS, verdict.alias("before")), places)
+        return again.where(verdict != F.col("before")).select(*_COLUMNS)
 
 
 def _judged(sales: DataFrame, places: DataFrame) -> DataFrame:
-    reason = first_reason({"no_time": F.isnull("sold_at"), "unconfirmed_place": ~F.col("is_confirmed")})
-    return flag_known(sales, places, PLACE, "is_confirmed").select(*_COLUMNS, reason.alias(REASON))
+    """Add the `reason` for quarantine, and whether a sale passes only thanks to an added place."""
+    reason = first_reason({"no_time": F.isnull("sold_at"), _UNCONFIRMED: F.isnull(IS_ADDED)})
+    verdict = {REASON: reason, _IS_RELEASED: reason.isNull() & F.col(IS_ADDED)}
+    return lookup_join(sales, places, PLACE, "left").withColumns(verdict).drop(IS_ADDED)
+
+
+def _accepted_by_week(sales: DataFrame) -> DataFrame:
+    return sales.where(F.isnull(REASON)).withColumn("week_start", utc_week_start(F.col("sold_at")))
