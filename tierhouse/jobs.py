@@ -6,7 +6,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tierhouse.plans.clients import feed, history, merges, reports
+from tierhouse.plans.clients import feed, history, merges, reports, snapshots
 from tierhouse.plans.kpi import breakdowns, diagnostics, estimates
 from tierhouse.plans.medallion import quality, refresh
 from tierhouse.plans.sales import loads, lookup, views, weekly
@@ -20,7 +20,7 @@ _MODULES = (
     *(refresh, quality),
     *(breakdowns, diagnostics, estimates),
     *(views, lookup, loads, weekly),
-    *(merges, reports, feed, history),
+    *(merges, reports, feed, history, snapshots),
     *(customer_streams, sales_streams, feed_streams),
 )
 
