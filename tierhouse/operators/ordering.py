@@ -42,10 +42,8 @@ def sorted_by(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def with_row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """The rows in `order`, led by their position from 1. Equal rows get consecutive positions."""
     ranged = _sorted_ranges(rows, order)
-    sizes = sorted(ranged.groupBy(_RANGE).agg(F.count("*"), F.min(_SLOT)).collect())
-    starts = accumulate((size for _, size, _ in sizes), initial=1)
-    offsets = {number: start - first_slot for (number, _, first_slot), start in zip(sizes, starts)}
-    return _with_offsets(ranged, offsets).select((F.col(_SLOT) + F.col(_OFFSET)).alias(name), *columns(rows.columns))
+    numbered = _with_offsets(ranged, _position_offsets(ranged))
+    return numbered.select((F.col(_SLOT) + F.col(_OFFSET)).alias(name), *columns(rows.columns))
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
@@ -89,6 +87,11 @@ class KeyedOrder:
         """Add the nearest non-null `value` after each row in its key. `rows` derive from `self.rows`."""
         return self._with_nearest(rows, value, name, -1)
 
+    def with_positions(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position from 1 among all rows, by key and order. `rows` derive from `self.rows`."""
+        numbered = _with_offsets(rows, _position_offsets(self.rows))
+        return numbered.withColumn(name, F.col(_SLOT) + F.col(_OFFSET)).drop(_OFFSET)
+
     def _with_nearest(self, rows: DataFrame, value: Column, name: str, direction: int) -> DataFrame:
         key, slot = column(self._key), F.col(_SLOT) * direction
 
@@ -116,6 +119,13 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return checkpointed(sorted_by(rows, order).withColumns(positions))
 
 
+def _position_offsets(ranged: DataFrame) -> dict[int, int]:
+    """For each range, what turns its slots into positions."""
+    sizes = sorted(ranged.groupBy(_RANGE).agg(F.count("*"), F.min(_SLOT)).collect())
+    starts = accumulate((size for _, size, _ in sizes), initial=1)
+    return {number: start - first_slot for (number, _, first_slot), start in zip(sizes, starts)}
+
+
 def _with_offsets(ranged: DataFrame, offsets: dict[int, int]) -> DataFrame:
     """There is one offset per shuffle partition, however many rows there are."""
     table = from_rows(ranged.sparkSession, offsets.items(), f"{_RANGE} int, {_OFFSET} bigint")
