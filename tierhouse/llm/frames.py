@@ -1,5 +1,6 @@
 """DataFrame and column idioms that the corpus operators share. All of it runs in the JVM."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -65,3 +66,18 @@ def join_ranges(rows: DataFrame, value: str, ranges: Sequence[tuple], details: s
     )
     inside = (quotient(position, width) == F.col("cell")) & (position >= low) & (position < high)
     return rows.join(F.broadcast(cells), inside).drop("cell", "high")
+
+
+def lowest_draws(rows: DataFrame, total: int, draw: Column, size: int) -> DataFrame:
+    """Of `total` rows, the `size` with the lowest 64-bit hash `draw`, in that order.
+
+    A limit alone would send that many rows from every partition to one task. So a cut-off goes first, six
+    standard deviations above the share that is needed. Should it let too few through, it is widened.
+    """
+    expected = size + 6 * math.sqrt(size) + 20
+    while expected < total:
+        low = rows.where(draw / 2.0**64 + 0.5 <= expected / total)
+        if low.count() >= size:
+            return low.orderBy(draw).limit(size)
+        expected *= 2
+    return rows.orderBy(draw).limit(size)

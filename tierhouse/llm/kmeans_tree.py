@@ -7,7 +7,7 @@ Vectors are clustered with one more coordinate that makes them equally long (Bac
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -15,10 +15,11 @@ _KMEANS_STEPS = 10
 
 
 class KMeansTree:
-    """Nodes are numbered from the root, 0, in depth-first order. A leaf is a node without children."""
+    """Nodes are numbered from the root, 0. A leaf is a node without children."""
 
-    def __init__(self, sample: np.ndarray, leaves: int, branching: int, seed: int):
-        self._longest = float(np.linalg.norm(sample, axis=1).max())
+    def __init__(self, sample: np.ndarray, leaves: int, branching: int, seed: int, longest: float | None = None):
+        """A tree that is to be grafted onto another takes that one's `longest`."""
+        self.longest = longest or float(np.linalg.norm(sample, axis=1).max())
         self._children: list[list[int]] = []
         centres, hopes, random = [], [], np.random.default_rng(seed)
 
@@ -42,6 +43,16 @@ class KMeansTree:
     def nodes(self) -> int:
         return len(self._children)
 
+    def graft(self, subtrees: Mapping[int, "KMeansTree"]) -> None:
+        """Let each of these leaves branch out as the tree that was grown on its vectors does."""
+        for leaf, subtree in subtrees.items():
+            shift = self.nodes - 1
+            root, *others = ([child + shift for child in children] for children in subtree._children)
+            self._children[leaf] = root
+            self._children += others
+        self._centres = np.concatenate([self._centres, *(subtree._centres[1:] for subtree in subtrees.values())])
+        self._promises = np.concatenate([self._promises, *(subtree._promises[1:] for subtree in subtrees.values())])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         points, nodes = self._lifted(vectors), np.zeros(len(vectors), np.int64)
@@ -67,7 +78,7 @@ class KMeansTree:
                 yield node
 
     def _lifted(self, vectors: np.ndarray) -> np.ndarray:
-        missing = np.maximum(self._longest**2 - np.square(vectors).sum(axis=1), 0)
+        missing = np.maximum(self.longest**2 - np.square(vectors).sum(axis=1), 0)
         return np.column_stack([vectors, np.sqrt(missing)])
 
 

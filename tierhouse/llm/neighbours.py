@@ -1,27 +1,31 @@
 """Approximate nearest neighbours by inner product, with a k-means tree and calibrated recall.
 
-The tree is fitted on a bounded sample, and every vector is filed in one of its leaves. Some of the
-queries are answered exactly, against all vectors, and the number of leaves that a query visits is widened
-until those reach the wanted recall. Leaves are laid end to end and cut into blocks of bounded size, so a
-crowded leaf is shared by several tasks; a query goes only to the blocks with leaves that it visits.
+The tree is fitted on a bounded sample, its crowded leaves are split further by the tasks, and every vector is
+filed in a leaf. Some of the queries are answered exactly, against all vectors, and the number of leaves that a
+query visits is widened until those reach the wanted recall. Leaves are laid end to end and cut into blocks of
+bounded size, so a mass of copies is shared by several tasks. A query goes only to the blocks with leaves that it
+visits, and a block is sent out once for each strip of its own visitors: not at all if it has none.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.llm.frames import quotient
+from tierhouse.llm.frames import lowest_draws, quotient
 from tierhouse.llm.kmeans_tree import KMeansTree
 from tierhouse.llm.tasks import Columns, map_chunks, per_row
 from tierhouse.llm.vectorized import matrix, offsets_of, ranges, run_bounds
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import materialized
 
@@ -29,21 +33,30 @@ logger = logging.getLogger(__name__)
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_ROUTES = "id bigint, vector array<double>, visits array<struct<block:bigint,leaves:array<int>>>"
 _SCORED_AT_ONCE = 256
+_LEAST_BLOCK_VECTORS = 256
+
+# Sampled vectors per leaf: the least that a tree is grown on, and what is drawn to split a crowded leaf.
+_LEAST_PER_LEAF, _DRAWN_PER_LEAF = 8, 64
 
 
 @dataclass(frozen=True)
 class Search:
     """`recall` is the share of true neighbours that the calibration queries must find.
 
-    `sample_rows` bounds the vectors that the tree is fitted on, and `calibration_queries` those answered
-    exactly. The two block sizes bound a task's memory and do not alter the result.
+    `sample_rows` bounds the vectors that the tree, or a subtree, is fitted on, and `calibration_queries` those
+    answered exactly. The tree aims at the root of the number of vectors as its number of leaves, up to
+    `max_leaves`, and to get there splits leaves that hold over `crowded_leaf` vectors. The two block sizes bound
+    a task's memory and do not alter the result.
     """
 
     recall: float = 0.95
     branching: int = 16
     sample_rows: int = 32_768
     calibration_queries: int = 256
+    max_leaves: int = 65_536
+    crowded_leaf: int = 8_192
     block_vectors: int = 8_192
     block_queries: int = 8_192
     seed: int = 0
@@ -63,44 +76,87 @@ def nearest_neighbours(
     Both tables have an integer id and a vector. A query never finds its own id. It gets `k` rows, or
     all candidates if there are fewer; scores are exact in double precision, and ties go to the lower id.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite
-    component, or has another length than most. Of rows that share an id, the greatest vector counts.
-    Without vectors or queries the result is empty. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if the vector is zero or holds a null or non-finite
+    component. Vectors of each length are searched among their own. Of rows that share an id, the greatest
+    vector counts. Without vectors or queries the result is empty. Other columns are ignored.
     """
-    spark = vectors.sparkSession
-    points = materialized(_usable(vectors, vec_id, embedding))
-    commonest = points.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if commonest is None:
-        return from_rows(spark, [], _RESULT)
-    dimensions, total = commonest
-    points = points.where(F.size("vector") == dimensions)
-    asked = materialized(_usable(queries, vec_id, embedding).where(F.size("vector") == dimensions))
-    if not (query_count := asked.count()):
-        return from_rows(spark, [], _RESULT)
-
-    _, sample = _sample(points, search.sample_rows, search.seed)
-    tree = KMeansTree(sample, min(math.isqrt(total), len(sample) // 8), search.branching, search.seed)
-    leaf = per_row(spark, lambda values: {"leaf": tree.leaves_of(matrix(values))}, "leaf int", F.col("vector"))
-    index = materialized(points.withColumn("leaf", leaf["leaf"]))
-    leaf_sizes = np.zeros(tree.nodes, np.int64)
-    for node, size in index.groupBy("leaf").count().collect():
-        leaf_sizes[node] = size
-
-    visits = _calibrated_visits(tree, index, asked, k, search)
+    points, asked = (materialized(_usable(rows, vec_id, embedding)) for rows in (vectors, queries))
+    length = F.size("vector")
+    totals, query_counts = (dict(rows.groupBy(length).count().collect()) for rows in (points, asked))
+    found = [
+        _search(points.where(length == size), totals[size], asked.where(length == size), query_counts[size], k, search)
+        for size in sorted(totals.keys() & query_counts.keys())
+    ]
+    return reduce(DataFrame.union, found) if found else from_rows(vectors.sparkSession, [], _RESULT)
+
+
+def _search(points: DataFrame, total: int, asked: DataFrame, query_count: int, k: int, search: Search) -> DataFrame:
+    tree, index, leaf_sizes = _indexed(points, total, search)
+    probes = _sample(asked, query_count, search.calibration_queries, search.seed)
+    visits = _calibrated_visits(tree, index, probes, k, search)
     logger.info("each query visits %d leaves; %d hold vectors", visits, np.count_nonzero(leaf_sizes))
-    query_blocks = -(-query_count // search.block_queries)
-    routed = _routed(asked, tree, leaf_sizes, visits, k, search.block_vectors)
-    routed = routed.withColumn("strip", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
-    filed = index.withColumn("block", _block(leaf_sizes, search.block_vectors))
-    filed = filed.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
 
-    def search_tile(stored: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _best_matches(stored, visitors, k)
+    per_task = total // int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_vectors = min(max(per_task, _LEAST_BLOCK_VECTORS), search.block_vectors)
+    routes = materialized(_routed(asked, tree, leaf_sizes, visits, k, block_vectors))
+    visitors = routes.select("id", "vector", F.inline("visits"))
+    strips = materialized(visitors.groupBy("block").agg(F.ceil(F.count("*") / search.block_queries).alias("strips")))
+
+    def by_tile(rows: DataFrame, strip: Column) -> GroupedData:
+        placed = lookup_join(rows, strips, ["block"], "inner").withColumn("strip", strip)
+        return placed.drop("strips").groupBy("block", "strip")
 
-    tiles = filed.groupBy("block", "strip").cogroup(routed.groupBy("block", "strip"))
+    def search_tile(stored: pa.Table, visiting: pa.Table) -> pa.Table:
+        return _best_matches(stored, visiting, k)
+
+    every_strip = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("strips") - 1))
+    filed = by_tile(index.withColumn("block", _block(leaf_sizes, block_vectors)), every_strip)
+    tiles = filed.cogroup(by_tile(visitors, F.pmod(F.xxhash64("id"), "strips")))
     return _top(tiles.applyInArrow(search_tile, _MATCHES), k).select("query_id", "rank", "vec_id", "score")
 
 
+def _indexed(points: DataFrame, total: int, search: Search) -> tuple[KMeansTree, DataFrame, np.ndarray]:
+    """The tree, the vectors with their `leaf`, and the number of vectors at each node."""
+    sample = matrix(_sample(points, total, search.sample_rows, search.seed)["vector"])
+    leaves = min(math.isqrt(total), search.max_leaves)
+    tree = KMeansTree(sample, min(leaves, len(sample) // _LEAST_PER_LEAF), search.branching, search.seed)
+    index, sizes = _filed(points, tree)
+    shares = np.round(sizes / total * leaves).astype(np.int64)
+    if not len(crowded := np.flatnonzero((sizes > search.crowded_leaf) & (shares > 1))):
+        return tree, index, sizes
+    rates = np.minimum(shares[crowded] * _DRAWN_PER_LEAF, search.sample_rows) / sizes[crowded]
+    plan = zip(crowded.tolist(), shares[crowded].tolist(), rates.tolist())
+    tree.graft(_subtrees(index, plan, tree.longest, search))
+    return tree, *_filed(points, tree)
+
+
+def _filed(points: DataFrame, tree: KMeansTree) -> tuple[DataFrame, np.ndarray]:
+    def descend(values: pa.Array) -> Columns:
+        return {"leaf": tree.leaves_of(matrix(values))}
+
+    leaf = per_row(points.sparkSession, descend, "leaf int", F.col("vector"))["leaf"]
+    index, sizes = materialized(points.withColumn("leaf", leaf)), np.zeros(tree.nodes, np.int64)
+    for node, size in index.groupBy("leaf").count().collect():
+        sizes[node] = size
+    return index, sizes
+
+
+def _subtrees(
+    index: DataFrame, plan: Iterable[tuple[int, int, float]], longest: float, search: Search
+) -> dict[int, KMeansTree]:
+    """For each (leaf, leaves wanted, sampling rate), a tree that a task grows on a sample of that leaf's vectors."""
+
+    def grow(sample: pa.Table) -> pa.Table:
+        leaves = min(sample["leaves"][0].as_py(), len(sample) // _LEAST_PER_LEAF)
+        subtree = KMeansTree(matrix(sample.sort_by("id")["vector"]), leaves, search.branching, search.seed, longest)
+        return pa.table({"leaf": sample["leaf"][:1], "subtree": [pickle.dumps(subtree)]})
+
+    planned = index.join(F.broadcast(from_rows(index.sparkSession, plan, "leaf int, leaves int, rate double")), "leaf")
+    drawn = planned.where(F.xxhash64(F.lit(search.seed), "id") / 2.0**64 + 0.5 <= F.col("rate"))
+    grown = drawn.groupBy("leaf").applyInArrow(grow, "leaf int, subtree binary")
+    return {leaf: pickle.loads(subtree) for leaf, subtree in sorted(grown.collect())}
+
+
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     rows = rows.select(
         column(vec_id).cast("bigint").alias("id"), column(embedding).cast("array<double>").alias("vector")
@@ -110,12 +166,8 @@ def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with the lowest hashes. The cut-off is found on the ids alone, so no task gathers vectors."""
-    draw = F.xxhash64(F.lit(seed), "id")
-    cut_off = rows.select(draw.alias("draw")).orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    sample = rows.where(draw <= cut_off).toArrow().sort_by("id")
-    return sample["id"].to_numpy(), matrix(sample["vector"])
+def _sample(rows: DataFrame, total: int, size: int, seed: int) -> pa.Table:
+    return lowest_draws(rows, total, F.xxhash64(F.lit(seed), "id"), size).toArrow().sort_by("id")
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -123,10 +175,8 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _calibrated_visits(tree: KMeansTree, index: DataFrame, queries: DataFrame, k: int, search: Search) -> int:
+def _calibrated_visits(tree: KMeansTree, index: DataFrame, visitors: pa.Table, k: int, search: Search) -> int:
     """The fewest leaves, in steps of a tenth, in which a sample of queries finds enough true neighbours."""
-    ids, probes = _sample(queries, search.calibration_queries, search.seed)
-    visitors = pa.table({"id": ids, "vector": pa.FixedSizeListArray.from_arrays(probes.ravel(), probes.shape[1])})
 
     def exact(batch: pa.RecordBatch) -> Iterator[Columns]:
         stored = pa.table(batch).sort_by("id")
@@ -135,10 +185,10 @@ def _calibrated_visits(tree: KMeansTree, index: DataFrame, queries: DataFrame, k
         yield {**{name: matches[name].to_numpy() for name in matches.column_names}, "leaf": leaves}
 
     truth = _top(map_chunks(index, "vector", exact, f"{_MATCHES}, leaf int"), k).select("query_id", "leaf").collect()
-    turns = {
-        query: {leaf: turn for turn, leaf in enumerate(tree.best_bins(probe))} for query, probe in zip(ids, probes)
-    }
-    found_at = np.array([turns[query][leaf] for query, leaf in truth])
+    (queries, leaves), found_at = np.array(truth, np.int64).reshape(-1, 2).T, np.zeros(len(truth))
+    for query, probe in zip(visitors["id"].to_numpy(), matrix(visitors["vector"])):
+        turns = {leaf: turn for turn, leaf in enumerate(tree.best_bins(probe))}
+        found_at[queries == query] = [turns[leaf] for leaf in leaves[queries == query]]
     visits = 1
     while np.count_nonzero(found_at < visits) < min(search.recall, 1) * len(found_at):
         visits = math.ceil(visits * 1.1)
@@ -156,7 +206,7 @@ def _block(leaf_sizes: np.ndarray, block_vectors: int) -> Column:
 def _routed(
     queries: DataFrame, tree: KMeansTree, leaf_sizes: np.ndarray, visits: int, k: int, block_vectors: int
 ) -> DataFrame:
-    """A row per query and block, with the `leaves` to visit there. A query goes on until it has met `k` others."""
+    """Each query's `visits`: its blocks, with the `leaves` to search there. It goes on until it has met `k` others."""
     offsets = offsets_of(leaf_sizes)
     first_blocks = offsets[:-1] // block_vectors
     block_counts = np.where(leaf_sizes > 0, (offsets[1:] - 1) // block_vectors - first_blocks + 1, 0)
@@ -174,13 +224,12 @@ def _routed(
             owners = np.repeat(np.repeat(np.arange(len(chunk)), list(map(len, visited))), block_counts[leaves])
             blocks = ranges(first_blocks[leaves], block_counts[leaves])
             bounds = run_bounds(owners, blocks)
-            yield {
-                **{name: chunk[name].take(owners[bounds[:-1]]) for name in ("id", "vector")},
-                "block": blocks[bounds[:-1]],
-                "leaves": pa.ListArray.from_arrays(bounds.astype(np.int32), np.repeat(leaves, block_counts[leaves])),
-            }
+            searched = pa.ListArray.from_arrays(bounds.astype(np.int32), np.repeat(leaves, block_counts[leaves]))
+            stops = pa.StructArray.from_arrays([pa.array(blocks[bounds[:-1]]), searched], ["block", "leaves"])
+            per_query = np.searchsorted(owners[bounds[:-1]], np.arange(len(chunk) + 1)).astype(np.int32)
+            yield {"id": chunk["id"], "vector": chunk["vector"], "visits": pa.ListArray.from_arrays(per_query, stops)}
 
-    return map_chunks(queries, "vector", route, "id bigint, vector array<double>, block bigint, leaves array<int>")
+    return map_chunks(queries, "vector", route, _ROUTES)
 
 
 def _best_matches(stored: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
