@@ -17,14 +17,18 @@ _TOLERANCE = 1e-7
 _LEAST_PIVOT = 1e-6
 _HELD_PIVOTS = 32
 
+# Progress is judged over this many pricings. After so many more, the basis is inverted anew to shed rounding errors.
+_PATIENCE, _PRICINGS_PER_INVERSION = 12, 50
+
 
 def plan_patterns(
-    histogram: Mapping[int, int], capacity: int, gap: float = 1e-5, max_pricings: int = 12
+    histogram: Mapping[int, int], capacity: int, gap: float = 1e-5, max_pricings: int | None = None
 ) -> dict[Pattern, int]:
     """How many sequences get each pattern of lengths, so that every piece of `histogram` is placed once.
 
-    Columns are generated until the program is within `gap` of its lower bound, at most `max_pricings`
-    times. Its solution is rounded down, and the few pieces that this leaves are placed best fit first.
+    Columns are generated until the program is within `gap` of its lower bound, or pricings no longer save
+    even one sequence each. `max_pricings` sets a limit, for a caller who would rather pad than wait. The
+    solution is rounded down, and the few pieces that this leaves are placed best fit first.
     """
     lengths = np.array(sorted(histogram), dtype=np.int64)
     demand = np.array([histogram[length] for length in lengths], dtype=np.int64)
@@ -77,10 +81,16 @@ class _Basis:
             self._inverse -= self._pivot_rows.T @ self._directions
 
 
-def _solve(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int) -> _Basis:
+def _solve(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int | None) -> _Basis:
     basis = _Basis(_first_patterns(lengths, demand, capacity), demand)
     lower_bound = float(lengths.astype(float) @ demand) / capacity
-    for _ in range(max_pricings):
+    planned: list[float] = []
+    while len(planned) != max_pricings:
+        planned.append(basis.uses.sum())
+        if len(planned) > _PATIENCE and planned[-1 - _PATIENCE] - planned[-1] < _PATIENCE:
+            break
+        if len(planned) % _PRICINGS_PER_INVERSION == 0:
+            basis = _Basis(basis.patterns, demand)
         offers = list(_valuable_patterns(lengths, basis.prices, capacity))
         if offers:
             lower_bound = max(lower_bound, basis.prices @ demand / basis.prices[offers[0]].sum())

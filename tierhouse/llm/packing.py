@@ -69,11 +69,12 @@ def cut_into_pieces(
     return map_chunks(texts, "text", cut, schema, BATCH_BYTES)
 
 
-def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, **effort) -> DataFrame:
     """Add `sequence_id` and the `offset` there, both gapless from 0, to rows with `doc_id`, `start` and `length`.
 
     Pieces of equal length are ranked by a hash, so that a sequence's documents are unrelated. Only the
     ranks are sorted; the other columns are shuffled once at most. Namesakes of the two are replaced.
+    `effort` is passed on to `plan_patterns`.
     """
     shuffled = F.xxhash64("doc_id", "start")
     stored = materialized(packed(pieces, piece=F.monotonically_increasing_id(), length=F.col("length"), draw=shuffled))
@@ -83,7 +84,7 @@ def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFr
         raise ValueError(f"every piece needs a length between 1 and {max_tokens}")
 
     ranked = with_row_numbers(stored.drop(ROW), [F.col("length"), F.col("draw"), F.col("piece")], "rank")
-    places = list(_places(plan_patterns(histogram, max_tokens), histogram))
+    places = list(_places(plan_patterns(histogram, max_tokens, **effort), histogram))
     index, side_by_side = F.col("rank") - F.col("low"), F.col("side_by_side")
     details = "first_sequence bigint, first_offset bigint, side_by_side bigint"
     placed = join_ranges(ranked, "rank", places, details).select(
