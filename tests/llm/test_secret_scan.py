@@ -3,11 +3,15 @@
 import math
 import random
 import string
+import time
+from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
 from tests.llm.corpus import base_secrets, documents, prose
 from tierhouse.llm.automata import Automaton
+from tierhouse.llm.secret_formats import EDGE, Format, Tokens
 from tierhouse.llm.secret_scan import LEARNED, scan_secrets
 from tierhouse.sources.raw import from_rows
 
@@ -77,6 +81,45 @@ def test_short_dotted_and_padded_credentials_are_found_whole(spark, template, la
     assert learned == {(id_, 4, 4 + len(template)) for id_ in range(40)}
 
 
+def test_one_pass_finds_the_best_of_all_stretches():
+    draw = random.Random(3)
+    known = Format.learn([(str(n), "zzz." + "".join(draw.choices("Z9", k=n % 9)) + "Z=") for n in range(400)])
+    tokens, ordinary = Tokens([known]), defaultdict(lambda: -6 * draw.random())
+
+    def bits(shape: str) -> float:
+        return known.automaton.log_probability(shape) - sum(ordinary[pair] for pair in pairwise(EDGE + shape + EDGE))
+
+    for _ in range(300):
+        shape = "".join(draw.choices("zzZ9.=", k=draw.randint(1, 50)))
+        ends = [end for end in range(len(shape) + 1) if shape[end : end + 1] in ".="]
+        parts = [shape[start:end] for start in tokens.starts(shape) for end in ends if end - start >= tokens.least]
+        scores = [bits(part) for part in parts if part[0] not in ".=" and part[-1] != "."]
+        found = tokens.likeliest(shape, {}, ordinary, -math.inf)
+        assert max((score for score, _, _ in found), default=0) == pytest.approx(max(scores, default=0))
+        assert all(score == pytest.approx(bits(shape[start:end])) for score, start, end in found)
+        assert all(one[2] <= other[1] for one, other in pairwise(found))
+
+
+def test_a_learned_value_full_of_signs_does_not_stall_a_long_line_of_them(spark):
+    draw = random.Random(4)
+    texts = [*(f"token = {made_up_token(draw)}" for _ in range(20)), "secret = " + "=" * 400, "=" * 200_000]
+    started = time.monotonic()
+    found = dict(scan_secrets(documents(spark, enumerate([*texts, "a1=" * 60_000]))).collect())
+    assert time.monotonic() - started < 120
+    assert [span[:3] for span in found[20]] == [("assign", 0, 409)] and len(found) == 23
+
+
+def test_longer_heads_and_values_can_be_learned(spark):
+    draw = random.Random(5)
+    tokens = ["zzq_live_" + "".join(draw.choices(string.ascii_uppercase + string.digits, k=600)) for _ in range(21)]
+    credentials = from_rows(spark, [("service", token) for token in tokens[1:]], "kind string, value string")
+    docs = documents(spark, [(1, tokens[0]), (2, tokens[0].replace("live", "line")), (3, "InternationalDay2 " * 500)])
+    assert not any(spans for _, spans in scan_secrets(docs, credentials).collect())
+    found = dict(scan_secrets(docs, credentials, max_example_chars=1_000, head_chars=9).collect())
+    assert found[1][0][:3] == (LEARNED, 0, 609) and found[3] == []
+    assert all(span.bits < found[1][0].bits - 10 for span in found[2])
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     found = scan_secrets(documents(spark, [(None, "a" * 16)] * 2), keep=["doc_id", "spans", "a.b"]).collect()
     assert [tuple(row) for row in found] == [(None, "y", [("hex", 0, 16, None)])] * 2

@@ -60,13 +60,21 @@ class Automaton:
         )
         return cls(transitions, tuple(math.log2(_SMOOTHING / _UNSEEN_SYMBOLS / total) for total in totals))
 
-    def log_probability(self, symbols: Sequence[str]) -> float:
-        """In bits. An unseen symbol is improbable and leaves the state as it is."""
-        state, total = 0, 0.0
-        for symbol in (*symbols, END):
-            bits, state = self.transitions[state].get(symbol) or (self.unseen[state], state)
+    def step(self, state: int, symbol: str) -> tuple[float, int]:
+        """The symbol's log2 probability and the next state. An unseen one is improbable and keeps the state."""
+        return self.transitions[state].get(symbol) or (self.unseen[state], state)
+
+    def read(self, symbols: Iterable[str]) -> tuple[float, int]:
+        """The log2 probability that a string begins with these symbols, and the state after them."""
+        total, state = 0.0, 0
+        for symbol in symbols:
+            bits, state = self.step(state, symbol)
             total += bits
-        return total
+        return total, state
+
+    def log_probability(self, symbols: Sequence[str]) -> float:
+        """Of the whole string, in bits."""
+        return self.read((*symbols, END))[0]
 
 
 def _prefix_tree(examples: Iterable[Sequence[str]]) -> _State:

@@ -1,20 +1,15 @@
 """Find credentials by fixed patterns, and by formats that are learned from labelled credentials.
 
-A credential is read as its shape, the class of each character, led by a literal head such as `AKIA`
-if many credentials of its kind start that way. One probabilistic automaton is learned per kind. Every
-long token of the corpus is then scored by how much likelier an automaton makes it than the corpus's
-own ordinary tokens do. Beyond their first four characters, secrets never leave the task that reads them.
+One probabilistic automaton is learned per kind. Every long token of the corpus is then scored by how much
+likelier an automaton makes it than the corpus's own ordinary tokens do. Only shapes and heads are passed on, so
+beyond their first few characters, secrets never leave the task that reads them.
 """
 
 import math
 import re
-import string
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,94 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
-from tierhouse.llm.automata import Automaton
 from tierhouse.llm.frames import ROW, unpacked
+from tierhouse.llm.secret_formats import EDGE, MARKS, MEMBERS, MIN_EXAMPLES, TO_SHAPE, Format, Tokens, Transitions
 from tierhouse.llm.tasks import Columns, per_row
 from tierhouse.sources.scratch import materialized, staged
 
+# What leads up to an assigned secret, and a character of its value.
+ASSIGNMENT, VALUE_CHAR = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]"
+
 # Each fixed kind: its pattern, whose last group or else whole match is the secret, and that one's least length.
 BASE_PATTERNS = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    "assign": (f"{ASSIGNMENT}({VALUE_CHAR}+)", 12),
     "access": (r"AKIA[A-Z0-9]{14,}", 18),
     "hex": (r"[0-9a-f]{16,}", 16),
 }
 LEARNED = "learned"
 
-# Runs of this many letters, digits and these signs are always candidates. The learned values widen both.
-_TOKEN_SIGNS = "+/_-"
-_TOKEN_CHARS = 16
-
-# The classes of a shape. Any other character stands for itself.
-_CLASSES = {"9": string.digits, "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "Z": string.ascii_uppercase}
-_MEMBERS = "".join(_CLASSES.values())
-_MARKS = "".join(mark * len(members) for mark, members in _CLASSES.items())
-_TO_SHAPE = str.maketrans(_MEMBERS, _MARKS)
-_EDGE = " "
-
-_HEAD = 4
-_MIN_HEAD_SHARE = 0.02
-_MIN_EXAMPLES = 5
-_MAX_EXAMPLE_CHARS = 512
-
-_FOUND = "found array<struct<kind:string,start:int,end:int,head:string,shape:string,covered:boolean>>"
+_EXAMPLES = "examples array<struct<kind:string,head:string,shape:string>>"
+_FOUND = (
+    "base array<struct<kind:string,start:int,end:int>>,"
+    " tokens array<struct<start:int,shape:string,heads:map<int,string>,covered:boolean>>"
+)
 _SPANS = "spans array<struct<kind:string,start:int,end:int,bits:double>>"
 
 
-@dataclass(frozen=True)
-class _Format:
-    heads: frozenset[str]
-    automaton: Automaton
-    shapes: frozenset[str]
-
-    @classmethod
-    def learn(cls, examples: Sequence[tuple[str, str]]) -> "_Format":
-        least = max(_MIN_EXAMPLES, _MIN_HEAD_SHARE * len(examples))
-        heads = frozenset(head for head, seen in Counter(head for head, _ in examples).items() if seen >= least)
-        automaton = Automaton.learn(_symbols(head, shape, heads) for head, shape in examples)
-        return cls(heads, automaton, frozenset(shape for _, shape in examples))
-
-    def log_likelihood(self, head: str, shape: str) -> float:
-        """Of the shape. A literal head also predicts which member of its class each character is."""
-        certainty = sum(math.log2(len(_CLASSES.get(mark, mark))) for mark in shape[:_HEAD]) if head in self.heads else 0
-        return self.automaton.log_probability(_symbols(head, shape, self.heads)) + certainty
-
-
-@dataclass(frozen=True)
-class _Candidates:
-    """What the formats' values look like: their least length, further `signs`, and how many of those one holds."""
-
-    least: int
-    signs: str
-    most_signs: int
-    heads: frozenset[str]
-
-    @classmethod
-    def of(cls, formats: Sequence[_Format]) -> "_Candidates":
-        shapes = [shape for known in formats for shape in known.shapes if shape]
-        signs = set().union(*shapes) - {*_CLASSES, *_TOKEN_SIGNS}
-        return cls(
-            min([_TOKEN_CHARS, *map(len, shapes)]),
-            "".join(sorted(signs)),
-            max((sum(mark in signs for mark in shape) for shape in shapes), default=0),
-            frozenset().union(*(known.heads for known in formats)),
-        )
-
-    @property
-    def pattern(self) -> str:
-        return f"[A-Za-z0-9{re.escape(_TOKEN_SIGNS + self.signs)}]{{{self.least},}}"
-
-    def stretches(self, text: str) -> Iterator[tuple[int, int]]:
-        """Each run, and its parts between signs: a sign may belong to a secret, or to the text around it."""
-        for run in re.finditer(self.pattern, text):
-            borders = [run.start() - 1, *(at for at in range(*run.span()) if text[at] in self.signs), run.end()]
-            parts = {
-                (before + 1, end)
-                for number, before in enumerate(borders)
-                for end in borders[number + 1 : number + 2 + self.most_signs]
-            }
-            yield from ((start, end) for start, end in sorted({run.span(), *parts}) if end - start >= self.least)
-
-
 def scan_secrets(
     docs: DataFrame,
     credentials: DataFrame | None = None,
@@ -118,6 +49,8 @@ def scan_secrets(
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
     examples_per_kind: int = 1_000,
+    max_example_chars: int = 512,
+    head_chars: int = 4,
     min_bits: float = 10.0,
 ) -> DataFrame:
     """The `keep` columns of each row, and its `spans`: `kind`, `start`, `end` and `bits`, by start.
@@ -126,61 +59,77 @@ def scan_secrets(
     reported. Any other run of token characters is reported as `learned` if some format makes it at least
     2 ** `min_bits` times likelier than ordinary tokens do; `bits` is that exponent. Token characters are
     letters, digits, `+/_-` and whatever else the learned values hold. A run needs 16 of them, or as few as
-    the shortest learned value has. Where it holds such further signs, its parts between them are scored
+    the shortest learned value has. Where it holds such further signs, its stretches between them are scored
     too, and of overlapping ones the likeliest is reported.
 
-    Formats are learned from `credentials` (`kind`, `value`; a few kinds) or else from the base matches,
-    from up to `examples_per_kind` different values of at most 512 characters. A kind with fewer than
-    five teaches nothing. The model of ordinary tokens counts all of them.
+    Formats are learned from `credentials` (`kind`, `value`; a few kinds) or else from the base matches. The
+    sample is bounded by `examples_per_kind` different values of up to `max_example_chars`; longer ones are
+    still found. A kind with fewer than five teaches nothing. The first `head_chars` of a value are learned
+    literally if many share them. The model of ordinary tokens counts all of them.
 
-    A null or empty text has no spans, and a long one is searched whole. Repeated rows and null ids each
-    get their own result, an empty table stays empty, and a kept column called `spans` is replaced.
+    A null or empty text has no spans, and a long one is searched whole, in time linear in its length. Repeated
+    rows and null ids each get their own result, an empty table stays empty, and a kept column called `spans` is
+    replaced.
     """
     spark = docs.sparkSession
     if credentials is None:
-        with staged(docs.select(F.inline(per_row(spark, _proposals, _FOUND, column(text))["found"]))) as examples:
-            formats = _learn_formats(examples, examples_per_kind)
+        matched = per_row(spark, partial(_base_examples, head_chars=head_chars), _EXAMPLES, column(text))
+        with staged(docs.select(F.inline(matched["examples"]))) as examples:
+            tokens = Tokens(_learn_formats(examples, examples_per_kind, max_example_chars))
     else:
-        formats = _learn_formats(_shaped(credentials), examples_per_kind)
-    candidates = _Candidates.of(formats)
-    proposed = per_row(spark, partial(_proposals, candidates=candidates), _FOUND, column(text))["found"]
+        tokens = Tokens(_learn_formats(_shaped(credentials, head_chars), examples_per_kind, max_example_chars))
+    proposed = per_row(spark, partial(_proposals, tokens=tokens, head_chars=head_chars), _FOUND, column(text))
     rows = materialized(docs.select(F.struct(columns(keep)).alias(ROW), proposed.alias("found")))
-    unlabelled = rows.select(F.inline("found")).where((F.col("kind") == LEARNED) & ~F.col("covered"))
-    ordinary = _class_transitions(unlabelled, candidates.signs)
-
-    def bits(token: dict) -> float:
-        shape = token["shape"]
-        best = max((known.log_likelihood(token["head"], shape) for known in formats), default=-math.inf)
-        return best - sum(ordinary[pair] for pair in pairwise(_EDGE + shape + _EDGE))
+    ordinary = _class_transitions(rows.select(F.inline("found.tokens")).where(~F.col("covered")), tokens.marks)
+
+    def reported(found: dict) -> list[dict]:
+        learned = [
+            {"kind": LEARNED, "start": token["start"] + start, "end": token["start"] + end, "bits": bits}
+            for token in found["tokens"]
+            if not token["covered"]
+            for bits, start, end in tokens.likeliest(token["shape"], dict(token["heads"]), ordinary, min_bits)
+        ]
+        covered = _covered(found["base"], max((span["end"] for span in learned), default=0))
+        added = [span for span in learned if not covered[span["start"] : span["end"]].all()]
+        return sorted([*found["base"], *added], key=lambda span: span["start"])
 
     def accepted(found_per_text: pa.Array) -> Columns:
-        scored = [
-            [{**token, "bits": bits(token) if token["kind"] == LEARNED else None} for token in tokens]
-            for tokens in found_per_text.to_pylist()
-        ]
-        return {"spans": [_reported(tokens, min_bits) for tokens in scored]}
+        return {"spans": [reported(found) for found in found_per_text.to_pylist()]}
 
     return unpacked(rows, spans=per_row(spark, accepted, _SPANS, F.col("found"))["spans"])
 
 
-def _proposals(texts: pa.Array, candidates: _Candidates | None = None) -> Columns:
-    """Base matches, and any `candidates`, which may be `covered` by those."""
-    found = [[] for _ in range(len(texts))]
+def _base_matches(texts: pa.Array) -> Iterator[tuple[int, str, re.Match, str]]:
+    """The row, kind, match and secret value of each base match."""
     for kind, (pattern, least) in BASE_PATTERNS.items():
         compiled = re.compile(pattern, re.ASCII)
         for index, text in _matching(texts, pattern):
-            matches = [match for match in compiled.finditer(text) if len(match[compiled.groups]) >= least]
-            found[index] += [_token(kind, *match.span(), match[compiled.groups]) for match in matches]
-    for index, text in _matching(texts, candidates.pattern) if candidates else ():
-        covered = np.zeros(len(text), bool)
-        for span in found[index]:
-            covered[span["start"] : span["end"]] = True
-        for start, end in candidates.stretches(text):
-            token = _token(LEARNED, start, end, text[start:end])
-            # A part may begin inside a secret, so its head is kept only if a format knows it already.
-            head = token["head"] if token["head"] in candidates.heads else None
-            found[index].append({**token, "head": head, "covered": bool(covered[start:end].all())})
-    return {"found": [sorted(tokens, key=lambda token: token["start"]) for tokens in found]}
+            for match in compiled.finditer(text):
+                if len(value := match[compiled.groups]) >= least:
+                    yield index, kind, match, value
+
+
+def _base_examples(texts: pa.Array, head_chars: int) -> Columns:
+    examples = [[] for _ in range(len(texts))]
+    for index, kind, _, value in _base_matches(texts):
+        examples[index].append({"kind": kind, "head": value[:head_chars], "shape": value.translate(TO_SHAPE)})
+    return {"examples": examples}
+
+
+def _proposals(texts: pa.Array, tokens: Tokens, head_chars: int) -> Columns:
+    """Base matches, and each token once, which may be `covered` by those."""
+    base, proposed = ([[] for _ in range(len(texts))] for _ in range(2))
+    for index, kind, match, _ in _base_matches(texts):
+        base[index].append({"kind": kind, "start": match.start(), "end": match.end()})
+    for index, text in _matching(texts, tokens.pattern):
+        covered = _covered(base[index], len(text))
+        for run in re.finditer(tokens.pattern, text):
+            value, (start, end) = run[0], run.span()
+            # A stretch may begin inside a secret, so its head is kept only if a format knows it already.
+            heads = [(at, head) for at in tokens.starts(value) if (head := value[at : at + head_chars]) in tokens.heads]
+            shape, is_covered = value.translate(TO_SHAPE), bool(covered[start:end].all())
+            proposed[index].append({"start": start, "shape": shape, "heads": heads, "covered": is_covered})
+    return {"base": base, "tokens": proposed}
 
 
 def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
@@ -189,36 +138,21 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
         yield index, texts[index].as_py()
 
 
-def _token(kind: str, start: int, end: int, value: str) -> dict:
-    shape = value.translate(_TO_SHAPE)
-    return {"kind": kind, "start": start, "end": end, "head": value[:_HEAD], "shape": shape, "covered": False}
-
-
-def _reported(tokens: list[dict], min_bits: float) -> list[dict]:
-    """Base matches, and the likeliest of overlapping candidates unless a base match covers it already."""
-    likely = [token for token in tokens if token["kind"] == LEARNED and token["bits"] >= min_bits]
-    chosen: list[dict] = []
-    for token in sorted(likely, key=lambda token: -token["bits"]):
-        place = bisect_left(chosen, token["end"], key=lambda other: other["start"])
-        if not place or chosen[place - 1]["end"] <= token["start"]:
-            chosen.insert(place, token)
-    base = [token for token in tokens if token["kind"] != LEARNED]
-    return sorted([*base, *(token for token in chosen if not token["covered"])], key=lambda token: token["start"])
-
-
-def _symbols(head: str, shape: str, heads: frozenset[str]) -> Sequence[str]:
-    return (f"<{head}>", *shape[_HEAD:]) if head in heads else shape
+def _covered(spans: list[dict], length: int) -> np.ndarray:
+    covered = np.zeros(length, bool)
+    for span in spans:
+        covered[span["start"] : span["end"]] = True
+    return covered
 
 
-def _shaped(credentials: DataFrame) -> DataFrame:
-    value = F.col("value")
-    shape = F.translate(value, _MEMBERS, _MARKS)
-    return credentials.select("kind", F.left(value, F.lit(_HEAD)).alias("head"), shape.alias("shape")).dropna()
+def _shaped(credentials: DataFrame, head_chars: int) -> DataFrame:
+    head, shape = F.left("value", F.lit(head_chars)), F.translate("value", MEMBERS, MARKS)
+    return credentials.select("kind", head.alias("head"), shape.alias("shape")).dropna()
 
 
-def _learn_formats(examples: DataFrame, per_kind: int) -> list[_Format]:
+def _learn_formats(examples: DataFrame, per_kind: int, max_chars: int) -> list[Format]:
     """From each kind's `per_kind` lowest draws. Its count tells how low those are, so no task gathers a kind."""
-    distinct = examples.where(F.length("shape") <= _MAX_EXAMPLE_CHARS).select("kind", "head", "shape").distinct()
+    distinct = examples.where(F.length("shape").between(1, max_chars)).select("kind", "head", "shape").distinct()
     drawn = distinct.withColumn("draw", F.xxhash64("head", "shape") / 2.0**64 + 0.5)
     # About this many draws of a kind lie under its cut-off: practically never fewer than `per_kind`.
     expected, is_low = 2 * per_kind + 100, F.lit(False)
@@ -228,14 +162,14 @@ def _learn_formats(examples: DataFrame, per_kind: int) -> list[_Format]:
     for kind, head, shape, _ in sorted(drawn.where(is_low).collect(), key=lambda example: example.draw):
         by_kind.setdefault(kind, []).append((head, shape))
     samples = [lowest[:per_kind] for lowest in by_kind.values()]
-    return [_Format.learn(sample) for sample in samples if len(sample) >= _MIN_EXAMPLES]
+    return [Format.learn(sample) for sample in samples if len(sample) >= MIN_EXAMPLES]
 
 
-def _class_transitions(candidates: DataFrame, signs: str) -> Mapping[tuple[str, str], float]:
-    """The log2 probability of each class after each other one, over all candidates, with add-one smoothing."""
-    marks = dict.fromkeys([_EDGE, *_CLASSES, *_TOKEN_SIGNS, *signs])
-    framed = F.concat(F.lit(_EDGE), "shape", F.lit(_EDGE))
-    pairs = candidates.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
+def _class_transitions(tokens: DataFrame, token_marks: Sequence[str]) -> Transitions:
+    """Counted over all tokens, with add-one smoothing."""
+    marks = dict.fromkeys([EDGE, *token_marks])
+    framed = F.concat(F.lit(EDGE), "shape", F.lit(EDGE))
+    pairs = tokens.select(F.explode(F.regexp_extract_all(framed, F.lit("(?=(..))"), 1)).alias("pair"))
     seen = Counter(dict(pairs.groupBy("pair").count().collect()))
     totals = {first: sum(seen[first + second] + 1 for second in marks) for first in marks}
     return {
