@@ -1,12 +1,13 @@
-"""All addresses and numbers here are made up, or are published test values."""
+"""All addresses, numbers and credentials here are made up, or are published test values."""
 
 import random
 
 import pytest
 
-from tests.llm.corpus import base_personal_data, documents
+from tests.llm.corpus import base_personal_data, base_secrets, documents
 from tests.support import bag, final_plan
-from tierhouse.llm.personal_data import find_personal_data, mask_personal_data
+from tierhouse.llm.credentials import CREDENTIALS
+from tierhouse.llm.personal_data import RECOGNIZERS, find_personal_data, mask_personal_data
 
 CARD = "4111111111111111"
 PARTS = [
@@ -80,6 +81,20 @@ def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark):
     assert masked == dict(enumerate([*texts[:3], "[EMAIL]", "é [IP] x" * 20_000]))
 
 
+def test_no_base_secret_survives_when_credentials_are_masked_too(spark):
+    draw = random.Random(0)
+    parts = ["Password", "api_KEY", "toKen", "=", ": ", "'", " ", "AKIA", "ABCDEFGH", "abcdefab", "é😀", "x@y.z", CARD]
+    worked = {
+        "my password = 'correcthorsebattery' and token: short": "my [SECRET]' and token: short",
+        f"AKIA{'X' * 16}, {'ab12' * 8} and {CARD}": "[ACCESS_KEY], [HEX_KEY] and [CARD]",
+    }
+    texts = [*worked, *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(1_000))]
+    masked = mask_personal_data(documents(spark, enumerate(texts)), recognizers=(*RECOGNIZERS, *CREDENTIALS))
+    results = [text for _, text in sorted(masked.select("doc_id", "text").collect())]
+    assert results[:2] == list(worked.values())
+    assert sum(map(bool, map(base_secrets, texts))) > 500 and not any(map(base_secrets, results))
+
+
 def test_empty_table_and_a_plan_without_python_or_shuffle(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
     plan = final_plan(find_personal_data(spark.range(3).selectExpr("string(id) AS text")))

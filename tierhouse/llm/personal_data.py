@@ -6,7 +6,7 @@ beginning of a run, so that a very long text costs neither quadratic time nor st
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,10 @@ IMPERSONAL_WORDS = ("isbn", "sku", "serial", "invoice", "order", "tracking", "ve
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One format. Valid matches of a base format always count; the others only if they score enough."""
+    """One format. Valid matches of a base format always count; the others only if they score enough.
+
+    `hint` is a cheap pattern that every match holds. A text without it is not searched.
+    """
 
     kind: str
     pattern: str
@@ -35,6 +38,7 @@ class Recognizer:
     score: float
     context: Sequence[str]
     is_base: bool = False
+    hint: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -94,7 +98,7 @@ _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "fax", "telefon",
 _BANK_WORDS = ("iban", "routing", "aba", "bank", "account", "konto", "compte", "cuenta")
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
-RECOGNIZERS = (
+_FORMATS = (
     Recognizer(
         "email",
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -131,6 +135,9 @@ RECOGNIZERS = (
     Recognizer("routing", r"\b[0-9]{9}\b", _is_routing_number, 0.3, _BANK_WORDS),
 )
 
+# Each of these formats needs a digit or an at sign, and most texts have neither.
+RECOGNIZERS = tuple(replace(recognizer, hint="[0-9@]") for recognizer in _FORMATS)
+
 
 def find_personal_data(
     docs: DataFrame, *, text: str = "text", min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
@@ -160,12 +167,15 @@ def mask_personal_data(
 
 
 def _spans(text: Column, min_score: float, recognizers: Sequence[Recognizer]) -> Column:
-    proposed = F.concat(*[_confirmed_matches(text, recognizer) for recognizer in recognizers])
-    accepted = F.filter(proposed, lambda span: span.is_base | (span.score >= min_score))
-    spans = let(F.array_sort(accepted, _outer_first), _without_nested)
-    # Every built-in format needs a digit or an at sign, and most texts have neither.
-    may_match = text.rlike("[0-9@]") if all(each in RECOGNIZERS for each in recognizers) else text.isNotNull()
-    return F.when(may_match, spans).otherwise(F.array().cast(SPAN_TYPE))
+    nothing = F.array().cast(SPAN_TYPE)
+
+    def hinted(hint: str) -> Column:
+        matches = [_confirmed_matches(text, recognizer) for recognizer in recognizers if recognizer.hint == hint]
+        return F.when(text.rlike(hint), F.concat(*matches)).otherwise(nothing)
+
+    proposed = F.concat(*map(hinted, dict.fromkeys(recognizer.hint for recognizer in recognizers)))
+    accepted = F.array_sort(F.filter(proposed, lambda span: span.is_base | (span.score >= min_score)), _outer_first)
+    return let(accepted, lambda spans: F.when(F.size(spans) > 0, _without_nested(spans)).otherwise(nothing))
 
 
 def _confirmed_matches(text: Column, recognizer: Recognizer) -> Column:
