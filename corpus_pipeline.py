@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm import mixing, queries
+from tierhouse.llm.credentials import CREDENTIALS
 from tierhouse.llm.frames import ROW, packed, unpacked
 from tierhouse.llm.near_duplicates import drop_near_duplicates
 from tierhouse.llm.packing import pack_documents
-from tierhouse.llm.personal_data import mask_personal_data
+from tierhouse.llm.personal_data import RECOGNIZERS, mask_personal_data
 from tierhouse.llm.quality import fit_quality_model, judge_quality
 from tierhouse.sources.raw import read_raw
 from tierhouse.sources.scratch import materialized
@@ -37,14 +38,15 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. `n_chars` changes with its text.
+    """Replace personal data and credentials by marks such as `[EMAIL]` and `[SECRET]`. `n_chars` changes with its text.
 
     Every row stays, repeated or not. A null text, or a null `n_chars`, stays null.
     """
+    recognizers = (*RECOGNIZERS, *CREDENTIALS)
     if "n_chars" not in docs.columns:
-        return mask_personal_data(docs)
+        return mask_personal_data(docs, recognizers=recognizers)
     length = F.coalesce(F.length("text"), F.lit(0))
-    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    masked = mask_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length), recognizers=recognizers)
     return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
