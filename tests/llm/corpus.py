@@ -10,7 +10,9 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
+from tierhouse.llm.queries import tokenizer_file
 from tierhouse.sources.raw import from_rows
 
 DOCUMENT = "doc_id bigint, text string"
@@ -191,3 +193,23 @@ def importance_draw(rows: list[tuple], target: list, percent: int, min_words: in
     order.sort(key=lambda place: (-results[place][3], rows[place][0] is None, rows[place][0]))
     ranks = {place: rank for rank, place in enumerate(order[: percent * len(order) // 100], 1)}
     return [(*result, ranks.get(place), words[place]) for place, result in enumerate(results)]
+
+
+def pieces_of(rows: list[tuple]) -> list[tuple]:
+    """(id, start, length, ids as bytes, the document's tokens) of each piece of each row of (id, text)."""
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_file()), []
+    tokenizer.encode_special_tokens = True
+    for id_, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        cut = {start: ids[start : start + 1024] for start in range(0, len(ids), 1024)}
+        pieces += [(id_, start, len(piece), piece.tobytes(), len(ids)) for start, piece in cut.items()]
+    return pieces
+
+
+def assert_sequences_are_gapless(placed: list) -> None:
+    filled = Counter()
+    for piece in sorted(placed, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 1024
+    assert filled.total() > 0.97 * 1024 * len(filled)

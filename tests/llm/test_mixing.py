@@ -59,6 +59,18 @@ def test_inclusion_follows_the_odds(spark):
     assert sum(row.doc_id % 2 == 0 for row in taken) / 4_000 == pytest.approx(0.75, abs=0.02)
 
 
+def test_the_sample_is_that_of_ranking_each_source_by_hand(spark):
+    draw = random.Random(1)
+    docs = documents(spark, [(id_, draw.choice("ab"), draw.randint(1, 300)) for id_ in range(600)], SCHEMA)
+    hashed = docs.withColumn("hash", F.xxhash64(F.lit(0), "doc_id", "source", "words"))
+    for rows in by_source(mix_sources(hashed, weights(spark, a=1.0, b=4.0), F.col("words"))).values():
+        uniform = {row.doc_id: (row.hash % 2**64 // 2**12 + 0.5) / 2**52 for row in rows}
+        whole, left = divmod(rows[0].target, sum(row.words for row in rows))
+        for row in sorted(rows, key=lambda row: uniform[row.doc_id] / (1 - uniform[row.doc_id]) * row.words**0.5):
+            assert row.copies == whole + (left >= row.words / 2)
+            left -= row.words
+
+
 def test_a_cut_among_repeated_rows_takes_just_enough_of_them(spark):
     docs = documents(spark, [(None, "hot", 5)] * 100 + [(1, "unweighted", 150)], SCHEMA)
     mixed = mix_sources(docs, weights(spark, hot=1.0), F.col("words"))

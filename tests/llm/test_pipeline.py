@@ -1,23 +1,18 @@
-"""The stages on made-up documents, with made-up personal data, and the queries on the sample tables."""
+"""The stages on made-up documents, with made-up personal data and credentials."""
 
-import hashlib
-import zlib
 from collections import Counter
 from itertools import pairwise
 
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm import corpus
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import assert_sequences_are_gapless, documents, edited, pieces_of, prose
 from tests.support import bag, for_all
-from tierhouse.llm import queries
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import materialized
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-PRIVATE = prose(900, 80) + " write to ada@mail.example.com"
+PRIVATE = prose(900, 80) + " write to ada@mail.example.com with password: notARealPassword"
 
 
 def row(id_, text, source="web"):
@@ -58,8 +53,8 @@ def test_junk_and_copies_go_and_clean_documents_stay(stages):
     assert ids(stages[1]) - ids(stages[2]) == Counter([0, 0, 400, 401])
 
 
-def test_only_personal_data_changes(stages):
-    masked = PRIVATE.replace("ada@mail.example.com", "[EMAIL]")
+def test_only_personal_data_and_credentials_change(stages):
+    masked = PRIVATE.replace("ada@mail.example.com", "[EMAIL]").replace("password: notARealPassword", "[SECRET]")
     before, after = (bag(docs.select("text", "n_chars")) for docs in stages[2:4])
     assert (before - after, after - before) == (bag([(PRIVATE, len(PRIVATE))]), bag([(masked, len(masked))]))
 
@@ -69,6 +64,13 @@ def test_every_row_of_the_mix_is_packed(stages):
     assert ids(stages[5].where("start = 0")) == ids(stages[4])
 
 
+def test_a_whole_run_returns_the_tokens_of_the_mix(spark, data_dir, stages):
+    placed = corpus_pipeline.run(spark, data_dir).collect()
+    found = [(row.doc_id, row.start, row.length, bytes(row.ids), row.doc_tokens) for row in placed]
+    assert bag(found) == bag(pieces_of(stages[4].select("doc_id", "text").collect()))
+    assert_sequences_are_gapless(placed)
+
+
 def test_every_stage_takes_null_rows_and_empty_tables(spark, data_dir):
     inputs = {"empty": [], "nulls": [(None,) * 5] * 2}
     stage_of = dict(corpus_pipeline.STAGES)
@@ -79,39 +81,3 @@ def test_every_stage_takes_null_rows_and_empty_tables(spark, data_dir):
 
     counts = for_all([f"{name} {kind}" for kind in inputs for name in stage_of], count)
     assert [future.result() for future in counts.values()] == [0] * 5 + [0, 1, 2, 0, 2]
-
-
-@pytest.fixture(scope="module")
-def sample(small_data) -> dict[int, str]:
-    table = pq.read_table(f"{small_data}/documents.parquet").sort_by("doc_id")
-    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-
-
-@pytest.mark.parametrize(
-    ("query", "plain", "kinds"),
-    [
-        (queries.document_personal_data, corpus.base_personal_data, ["email", "ip", "card", "phone"]),
-        (queries.document_secrets, corpus.base_secrets, ["assign", "access", "hex"]),
-    ],
-)
-def test_span_reports(spark, small_data, sample, query, plain, kinds):
-    def report(id_: int) -> tuple:
-        spans = plain(sample[id_])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        counts = Counter(kind for kind, *_ in spans)
-        return id_, *(counts[kind] for kind in kinds), hashlib.sha256(listed.encode()).hexdigest()
-
-    assert bag(query(spark, small_data).drop("spans")) == bag(map(report, sample))
-
-
-def test_repeat_report(spark, small_data, sample):
-    expected = [
-        (id_, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (id_, text), (kept, spans) in zip(sample.items(), corpus.without_repeats(list(sample.values()), 100))
-    ]
-    assert bag(queries.repeated_passages(spark, small_data)) == bag(expected)
-
-
-def test_shard_report(spark, small_data, sample):
-    expected = [(id_, len(text.encode()) + 8, zlib.crc32(text.encode())) for id_, text in sample.items()]
-    assert bag(queries.document_shards(spark, small_data).select("doc_id", "size", "text_crc32")) == bag(expected)

@@ -43,6 +43,22 @@ def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark):
     assert 0 < moved < len(rows) / 4
 
 
+def test_shards_are_those_of_walking_the_ring_row_by_row(spark):
+    docs = spark.range(1_003).select(F.col("id").alias("doc_id"), F.shiftrightunsigned(F.xxhash64("id"), 2).alias("at"))
+    rows = sorted(assign_shards(docs, 7, virtual_nodes=5).collect(), key=lambda row: row.at)
+    points, owners = zip(*ring(7, 5))
+    capacities, loads, expected = [144] * 2 + [143] * 5, Counter(), {}
+    # First every row tries its own node alone. Those left over then walk on.
+    for nodes_tried in (1, len(owners)):
+        for row in rows:
+            way = (owners * 2)[bisect_right(points, row.at) :][:nodes_tried]
+            shard = next((shard for shard in way if loads[shard] < capacities[shard]), None)
+            if shard is not None and row.doc_id not in expected:
+                expected[row.doc_id] = shard, loads[shard]
+                loads[shard] += 1
+    assert {row.doc_id: (row.shard, row.slot) for row in rows} == expected
+
+
 def test_few_rows_move_when_a_shard_is_added_and_none_with_the_layout(spark):
     docs = spark.range(20_000).toDF("doc_id")
     before, after = shards_of(assign_shards(docs, 24)), shards_of(assign_shards(docs, 25))
