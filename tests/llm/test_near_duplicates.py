@@ -1,4 +1,6 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,9 @@ from tests.llm.corpus import classes_by_all_pairs, documents, edited, prose, shi
 from tests.support import bag
 from tierhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tierhouse.llm.probminhash import probability_jaccard, signatures, weighted_shingles
+from tierhouse.llm.rare_shingles import regroup
+from tierhouse.sources.raw import from_rows
+from tierhouse.sources.scratch import Staging
 
 ORIGINAL, PASSAGE, LONG = prose(1, 200), prose(2, 120), prose(3, 60_000)
 CHAIN = [prose(4, 150)]
@@ -41,7 +46,7 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
         assert (signatures(weighted_shingles(pa.array([text]), 5), 160) == together[row]).all()
 
 
-@pytest.mark.parametrize("settings", [Similarity(), Similarity(block_signatures=12, block_text_bytes=15_000)])
+@pytest.mark.parametrize("settings", [Similarity(), Similarity(block_texts=12, block_text_bytes=15_000)])
 def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     labels = classes_by_all_pairs(TEXTS)
     sizes = Counter(labels)
@@ -50,6 +55,37 @@ def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     assert bag(classes) == bag((id_, label, sizes[label]) for id_, label in enumerate(labels))
 
 
+def regrouped(spark, texts: list[str]) -> dict[int, set[int]]:
+    """The new groups of each text of one crowd."""
+    rows = [(node // 50, 0, node, text) for node, text in enumerate(texts)]
+    crowd, groups = from_rows(spark, rows, "group bigint, key bigint, node bigint, payload string"), defaultdict(set)
+    with Staging(spark) as staging:
+        for key, node in regroup(crowd, 5, 0.8 - 1e-9, staging).collect():
+            groups[node].add(key)
+    return groups
+
+
+def test_pages_of_one_template_meet_nobody_but_their_near_copies(spark):
+    pages = [f"{ORIGINAL} Page{seed} {prose(1_000 + seed, 44)}" for seed in range(2_000)]
+    assert similarity(shingles(pages[0]), shingles(pages[1])) == pytest.approx(0.69, abs=0.01)
+    assert set(regrouped(spark, [*pages, edited(pages[7], 0, 1)])) == {7, 2_000}
+
+
+def test_a_mass_of_near_copies_stays_in_a_few_groups_and_its_fringe_drops_out(spark):
+    groups = regrouped(spark, [edited(ORIGINAL, seed, 1 if seed % 2 else 7) for seed in range(1_000)])
+    assert all(groups[node] for node in range(1, 1_000, 2))
+    assert sum(map(len, groups.values())) < 4 * 500 and sum(bool(groups[node]) for node in range(0, 1_000, 2)) < 10
+
+
+def test_regrouping_parts_no_similar_pair_whatever_the_weights_and_lengths(spark):
+    draw, sentences = random.Random(0), [prose(seed, 12) for seed in range(12)]
+    times = [[draw.choice([1] * 16 + [0, 2, 5]) for _ in sentences] for _ in range(150)]
+    texts = ["".join(f"{each} " * n for each, n in zip(sentences, row))[: draw.randint(900, 2_000)] for row in times]
+    groups, sets = regrouped(spark, texts), list(map(shingles, texts))
+    similar = [(a, b) for a, b in combinations(range(len(texts)), 2) if similarity(sets[a], sets[b]) >= 0.8]
+    assert len(similar) > 100 and all(groups[a] & groups[b] for a, b in similar)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     near, other, third = edited(ORIGINAL, 0, 1), prose(7, 90), prose(8, 90)
     rows = [(5, ORIGINAL), (5, ORIGINAL), (None, near), (9, near), (5, other), (None, third), (None, third), (2, None)]

@@ -7,6 +7,7 @@ Only the members left loose meet the other blocks, tile by tile. No link is lost
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -23,30 +24,57 @@ from tierhouse.sources.scratch import Staging
 # Made from a batch of payloads, it tells which of several rows are similar to one row.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
+_FOREST = "key bigint, node bigint, lowest bigint, reaches_hub boolean"
 
-def link_within_groups(members: DataFrame, matcher: Matcher, block_bytes: int, staging: Staging) -> DataFrame:
-    """Edges `(a, b)` that connect whatever a chain of similar pairs connects within a group.
 
-    `members` has the bigint columns `key` and `node`, and a text or binary `payload`. It is read several
-    times. A task holds about `block_bytes` of payloads at a time, or twice that in a tile.
+@dataclass(frozen=True)
+class BlockSize:
+    """About how many `members`, and how many `bytes` of payload, a task compares with each other; in a tile, twice."""
+
+    members: int
+    bytes: int
+
+    def parts(self) -> Column:
+        """Aggregate: into how many blocks these rows must be split."""
+        return F.ceil(F.greatest(F.count("*") / self.members, F.sum(F.octet_length("payload")) / self.bytes))
+
+
+def large_groups(members: DataFrame, size: BlockSize) -> DataFrame:
+    """The `key` of each group that takes several `blocks`."""
+    return members.groupBy("key").agg(size.parts().alias("blocks")).where(F.col("blocks") > 1)
+
+
+def block_number() -> Column:
+    """Tells apart the blocks of members that have their group's `blocks` beside them."""
+    return F.xxhash64("key", _one_of("blocks"))
+
+
+def link_small_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
+    """Edges `(a, b)` that connect whatever a chain of similar pairs connects within a group that fits a block.
+
+    `members` has the bigint columns `key` and `node`, and a text or binary `payload`.
     """
-    parts = F.ceil(F.sum(F.octet_length("payload")) / block_bytes)
-    sizes = members.groupBy("key").agg(parts.alias("blocks"), F.min("node").alias("hub"))
-    large = staging.store(sizes.where(F.col("blocks") > 1))
+    return _edges(_forests(members, F.col("key"), matcher))
+
+
+def link_within_groups(members: DataFrame, matcher: Matcher, size: BlockSize, staging: Staging) -> DataFrame:
+    """`link_small_groups` for groups of any size, whose `key` is the node of their hub. `members` is read often."""
+    large = staging.store(large_groups(members, size))
     if large.isEmpty():
-        return _edges(_forests(members, F.col("key"), matcher))
+        return link_small_groups(members, matcher)
 
+    is_hub = F.col("node") == F.col("key")
     placed = lookup_join(members, large, ["key"], "left")
-    blocks = F.when(F.col("node") == F.col("hub"), _every("blocks")).otherwise(F.array(_one_of("blocks")))
+    blocks = F.when(is_hub & F.isnotnull("blocks"), _every("blocks")).otherwise(F.array(_one_of("blocks")))
     first = staging.store(_forests(placed.withColumn("block", F.explode(blocks)), F.xxhash64("key", "block"), matcher))
 
     split = lookup_join(members, large, ["key"], "inner")
-    settled = lookup_join(first, large, ["key"], "inner").where(F.col("root") == F.col("hub")).select("key", "node")
-    loose = staging.store(split.where(F.col("node") != F.col("hub")).join(settled, ["key", "node"], "left_anti"))
+    settled = first.where("reaches_hub").select("key", "node")
+    loose = staging.store(split.where(~is_hub).join(settled, ["key", "node"], "left_anti"))
     if loose.isEmpty():
         return _edges(first)
 
-    strips = staging.store(loose.groupBy("key").agg(parts.alias("strips")))
+    strips = staging.store(loose.groupBy("key").agg(size.parts().alias("strips")))
 
     def tiled(rows: DataFrame, block: Column, strip: Column) -> DataFrame:
         rows = lookup_join(rows, strips, ["key"], "inner")
@@ -67,24 +95,28 @@ def _one_of(parts: str) -> Column:
 
 
 def _edges(forests: DataFrame) -> DataFrame:
-    return forests.select(F.col("root").alias("a"), F.col("node").alias("b"))
+    """Stars around their lowest nodes, which a search for connected components removes in a single pass."""
+    return forests.select(F.col("lowest").alias("a"), F.col("node").alias("b"))
 
 
 def _forests(rows: DataFrame, block: Column, matcher: Matcher) -> DataFrame:
-    """`key`, `node` and `root`, the lowest node that it reaches in its block, where that is another one."""
+    """`key` and `node` of each linked member, the `lowest` node that it reaches in its block, and `reaches_hub`."""
 
     def grow(batch: pa.RecordBatch) -> Iterator[Columns]:
         bounds = run_bounds(batch["group"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(batch["payload"]).to_numpy().astype(np.int64), bounds[:-1])
         for low, high in slices(sizes, CHUNK_BYTES):
             chunk = batch[bounds[low] : bounds[high]]
-            nodes = chunk["node"].to_numpy()
-            roots = nodes[_roots(bounds[low : high + 1] - bounds[low], matcher(chunk["payload"]))]
-            linked = roots != nodes
-            yield {"key": chunk["key"].to_numpy()[linked], "node": nodes[linked], "root": roots[linked]}
-
-    blocks = rows.select(block.alias("group"), "key", "node", "payload")
-    return map_groups(blocks, ["node"], grow, "key bigint, node bigint, root bigint")
+            keys, nodes = chunk["key"].to_numpy(), chunk["node"].to_numpy()
+            roots, lowest = _roots(bounds[low : high + 1] - bounds[low], matcher(chunk["payload"])), nodes.copy()
+            np.minimum.at(lowest, roots, nodes)
+            found = {"key": keys, "node": nodes, "lowest": lowest[roots], "reaches_hub": nodes[roots] == keys}
+            linked = np.bincount(roots)[roots] > 1
+            yield {name: values[linked] for name, values in found.items()}
+
+    follows_hub = (F.col("node") != F.col("key")).alias("follows_hub")
+    blocks = rows.select(block.alias("group"), "key", "node", "payload", follows_hub)
+    return map_groups(blocks, ["follows_hub", "node"], grow, _FOREST)
 
 
 def _roots(bounds: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -2,11 +2,12 @@
 
 1. Equal texts are collapsed, and each distinct one gets a ProbMinHash signature.
 2. Texts that agree in a band of the signature share a bucket. Those in a bucket whose signatures agree
-   nearly enough are tied into candidate groups.
-3. Within each candidate group, the exact probability Jaccard similarity decides.
+   nearly enough are tied into candidate groups. A crowded bucket is tied whole, without comparisons.
+3. A large candidate group is broken up by its texts' rarest shingles, which parts no similar pair.
+4. Within each group, the exact probability Jaccard similarity decides.
 
-A class is what chains of verified pairs connect. No step lists the pairs of a group, and a text is sent
-to its candidate group once, not once per pair or per band, and texts without a candidate stay where they are.
+A class is what chains of verified pairs connect. No step lists the pairs of a group, a text is sent
+to its groups and not to each partner or band, and texts without a candidate stay where they are.
 """
 
 import math
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column
 from tierhouse.llm.bloom import BloomFilter
 from tierhouse.llm.frames import ROW, packed, unpacked
-from tierhouse.llm.linking import link_within_groups
-from tierhouse.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
+from tierhouse.llm.linking import BlockSize, block_number, large_groups, link_small_groups, link_within_groups
+from tierhouse.llm.probminhash import band_keys, may_reach, probability_jaccard, signatures, weighted_shingles
+from tierhouse.llm.rare_shingles import regroup
 from tierhouse.llm.tasks import Columns, per_row
 from tierhouse.llm.vectorized import binary_values, dense_ids, joined_bytes, offsets_of, ranges
 from tierhouse.operators.components import connected_components
@@ -37,14 +39,14 @@ class Similarity:
     """When two texts are near duplicates, and how hard to look for them.
 
     With the defaults, a pair right at the threshold is overlooked about once in 100,000 times, and a
-    pair at 0.85 practically never. The block sizes bound a task's memory and do not alter the result.
+    pair at 0.85 practically never. The block sizes bound a task's work and memory, and cost no link.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     registers_per_band: int = 5
-    block_signatures: int = 2_000
+    block_texts: int = 128
     block_text_bytes: int = 4 * 1024**2
 
     @property
@@ -66,22 +68,26 @@ class Similarity:
         return lambda row, others: (registers[others] == registers[row]).sum(axis=1) >= least
 
     def verified(self, texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """If two texts share the parts X and Y of their weights, their similarity is at most XY / (X + Y - XY).
+        """The exact value is worked out only where two ever tighter bounds allow a match.
 
-        That bound is taken for all others at once, and the exact value only where it allows a match.
+        They rest on the parts of their weights that two texts share with any of these texts, and with each other.
         """
         shingles = weighted_shingles(texts, self.shingle_words)
         ids, sizes = dense_ids(shingles.hashes), np.diff(shingles.offsets)
         shares = shingles.weights / np.repeat(np.add.reduceat(shingles.weights, shingles.offsets[:-1]), sizes)
+        with_any = np.add.reduceat(shares * (np.bincount(ids)[ids] > 1), shingles.offsets[:-1])
         own_shares, least = np.zeros(len(ids)), self.threshold - _ROUNDING
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
-            own, theirs = slice(*shingles.offsets[row : row + 2]), ranges(shingles.offsets[others], sizes[others])
+            found = may_reach(with_any[row], with_any[others], least)
+            if not len(hopeful := others[found]):
+                return found
+            own, theirs = slice(*shingles.offsets[row : row + 2]), ranges(shingles.offsets[hopeful], sizes[hopeful])
             own_shares[ids[own]] = shares[own]
-            met, starts = own_shares[ids[theirs]], offsets_of(sizes[others])[:-1]
+            met, starts = own_shares[ids[theirs]], offsets_of(sizes[hopeful])[:-1]
             own_shares[ids[own]] = 0
             x, y = np.add.reduceat(met, starts), np.add.reduceat(shares[theirs] * (met > 0), starts)
-            found = (x > 0) & (x * y >= least * (x + y - x * y))
+            found[np.flatnonzero(found)] = may_reach(x, y, least)
             for index in np.flatnonzero(found):
                 found[index] = probability_jaccard(shingles.of(row), shingles.of(others[index])) >= least
             return found
@@ -144,7 +150,7 @@ def _shared_texts(docs: DataFrame, similarity: Similarity, doc_id: str, text: st
         payloads = rows.select("fingerprint", F.col("text").alias("payload"))
         payloads = BloomFilter(candidates, "fingerprint").possible(payloads).dropDuplicates(["fingerprint"])
         members = staging.store(payloads.join(candidates, "fingerprint").drop("fingerprint"))
-        edges = link_within_groups(members, similarity.verified, similarity.block_text_bytes, staging)
+        edges = _verified_edges(members, similarity, staging)
         return materialized(_classes(texts, connected_components(edges), staging))
 
 
@@ -175,17 +181,32 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidate_groups(texts: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
     """`fingerprint`, `node` and group `key` of the texts that may have a near duplicate."""
     in_buckets = texts.select("node", F.explode("buckets").alias("key"))
-    shared = staging.store(in_buckets.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    sketches = texts.select("node", F.col("sketch").alias("payload"))
-    in_shared = lookup_join(BloomFilter(shared, "key").possible(in_buckets), shared, ["key"], "left_semi")
-    members = staging.store(in_shared.join(sketches, "node"))
-    edges = link_within_groups(
-        members, similarity.estimated, similarity.block_signatures * similarity.registers, staging
-    )
+    hub = F.when(F.count("*") > similarity.block_texts, F.min("node")).alias("hub")
+    buckets = in_buckets.groupBy("key").agg(F.count("*").alias("size"), hub)
+    shared = staging.store(buckets.where(F.col("size") > 1).drop("size"))
+    in_shared = lookup_join(BloomFilter(shared, "key").possible(in_buckets), shared, ["key"], "inner")
+    payload = F.when(F.isnull("hub"), F.col("sketch")).alias("payload")
+    members = staging.store(in_shared.join(texts, "node").select("key", "node", "hub", payload))
+    screened = link_small_groups(members.where(F.isnull("hub")), similarity.estimated)
+    edges = screened.union(members.where(F.isnotnull("hub")).select("hub", "node"))
     groups = connected_components(edges).select("node", F.col("group_id").alias("key"))
     return texts.select("node", "fingerprint").join(groups, "node")
 
 
+def _verified_edges(members: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    size = BlockSize(similarity.block_texts, similarity.block_text_bytes)
+    large = staging.store(large_groups(members, size))
+    if large.isEmpty():
+        return link_small_groups(members, similarity.verified)
+    edges = link_small_groups(lookup_join(members, large, ["key"], "left_anti"), similarity.verified)
+    crowds = lookup_join(members, large, ["key"], "inner").withColumn("group", block_number())
+    groups = staging.store(regroup(crowds, similarity.shingle_words, similarity.threshold - _ROUNDING, staging))
+    if groups.isEmpty():
+        return edges
+    regrouped = staging.store(groups.join(crowds.select("node", "payload"), "node"))
+    return edges.union(link_within_groups(regrouped, similarity.verified, size, staging))
+
+
 def _classes(texts: DataFrame, components: DataFrame, staging: Staging) -> DataFrame:
     members = texts.drop("buckets", "sketch").join(components.select("node", "group_id"), "node", "left")
     members = members.where(F.isnotnull("group_id") | (F.col("copies") > 1))

@@ -100,3 +100,11 @@ def probability_jaccard(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndar
     x_larger = one[1].sum() - np.cumsum(x)
     y_larger = other[1].sum() - y.sum() + np.cumsum(y)
     return float(np.sum(1 / (x_larger / x + y_larger / y)))
+
+
+def may_reach(x, y, threshold: float):
+    """Whether texts that share the parts `x` and `y` of their weights, as arrays or columns, can be that similar.
+
+    Their similarity is at most xy / (x + y - xy).
+    """
+    return (x > 0) & (x * y >= threshold * (x + y - x * y))
