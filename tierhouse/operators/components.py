@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
 from tierhouse.operators.joins import equi_join, lookup_join
-from tierhouse.sources.scratch import Staging, materialized, measured
+from tierhouse.sources.scratch import Staging, fits_broadcast, materialized, measured
 
 
 def linked_groups(rows: DataFrame, id_column: str, link_column: str) -> DataFrame:
@@ -42,6 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = staging.store(_simplified(edges).observe(remaining, F.count("*").alias("edges")))
             if remaining.get["edges"] == 0:
                 break
+            if fits_broadcast(edges):
+                # The last passes have a handful of edges, which are not worth a task per shuffle partition.
+                edges = edges.coalesce(1)
             folds.append(staging.store(_lowest_neighbours(edges, pass_no)))
             edges = _follow(_follow(edges, "a", folds[-1]), "b", folds[-1])
 
