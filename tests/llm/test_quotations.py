@@ -47,6 +47,18 @@ def test_replies_find_their_parents_and_lose_their_quotations(spark):
     ]
 
 
+def test_a_line_introduces_a_quotation_only_if_one_follows(spark):
+    long_line, stuttering = f"On {'a very ' * 100}late Monday, Ada wrote:", "Am " + "schrieb " * 100_000
+    own = ["On the whiteboard the teacher wrote:\nx = 1", f"{long_line}\ny = 2", "On Friday she wrote:"]
+    quoting = {
+        f"{long_line}\n\n> x = 1\nRight.": "Right.",
+        "On Friday she wrote:\nOn Monday, Ada wrote:\n>": "On Friday she wrote:",
+        f"{stuttering}\n> y = 2": stuttering.strip(),
+    }
+    rows = [(id_, "someone", text) for id_, text in enumerate([*own, *quoting])]
+    assert {row[2]: row[-1] for row in linked(spark, rows)} == dict(enumerate([*own, *quoting.values()]))
+
+
 def test_a_long_thread_comes_back_exactly_from_rewrapped_quotations(spark):
     said = [prose(turn, 20_000 if turn == 3 else 25) for turn in range(21)]
     quoted = ["", *(textwrap.indent(textwrap.fill(text, 50, break_long_words=False), "> ") for text in said)]

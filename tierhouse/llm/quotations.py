@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
+from tierhouse.llm.frames import let
+from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.joins import keep_known, lookup_join
 from tierhouse.operators.ordering import KeyedOrder, with_row_numbers
-from tierhouse.sources.scratch import Staging, materialized
+from tierhouse.sources.scratch import Staging, materialized, releasing_shuffles
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
 
 # Lines that introduce a quotation, in English, French, German and Spanish.
-_ATTRIBUTION = r"^\s*(?:On\b.*\bwrote|Le\b.*\ba écrit|Am\b.*\bschrieb\b[^:]*|El\b.*\bescribió) ?:\s*$"
-_MAX_ATTRIBUTION_CHARS = 300
+_ATTRIBUTION = r"^\s*+(?:On\b.*\bwrote|Le\b.*\ba écrit|Am\b(?>.*\bschrieb\b)[^:]*+|El\b.*\bescribió) ?:\s*+$"
 
 # What tells one row of `_passages` from the others.
 _PASSAGE = ["id", "level", "in_context"]
@@ -38,16 +39,18 @@ def link_quotations(
     counts before the latest. A conversation is named after its first message. Turns count from 0 by depth
     and then id, so replies follow parents.
 
+    A line such as "On Monday, Ada wrote:" introduces a quotation only if the next line that is not blank is
+    quoted more deeply. Otherwise it is the message's own, whatever its length.
+
     A message that quotes nothing, or nothing known, starts a conversation. A null text is empty, and a
     long one is read whole. Rows without an id are left out, and of rows that share one, the greatest by
-    text and author counts. An empty table stays empty; other columns are ignored.
+    its own text and author counts. An empty table stays empty; other columns are ignored.
     """
-    given = F.struct(F.coalesce(column(text), F.lit("")).alias("text"), column(author).alias("author"))
-    rows = messages.select(column(message_id).alias("id"), given.alias("given")).where(F.isnotnull("id"))
-    rows = rows.groupBy("id").agg(F.max("given").alias("given")).select("id", "given.*")
-
-    parsed = materialized(_parsed(rows))
-    with Staging(messages.sparkSession) as staging:
+    rows = messages.select(column(message_id), column(author), F.coalesce(column(text), F.lit("")))
+    with releasing_shuffles(messages.sparkSession), Staging(messages.sparkSession) as staging:
+        parsed = materialized(_parsed(rows.toDF("id", "author", "text").where(F.isnotnull("id"))))
+        if not parsed.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+            parsed = materialized(latest_per_key(parsed, ["id"], ["text", "author", "checksum"]))
         links = staging.store(_parents(parsed, staging))
         replies = _with_roots(links, staging)
         tree = parsed.select("id").join(replies, "id", "left")
@@ -73,19 +76,17 @@ def link_quotations(
 def _parsed(rows: DataFrame) -> DataFrame:
     """A message's own `text`, and `levels`, which maps each quote level in it to its sentence hashes."""
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
-
-    def is_content(line: Column) -> Column:
-        return F.when(F.length(line.body) <= _MAX_ATTRIBUTION_CHARS, ~line.body.rlike(_ATTRIBUTION)).otherwise(True)
+    def parse(line: Column, place: Column) -> Column:
+        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+        level = F.regexp_count(marks, F.lit(">"))
+        return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"), place.alias("place"))
 
     def level(number: Column) -> Column:
         # A line of another level leaves a blank one, so that sentences do not run on across it.
         bodies = F.transform("lines", lambda line: F.when(line.level == number, line.body).otherwise(""))
         return F.struct(number, _sentence_hashes(F.array_join(bodies, "\n")))
 
-    lines = F.filter(F.transform(F.split("text", r"\r?\n"), parse), is_content)
+    lines = let(F.transform(F.split("text", r"\r?\n"), parse), _without_attributions)
     own = F.array_join(F.filter("lines", lambda line: line.level == 0)["body"], "\n")
     levels = F.map_from_entries(F.transform(F.array_distinct("lines.level"), level))
     return rows.withColumn("lines", lines).select(
@@ -93,9 +94,25 @@ def _parsed(rows: DataFrame) -> DataFrame:
         "author",
         F.btrim(own, F.lit(" \t\r\n")).alias("text"),
         F.map_filter(levels, lambda _, sentences: F.size(sentences) > 0).alias("levels"),
+        F.xxhash64("text").alias("checksum"),
     )
 
 
+def _without_attributions(lines: Column) -> Column:
+    def tells(line: Column) -> Column:
+        """A blank line tells nothing, unless it opens a quotation, as that of an empty message does."""
+        return line.body.rlike(r"\S") | (line.level > F.get(lines, line.place - 1).level)
+
+    def attributions(telling: Column) -> Column:
+        def introduces(line: Column, index: Column) -> Column:
+            return (F.get(telling, index + 1).level > line.level) & line.body.rlike(_ATTRIBUTION)
+
+        return F.filter(telling, introduces)["place"]
+
+    kept = F.array_except(lines["place"], let(F.filter(lines, tells), attributions))
+    return F.transform(kept, lambda place: lines[place])
+
+
 def _sentence_hashes(passage: Column) -> Column:
     """Case, punctuation and white space do not count."""
     sentences = F.split(F.lower(passage), r"[.!?](?:\s|$)|\n[ \t]*+\n")
