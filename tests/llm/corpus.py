@@ -212,4 +212,11 @@ def assert_sequences_are_gapless(placed: list) -> None:
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 1024
-    assert filled.total() > 0.97 * 1024 * len(filled)
+
+
+def first_fit_decreasing(lengths: list[int]) -> int:
+    """How many sequences of 1,024 it takes to put each piece, longest first, into the first that has room."""
+    rooms = [1024] * len(lengths)
+    for length in sorted(lengths, reverse=True):
+        rooms[next(number for number, room in enumerate(rooms) if room >= length)] -= length
+    return sum(room < 1024 for room in rooms)

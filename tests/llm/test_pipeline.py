@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import assert_sequences_are_gapless, documents, edited, pieces_of, prose
+from tests.llm.corpus import assert_sequences_are_gapless, documents, edited, first_fit_decreasing, pieces_of, prose
 from tests.support import bag, for_all
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import materialized
@@ -69,6 +69,7 @@ def test_a_whole_run_returns_the_tokens_of_the_mix(spark, data_dir, stages):
     found = [(row.doc_id, row.start, row.length, bytes(row.ids), row.doc_tokens) for row in placed]
     assert bag(found) == bag(pieces_of(stages[4].select("doc_id", "text").collect()))
     assert_sequences_are_gapless(placed)
+    assert len({row.sequence_id for row in placed}) <= first_fit_decreasing([row.length for row in placed])
 
 
 def test_every_stage_takes_null_rows_and_empty_tables(spark, data_dir):

@@ -152,8 +152,10 @@ def test_span_reports(result, texts, name, plain, kinds, worked):
 
 def test_packed_pieces(result, texts):
     expected = [(*piece[:3], zlib.crc32(piece[3]), piece[4]) for piece in corpus.pieces_of(list(texts.items()))]
-    assert bag(row[:5] for row in result("packed_pieces")) == bag(expected)
-    corpus.assert_sequences_are_gapless(result("packed_pieces"))
+    placed = result("packed_pieces")
+    assert bag(row[:5] for row in placed) == bag(expected)
+    corpus.assert_sequences_are_gapless(placed)
+    assert sum(row.length for row in placed) > 0.97 * 1024 * len({row.sequence_id for row in placed})
 
 
 def test_mix(result, tables, texts):
