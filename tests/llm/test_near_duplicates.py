@@ -46,7 +46,9 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
         assert (signatures(weighted_shingles(pa.array([text]), 5), 160) == together[row]).all()
 
 
-@pytest.mark.parametrize("settings", [Similarity(), Similarity(block_texts=12, block_text_bytes=15_000)])
+@pytest.mark.parametrize(
+    "settings", [Similarity(), Similarity(block_signatures=12, block_texts=12, block_text_bytes=15_000)]
+)
 def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     labels = classes_by_all_pairs(TEXTS)
     sizes = Counter(labels)

@@ -46,6 +46,7 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     registers_per_band: int = 5
+    block_signatures: int = 2_000
     block_texts: int = 128
     block_text_bytes: int = 4 * 1024**2
 
@@ -181,7 +182,7 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidate_groups(texts: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
     """`fingerprint`, `node` and group `key` of the texts that may have a near duplicate."""
     in_buckets = texts.select("node", F.explode("buckets").alias("key"))
-    hub = F.when(F.count("*") > similarity.block_texts, F.min("node")).alias("hub")
+    hub = F.when(F.count("*") > similarity.block_signatures, F.min("node")).alias("hub")
     buckets = in_buckets.groupBy("key").agg(F.count("*").alias("size"), hub)
     shared = staging.store(buckets.where(F.col("size") > 1).drop("size"))
     in_shared = lookup_join(BloomFilter(shared, "key").possible(in_buckets), shared, ["key"], "inner")
