@@ -1,7 +1,7 @@
 """Reject junk documents by fixed rules, and by an isolation forest on the rules' statistics.
 
 The forest is grown on a bounded sample of labelled documents. Its threshold is then set on all of them.
-Judging is one pass over the texts, without a shuffle.
+Fitting passes over the texts without a label. Judging is one pass over all texts, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
-from tierhouse.llm.frames import packed, unpacked
+from tierhouse.llm.bloom import BloomFilter
+from tierhouse.llm.frames import lowest_draws, packed, unpacked
 from tierhouse.llm.isolation_forest import IsolationForest
 from tierhouse.llm.tasks import Columns, per_row
 from tierhouse.llm.vectorized import Words, dense_ids, joined_bytes, matrix, split_words
 from tierhouse.operators.joins import lookup_join
-from tierhouse.sources.scratch import staged
+from tierhouse.sources.scratch import Staging
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -73,14 +74,17 @@ def fit_quality_model(
     good or no bad document is labelled, the model rejects nothing.
     """
     spark = docs.sparkSession
-    measured = per_row(spark, _statistics, f"{_STATISTICS}, features array<double>", column(text))
-    statistics = docs.select(column(doc_id).alias("id"), measured.alias("rules")).where(~F.col("rules.base_failed"))
-    verdicts = labels.groupBy(column(doc_id).alias("id")).agg((F.max("quality") > 0).alias("is_good")).dropna()
-
-    with staged(statistics.select("id", "rules.features")) as features:
-        labelled = lookup_join(features, verdicts, ["id"], "inner")
+    texts = docs.select(column(doc_id).alias("id"), column(text).alias("text"))
+    label_id = column(doc_id).try_cast(texts.schema["id"].dataType).alias("id")
+    measured = per_row(spark, _statistics, f"{_STATISTICS}, features array<double>", F.col("text"))
+
+    with Staging(spark) as staging:
+        verdicts = staging.store(labels.groupBy(label_id).agg((F.max("quality") > 0).alias("is_good")).dropna())
+        statistics = BloomFilter(verdicts, "id").possible(texts).select("id", measured.alias("rules"))
+        features = staging.store(statistics.where(~F.col("rules.base_failed")).select("id", "rules.features"))
+        labelled = staging.store(lookup_join(features, verdicts, ["id"], "inner"))
         draw = F.xxhash64(F.lit(seed), "id", "features")
-        sample = labelled.orderBy(draw).limit(sample_rows).toArrow()
+        sample = lowest_draws(labelled, labelled.count(), draw, sample_rows).toArrow()
         is_good = sample["is_good"].to_numpy()
         if is_good.all() or not is_good.any():
             return QualityModel()
