@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
+from tierhouse.operators.compaction import compact_batches_if_due
 from tierhouse.operators.conform import align_to
 from tierhouse.sources.scratch import staged
 from tierhouse.sources.tables import Progress, Table, batches_in
@@ -106,7 +107,12 @@ def land_new_rows(landed: Table, source: Source, batch_column: str) -> Table:
     A new batch is copied as it is. Only a known batch that differs is compared with its stored rows, and
     a repeated row is then added as often as it has gained copies. A batch's recorded checksum changes
     whenever it gains rows here, so later layers can tell from the progress which batches they lack.
+    Appends that have piled up are compacted in batch order, so reading one batch still skips the others.
     """
+
+    def append(rows: DataFrame, progress: Progress) -> Table:
+        return compact_batches_if_due(landed.append(rows, progress), [batch_column])
+
     backlog = Backlog(landed.spark, source, batch_column, landed.progress())
     if not landed.exists():
         return landed.replace(backlog.rows, backlog.after_all())
@@ -116,12 +122,12 @@ def land_new_rows(landed: Table, source: Source, batch_column: str) -> Table:
     new_batches = set(backlog.pending) - set(backlog.revised)
     whole, again = (align_to(backlog.of(batches), stored.schema) for batches in (new_batches, backlog.revised))
     if not backlog.revised:
-        return landed.append(whole, backlog.after_all())
+        return append(whole, backlog.after_all())
 
     with staged(again.exceptAll(of_batches(stored, batch_column, backlog.revised))) as late:
         gained = batch_checksums(late, batch_column)
         held = {batch: backlog.applied[batch] + gained.get(batch, 0) for batch in backlog.revised}
-        return landed.append(whole.union(late), {**backlog.after_all(), **held}) if gained or new_batches else landed
+        return append(whole.union(late), {**backlog.after_all(), **held}) if gained or new_batches else landed
 
 
 def _listing(spark: SparkSession, *paths: str) -> DataFrame:

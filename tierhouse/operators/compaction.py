@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tierhouse.functions.names import columns
+from tierhouse.functions.positions import origin
 from tierhouse.sources.scratch import estimated_bytes
 from tierhouse.sources.tables import ROWS_PER_FILE, Table
 
@@ -18,13 +19,14 @@ MOST_LOOSE_APPENDS = 8
 FILE_BYTES = 128 * 1024**2
 
 _GROWTH = 2
+_TIE_BREAK = "_tie_break"
 
 
 def compact_if_due(table: Table, sorted_by: Sequence[str]) -> Table:
     """Call it from the table's one writer, after an append. Rows and progress stay the same, also if it fails.
 
-    The new files hold ranges of `sorted_by`, so that a search for some keys still skips most of them. No large
-    share of the rows may tie in those columns.
+    The new files hold ranges of `sorted_by`, so that a search for some keys still skips most of them. Rows that
+    tie in those columns are spread over as many files as they need.
     """
     if table.loose_appends() < MOST_LOOSE_APPENDS:
         return table
@@ -35,6 +37,12 @@ def compact_if_due(table: Table, sorted_by: Sequence[str]) -> Table:
 
     def in_large_files(rows: DataFrame) -> DataFrame:
         files = math.ceil(max(estimated_bytes(rows) / FILE_BYTES, rows.count() / ROWS_PER_FILE, 1))
-        return rows.repartitionByRange(files, *columns(sorted_by)).sortWithinPartitions(columns(sorted_by))
+        spread = rows.withColumn(_TIE_BREAK, origin(rows)).repartitionByRange(files, *columns(sorted_by), _TIE_BREAK)
+        return spread.drop(_TIE_BREAK).sortWithinPartitions(columns(sorted_by))
 
     return table.rewrite(in_large_files, keep=len(kept))
+
+
+def compact_batches_if_due(table: Table, sorted_by: Sequence[str]) -> Table:
+    """The same after numbered batches. Those are larger and rarer than a stream's, so twice as many may gather."""
+    return compact_if_due(table, sorted_by) if table.loose_appends() >= 2 * MOST_LOOSE_APPENDS else table
