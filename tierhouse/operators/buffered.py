@@ -13,10 +13,11 @@ from tierhouse.functions.names import quoted
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.compaction import compact_if_due
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import SPLITTABLE_HINT
+from tierhouse.operators.joins import SPLITTABLE_HINT, hot_key_condition
 from tierhouse.operators.merge import upsert, upserted_rows
+from tierhouse.operators.pruning import of_keys
 from tierhouse.sources.raw import from_rows
-from tierhouse.sources.scratch import estimated_bytes
+from tierhouse.sources.scratch import Staging, estimated_bytes, measured
 from tierhouse.sources.tables import Progress, Table
 
 # Folding at this size of the changes against the base keeps all writes within a few times the changes.
@@ -29,17 +30,29 @@ class BufferedTable:
     Of a key's changes, the greatest in `order` counts. If the base has those columns too, its rows yield
     only to a greater change, and otherwise to any. Applying a change twice does no harm, so neither does
     a stop between the two writes of a fold.
+
+    `repeats_keys` says that the base began as raw rows, of which any number may share a key.
     """
 
-    def __init__(self, base: Table, changes: Table, view: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        base: Table,
+        changes: Table,
+        view: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        repeats_keys: bool = False,
+    ):
         self.base, self.changes, self.view = base, changes, view
-        self.keys, self.order = keys, order
+        self.keys, self.order, self._repeats_keys = keys, order, repeats_keys
         self._view_has_changes: bool | None = None
 
     @classmethod
-    def named(cls, layer: Callable[[str], Table], name: str, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def named(
+        cls, layer: Callable[[str], Table], name: str, keys: Sequence[str], order: Sequence[str], **options
+    ) -> Self:
         """The view `name` in a layer such as `lake.silver`, over `<name>_base` and `<name>_changes`."""
-        return cls(layer(f"{name}_base"), layer(f"{name}_changes"), layer(name).name, keys, order)
+        return cls(layer(f"{name}_base"), layer(f"{name}_changes"), layer(name).name, keys, order, **options)
 
     def progress(self) -> Progress:
         return self.changes.progress() or self.base.progress()
@@ -48,9 +61,16 @@ class BufferedTable:
         """The rows with all changes so far. SQL gets the same from `view`."""
         stored = self.base.read()
         self._define_view()
+        return self._merged(stored, self.changes.snapshot()) if self._is_waiting() else stored
+
+    def read_keys(self, wanted: DataFrame, staging: Staging) -> DataFrame:
+        """The rows of `read` for the distinct `wanted` values of one key column. No other row is merged."""
+        stored = of_keys(self.base.read(), wanted)
+        self._define_view()
         if not self._is_waiting():
             return stored
-        return upserted_rows(stored, self._winners(), self.keys, newer_by=self._newer_by(stored), unique_source=True)
+        changes = measured(of_keys(self.changes.snapshot(), wanted), staging)
+        return self._merged(measured(stored, staging), changes)
 
     def versions(self) -> DataFrame:
         """Every stored row, the superseded ones too. It takes no join, so filters reach the Parquet reader."""
@@ -100,6 +120,10 @@ class BufferedTable:
     def _is_waiting(self) -> bool:
         return self.changes.exists() and (bool(self.changes.progress()) or not self.changes.snapshot().isEmpty())
 
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        winners = latest_per_key(changes, self.keys, self.order)
+        return upserted_rows(stored, winners, self.keys, newer_by=self._newer_by(stored), unique_source=True)
+
     def _winners(self) -> DataFrame:
         return latest_per_key(self.changes.snapshot(), self.keys, self.order)
 
@@ -111,29 +135,45 @@ class BufferedTable:
         has_changes = self.changes.exists()
         if self._view_has_changes == has_changes:
             return
+        stored = self.base.read()
+        query = self._merging_query(stored) if has_changes else f"SELECT * FROM {self.base.name}"
+        self.base.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+        self._view_has_changes = has_changes
+
+    def _merging_query(self, stored: DataFrame) -> str:
+        """The rows of hot keys are never shuffled: their winners, one for each of at most 200 keys, come to them.
+
+        Upserts add no row to a key that has one, so no other key can turn hot while the view lasts.
+        """
 
         def listed(names: Sequence[str], table: str) -> str:
             return ", ".join(f"{table}.{quoted(name)}" for name in names)
 
-        stored = self.base.read()
-        query = f"SELECT * FROM {self.base.name}"
-        if has_changes:
-            self.changes.read()
-            same_key = " AND ".join(f"old.{quoted(key)} = new.{quoted(key)}" for key in self.keys)
-            overwrite = f"new.{quoted(self.keys[0])} IS NOT NULL"
-            if self._newer_by(stored):
-                overwrite += f" AND struct({listed(self.order, 'new')}) > struct({listed(self.order, 'old')})"
-            merged = ", ".join(
-                f"IF({overwrite}, new.{name}, old.{name}) AS {name}" for name in map(quoted, stored.columns)
-            )
-            query = f"""
-                WITH winners AS (
-                  SELECT {SPLITTABLE_HINT} winner.* FROM (
-                    SELECT max_by(struct(change.*), struct({listed(self.order, "change")})) AS winner
-                    FROM {self.changes.name} AS change GROUP BY {listed(self.keys, "change")}))
-                SELECT {merged} FROM {self.base.name} AS old LEFT JOIN winners AS new ON {same_key}
-                UNION ALL
-                SELECT {listed(stored.columns, "new")} FROM winners AS new
-                ANTI JOIN {self.base.name} AS old ON {same_key}"""
-        self.base.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
-        self._view_has_changes = has_changes
+        # The keys stay plain columns throughout, so that a filter on them reaches the files of both tables.
+        others = [name for name in self.changes.read().columns if name not in self.keys]
+        same_key = " AND ".join(f"old.{quoted(key)} = new.{quoted(key)}" for key in self.keys)
+        overwrite = f"new.{quoted(self.keys[0])} IS NOT NULL"
+        if self._newer_by(stored):
+            overwrite += f" AND struct({listed(self.order, 'new')}) > struct({listed(self.order, 'old')})"
+        merged = ", ".join(
+            f"old.{name}" if name in map(quoted, self.keys) else f"IF({overwrite}, new.{name}, old.{name}) AS {name}"
+            for name in map(quoted, stored.columns)
+        )
+
+        def updated(condition: str, hint: str = "") -> str:
+            return f"""SELECT {hint} {merged} FROM (SELECT * FROM {self.base.name} WHERE {condition}) AS old
+                LEFT JOIN (SELECT * FROM winners WHERE {condition}) AS new ON {same_key}"""
+
+        existing, taken = updated("TRUE"), self.base.name
+        if self._repeats_keys and (is_hot := hot_key_condition(stored, self.keys)):
+            existing = f"{updated(f'NOT {is_hot}')} UNION ALL {updated(is_hot, '/*+ BROADCAST(new) */')}"
+            taken = f"(SELECT DISTINCT {listed(self.keys, 'base')} FROM {self.base.name} AS base)"
+        return f"""
+            WITH winners AS (
+              SELECT {SPLITTABLE_HINT} {listed(self.keys, "grouped")}, {listed(others, "winner")} FROM (
+                SELECT {listed(self.keys, "change")},
+                  max_by(struct({listed(others, "change")}), struct({listed(self.order, "change")})) AS winner
+                FROM {self.changes.name} AS change GROUP BY {listed(self.keys, "change")}) AS grouped)
+            {existing}
+            UNION ALL
+            SELECT {listed(stored.columns, "new")} FROM winners AS new ANTI JOIN {taken} AS old ON {same_key}"""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
-from tierhouse.operators.joins import distinct_keys, lookup_join
-from tierhouse.operators.pruning import in_ranges_of
+from tierhouse.operators.joins import distinct_keys
+from tierhouse.operators.pruning import of_keys
 from tierhouse.sources.scratch import staged
 from tierhouse.sources.tables import Progress, Table
 
@@ -99,9 +99,7 @@ def update_totals(
 
 def _in_both_states(rows: DataFrame, touched: DataFrame, is_old: Column) -> DataFrame:
     """The rows of the touched keys: with sign 1 for the state now, and the old ones again with -1 for that before."""
-    (key,) = touched.columns
-    found = lookup_join(in_ranges_of(rows, touched, key), touched, [key], "left_semi")
-    return found.withColumn(SIGN, F.explode(F.when(is_old, F.lit([1, -1])).otherwise(F.lit([1]))))
+    return of_keys(rows, touched).withColumn(SIGN, F.explode(F.when(is_old, F.lit([1, -1])).otherwise(F.lit([1]))))
 
 
 def _terms(name: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tierhouse.functions.names import column, columns
+from tierhouse.functions.names import column, columns, quoted
 from tierhouse.functions.positions import origin
 from tierhouse.operators.sketches import frequent_values
 from tierhouse.sources.scratch import fits_broadcast
@@ -109,6 +109,22 @@ def blanket_salts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys. The sketch names at most 2 / HOT_SHARE, however many rows there are."""
+    hot = frequent_values(rows.select(key_hash.alias("hash")), "hash", HOT_SHARE, HOT_SHARE / 2)
+    return [key.hash for key in hot.collect()]
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL that holds for the hot keys of `rows`, on either side of a join; None if no key needs setting apart."""
+    types = {field.name: field.dataType.simpleString() for field in rows.select(columns(keys)).schema}
+    if fits_broadcast(rows) or any("collate" in type_ for type_ in types.values()):
+        return None
+    key_hash = "xxhash64({})".format(", ".join(f"try_cast({quoted(key)} AS {type_})" for key, type_ in types.items()))
+    hot = hot_hashes(rows, F.expr(key_hash))
+    return f"{key_hash} IN ({', '.join(map(str, hot))})" if hot else None
+
+
 def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to split a key, as an expression for either side; None if none is hot."""
     if rows.isStreaming:
@@ -119,14 +135,13 @@ def _salts_per_key(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> C
     if key_hash is None:
         return F.lit(blanket_salts(rows.sparkSession))
 
-    # The sketch names at most 2 / HOT_SHARE keys, however many rows there are.
-    hot = frequent_values(rows.select(key_hash.alias("hash")), "hash", HOT_SHARE, HOT_SHARE / 2).collect()
+    hot = hot_hashes(rows, key_hash)
     if not hot:
         return None
     setting = rows.sparkSession.conf.get
     partitions = setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     salts = SALTS_PER_PARTITION * int(partitions or setting("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin([key.hash for key in hot]), salts).otherwise(1)
+    return F.when(key_hash.isin(hot), salts).otherwise(1)
 
 
 def _common_hash(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column
+from tierhouse.operators.joins import lookup_join
 from tierhouse.sources.scratch import fits_broadcast
 
 # The batch's keys are summed up in about 2^12 cells, and those are joined into at most this many ranges.
 _CELL_BITS, _MOST_RANGES = 12, 32
 
 
+def of_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows with one of the `wanted` keys: a single column without repeats, which is read several times."""
+    (key,) = wanted.columns
+    return lookup_join(in_ranges_of(stored, wanted, key), wanted, [key], "left_semi")
+
+
 def in_ranges_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     """The stored rows whose column `name` is null or lies in a few ranges that hold all of the batch's values.
 

@@ -51,7 +51,7 @@ def stream_clients_upsert(
     feed = read_raw_stream(spark, data_dir, FEED, pace)
     changes = feed.where(F.isnotnull("client_id")).select(*KEY, *DETAILS, *CHANGE_ORDER)
     no_change_yet = {name: F.lit(None).cast(feed.schema[name].dataType) for name in CHANGE_ORDER}
-    clients = BufferedTable.named(lake.silver, "live_clients", KEY, CHANGE_ORDER)
+    clients = BufferedTable.named(lake.silver, "live_clients", KEY, CHANGE_ORDER, repeats_keys=True)
     clients.base.create_if_missing(lambda: read_raw(spark, data_dir, CLIENTS).withColumns(no_change_yet))
 
     def apply_newer(arrived: DataFrame) -> None:
