@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import add_file, awkward_tables, write_tables
-from tests.support import Stop, assert_matches_sql, bag, for_all, reopen, stop_after
+from tests.support import Stop, assert_matches_sql, bag, for_all, reopen, settings, stop_after
 from tierhouse.errors import TableError
 from tierhouse.jobs import JOBS, plain_sql
 from tierhouse.operators import compaction
+from tierhouse.operators.arrivals import land_new_rows
 from tierhouse.operators.compaction import MOST_LOOSE_APPENDS, compact_if_due
+from tierhouse.operators.replay import insert_missing_each_batch
 from tierhouse.sources import tables
 from tierhouse.streaming.runner import Pace
 
@@ -75,6 +77,43 @@ def test_a_large_table_is_left_alone_and_a_stopped_compaction_changes_nothing(sp
         table.rewrite(lambda rows: rows, keep=2)
 
 
+def test_copies_of_one_row_are_compacted_into_several_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(compaction, "MOST_LOOSE_APPENDS", 1)
+    monkeypatch.setattr(compaction, "ROWS_PER_FILE", ROWS)
+    copies = spark.range(5 * ROWS, numPartitions=1).selectExpr("7L AS id")
+    table = compact_if_due(lake.bronze("t").replace(copies.limit(0)).append(copies), ["id"])
+    sizes = [pq.read_metadata(urlparse(path).path).num_rows for path in table.read().inputFiles()]
+    assert sum(sizes) == 5 * ROWS and max(sizes) < 2 * ROWS
+
+
+def overlapping_batches(spark, count: int):
+    """Batch n has the ids from 10n to 10n + 14, so its first five are the last five of the batch before."""
+    return spark.range(15 * count, numPartitions=1).selectExpr("id DIV 15 * 10 + id % 15 AS id", "id DIV 15 AS batch")
+
+
+def test_insert_only_loads_compact_their_batches_and_still_know_every_key(spark, open_lake):
+    many = 2 * MOST_LOOSE_APPENDS
+    table = open_lake().silver("t").replace(overlapping_batches(spark, 0))
+    insert_missing_each_batch(table, overlapping_batches(spark, many), ["id"], "batch")
+    assert table.loose_appends() == 0 and table.last_batch() == many - 1
+
+    table = open_lake().silver("t")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        insert_missing_each_batch(table, overlapping_batches(spark, many + 1), ["id"], "batch")
+    assert table.loose_appends() == 1
+    assert bag(table.read()) == bag((id_, max(id_ - 5, 0) // 10) for id_ in range(10 * many + 15))
+
+
+def test_landed_batches_are_compacted_and_not_landed_again(spark, open_lake, monkeypatch):
+    monkeypatch.setattr(compaction, "MOST_LOOSE_APPENDS", 1)
+    for count in (1, 2, 3, 3):
+        table = land_new_rows(open_lake().bronze("t"), overlapping_batches(spark, count), "batch")
+    assert table.loose_appends() == 0
+
+    with_late_row = overlapping_batches(spark, 3).union(spark.sql("SELECT 99L, 1L"))
+    assert bag(land_new_rows(open_lake().bronze("t"), with_late_row, "batch").read()) == bag(with_late_row)
+
+
 @pytest.fixture(scope="module")
 def long_streams(spark, tmp_path_factory):
     root, given = tmp_path_factory.mktemp("streams"), awkward_tables(seed=3)

@@ -16,10 +16,11 @@ from tierhouse.functions.names import column, columns, none_null
 from tierhouse.operators.arrivals import Backlog, Source, of_batches
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.changes import latest_per_key
-from tierhouse.operators.compaction import compact_if_due
+from tierhouse.operators.compaction import compact_batches_if_due, compact_if_due
 from tierhouse.operators.conform import align_to, require_columns
 from tierhouse.operators.joins import equi_join, lookup_join
 from tierhouse.operators.merge import taken_keys, upsert, upserted_rows
+from tierhouse.operators.pruning import in_ranges_of
 from tierhouse.sources.scratch import Staging, measured, staged
 from tierhouse.sources.tables import Progress, Table
 
@@ -32,7 +33,7 @@ class ReplayedTable(BufferedTable):
     def __init__(
         self, base: Table, changes: Table, origins: Table, view: str, keys: Sequence[str], order: Sequence[str]
     ):
-        super().__init__(base, changes, view, keys, order)
+        super().__init__(base, changes, view, keys, order, repeats_keys=True)
         self.origins = origins
 
     def upsert(self, winners: DataFrame, progress: Progress | None = None) -> None:
@@ -86,6 +87,9 @@ def insert_missing_each_batch(target: Table, source: Source, keys: Sequence[str]
     A row gets in unless its key was there before its batch. That is worked out for all batches
     at once, so the table's keys are searched one time and not once per batch. Stored rows never change,
     so a late batch is refused if a higher one has brought one of its keys.
+
+    The search covers only the ranges of the first key that the batches have. Appends that have piled up are
+    compacted in key order, which keeps those ranges in few files.
     """
     batches = Backlog(target.spark, source, batch_column, target.progress())
     if not batches.pending:
@@ -103,7 +107,8 @@ def insert_missing_each_batch(target: Table, source: Source, keys: Sequence[str]
     # A stored key counts as seen in a batch before all others. Most keys are seen in one batch
     # only and are dropped here, which leaves a small side for the join with the whole rows.
     pending = align_to(batches.of(batches.pending), stored.schema)
-    already_stored = taken_keys(stored, pending, keys).withColumn("_batch", F.lit(_BEFORE_ALL))
+    within_reach = in_ranges_of(stored, pending, keys[0])
+    already_stored = taken_keys(within_reach, pending, keys).withColumn("_batch", F.lit(_BEFORE_ALL))
     sightings = pending.select(*columns(keys), batch.cast("bigint").alias("_batch")).union(already_stored)
     spans = sightings.groupBy(columns(keys)).agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
 
@@ -112,6 +117,7 @@ def insert_missing_each_batch(target: Table, source: Source, keys: Sequence[str]
         is_new = F.isnull("_first") | (batch == F.col("_first"))
         new_rows = lookup_join(pending, seen_again, keys, "left").where(is_new).drop("_first")
         target.append_batches(new_rows, batch_column, batches.step_by_step())
+    compact_batches_if_due(target, keys)
 
 
 def _upsert_at_once(target: BufferedTable, batches: Backlog) -> None:
