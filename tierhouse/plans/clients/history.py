@@ -6,9 +6,11 @@ from tierhouse.operators.arrivals import Backlog
 from tierhouse.operators.buffered import BufferedTable
 from tierhouse.operators.deltas import LOAD, upsert_load
 from tierhouse.operators.history import OPENS, VALID_FROM, VALID_TO, timeline_updates
-from tierhouse.plans.clients.terms import DETAILS, FEED
+from tierhouse.operators.joins import distinct_keys
+from tierhouse.plans.clients.terms import DETAILS, FEED, KEY
 from tierhouse.sources.lakehouse import Lakehouse
 from tierhouse.sources.raw import raw_path
+from tierhouse.sources.scratch import Staging
 
 _VERSION = ("client_id", "change_id", *DETAILS, VALID_FROM, VALID_TO, f"{VALID_TO} IS NULL AS is_current")
 
@@ -22,15 +24,18 @@ def clients_history_merge(spark: SparkSession, data_dir: str, lake: Lakehouse |
     that splits, shifts or removes versions, so batches and rows may come in any order.
 
     The name is a view of the stored `client_timeline`, which also keeps the changes that altered nothing.
-    A load takes effect in one step, together with its progress, and writes only the rows that it changes.
+    A load takes effect in one step, together with its progress. It merges only the stored rows of the clients
+    that it touches, and writes only the rows that it changes.
     """
     lake = lake or Lakehouse.scratch(spark)
     timeline = BufferedTable.named(lake.silver, "client_timeline", ["client_id", VALID_FROM], [LOAD])
     feed = Backlog(spark, raw_path(data_dir, FEED), "batch_no", timeline.progress())
     if feed.pending or not feed.recorded:
-        stored = timeline.read() if feed.recorded else None
-        updates = timeline_updates(stored, feed.of(feed.pending), "client_id", "changed_at", "change_id", DETAILS)
-        upsert_load(timeline, updates, feed.after_all())
+        changes = feed.of(feed.pending)
+        with Staging(spark) as staging:
+            stored = timeline.read_keys(staging.store(distinct_keys(changes, KEY)), staging) if feed.recorded else None
+            updates = timeline_updates(stored, changes, "client_id", "changed_at", "change_id", DETAILS)
+            upsert_load(timeline, updates, feed.after_all())
     timeline.fold_if_due()
     timeline.expose("client_history", _VERSION, OPENS)
     return timeline.read().where(OPENS).selectExpr(*_VERSION)
