@@ -6,7 +6,7 @@ import pytest
 
 from tests.made_up import add_file, sale
 from tests.support import bag, settings
-from tierhouse.operators.arrivals import Backlog
+from tierhouse.operators.arrivals import Backlog, batch_checksums
 from tierhouse.operators.pruning import in_ranges_of
 from tierhouse.sources.raw import from_rows
 
@@ -34,6 +34,13 @@ def test_only_the_batches_of_new_files_are_hashed_while_the_old_files_stay(spark
     assert backlog(backdated.after_all()).pending == [1]
 
 
+def test_a_checksum_is_the_exact_sum_of_its_batch_s_row_hashes(spark):
+    rows = spark.range(3_000, numPartitions=4).selectExpr("id % 3 AS batch", "nullif(id % 700, 5) AS hash")
+    hashed = rows.selectExpr("batch", "xxhash64(batch, hash, batch IS NULL, hash IS NULL)").collect()
+    expected = {batch: sum(value for number, value in hashed if number == batch) for batch in range(3)}
+    assert batch_checksums(rows, "batch") == expected
+
+
 def test_a_new_file_without_a_batch_number_is_an_error(spark, tmp_path):
     path = str(add_file(tmp_path, "city_sales", [sale(1, 1, 10)]).parent)
     recorded = Backlog(spark, path, "batch_no", {}).after_all()

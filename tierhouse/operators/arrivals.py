@@ -9,6 +9,7 @@ keep their names, sizes and modification times, only the batches that newer file
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.names import column, columns
 from tierhouse.operators.compaction import compact_batches_if_due
 from tierhouse.operators.conform import align_to
+from tierhouse.sources.parallel import together
 from tierhouse.sources.scratch import staged
 from tierhouse.sources.tables import Progress, Table, batches_in
 
@@ -34,13 +36,13 @@ class Backlog:
 
     def __init__(self, spark: SparkSession, source: Source, batch_column: str, recorded: Progress):
         self.batch_column, self.recorded, self.applied = batch_column, recorded, batches_in(recorded)
-        self.rows, unseen, self._files = source, source, {}
         if isinstance(source, str):
             # Listed before they are read, so a file that arrives in between is looked at again next time.
-            self._files, only_gained_files = _compared_listing(spark, source, recorded)
+            listing = _listing(spark, source)
             self.rows = spark.read.parquet(source)
-            unseen = self._touched_after(recorded[_NEWEST_FILE]) if only_gained_files else self.rows
-        self.offered = batch_checksums(unseen, batch_column)
+            self._files, self.offered = self._files_and_checksums(listing)
+        else:
+            self.rows, self._files, self.offered = source, {}, batch_checksums(source, batch_column)
         self.pending = pending_batches(self.offered, recorded)
         self.late = [batch for batch in self.pending if self.applied and batch <= max(self.applied)]
         self.revised = [batch for batch in self.pending if batch in self.applied]
@@ -60,6 +62,17 @@ class Backlog:
             steps[batch] = self.after_all() if batch == self.pending[-1] else progress
         return steps
 
+    def _files_and_checksums(self, listing: DataFrame) -> tuple[Progress, dict[int, int]]:
+        """A first load hashes all rows whatever the listing says, so it does not wait for that."""
+        compare = partial(_compared_listing, listing, self.recorded)
+        if _FILES not in self.recorded:
+            hash_all = partial(batch_checksums, self.rows, self.batch_column)
+            (files, _), checksums = together(listing.sparkSession, compare, hash_all)
+            return files, checksums
+        files, only_gained_files = compare()
+        unseen = self._touched_after(self.recorded[_NEWEST_FILE]) if only_gained_files else self.rows
+        return files, batch_checksums(unseen, self.batch_column)
+
     def _touched_after(self, millis: int) -> DataFrame:
         batch = column(self.batch_column)
         is_newer = self.rows.metadataColumn("_metadata")["file_modification_time"] > F.timestamp_millis(F.lit(millis))
@@ -72,12 +85,11 @@ def batch_checksums(rows: DataFrame, batch_column: str) -> dict[int, int]:
     fields = columns(sorted(rows.columns))
     # A hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*fields, *[field.isNull() for field in fields])
-    # Each half is summed in 64 bits within a partition, which is much faster than summing decimals.
-    halves = rows.groupBy(column(batch_column).alias("batch"), F.spark_partition_id()).agg(
-        F.sum(F.shiftright(row_hash, 32)).alias("high"), F.sum(row_hash.bitwiseAND(2**32 - 1)).alias("low")
-    )
-    sums = halves.groupBy("batch").agg(*[F.sum(F.col(half).cast("decimal(28,0)")) for half in ("high", "low")])
-    checksums = {batch: int(high) * 2**32 + int(low) for batch, high, low in sums.collect()}
+    hashed = rows.select(column(batch_column).alias("batch"), row_hash.alias("hash"))
+    # Each 16 bits are summed by themselves, which is much faster than summing decimals and has room for 2^47 rows.
+    quarters = [*(F.shiftright("hash", bits).bitwiseAND(0xFFFF) for bits in (0, 16, 32)), F.shiftright("hash", 48)]
+    summed = hashed.groupBy("batch").agg(*map(F.sum, quarters)).collect()
+    checksums = {batch: sum(total << 16 * place for place, total in enumerate(totals)) for batch, *totals in summed}
     if None in checksums:
         raise ValueError("every row needs a batch number that is not null")
     return checksums
@@ -138,9 +150,9 @@ def _listing(spark: SparkSession, *paths: str) -> DataFrame:
     return entries.coalesce(spark.sparkContext.defaultParallelism)
 
 
-def _compared_listing(spark: SparkSession, path: str, recorded: Progress) -> tuple[Progress, bool]:
+def _compared_listing(listing: DataFrame, recorded: Progress) -> tuple[Progress, bool]:
     """The figures to record on the files, and whether those that are no newer than the recorded ones are the same."""
     is_old = F.col("modified") <= F.lit(recorded.get(_NEWEST_FILE))
     figures = F.max("modified"), F.bit_xor("entry"), F.bit_xor(F.when(is_old, F.col("entry")))
-    newest, all_files, old_files = _listing(spark, path).agg(*figures).first()
+    newest, all_files, old_files = listing.agg(*figures).first()
     return {_NEWEST_FILE: newest, _FILES: all_files}, _FILES in recorded and old_files == recorded[_FILES]
