@@ -38,6 +38,9 @@ def _parser() -> argparse.ArgumentParser:
         "--arg", action="append", default=[], metavar="NAME=VALUE", help="a job's own argument, as text or JSON"
     )
     run.add_argument("--every", help="keep a streaming job running, with a micro-batch at this interval: '1 minute'")
+    run.add_argument(
+        "--retention-hours", type=float, help="have a streaming job remove its own writes so long after replacing them"
+    )
     run.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print if there is no --output (default: 20)")
     return parser
@@ -58,6 +61,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--namespace needs --root")
     if args.command == "run" and args.every and "pace" not in _parameters(args.job):
         parser.error(f"--every is for streaming jobs, and {args.job} is not one")
+    if args.command == "run" and args.retention_hours is not None:
+        if "pace" not in _parameters(args.job) or not args.retention_hours >= 0:
+            parser.error("--retention-hours is for streaming jobs, and takes a number from 0 up")
     for name, equals, _ in (given.partition("=") for given in getattr(args, "arg", [])):
         if not equals or name not in _parameters(args.job).keys() - {"spark", "data_dir", "lake", "pace"}:
             parser.error(f"--arg takes NAME=VALUE with an argument of {args.job}, and {name!r} is not that")
@@ -82,8 +88,9 @@ def _run(spark: SparkSession, lake: Lakehouse | None, args: argparse.Namespace)
     options = {"lake": lake} if "lake" in parameters else {}
     for name, value in (given.split("=", 1) for given in args.arg):
         options[name] = value if isinstance(parameters[name].default, str) else json.loads(value)
-    if args.every:
-        options["pace"] = dataclasses.replace(parameters["pace"].default, interval=args.every)
+    if "pace" in parameters:
+        retention = None if args.retention_hours is None else timedelta(hours=args.retention_hours)
+        options["pace"] = dataclasses.replace(parameters["pace"].default, interval=args.every, retention=retention)
 
     result = JOBS[args.job](spark, args.data, **options)
     if args.every:

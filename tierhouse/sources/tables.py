@@ -7,9 +7,9 @@ query reads. So each write here goes to a folder of its own, which counts once a
         _added/<token>/batch_folder=8/_PUBLISHED_1             rows appended to it, first of all appends
         _merged/00000001_<token>/_PUBLISHED_0                  all its appends rewritten: a version within the version
 
-Nothing is renamed and nothing published is deleted. A write may leave a note of its progress beside its
-rows, which the same marker publishes. The folders alone say what a table holds: a new session finds it
-again even without a lasting metastore. A table takes one writer at a time.
+Nothing is renamed, and nothing published is deleted unless its own writer asks for that. A write may leave a
+note of its progress beside its rows, which the same marker publishes. The folders alone say what a table
+holds: a new session finds it again even without a lasting metastore. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -67,6 +67,7 @@ class Table:
         self.folder = folder
         self._in_catalog: _Contents | None = None
         self._schemas: dict[str, StructType] = {}
+        self._own_folders: dict[str, Folder] = {}
 
     def exists(self) -> bool:
         return self._contents() is not None
@@ -122,7 +123,8 @@ class Table:
         if not keep:
             return self._write_version(rows, before, progress)
         parent = folders[keep - 1] / _MERGED
-        _publish(self._write_files(rows.write, parent / _next_version(_latest_version(parent)), before), 0, progress)
+        merged = self._own(parent / _next_version(_latest_version(parent)))
+        _publish(self._write_files(rows.write, merged, before), 0, progress)
         self._register(self._existing_contents())
         return self
 
@@ -160,16 +162,38 @@ class Table:
             parent, appended = parent / version / _MERGED, parent / version / _ADDED
         return [folder.path for folder in found]
 
+    def expire_own_writes(self, min_age: timedelta) -> None:
+        """Remove the `superseded_folders` that this very object wrote. A query older than `min_age` may lose its files.
+
+        What any other run wrote stays, and so does a version that another run has added to. Current rows and
+        progress are never touched, so it can be stopped anywhere.
+        """
+        superseded = tuple(f"{path}/" for path in self.superseded_folders(min_age))
+        # Outer folders come first, while those within them are still known as this object's.
+        for path in sorted(path for path in self._own_folders if f"{path}/".startswith(superseded)):
+            if self._is_wholly_own(self._own_folders[path]):
+                self._own_folders[path].remove()
+            del self._own_folders[path]
+
+    def _own(self, new_folder: Folder) -> Folder:
+        """Note a folder that this object has just named with a new token."""
+        self._own_folders[new_folder.path] = new_folder
+        return new_folder
+
+    def _is_wholly_own(self, folder: Folder) -> bool:
+        within = (folder / path for path in folder.matches(f"{{{_ADDED},{_MERGED}}}/*"))
+        return folder.path in self._own_folders and all(map(self._is_wholly_own, within))
+
     def _write_version(self, rows: DataFrame, before: _Contents | None, progress: Progress) -> Table:
         version = _next_version(before and before.version)
-        _publish(self._write_files(rows.write, self.folder / version, before), 0, progress)
+        _publish(self._write_files(rows.write, self._own(self.folder / version), before), 0, progress)
         self._schemas = {version: rows.schema}
         self._register(_Contents(version))
         return self
 
     def _new_addition(self, contents: _Contents) -> Folder:
         """Under a name that Spark's readers skip, so that it does not show as part of the version."""
-        return self._folders(contents)[len(contents.merged)] / _ADDED / new_token()
+        return self._own(self._folders(contents)[len(contents.merged)] / _ADDED / new_token())
 
     def _write_files(self, writer: DataFrameWriter, new_folder: Folder, before: _Contents | None) -> Folder:
         if self._in_catalog is None:

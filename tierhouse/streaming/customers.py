@@ -61,7 +61,7 @@ def stream_clients_per_franchise(
     gold.create_if_missing(lambda: kpi(from_rows(spark, [], "continent string, country string, nb_clients bigint")))
     clients = layers.as_clients(read_raw_stream(spark, data_dir, layers.RAW_CUSTOMERS, pace))
     placed = clients.where(F.isnotnull("country")).select(*_MEMBER)
-    for_each_batch(placed, update_gold, lake.stream_checkpoint("client_counts"), pace)
+    for_each_batch(placed, update_gold, lake.stream_checkpoint("client_counts"), pace, [seen, counts, gold])
     return gold.read()
 
 

@@ -34,7 +34,7 @@ def stream_feed_insert_only(
             insert_missing(landed, rows, ["change_id"], growing_key="change_id")
         compact_if_due(landed, ["change_id"])
 
-    for_each_batch(feed, add_unseen, lake.stream_checkpoint(FEED), pace)
+    for_each_batch(feed, add_unseen, lake.stream_checkpoint(FEED), pace, [landed])
     return landed.read()
 
 
@@ -58,5 +58,5 @@ def stream_clients_upsert(
         clients.fold_if_due()
         clients.upsert(latest_per_key(arrived, KEY, CHANGE_ORDER))
 
-    for_each_batch(changes, apply_newer, lake.stream_checkpoint("live_clients"), pace)
+    for_each_batch(changes, apply_newer, lake.stream_checkpoint("live_clients"), pace, [clients.base, clients.changes])
     return clients.read().drop(*CHANGE_ORDER)

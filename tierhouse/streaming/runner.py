@@ -1,7 +1,8 @@
 """Start streams over arriving Parquet files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -35,10 +36,15 @@ class Pace:
     `max_bytes` bounds one micro-batch, and so the work that a failure can undo. Without an
     `interval` the stream ends when it has caught up. With one, such as `"1 minute"`, it keeps
     running in the session and the job returns at once.
+
+    With a `retention`, the stream removes the table folders that it wrote in this run once they have been
+    superseded for so long. Storage and listings then stop growing with the number of micro-batches.
+    It must be longer than any query on those tables takes.
     """
 
     max_bytes: int | None = None
     interval: str | None = None
+    retention: timedelta | None = None
 
     def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
         reader = spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
@@ -68,10 +74,21 @@ def read_raw_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -
     return pace.reader(spark, schema).parquet(path).select(schema.names)
 
 
-def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, pace: Pace) -> None:
-    """Hand each micro-batch to `apply`, which must be safe to repeat: after a failure it gets it again."""
-    writer = pace.writer(rows, checkpoint).outputMode("update")
-    pace.wait_for(writer.foreachBatch(lambda batch, _number: apply(batch)).start())
+def for_each_batch(
+    rows: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str, pace: Pace, written: Sequence[Table] = ()
+) -> None:
+    """Hand each micro-batch to `apply`, which must be safe to repeat: after a failure it gets it again.
+
+    The pace's retention holds for the `written` tables.
+    """
+
+    def step(batch: DataFrame, _number: int) -> None:
+        apply(batch)
+        if pace.retention is not None:
+            for table in written:
+                table.expire_own_writes(pace.retention)
+
+    pace.wait_for(pace.writer(rows, checkpoint).outputMode("update").foreachBatch(step).start())
 
 
 class StreamedTable:

@@ -51,5 +51,5 @@ def stream_daily_continent_sales(
         with staged(changed) as rows:
             upsert(gold, rows, ["continent", "sale_day"], unique_source=True)
 
-    for_each_batch(totals, store_totals, lake.stream_checkpoint("daily_continent_sales"), pace)
+    for_each_batch(totals, store_totals, lake.stream_checkpoint("daily_continent_sales"), pace, [gold])
     return gold.read()
