@@ -7,15 +7,15 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tierhouse.llm.vectorized import binary_values, joined_bytes, offsets_of, ranges
+from tierhouse.llm.vectorized import binary_values, joined_bytes, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
 # Each call looks through the remembered words once, so it is best given about as much text.
-BATCH_BYTES = 4 * 1024**2
+BATCH_BYTES = 2 * 1024**2
 
 # A worker remembers the first words that it meets, which include the frequent ones, up to this size.
-_REMEMBERED_BYTES = 6 * 1024**2
+_REMEMBERED_BYTES = 2 * 1024**2
 _WORDS_PER_STRING = 200
 
 # First bytes that cannot begin white space. In UTF-8, the spaces beyond ASCII begin with C2, E1, E2 or E3.
@@ -64,9 +64,9 @@ class Encoder:
 
         kept = min(len(words.dictionary), int(np.searchsorted(joined_bytes(words.dictionary)[1], _REMEMBERED_BYTES)))
         self._words, self._ids, self._offsets = words.dictionary[:kept], ids[: bounds[kept]], bounds[: kept + 1]
-        indices = words.indices.to_numpy()[known:]
-        lengths = np.diff(bounds)[indices]
-        return ids[ranges(bounds[indices], lengths)], offsets_of(lengths)[np.searchsorted(cuts, offsets)]
+        # A word's ids are copied as one value, which needs no index for each of them.
+        stored, word_offsets = joined_bytes(binary_values(ids, bounds * ID_TYPE.itemsize).take(words.indices[known:]))
+        return stored.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _tokenize_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words are strung together for the call, and told apart again by the lengths of their tokens."""
