@@ -55,7 +55,7 @@ class _Basis:
 
     def __init__(self, patterns: list[list[int]], demand: np.ndarray):
         self.patterns = patterns
-        self._inverse = np.linalg.inv([np.bincount(pattern, minlength=len(demand)) for pattern in patterns])
+        self._inverse = _inverted(np.array([np.bincount(pattern, minlength=len(demand)) for pattern in patterns]))
         self.uses, self.prices = np.maximum(demand @ self._inverse, 0), self._inverse.sum(axis=1)
         self._pivot_rows, self._directions = np.zeros((2, _HELD_PIVOTS, len(demand)))
         self._held = 0
@@ -81,6 +81,23 @@ class _Basis:
             self._inverse -= self._pivot_rows.T @ self._directions
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination with partial pivoting, which skips the many zeros of a basis.
+
+    `np.linalg.inv` will not do: its threads can deadlock in a process that has forked, as PySpark does to start.
+    """
+    size = len(matrix)
+    table = np.hstack([matrix, np.eye(size)])
+    for step in range(size):
+        pivot = step + np.abs(table[step:, step]).argmax()
+        table[[step, pivot]] = table[[pivot, step]]
+        table[step] /= table[step, step]
+        others = np.flatnonzero(table[:, step])
+        others, filled = others[others != step], np.flatnonzero(table[step])
+        table[np.ix_(others, filled)] -= np.outer(table[others, step], table[step, filled])
+    return table[:, size:].copy()
+
+
 def _solve(lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int | None) -> _Basis:
     basis = _Basis(_first_patterns(lengths, demand, capacity), demand)
     lower_bound = float(lengths.astype(float) @ demand) / capacity
