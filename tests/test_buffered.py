@@ -1,5 +1,7 @@
 """A base with waiting changes, planned as if neither could be broadcast. All rows are made up."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +62,21 @@ def test_some_keys_can_be_read_alone(spark, clients):
     with Staging(spark) as staging:
         found = clients.read_keys(from_rows(spark, [(key,) for key in [*wanted, None]], f"`{KEY}` bigint"), staging)
         assert bag(found) == bag(row for row in MERGED if row[0] in wanted)
+
+
+@pytest.mark.parametrize("condition", ["state = 'open'", "state IS NULL", "state = 'unheard of'"])
+def test_an_excerpt_gives_the_rows_of_a_filter_on_the_whole_table(spark, lake, condition):
+    # A key for each state in the base, each state of its change, and a change that loses or wins.
+    states, schema = ["open", "", None, "absent"], "id bigint, version int, state string"
+    cases = [*enumerate(product(states, states, [0, 2])), (None, ("open", "open", 2))]
+    table = BufferedTable.named(lake.silver, "tickets", ["id"], ["version"])
+    table.upsert(from_rows(spark, [(id_, 1, old) for id_, (old, _, _) in cases if old != "absent"], schema))
+    changes = from_rows(spark, [(id_, version, new) for id_, (_, new, version) in cases if new != "absent"], schema)
+    table.upsert(changes)
+    table.upsert(changes)
+    assert bag(table.read(table.excerpt(F.expr(condition)))) == bag(table.read().where(condition))
+
+
+def test_a_base_that_repeats_keys_gives_no_excerpt(clients):
+    with pytest.raises(ValueError, match="does not repeat"):
+        clients.excerpt(F.col("version") == 1)

@@ -1,12 +1,16 @@
 """Sales leave the quarantine when customers' addresses supply their places. All rows are made up."""
 
+import json
 from datetime import date
 
 import pytest
 
 from tests.made_up import add_file, sale, write_tables
-from tests.support import Stop, bag, silver_view, stop_after
+from tests.support import Stop, assert_matches_sql, bag, settings, silver_view, stop_after
+from tierhouse.jobs import plain_sql
+from tierhouse.operators import buffered
 from tierhouse.operators.deltas import Totals
+from tierhouse.plans.sales import weekly
 from tierhouse.plans.sales.weekly import WEEKLY_TOTALS, sales_medallion_load, sales_quarantine_release
 from tierhouse.sources.tables import Table
 
@@ -31,6 +35,26 @@ TABLES = {
     ],
 }
 REPORT = bag([(2, 20, True), (3, 30, False), (4, 40, False), (5, 51, False)])
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def event_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="module")
+def spark_settings(event_dir):
+    logged = {"enabled": "true", "dir": str(event_dir), "compress": "false", "rolling.enabled": "false"}
+    return {f"spark.eventLog.{name}": value for name, value in logged.items()}
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Nothing is broadcast, and silver's changes are not folded in."""
+    monkeypatch.setattr(buffered, "FOLD_SHARE", 100)
+    with settings(spark, NO_BROADCAST):
+        yield
 
 
 def gold(lake):
@@ -79,3 +103,55 @@ def test_a_superseded_row_that_is_still_stored_is_not_released(spark, tmp_path,
     report = sales_quarantine_release(spark, data_dir, lake)
     assert bag(report.select("sale_id", "amount", "is_released")) == bag([(5, 51, False)])
     assert gold(lake) == before
+
+
+def test_a_release_and_its_rerun_each_read_the_accepted_sales_once(spark, tmp_path, lake, event_dir, as_if_large):
+    accepted = [sale(id_, 1, id_) for id_ in range(-50_000, 50_000) if not 1 <= id_ <= 6]
+    data_dir = write_tables(tmp_path, {**TABLES, "city_sales": TABLES["city_sales"] + accepted})
+    sales_medallion_load(spark, data_dir, lake)
+
+    def rows_read_so_far() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        with next(event_dir.glob("local-*")).open() as log:
+            events = [json.loads(line) for line in log if line.endswith("\n") and "SparkListenerTaskEnd" in line]
+        return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in events if "Task Metrics" in task)
+
+    for _ in range(2):
+        before = rows_read_so_far()
+        report = sales_quarantine_release(spark, data_dir, lake)
+        assert bag(report.select("sale_id", "amount", "is_released")) == REPORT
+        assert 0 < rows_read_so_far() - before < 1.5 * len(accepted)
+
+
+def test_a_release_weighs_waiting_changes_against_all_stored_rows(spark, tmp_path, lake, as_if_large):
+    data_dir = write_tables(tmp_path, TABLES)
+    sales_medallion_load(spark, data_dir, lake)
+    # Sale 1 gets a late row that loses, 6 moves into quarantine, 4 out of it, and the others are new.
+    changed = [sale(1, 0, 11, city="Dale"), sale(6, 3, 62, city="Dale"), sale(4, 3, 41)]
+    new = [sale(7, 3, None, city="Dale"), sale(8, 3, 80, city=None), sale(9, 3, 90, city="")]
+    add_file(tmp_path, "city_sales", (changed + new) * 2)
+    sales_medallion_load(spark, data_dir, lake)
+
+    for _ in range(2):
+        report = sales_quarantine_release(spark, data_dir, lake)
+        assert_matches_sql(report, plain_sql(sales_quarantine_release), data_dir)
+        assert gold(lake) == bag([("AF", "Port", WEEK, 2, 51), ("AF", "Dale", WEEK, 3, 82)])
+
+
+@pytest.mark.parametrize(
+    ("stopped_before", "later", "in_port"),
+    [
+        ("upsert_load", {"city_sales": [*TABLES["city_sales"], sale(1, 3, 15)]}, [("AF", "Port", WEEK, 2, 76)]),
+        ("update_totals", {"city_sales": [*TABLES["city_sales"], sale(1, 3, 15)]}, [("AF", "Port", WEEK, 2, 76)]),
+        ("upsert_load", {"geo_lookup": [place("Hill", "EU")]}, []),
+    ],
+)
+def test_a_release_finishes_a_stopped_load(spark, tmp_path, lake, as_if_large, stopped_before, later, in_port):
+    sales_medallion_load(spark, write_tables(tmp_path / "first", TABLES), lake)
+    data_dir = write_tables(tmp_path / "later", {**TABLES, **later})
+    with stop_after(weekly, stopped_before, calls=0), pytest.raises(Stop):
+        sales_medallion_load(spark, data_dir, lake)
+
+    report = sales_quarantine_release(spark, data_dir, lake)
+    assert_matches_sql(report, plain_sql(sales_quarantine_release), data_dir)
+    assert gold(lake) == bag([*in_port, ("AF", "Dale", WEEK, 1, 20)])

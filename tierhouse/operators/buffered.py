sales_quarantine_release: scan the stored sales once

Symptom: Releasing sales from quarantine read all stored sales six times and shuffled them three times, though accepted sales cannot change.
Evidence: On 4 million sales the job read 42,028,338 rows and shuffled 641 MB, with up to 172 MB in a task. Judging again, correcting gold and reporting each went back to all of silver.
Fix: Set the quarantined and released sales aside once, and give those to the same three steps. A release that must first finish a stopped load still uses all of silver.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 771 s, shuffle 4.60 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.01 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 4520 -> 3208 s, shuffle 37.44 -> 19.33 GB, spill 1.46 -> 1.17 GB, read 28.28 -> 18.10 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1169 -> 913 s, shuffle 6.38 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.24 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -4,20 +4,23 @@ A batch's winning rows are appended to a second table, so its cost follows its o
 the first table as those changes leave it. Now and then they are folded in with one rewrite.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tierhouse.functions.names import quoted
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.compaction import compact_if_due
 from tierhouse.operators.conform import align_to
-from tierhouse.operators.joins import SPLITTABLE_HINT, hot_key_condition
+from tierhouse.operators.joins import SPLITTABLE_HINT, distinct_keys, hot_key_condition, keep_unknown
 from tierhouse.operators.merge import upsert, upserted_rows
 from tierhouse.operators.pruning import of_keys
 from tierhouse.sources.raw import from_rows
-from tierhouse.sources.scratch import Staging, estimated_bytes, measured
+from tierhouse.sources.scratch import Staging, estimated_bytes, materialized, measured
 from tierhouse.sources.tables import Progress, Table
 
 # Folding at this size of the changes against the base keeps all writes within a few times the changes.
@@ -57,11 +60,16 @@ class BufferedTable:
     def progress(self) -> Progress:
         return self.changes.progress() or self.base.progress()
 
-    def read(self) -> DataFrame:
-        """The rows with all changes so far. SQL gets the same from `view`."""
-        stored = self.base.read()
+    def read(self, excerpt: Excerpt | None = None) -> DataFrame:
+        """The rows with all changes so far. SQL gets the same from `view`.
+
+        With an `excerpt`, only those that meet its condition.
+        """
+        rows = self.base.read()
         self._define_view()
-        return self._merged(stored, self.changes.snapshot()) if self._is_waiting() else stored
+        if self._is_waiting():
+            rows = self._merged(excerpt.base_rows if excerpt else rows, self.changes.snapshot())
+        return rows.where(excerpt.condition) if excerpt else rows
 
     def read_keys(self, wanted: DataFrame, staging: Staging) -> DataFrame:
         """The rows of `read` for the distinct `wanted` values of one key column. No other row is merged."""
@@ -72,11 +80,20 @@ class BufferedTable:
         changes = measured(of_keys(self.changes.snapshot(), wanted), staging)
         return self._merged(measured(stored, staging), changes)
 
-    def versions(self) -> DataFrame:
-        """Every stored row, the superseded ones too. It takes no join, so filters reach the Parquet reader."""
-        stored = self.base.snapshot()
+    def versions(self, excerpt: Excerpt | None = None) -> DataFrame:
+        """Every stored row, the superseded ones too. It takes no join, so filters reach the Parquet reader.
+
+        With an `excerpt`, the rest of the base is left out.
+        """
+        stored = excerpt.base_rows if excerpt else self.base.snapshot()
         return stored.union(align_to(self.changes.snapshot(), stored.schema)) if self.changes.exists() else stored
 
+    def excerpt(self, condition: Column) -> Excerpt:
+        """For several steps that all want the rows that meet `condition`, and then share one scan of the base."""
+        if self._repeats_keys or len(self.keys) > 1:
+            raise ValueError("an excerpt needs one key column, which the base does not repeat")
+        return Excerpt(self, condition)
+
     def expose(self, name: str, selected: Sequence[str], condition: str) -> None:
         """Give SQL users the `selected` expressions of the rows that meet `condition`, as a view beside `view`."""
         self._define_view()
@@ -177,3 +194,25 @@ class BufferedTable:
             {existing}
             UNION ALL
             SELECT {listed(stored.columns, "new")} FROM winners AS new ANTI JOIN {taken} AS old ON {same_key}"""
+
+
+class Excerpt:
+    """The keys of a `BufferedTable` that have a stored row, current or superseded, which meets `condition`.
+
+    A filter on merged rows cannot reach the files, so each step that wants these keys would scan and shuffle the
+    whole base. Their `base_rows` are set aside once instead, at first use, and kept until `release_scratch`.
+    An upsert of any other key outdates the excerpt, and so does any upsert after a fold.
+    """
+
+    def __init__(self, table: BufferedTable, condition: Column):
+        self._table, self.condition = table, condition
+
+    @cached_property
+    def base_rows(self) -> DataFrame:
+        stored, changes, keys = self._table.base.snapshot(), self._table.changes, self._table.keys
+        meeting = materialized(stored.where(self.condition))
+        if not changes.exists():
+            return meeting
+        # A change that meets the condition may lose to a row of the base that does not.
+        lacking = keep_unknown(distinct_keys(changes.snapshot().where(self.condition), keys), meeting, keys)
+        return meeting.union(materialized(of_keys(stored, materialized(lacking))))

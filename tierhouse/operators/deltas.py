@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.names import column, columns
-from tierhouse.operators.buffered import BufferedTable
+from tierhouse.operators.buffered import BufferedTable, Excerpt
 from tierhouse.operators.changes import latest_per_key
 from tierhouse.operators.joins import distinct_keys
 from tierhouse.operators.pruning import of_keys
@@ -72,12 +72,14 @@ def update_totals(
     *,
     fixed: DataFrame | None = None,
     basis: int = 0,
+    excerpt: Excerpt | None = None,
 ) -> Table:
     """Make `target` hold the `totals` of `counted(current rows of source)`. Call it before the source is folded.
 
     `counted` gets rows with a `sign`, and must pass that on. It may combine rows that share the sign and the
     first key, since it gets all of those or none. `fixed` rows have that key too and count beside the source's.
-    `basis` is a checksum of them and of whatever else `counted` reads.
+    `basis` is a checksum of them and of whatever else `counted` reads. An `excerpt` of the source spares the search
+    of its base. It must hold every key that was loaded since the totals were last right.
 
     The totals are built anew only at first, if the basis has changed, or if a fold has overtaken them.
     """
@@ -90,7 +92,7 @@ def update_totals(
 
     was_counted = F.col(LOAD) <= recorded[LOAD]
     with staged(distinct_keys(source.changes.snapshot().where(~was_counted), source.keys[:1])) as touched:
-        versions = _in_both_states(source.versions(), touched, was_counted)
+        versions = _in_both_states(source.versions(excerpt), touched, was_counted)
         rows = latest_per_key(versions, [*source.keys, SIGN], source.order)
         if fixed is not None:
             rows = rows.unionByName(_in_both_states(fixed, touched, F.lit(True)), allowMissingColumns=True)
