@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, reopen
 from tierhouse.operators.buffered import BufferedTable
+from tierhouse.operators.merge import upserted_rows
 from tierhouse.sources.raw import from_rows
 from tierhouse.sources.scratch import Staging
 
@@ -80,3 +81,25 @@ def test_an_excerpt_gives_the_rows_of_a_filter_on_the_whole_table(spark, lake, c
 def test_a_base_that_repeats_keys_gives_no_excerpt(clients):
     with pytest.raises(ValueError, match="does not repeat"):
         clients.excerpt(F.col("version") == 1)
+
+
+def test_a_base_with_unique_keys_and_its_changes_are_each_read_once(spark, lake):
+    table = BufferedTable.named(lake.silver, "tickets", ["id"], ["version"])
+    for rows in ([(1, 1), (2, 1)], [(2, 2), (3, 2)]):
+        table.upsert(from_rows(spark, rows, "id bigint, version int"))
+    plan = final_plan(table.read())
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join ")) == (2, 2, 1)
+    assert bag(table.read()) == bag([(1, 1), (2, 2), (3, 2)])
+
+
+@pytest.mark.parametrize("newer_by", [(), ("version",)])
+def test_one_join_merges_null_keys_ties_and_empty_sides_as_any_upsert_does(spark, newer_by):
+    schema, keys = f"shop string, `{KEY}` bigint, version int, name string", ["shop", KEY]
+    versions = [*enumerate(product([None, 1, 2], repeat=2))]
+    keyless = [(None, None, None, None), ("", None, 1, ""), (None, 0, 1, "no shop")]
+    old = [("", id_, version, "old") for id_, (version, _) in versions] + keyless + [("Port", 0, 1, "kept")]
+    new = [("", id_, version, None) for id_, (_, version) in versions] + keyless + [("Hill", 0, None, "added")]
+    for sides in ((old, new), (old, []), ([], new)):
+        target, source = (from_rows(spark, rows, schema) for rows in sides)
+        merged = upserted_rows(target, source, keys, newer_by=newer_by, unique_source=True, unique_target=True)
+        assert bag(merged) == bag(upserted_rows(target, source, keys, newer_by=newer_by, unique_source=True))

sales_quarantine_release: merge waiting changes in one join

Symptom: Reading a large buffered table, as the release's report does, aggregated its waiting changes three times and scanned its stored rows three times.
Evidence: On 4 million sales the job had 32 scans, 30 exchanges and 6 sort-merge joins. It read 24,974,716 rows and shuffled 376 MB, with up to 123 MB in a task. The merge guarded against hot keys though neither side repeats a key.
Fix: When both sides have unique keys and neither can be broadcast, upserted_rows uses one full outer join. Small sides and tables that repeat keys keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 771 s, shuffle 4.60 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.01 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 805 -> 436 MB; at 6 GB of input CPU 4520 -> 3208 s, shuffle 37.44 -> 19.33 GB, spill 1.46 -> 1.17 GB, read 28.28 -> 18.10 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1169 -> 913 s, shuffle 6.38 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.24 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 805 -> 436 MB.

@@ -139,7 +139,8 @@ class BufferedTable:
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         winners = latest_per_key(changes, self.keys, self.order)
-        return upserted_rows(stored, winners, self.keys, newer_by=self._newer_by(stored), unique_source=True)
+        newer_by, unique = self._newer_by(stored), not self._repeats_keys
+        return upserted_rows(stored, winners, self.keys, newer_by=newer_by, unique_source=True, unique_target=unique)
 
     def _winners(self) -> DataFrame:
         return latest_per_key(self.changes.snapshot(), self.keys, self.order)

@@ -14,7 +14,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierhouse.errors import MergeConflictError
@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 _ACTION = "_merge_action"
 _INCOMING = "_incoming"
+_IN_TARGET = "_in_target"
 _KEPT, _UPDATED, _INSERTED = range(3)
 
 
@@ -107,8 +108,17 @@ def upserted_rows(
     *,
     newer_by: Sequence[str] = (),
     unique_source: bool = False,
+    unique_target: bool = False,
 ) -> DataFrame:
-    """What `target` would hold after an `upsert`. Nothing is stored."""
+    """What `target` would hold after an `upsert`. Nothing is stored.
+
+    `unique_target` says that the target repeats no key. With a `unique_source` as well there is no hot key,
+    so sides that are too large to broadcast meet in a single join, which reads each of them once.
+    """
+    if unique_source and unique_target:
+        source = align_to(source, target.schema)
+        if not fits_broadcast(source) and not fits_broadcast(taken_keys(target, source, keys)):
+            return _in_one_join(target, source, keys, newer_by)
     return _with_actions(target, source, keys, newer_by, unique_source).drop(_ACTION)
 
 
@@ -157,16 +167,34 @@ def _with_actions(
         # A large first load: do not shuffle all of it to meet the few rows that are stored.
         candidates = equi_join(candidates, taken, keys, "left_semi")
 
+    overwrite = _overwrites(newer_by)
+    existing = lookup_join(target, _packed(candidates, keys), keys, "left").select(
+        *_incoming_if(overwrite, target.columns),
+        F.when(overwrite, _UPDATED).otherwise(_KEPT).alias(_ACTION),
+    )
+    return existing.union(new_rows.withColumn(_ACTION, F.lit(_INSERTED)))
+
+
+def _in_one_join(target: DataFrame, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str]) -> DataFrame:
+    """The merged rows. The target's are marked, since a null key does not tell that a row is new."""
+    joined = equi_join(target.withColumn(_IN_TARGET, F.lit(True)), _packed(source, keys), keys, "full")
+    return joined.select(_incoming_if(F.isnull(_IN_TARGET) | _overwrites(newer_by), target.columns))
+
+
+def _packed(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return source.select(*columns(keys), F.struct("*").alias(_INCOMING))
+
+
+def _overwrites(newer_by: Sequence[str]) -> Column:
     incoming = F.col(_INCOMING)
     overwrite = incoming.isNotNull()
     if newer_by:
         overwrite &= F.struct([incoming[name].alias(name) for name in newer_by]) > F.struct(columns(newer_by))
-    packed = candidates.select(*columns(keys), F.struct("*").alias(_INCOMING))
-    existing = lookup_join(target, packed, keys, "left").select(
-        *[F.when(overwrite, incoming[name]).otherwise(column(name)).alias(name) for name in target.columns],
-        F.when(overwrite, _UPDATED).otherwise(_KEPT).alias(_ACTION),
-    )
-    return existing.union(new_rows.withColumn(_ACTION, F.lit(_INSERTED)))
+    return overwrite
+
+
+def _incoming_if(condition: Column, names: Sequence[str]) -> list[Column]:
+    return [F.when(condition, F.col(_INCOMING)[name]).otherwise(column(name)).alias(name) for name in names]
 
 
 def _repeated_new_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame | None:
